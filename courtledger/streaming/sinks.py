@@ -1,0 +1,70 @@
+"""Where streams write, such that a repeated micro-batch changes nothing."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
+
+from courtledger import files
+from courtledger.functions.sql import listed, named
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream that is ready to start, and a way to read what it has produced so far.
+
+    Its progress is saved under ``folder``; started again, it goes on where it stopped.
+    """
+
+    writer: DataStreamWriter
+    folder: str
+    result: Callable[[], DataFrame]
+
+    def start(self, **trigger) -> StreamingQuery:
+        """Start the stream. Keywords are those of ``DataStreamWriter.trigger``."""
+        writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
+        return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def catch_up(self) -> None:
+        """Process all that has arrived, then stop."""
+        self.start(availableNow=True).awaitTermination()
+
+
+@dataclass(frozen=True)
+class BatchTable:
+    """A Parquet table with one partition per micro-batch, which a replay of the batch replaces."""
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
+
+    def history(self) -> DataFrame:
+        """All rows, each with the ``batch_id`` that wrote it."""
+        files.make_folder(self.spark, self.folder)
+        schema = StructType([*self.schema, StructField("batch_id", LongType())])
+        return self.spark.read.schema(schema).parquet(self.folder)
+
+    def read(self) -> DataFrame:
+        return self.history().drop("batch_id")
+
+    def latest(self, key: Sequence[str]) -> DataFrame:
+        """The last row that was written for each key."""
+        last = named(last=f"max_by(struct({listed(self.schema.names)}), batch_id)")
+        return self.history().groupBy(*key).agg(*last).select("last.*")
+
+
+def publish_updates(aggregate: DataFrame, key: Sequence[str], folder: str) -> StreamJob:
+    """Write the rows of a streaming aggregate that each batch changes; the result is the latest.
+
+    A batch thus costs what it changes, not the size of the whole result.
+    """
+    updates = BatchTable(aggregate.sparkSession, f"{folder}/updates", aggregate.schema)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(updates.write)
+    return StreamJob(writer, folder, lambda: updates.latest(key))
