@@ -71,23 +71,22 @@ CATEGORICAL_SUMMARY = _WITH_DETAIL + stacked(
     if name not in _NUMERIC
 )
 
-_PAIRS = stacked(
-    f"""SELECT '{name}' AS column_a, unnest({_NUMERIC}) AS column_b,
-               unnest([{", ".join(f"regr_count({name}, {b})" for b in _NUMERIC)}])::BIGINT AS n,
-               unnest([{", ".join(pearson(name, b) for b in _NUMERIC)}]) AS r
-        FROM detail"""
-    for name in _NUMERIC
-)
+_CORRELATIONS = f"""{_WITH_DETAIL},
+    vectors AS (SELECT [{", ".join(_NUMERIC)}]::DOUBLE[] AS cells FROM detail),
+    firsts AS (SELECT cells, unnest({_NUMERIC}) AS column_a, unnest(cells) AS x FROM vectors),
+    pairs AS (SELECT column_a, x, unnest({_NUMERIC}) AS column_b, unnest(cells) AS y FROM firsts),
+    correlations AS (
+        SELECT column_a, column_b, count(x + y) AS n, {pearson("x", "y")} AS r
+        FROM pairs GROUP BY column_a, column_b)"""
 
-CORRELATION_CELLS = f"""{_WITH_DETAIL}
+CORRELATION_CELLS = f"""{_CORRELATIONS}
     SELECT *, (r - min(r) OVER ()) / nullif(max(r) OVER () - min(r) OVER (), 0) AS shade
-    FROM ({_PAIRS})"""
+    FROM correlations"""
 
-CORRELATION_SQUARE = _WITH_DETAIL + stacked(
-    f"""SELECT '{name}' AS column_name, {", ".join(f"{pearson(name, b)} AS {b}" for b in _NUMERIC)}
-        FROM detail"""
-    for name in _NUMERIC
-)
+CORRELATION_SQUARE = f"""{_CORRELATIONS}
+    SELECT column_a AS column_name,
+           {", ".join(f"max(r) FILTER (column_b = '{name}') AS {name}" for name in _NUMERIC)}
+    FROM correlations GROUP BY column_a"""
 
 REPORT_CONTENTS = stacked(
     f"""SELECT '{name}' AS result_name, count(*) AS n_rows, {width} AS n_columns,

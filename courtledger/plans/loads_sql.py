@@ -54,7 +54,9 @@ def _rows_loaded(filled: bool, gate: str = "true") -> str:
 
 
 def _files_loaded(first: int, last: int, filled: bool) -> str:
-    return f"""WITH {SEASON_FILES}, {batches("file_rows")},
+    return f"""WITH {SEASON_FILES},
+    delivered AS (SELECT * REPLACE (strftime(tourney_date, '%Y%m%d') AS tourney_date) FROM file_rows),
+    {batches("delivered")},
     statuses AS (
         SELECT season::INT AS season, CASE
             WHEN season NOT IN (SELECT season FROM files WHERE season IS NOT NULL)

@@ -12,7 +12,7 @@ from courtledger.plans.places import copied_warehouse, new_warehouse
 from courtledger.schema import DIMENSIONS, FACTS, MATCHES, TABLES, TableSpec
 from courtledger.scratch import materialize
 from courtledger.sources.data_folder import DataFolder
-from courtledger.sources.jdbc import ExternalDatabase, embedded_database
+from courtledger.sources.jdbc import ExternalDatabase, embedded_database, same_text
 from courtledger.warehouse import changes, deleting, keys, totals
 
 JDBC_URL_SETTING = "spark.courtledger.jdbc.url"
@@ -30,7 +30,7 @@ TITLES_BY_COUNTRY = """
     GROUP BY p.ioc, t.surface
 """
 
-MIRRORED_SEASONS = """
+MIRRORED_SEASONS = f"""
     SELECT m."season",
            CAST(count(*) AS BIGINT) AS "n_matches",
            CAST(count(r."rank") AS BIGINT) AS "n_ranked_winners",
@@ -38,10 +38,11 @@ MIRRORED_SEASONS = """
            max(p."height") AS "tallest_winner",
            CAST(sum(CAST(m."winner_aces" AS BIGINT)) AS BIGINT) AS "winner_aces"
     FROM "matches" m
-    JOIN "tournaments" t ON t."tourney_id" = m."tourney_id"
-    JOIN "players" p ON p."player_id" = m."winner_id"
+    JOIN "tournaments" t ON {same_text('t."tourney_id"', 'm."tourney_id"')}
+    JOIN "players" p ON {same_text('p."player_id"', 'm."winner_id"')}
     LEFT JOIN "rankings" r ON r."season" = m."season"
-        AND r."tourney_id" = m."tourney_id" AND r."player_id" = m."winner_id"
+        AND {same_text('r."tourney_id"', 'm."tourney_id"')}
+        AND {same_text('r."player_id"', 'm."winner_id"')}
     GROUP BY m."season"
 """
 
