@@ -17,7 +17,6 @@ from courtledger.tables import MatchTables
 from courtledger.warehouse.batches import birth_year_estimates, likeliest_birth_years
 from courtledger.warehouse.database import Warehouse
 from courtledger.warehouse.ranking_lists import usable_entries
-from courtledger.warehouse.storage import seasons_of
 
 PLAYER_SEASONS = TableSpec(
     name="player_seasons",
@@ -68,8 +67,6 @@ def publish_player_seasons(
 ) -> DataFrame:
     """Rebuild the ``player_seasons`` table for some or all seasons, reading only those."""
     table = target.create([PLAYER_SEASONS]).table(PLAYER_SEASONS)
-    if seasons is None:
-        seasons = seasons_of(tables.matches.select("season").union(table.read().select("season")))
     table.replace_seasons(player_seasons(tables.matches, tables.rankings), seasons)
     return table.read()
 
@@ -172,9 +169,8 @@ def win_streaks(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
 
 def filled_ranks(rankings: DataFrame, tournaments: DataFrame, lists: DataFrame) -> DataFrame:
     """Each stored ranking beside the latest published list at the start of its tournament."""
-    published = (
-        usable_entries(lists).groupBy("player_id", "list_date").agg(*named(list_rank="min(ranking)"))
-    )
+    per_list = usable_entries(lists).groupBy("player_id", "list_date")
+    published = per_list.agg(*named(list_rank="min(ranking)"))
     dated = look_up(
         rankings.selectExpr("ranking_id", "tourney_id", "player_id", "rank AS stored_rank"),
         tournament_of(tournaments, "tourney_date", how="left"),

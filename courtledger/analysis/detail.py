@@ -24,18 +24,21 @@ DETAIL_COLUMNS = (
     *(f"{side}_{name}" for side in SIDES for name in RANKINGS.value_columns),
 )
 
-_SET = literal(r"\A([0-9]{1,2})-([0-9]{1,2})(?:\(([0-9]{1,2})\))?\z")
+# Both sides' games and perhaps tie-break points, with a space or an end of the score on each side.
+_SET = literal(r"(?<![^ ])[0-9]{1,2}-[0-9]{1,2}(?:\([0-9]{1,2}\))?(?![^ ])")
 
 
-def joined_matches(tables: MatchTables, ordered: bool = False) -> DataFrame:
+def joined_matches(tables: MatchTables, ordered: bool = False, ranked: bool = True) -> DataFrame:
     """Each match with its tournament, both players and, where they exist, both rankings.
 
     With ``ordered`` the rows are sorted by tournament date, nulls last, then by match number.
-    Aggregations should leave it off and save the sort.
+    Without ``ranked`` the four ranking columns are left out, which saves the two largest joins;
+    Spark cannot drop them itself, not knowing that they never add a row.
     """
+    standings = standings_of(tables.rankings, *RANKINGS.value_columns, how="left") if ranked else []
     joined = look_up(
         tables.matches,
-        *standings_of(tables.rankings, *RANKINGS.value_columns, how="left"),
+        *standings,
         tournament_of(tables.tournaments, *TOURNAMENTS.value_columns),
         *players_of(tables.players, *PLAYERS.value_columns),
         spread_by=["match_id"],
@@ -43,7 +46,7 @@ def joined_matches(tables: MatchTables, ordered: bool = False) -> DataFrame:
     if ordered:
         # The id breaks ties, which also lets a run of equal dates and numbers span several tasks.
         joined = joined.orderBy(F.asc_nulls_last("tourney_date"), "match_num", "match_id")
-    return joined.selectExpr(*DETAIL_COLUMNS)
+    return joined.selectExpr(*(name for name in DETAIL_COLUMNS if name in joined.columns))
 
 
 def numbered_matches(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
@@ -63,23 +66,16 @@ def player_sides(matches: DataFrame) -> DataFrame:
 
 def set_scores(matches: DataFrame) -> DataFrame:
     """One row per set that the free-text score holds, such as ``6-4`` or ``7-6(10)``."""
-
-    def number(group: int, name: str) -> str:
-        return f"int(nullif(regexp_extract(piece, {_SET}, {group}), '')) AS {name}"
-
     return (
-        matches.selectExpr(
-            "match_id",
-            "concat(' ', score, ' ') RLIKE ' [Rr][Ee][Tt] ' AS retired",
-            f"filter(split(score, ' '), piece -> piece RLIKE {_SET}) AS sets",
-        )
-        .selectExpr("match_id", "retired", "posexplode(sets) AS (place, piece)")
+        matches.selectExpr("*", "concat(' ', score, ' ') ILIKE '% ret %' AS retired")
+        .selectExpr("*", f"posexplode(regexp_extract_all(score, {_SET}, 0)) AS (place, piece)")
+        .selectExpr("*", "split(replace(replace(piece, ')'), '(', '-'), '-') AS numbers")
         .selectExpr(
             "match_id",
             "place + 1 AS set_no",
-            number(1, "winner_games"),
-            number(2, "loser_games"),
-            number(3, "tiebreak_points"),
+            "int(numbers[0]) AS winner_games",
+            "int(numbers[1]) AS loser_games",
+            "int(get(numbers, 2)) AS tiebreak_points",
             "retired",
         )
     )

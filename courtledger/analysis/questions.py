@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from courtledger.functions.fits import correlation
-from courtledger.functions.sql import all_present, literal, named, record
+from courtledger.functions.sql import all_present, named
+from courtledger.operators.correlation import grouped_correlations
 from courtledger.operators.frames import count_copies
 from courtledger.operators.joins import look_up
 from courtledger.operators.quantiles import summarise_counts
@@ -40,21 +40,7 @@ def correlations_by_season(
         winner,
         spread_by=["match_id"],
     )
-    figures = (
-        record(
-            column_a=literal(a), column_b=literal(b), n=f"regr_count({a}, {b})", r=correlation(a, b)
-        )
-        for a, b in pairs
-    )
-    overall = "max(if(pooled, r, NULL)) OVER (PARTITION BY column_a, column_b)"
-    return (
-        joined.rollup("season")
-        .agg(*named(pooled="grouping(season) = 1", figures=f"array({', '.join(figures)})"))
-        .selectExpr("season", "pooled", "inline(figures)")
-        .selectExpr("*", f"{overall} AS r_overall")
-        .where("NOT pooled")
-        .drop("pooled")
-    )
+    return grouped_correlations(joined, pairs, by=["season"])
 
 
 def serve_rates(matches: DataFrame) -> DataFrame:
@@ -105,7 +91,8 @@ def match_lengths(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
 
     ``rolled_up`` adds 4, 2 and 1 where draw size, number of sets and surface are left out.
     """
-    factors = ["draw_size", "best_of", "surface"]
+    factors = {"draw_size": 4, "best_of": 2, "surface": 1}
+    kept = {name: f"if(rolled_up & {bit} = 0, {name}, NULL)" for name, bit in factors.items()}
     timed = look_up(
         matches.where("minutes IS NOT NULL"),
         tournament_of(tournaments, "draw_size", "surface"),
@@ -115,11 +102,7 @@ def match_lengths(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
     counts = (
         count_copies(timed.selectExpr(*factors, "minutes AS value"), "n")
         .selectExpr("*", "explode(sequence(0, 7)) AS rolled_up")
-        .groupBy(
-            "rolled_up",
-            *named(**{f: f"if(rolled_up & {4 >> i} = 0, {f}, NULL)" for i, f in enumerate(factors)}),
-            "value",
-        )
+        .groupBy("rolled_up", *named(**kept), "value")
         .agg(*named(n="sum(n)"))
     )
     quantiles = {"median_minutes": 0.5, "p90_minutes": 0.9}
@@ -129,7 +112,7 @@ def match_lengths(matches: DataFrame, tournaments: DataFrame) -> DataFrame:
 
 
 def ranks_by_age(rows: DataFrame) -> DataFrame:
-    """The spread of ranks at each age. A player counts once per tournament, however far they got."""
+    """The spread of ranks at each age. A player counts once per tournament, not per match."""
     needed = ["tourney_id", "player_id", "age", "rank"]
     entries = materialize(
         both_sides(rows, ["season", "tourney_id"], needed[1:])

@@ -10,7 +10,6 @@ from courtledger.functions.sql import named
 from courtledger.operators.sketches import distinct_sketch
 from courtledger.schema import Field, TableSpec
 from courtledger.warehouse.database import Warehouse
-from courtledger.warehouse.storage import seasons_of
 
 PLAYER_SKETCHES = TableSpec(
     name="player_sketches",
@@ -28,8 +27,6 @@ def publish_player_sketches(
 ) -> DataFrame:
     """Write one small, mergeable summary of the players of some or all seasons."""
     table = target.create([PLAYER_SKETCHES]).table(PLAYER_SKETCHES)
-    if seasons is None:
-        seasons = seasons_of(matches.select("season").union(table.read().select("season")))
     players = f"hll_union({distinct_sketch('winner_id')}, {distinct_sketch('loser_id')})"
     sketches = matches.groupBy("season").agg(*named(n_matches="count(*)", players=players))
     table.replace_seasons(sketches, seasons)
@@ -37,7 +34,7 @@ def publish_player_sketches(
 
 
 def players_by_season(sketches: DataFrame) -> DataFrame:
-    """Estimates of the players in each season and in all seasons up to it, from its one row each."""
+    """Estimates of the players in each season and up to it. The window has a row per season."""
     to_date = "hll_union_agg(players) OVER (ORDER BY season ROWS UNBOUNDED PRECEDING)"
     return sketches.selectExpr(
         "season",

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from courtledger import files
 from courtledger.analysis import studies
 from courtledger.analysis.detail import joined_matches
 from courtledger.functions.sql import named
@@ -13,7 +14,7 @@ from courtledger.operators.correlation import pairwise_correlations, with_shades
 from courtledger.operators.frames import labelled
 from courtledger.operators.profiling import categorical_summary, column_profile, numeric_summary
 from courtledger.parallel import in_parallel
-from courtledger.schema import FIRST_SEASON, LAST_SEASON, MATCH_FILES, SeasonSource
+from courtledger.sources.season_files import SeasonFiles
 from courtledger.tables import MatchTables
 from courtledger.warehouse.database import Warehouse
 from courtledger.warehouse.loading import load_season_files
@@ -30,6 +31,7 @@ def write_report(tables: MatchTables, folder: str) -> dict[str, DataFrame]:
     Each result gets a subfolder, replacing that of an earlier report. The five joins run once;
     the profiles read only the columns they need from the written table. Returns what was written.
     """
+    files.claim(tables.spark, folder, "report")
     detail = _publish(joined_matches(tables, ordered=True), folder, "match_detail")
     results: dict[str, Callable[[], DataFrame]] = {
         "profile_columns": lambda: column_profile(detail),
@@ -39,8 +41,11 @@ def write_report(tables: MatchTables, folder: str) -> dict[str, DataFrame]:
         "height_vs_aces": lambda: studies.height_lines(tables.matches, tables.players),
         "first_serve_effect": lambda: studies.first_serve_line(tables.matches),
     }
-    written = in_parallel(tables.spark, lambda name: _publish(results[name](), folder, name), results)
-    return {"match_detail": detail, **dict(zip(results, written, strict=True))}
+
+    def write(name: str) -> tuple[str, DataFrame]:
+        return name, _publish(results[name](), folder, name)
+
+    return {"match_detail": detail, **dict(in_parallel(tables.spark, write, results))}
 
 
 def contents(report: Mapping[str, DataFrame]) -> DataFrame:
@@ -57,14 +62,9 @@ def contents(report: Mapping[str, DataFrame]) -> DataFrame:
     return labelled("result_name", {name: measure(result) for name, result in report.items()})
 
 
-def findings_from_files(
-    source_folder: str,
-    warehouse: Warehouse,
-    report_folder: str,
-    first: int = FIRST_SEASON,
-    last: int = LAST_SEASON,
-    source: SeasonSource = MATCH_FILES,
-) -> DataFrame:
+def findings_from_files(season_files: SeasonFiles, warehouse: Warehouse, folder: str) -> DataFrame:
     """Load season files, run both studies on the written tables, and write their lines."""
-    load_season_files(source_folder, warehouse, first, last, source)
-    return _publish(studies.findings(warehouse.matches, warehouse.players), report_folder, "findings")
+    files.claim(warehouse.spark, folder, "report")
+    load_season_files(season_files, warehouse)
+    lines = studies.findings(warehouse.matches, warehouse.players)
+    return _publish(lines, folder, "findings")

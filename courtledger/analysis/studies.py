@@ -70,7 +70,7 @@ def findings(matches: DataFrame, players: DataFrame) -> DataFrame:
 
 
 def weighted_points(matches: DataFrame, players: DataFrame) -> DataFrame:
-    """The points of both studies, each once with its number of sides, so any amount can be drawn."""
+    """The distinct points of both studies with their weights, so any amount can be drawn."""
     return _both_studies(distinct_points, matches, players).withColumnRenamed("n", "n_sides")
 
 

@@ -10,10 +10,10 @@ from dataclasses import replace
 from pyspark.sql import SparkSession
 
 from courtledger.analysis.report import contents, findings_from_files, write_report
-from courtledger.schema import FIRST_SEASON, LAST_SEASON, MATCH_FILES, SeasonSource
+from courtledger.schema import FIRST_SEASON, LAST_SEASON, MATCH_FILES
 from courtledger.session import build_session
 from courtledger.sources.data_folder import REMOVAL_KEYS_SCHEMA
-from courtledger.sources.season_files import scan_folder
+from courtledger.sources.season_files import SeasonFiles
 from courtledger.warehouse.batches import OWN_BIRTH_YEAR_JOBS, STANDARD_JOBS
 from courtledger.warehouse.database import Warehouse
 from courtledger.warehouse.deleting import delete_listed, delete_season
@@ -27,8 +27,9 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.database).create()
 
 
-def _source(options: argparse.Namespace) -> SeasonSource:
-    return replace(MATCH_FILES, prefix=options.prefix)
+def _season_files(options: argparse.Namespace) -> SeasonFiles:
+    source = replace(MATCH_FILES, prefix=options.prefix)
+    return SeasonFiles(options.files, options.first, options.last, source)
 
 
 def create(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -36,14 +37,9 @@ def create(spark: SparkSession, options: argparse.Namespace) -> None:
     print(_warehouse(spark, options).folder)
 
 
-def drop(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Drop the warehouse database with its data."""
-    _warehouse(spark, options).drop()
-
-
 def audit(spark: SparkSession, options: argparse.Namespace) -> int:
     """List the malformed lines of the season files; exit with 1 if there are any."""
-    scan = scan_folder(spark, options.files, options.first, options.last, _source(options))
+    scan = _season_files(options).scan(spark)
     malformed = scan.malformed.select("file_name", "line_no", "problem")
     malformed.orderBy("file_name", "line_no").show(_SHOWN_ROWS, truncate=False)
     return int(not malformed.isEmpty())
@@ -53,9 +49,7 @@ def load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load season files; exit with 1 if a season was refused or unreadable."""
     warehouse = _warehouse(spark, options)
     jobs = OWN_BIRTH_YEAR_JOBS if options.own_birth_years else STANDARD_JOBS
-    report = load_season_files(
-        options.files, warehouse, options.first, options.last, _source(options), jobs, options.resume
-    )
+    report = load_season_files(_season_files(options), warehouse, jobs, options.resume)
     contributions(warehouse, report).orderBy("season").show(_SHOWN_ROWS)
     return int(bool(report.violations or report.unreadable))
 
@@ -67,10 +61,7 @@ def report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def findings(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load season files, then write and show the lines of both serve studies."""
-    warehouse = _warehouse(spark, options)
-    lines = findings_from_files(
-        options.files, warehouse, options.output, options.first, options.last, _source(options)
-    )
+    lines = findings_from_files(_season_files(options), _warehouse(spark, options), options.output)
     lines.orderBy("study", "season", "type").show(_SHOWN_ROWS)
 
 
@@ -116,7 +107,6 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(create, store)
-    command(drop, store)
     command(audit, files)
     loading = command(load, files, store)
     loading.add_argument("--resume", action="store_true", help="keep seasons that are complete")

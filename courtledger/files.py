@@ -25,3 +25,25 @@ def exists(spark: SparkSession, path: str) -> bool:
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = resolve(spark, path)
     file_system.mkdirs(location)
+
+
+def entries(spark: SparkSession, path: str) -> set[str]:
+    """The names of what lies directly in a folder."""
+    file_system, location = resolve(spark, path)
+    return {status.getPath().getName() for status in file_system.listStatus(location)}
+
+
+def claim(spark: SparkSession, path: str, purpose: str) -> bool:
+    """Mark a new or empty folder as this library's; true if the folder was made just now.
+
+    Tables are only ever replaced inside a marked folder, so a mistyped path costs nobody's files.
+    """
+    file_system, location = resolve(spark, path)
+    marker = location.suffix(f"/_courtledger_{purpose}")
+    if file_system.exists(marker):
+        return False
+    existed = file_system.exists(location)
+    if existed and entries(spark, path):
+        raise FileExistsError(f"{path} holds other files and is not a {purpose}.")
+    file_system.create(marker).close()
+    return not existed

@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 
-def _varies(column: str, partner: str) -> str:
-    paired = f"FILTER (WHERE {partner} IS NOT NULL)"
-    return f"min({column}) {paired} < max({column}) {paired}"
-
-
-def correlation(x: str, y: str) -> str:
-    """Pearson's r over the rows that have both values."""
-    r = f"try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x})) * sqrt(regr_syy({y}, {x})))"
-    return f"if({_varies(x, y)} AND {_varies(y, x)}, greatest(-1D, least(1D, {r})), NULL)"
+def within_unit(r: str) -> str:
+    """A correlation without the rounding error that can carry it beyond 1 or -1."""
+    return f"if(abs({r}) > 1, signum({r}), {r})"
 
 
 def line_fit(x: str, y: str) -> dict[str, str]:
-    """The aggregates ``n``, ``slope``, ``intercept`` and ``r`` of the line of ``y`` on ``x``."""
+    """The aggregates ``n``, ``slope``, ``intercept`` and ``r`` of the line of ``y`` on ``x``.
+
+    Neither column may hold nulls.
+    """
+    x_varies, y_varies = (f"min({column}) < max({column})" for column in (x, y))
+    slope = f"try_divide(covar_pop({x}, {y}), var_pop({x}))"
+    r = f"try_divide(covar_pop({x}, {y}), sqrt(var_pop({x})) * sqrt(var_pop({y})))"
     return {
-        "n": f"regr_count({y}, {x})",
-        "slope": f"if({_varies(x, y)}, regr_slope({y}, {x}), NULL)",
-        "intercept": f"if({_varies(x, y)}, regr_intercept({y}, {x}), NULL)",
-        "r": correlation(x, y),
+        "n": "count(*)",
+        "slope": f"if({x_varies}, {slope}, NULL)",
+        "intercept": f"if({x_varies}, avg({y}) - {slope} * avg({x}), NULL)",
+        "r": f"if({x_varies} AND {y_varies}, {within_unit(r)}, NULL)",
     }

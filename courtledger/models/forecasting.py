@@ -10,6 +10,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.scratch import Workspace
+
 LAST_TRAINING_SEASON = 2018
 
 
@@ -30,12 +32,14 @@ class Forecaster:
 
     def train(self, examples: DataFrame, model_folder: str) -> bool:
         """Fit the labelled examples and save the model to a new folder; false if there are none."""
-        labelled = examples.where(f"{self.label} IS NOT NULL")
-        if labelled.isEmpty():
-            return False
         assembler = VectorAssembler(inputCols=list(self.inputs), outputCol="features")
         pipeline = Pipeline(stages=[assembler, self.estimator().setLabelCol(self.label)])
-        pipeline.fit(labelled).save(model_folder)
+        with Workspace(examples.sparkSession, "training") as workspace:
+            # Fitting takes several passes, which should not each repeat the examples' joins.
+            labelled = workspace.save(examples.where(f"{self.label} IS NOT NULL"))
+            if labelled.isEmpty():
+                return False
+            pipeline.fit(labelled).save(model_folder)
         return True
 
     def predict(self, examples: DataFrame, model_folder: str) -> DataFrame:

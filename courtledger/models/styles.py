@@ -46,7 +46,7 @@ def serving_styles(matches: DataFrame, seed: int, k: int = STYLES) -> Styles:
         if summary[name].std
     ]
     if scores:
-        points = rates.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scores)})")))
+        points = rates.withColumn("features", array_to_vector(F.array(*map(F.expr, scores))))
         players = _best_model(points, summary.n, k, seed).transform(points).drop("features")
     else:
         players = rates.withColumn("cluster", F.lit(0))

@@ -21,6 +21,7 @@ def compare_by_key(
     old = before.selectExpr(*map(quoted, key), f"struct({listed(before.columns)}) AS old")
     new = after.selectExpr(*map(quoted, key), f"struct({listed(after.columns)}) AS new")
     differs = {name: f"NOT old.{quoted(name)} <=> new.{quoted(name)}" for name in sorted(values)}
+    differing = labels_where(differs)
     change = first_label(
         {
             "added": "old IS NULL",
@@ -32,7 +33,7 @@ def compare_by_key(
     return (
         old.join(new, list(key), "full")
         .selectExpr("*", f"{change} AS change")
-        .select("*", *named(changed_columns=f"if(change = 'changed', {labels_where(differs)}, array())"))
+        .selectExpr("*", f"if(change = 'changed', {differing}, array()) AS changed_columns")
     )
 
 

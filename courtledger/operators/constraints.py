@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from courtledger.functions.sql import literal, literals, named, quoted, record, rows_of
 from courtledger.functions.values import compact_date, rounded, stored_length
-from courtledger.operators.frames import labelled
-from courtledger.schema import Field
+from courtledger.operators.frames import labelled, union_all
+from courtledger.schema import Field, TableSpec
 
 
 @dataclass(frozen=True)
@@ -97,8 +97,8 @@ def missing_parents(
     pass, and children are reduced to one row per id first, so a hot id is one row in the join.
     """
     links = (
-        record(column_name=literal(key.name), parent=literal(key.parent), missing_id=quoted(key.name))
-        for key in foreign_keys
+        record(column_name=literal(f.name), parent=literal(f.parent), missing_id=quoted(f.name))
+        for f in foreign_keys
     )
     known = labelled("parent", {name: ids.toDF("missing_id") for name, ids in parents.items()})
     return (
@@ -109,3 +109,24 @@ def missing_parents(
         .join(known, ["parent", "missing_id"], "left_anti")
         .select("column_name", "missing_id", *figures)
     )
+
+
+def broken_row_counts(
+    df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """One row for each ``rule`` of a table, with the ``n_rows`` of ``df`` that break it."""
+
+    def tally(rows: DataFrame, counts: dict[str, str]) -> DataFrame:
+        cells = (record(rule=literal(r), n_rows=f"coalesce({n}, 0)") for r, n in counts.items())
+        return rows.agg(*named(cells=f"array({', '.join(cells)})")).selectExpr("inline(cells)")
+
+    found = [tally(df, {r.name: f"count_if({r.broken})" for r in row_rules(df, spec.fields)})]
+    for key in (spec.key, (spec.surrogate,)) if spec.surrogate else (spec.key,):
+        found.append(tally(repeated_keys(df, key), {f"unique:{','.join(key)}": "sum(n_versions)"}))
+    if spec.foreign_keys:
+        orphans = {
+            f"foreign_key:{key.name}": f"sum(n) FILTER (WHERE column_name = {literal(key.name)})"
+            for key in spec.foreign_keys
+        }
+        found.append(tally(missing_parents(df, spec.foreign_keys, parents, n="count(*)"), orphans))
+    return union_all(found)

@@ -7,9 +7,12 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from courtledger.functions.sql import literal, literals, named, quoted, record
+from courtledger.functions.fits import within_unit
+from courtledger.functions.sql import listed, literal, literals, named, quoted, record, rows_of
 from courtledger.operators.frames import numeric_columns, small_table
+from courtledger.scratch import materialize
 
 _MOMENTS_SCHEMA = (
     "a int, b int, n bigint, mean_a double, mean_b double, ss_a double, ss_b double, sp double, "
@@ -29,21 +32,7 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str] | None = None) -
     """
     columns = list(columns or numeric_columns(df))
     values = df.selectExpr(*(f"CAST({quoted(c)} AS DOUBLE) AS c{i}" for i, c in enumerate(columns)))
-    pooled = "try_divide(sum(n * mean_{0}) OVER (PARTITION BY a, b), sum(n) OVER (PARTITION BY a, b))"
-    spread = "sqrt(sum(ss_{0} + n * off_{0} * off_{0}))"
-    measured = (
-        values.mapInArrow(_task_moments(len(columns)), _MOMENTS_SCHEMA)
-        .selectExpr("*", *(f"mean_{end} - {pooled.format(end)} AS off_{end}" for end in "ab"))
-        .groupBy("a", "b")
-        .agg(
-            *named(
-                n="sum(n)",
-                varies="min(low_a) < max(high_a) AND min(low_b) < max(high_b)",
-                r=f"""try_divide(sum(sp + n * off_a * off_b),
-                                 {spread.format("a")} * {spread.format("b")})""",
-            )
-        )
-    )
+    measured = _pooled(values.mapInArrow(_task_moments(len(columns)), _MOMENTS_SCHEMA), ["a", "b"])
     cells = small_table(
         df.sparkSession,
         [
@@ -53,12 +42,53 @@ def pairwise_correlations(df: DataFrame, columns: Sequence[str] | None = None) -
         ],
         "column_a string, column_b string, a int, b int",
     )
-    return cells.join(measured, ["a", "b"], "left").selectExpr(
-        "column_a",
-        "column_b",
-        "coalesce(n, 0) AS n",
-        "CASE WHEN varies THEN if(a = b OR abs(r) > 1, signum(r), r) END AS r",
+    return cells.join(F.broadcast(measured), ["a", "b"], "left").selectExpr(
+        "column_a", "column_b", "coalesce(n, 0) AS n", "if(a = b, signum(r), r) AS r"
+    )
+
+
+def grouped_correlations(
+    df: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str]
+) -> DataFrame:
+    """A few pairs' ``n`` and ``r`` within each group, beside ``r_overall`` of all rows."""
+    cells = (
+        record(
+            column_a=literal(a),
+            column_b=literal(b),
+            x=f"double({quoted(a)})",
+            y=f"double({quoted(b)})",
+        )
+        for a, b in pairs
+    )
+    pair = ["column_a", "column_b"]
+    figures = {"n": "count(x)", "sp": "regr_sxy(y, x)"}
+    for end, value in (("a", "x"), ("b", "y")):
+        figures |= {f"mean_{end}": f"avg({value})", f"ss_{end}": f"var_pop({value}) * count(x)"}
+        figures |= {f"low_{end}": f"min({value})", f"high_{end}": f"max({value})"}
+    moments = materialize(
+        df.selectExpr(*map(quoted, by), rows_of(cells))
+        .select(*by, *pair, *named(x="if(y IS NULL, NULL, x)", y="if(x IS NULL, NULL, y)"))
+        .groupBy(*by, *pair)
+        .agg(*named(**figures)),
+        "moments",
+    )
+    overall = _pooled(moments, pair).selectExpr(*pair, "r AS r_overall")
+    joined = _pooled(moments, [*by, *pair]).join(F.broadcast(overall), pair)
+    return joined.select(*by, *pair, "n", "r", "r_overall")
+
+
+def _pooled(moments: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``n`` and ``r`` per key from the moments of its parts, each about the part's own means."""
+    whole = f"OVER (PARTITION BY {listed(key)})"
+    offsets = (
+        f"mean_{end} - try_divide(sum(n * mean_{end}) {whole}, sum(n) {whole}) AS off_{end}"
+        for end in "ab"
     )
+    spreads = " * ".join(f"sqrt(sum(ss_{end} + n * off_{end} * off_{end}))" for end in "ab")
+    r = f"try_divide(sum(sp + n * off_a * off_b), {spreads})"
+    varies = "min(low_a) < max(high_a) AND min(low_b) < max(high_b)"
+    figures = named(n="sum(n)", r=f"if({varies}, {within_unit(r)}, NULL)")
+    return moments.selectExpr("*", *offsets).groupBy(*key).agg(*figures)
 
 
 def _task_moments(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

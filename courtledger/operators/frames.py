@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -77,3 +77,21 @@ def most_frequent(
     ranked = record(rarity="-n", **{name: quoted(name) for name in values})
     best = counts.groupBy(*by).agg(*named(best=f"min({ranked})", n="sum(n)"))
     return best.selectExpr(*map(quoted, by), *(f"best.{quoted(name)}" for name in values), "n")
+
+
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """The distinct rows of a stream, each passed on in the batch that first brings it.
+
+    Streaming de-duplication combines nothing before its shuffle and would send all copies of a row
+    to one task, so each task drops the repeats among its own rows first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            yield from table.group_by(table.column_names, False).aggregate([]).to_batches()
+
+    # Rows are compared as bytes; adding zero turns -0.0 into the 0.0 that it equals.
+    columns = {c: f"{quoted(c)} + 0D" if t == "double" else quoted(c) for c, t in stream.dtypes}
+    plain = stream.select(*named(**columns))
+    return plain.mapInArrow(thin_out, plain.schema).dropDuplicates()

@@ -146,10 +146,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
             ends = (Lookup(merged.toDF(end, f"new_{end}"), [end]) for end in ("src", "dst"))
             links = workspace.save(links_between(look_up(links, *ends), "new_src", "new_dst"))
 
-        labels = merges.pop() if merges else links.toDF("id", "component")
-        for merged in reversed(merges):
-            later = Lookup(labels.toDF("component", "later"), ["component"], "left")
-            labels = workspace.save(
-                look_up(merged, later).selectExpr("id", "coalesce(later, component) AS component")
-            )
+        labels = merges[0] if merges else links.toDF("id", "component")
+        for merged in merges[1:]:
+            later = Lookup(merged.toDF("component", "later"), ["component"], "left")
+            labels = look_up(labels, later).selectExpr("id", "coalesce(later, component) component")
+            # The late steps are small, and a run of broadcast joins needs no table between them.
+            if not fits_broadcast(merged):
+                labels = workspace.save(labels)
         return materialize(labels, "components")

@@ -16,6 +16,9 @@ from courtledger.operators.frames import small_table, union_all
 _PROBE_FRACTION = 0.02
 _MIN_PROBE_HITS = 16
 
+# Salts land in partitions by hash, and several small ones even out better than one large one.
+_SALTS_PER_HALF = 4
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -47,17 +50,22 @@ class Salting:
         saltings = [cls(on) for on in keys]
         if not saltings:
             return []
-        hashes = ", ".join(salting._key_hash for salting in saltings)
-        probe = facts.selectExpr(f"array({hashes}) AS hashes").sample(_PROBE_FRACTION, seed=0)
-        half_partition = probe.count() / (2 * shuffle_partitions(facts.sparkSession))
-        heavy = (
-            probe.selectExpr("posexplode(hashes) AS (position, hash)")
+        # A last, constant hash is in every row, so the top count is the size of the sample.
+        hashes = ", ".join([*(salting._key_hash for salting in saltings), "0L"])
+        halves = 2 * shuffle_partitions(facts.sparkSession)
+        heaviest = (
+            facts.sample(_PROBE_FRACTION, seed=0)
+            .selectExpr(f"posexplode(array({hashes})) AS (position, hash)")
             .groupBy("position", "hash")
             .agg(*named(hits="count(*)"))
-            .where(f"hits > {max(half_partition, _MIN_PROBE_HITS)}")
+            .where(f"hits > {_MIN_PROBE_HITS}")
+            .orderBy(F.desc("hits"))
+            .take(halves * len(saltings) + 1)
         )
-        for position, key_hash, hits in heavy.collect():
-            saltings[position].hot[key_hash] = math.ceil(4 * hits / half_partition)
+        for position, key_hash, hits in heaviest:
+            halves_filled = halves * hits / heaviest[0].hits
+            if position < len(saltings) and halves_filled > 1:
+                saltings[position].hot[key_hash] = math.ceil(_SALTS_PER_HALF * halves_filled)
         return saltings
 
     @property
@@ -117,14 +125,15 @@ def look_up(facts: DataFrame, *lookups: Lookup, spread_by: Sequence[str] = ()) -
 
     A table within the broadcast threshold is broadcast. A larger one is joined by shuffle, with
     each hot key dealt over as many tasks as its share of the facts needs and its one lookup row
-    copied to them. ``spread_by`` names columns that tell a hot key's rows apart; the default of
-    all columns works anywhere but keeps Spark from pruning any.
+    copied to them. ``spread_by`` names columns that tell a hot key's rows apart, such as an id.
+    Without it even exact copies are spread, but Spark can prune no columns and push no filters.
     """
     large = [lookup for lookup in lookups if not fits_broadcast(lookup.table)]
     saltings = Salting.plan(facts, [lookup.on for lookup in large])
     joined = facts
     if any(salting.hot for salting in saltings):
-        joined = facts.selectExpr("*", f"{_spread(spread_by or facts.columns)} AS _spread")
+        spread = f"xxhash64({listed(spread_by)})" if spread_by else _spread(facts.columns)
+        joined = facts.selectExpr("*", f"{spread} AS _spread")
     for lookup, salting in zip(large, saltings, strict=True):
         dealt = salting.deal(joined, "_spread")
         joined = dealt.join(salting.copy(lookup.table), salting.keys, lookup.how)

@@ -6,8 +6,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from courtledger.functions.sql import named, quoted
-from courtledger.operators.joins import Lookup, look_up
+from courtledger.functions.sql import listed, named, quoted
+from courtledger.operators.joins import Lookup, fits_broadcast, look_up
 from courtledger.operators.ordering import group_key, running_total
 from courtledger.scratch import materialize
 
@@ -20,28 +20,40 @@ def summarise_counts(
     Gives ``n``, ``mean``, the sample deviation ``std``, ``min_value``, ``max_value`` and one
     column per named quantile p: the value at place ``p * (n - 1)`` of the sorted values,
     interpolated linearly. The built-in ``percentile`` gives the same figure but holds all of a
-    group's distinct values in one task; here they stay spread over the cluster.
+    group's distinct values in one task, however many there are.
     """
-    counts = materialize(
-        counts.selectExpr(*map(quoted, by), "CAST(value AS DOUBLE) AS value", "n"), "frequencies"
+    figures = named(
+        n="sum(n)",
+        mean="max(mean)",
+        std="sqrt(try_divide(sum(n * pow(value - mean, 2)), sum(n) - 1))",
+        min_value="min(value)",
+        **{name: _quantile(p) for name, p in quantiles.items()},
+        max_value="max(value)",
     )
-    group = named(_group=group_key(by))
-    totals = counts.groupBy(*group).agg(*named(total="sum(n)", mean="sum(n * value) / sum(n)"))
-    ranked = running_total(counts, "n", ["value"], by, "through").select("*", *group)
-    return (
-        look_up(ranked, Lookup(totals, ["_group"]))
-        .groupBy(*by)
-        .agg(
-            *named(
-                n="sum(n)",
-                mean="max(mean)",
-                std="sqrt(try_divide(sum(n * pow(value - mean, 2)), sum(n) - 1))",
-                min_value="min(value)",
-                **{name: _quantile(p) for name, p in quantiles.items()},
-                max_value="max(value)",
-            )
+    counts = counts.selectExpr(*map(quoted, by), "CAST(value AS DOUBLE) AS value", "n")
+    return _ranked(counts, by).groupBy(*by).agg(*figures)
+
+
+def _ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the group's ``total`` and ``mean``, and the count ``through`` each value.
+
+    Only a table that is small enough to broadcast is sorted group by group. A larger one is cut
+    into slices.
+    """
+    if not fits_broadcast(counts):
+        counts = materialize(counts, "frequencies")
+    if fits_broadcast(counts):
+        group = f"PARTITION BY {listed(by)}" if by else ""
+        return counts.selectExpr(
+            "*",
+            f"sum(n) OVER ({group} ORDER BY value ROWS UNBOUNDED PRECEDING) AS through",
+            f"sum(n) OVER ({group}) AS total",
+            f"sum(n * value) OVER ({group}) / sum(n) OVER ({group}) AS mean",
         )
-    )
+    key = named(_group=group_key(by))
+    totals = counts.groupBy(*key).agg(*named(total="sum(n)", mean="sum(n * value) / sum(n)"))
+    ranked = running_total(counts, "n", ["value"], by, "through").select("*", *key)
+    return look_up(ranked, Lookup(materialize(totals, "totals"), ["_group"]))
 
 
 def _quantile(p: float) -> str:

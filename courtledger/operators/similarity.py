@@ -7,19 +7,18 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from courtledger.functions.sql import all_present, listed, named, quoted
-from courtledger.operators.constraints import repeated_keys
+from courtledger.functions.sql import all_present, listed, named, quoted, record, rows_of
 from courtledger.operators.joins import Lookup, look_up, shuffle_partitions
 from courtledger.scratch import Workspace
 
 MAX_EDITS = 2
 
+# In a block of at most this many texts, comparing them costs less than deriving signatures.
+_FEW_TEXTS = 64
+
 # Up to this length a text is known by all it becomes when two characters or fewer are deleted.
 # Two texts within two edits share such a remainder, and texts that share one are nearly equal.
 _SHORT = 32
-_REMAINDERS = """flatten(transform(sequence(1, length(text) + 1), i ->
-    transform(sequence(i + 1, length(text) + 2), j -> xxhash64(block,
-        concat(left(text, i - 1), substr(text, i + 1, j - i - 1), substr(text, j + 1))))))"""
 
 # The number of remainders grows with the square of the length, so a longer text is cut into
 # eight pieces instead. Two edits spoil at most two pieces of the shorter text; the other six
@@ -28,59 +27,26 @@ _PIECES = 8
 _EXTRA_AND_MOVED = ((0, -1), (0, 0), (0, 1), (1, 0), (1, 1), (2, 1))
 
 
-def _piece_signatures() -> str:
-    cuts = ", ".join(
-        f"named_struct('i', {i}, 'j', {j})" for i, j in combinations(range(_PIECES), 2)
-    )
-    shifts = ", ".join(
-        f"named_struct('size', length(text) - {extra}, 'moved', {moved})"
-        for extra, moved in _EXTRA_AND_MOVED
-    )
-
-    def edge(piece: str) -> str:
-        return f"int(({piece}) * shift.size DIV {_PIECES})"
-
-    head = f"left(text, {edge('cut.i')})"
-    middle = (
-        f"substr(text, {edge('cut.i + 1')} + 1 + shift.moved, "
-        f"{edge('cut.j')} - {edge('cut.i + 1')})"
-    )
-    tail = f"right(text, shift.size - {edge('cut.j + 1')})"
-    signature = f"xxhash64(block, shift.size, cut, {head}, {middle}, {tail})"
-    per_shift = f"transform(array({cuts}), cut -> {signature})"
-    return f"flatten(transform(array({shifts}), shift -> {per_shift}))"
-
-
 def near_duplicates(df: DataFrame, identity: str, text: str, block: Sequence[str]) -> DataFrame:
     """Pairs ``id_a`` < ``id_b`` with equal ``block`` columns and texts at most two edits apart.
 
     ``distance`` is the pair's smallest number of inserted, deleted or replaced code points. No
-    pair is missed. Equal texts are compared once, and only texts that share a signature meet, so
-    a crowded block is spread over the cluster and costs about as much as its true pairs.
+    pair is missed. Equal texts are compared once, and in a crowded block only texts that share a
+    signature meet, so the block is spread over the cluster and costs about as much as its pairs.
     """
     workspace = Workspace(df.sparkSession, "near-duplicates")
-    entries = workspace.save(
-        df.where(all_present([identity, text, *block]))
-        .selectExpr(
-            f"{quoted(identity)} AS id", f"{quoted(text)} AS text", f"struct({listed(block)}) block"
-        )
-        .distinct()
-    )
-    shared_blocks = workspace.save(repeated_keys(entries, ["block"]))
-    texts = look_up(entries, Lookup(shared_blocks, ["block"], "left_semi")).drop("id").distinct()
-    signatures = f"""array_distinct(concat(
-        if(length(text) <= {_SHORT}, {_REMAINDERS}, array()),
-        if(length(text) > {_SHORT - MAX_EDITS}, {_piece_signatures()}, array())))"""
-    signed = texts.repartition(shuffle_partitions(df.sparkSession), "block", "text").selectExpr(
-        "block", "text", f"explode({signatures}) AS signature"
-    )
+    columns = named(id=quoted(identity), text=quoted(text), block=f"struct({listed(block)})")
+    complete = df.where(all_present([identity, text, *block]))
+    entries = workspace.save(complete.select(*columns).distinct())
+    texts = entries.select("block", "text").distinct()
+
+    signed = _shared_signatures(texts, workspace)
+    distance = f"levenshtein(text_a, text_b, {MAX_EDITS}) AS distance"
     close = (
         signed.toDF("block", "text_a", "signature")
-        .join(signed.toDF("block", "text_b", "signature").hint("merge"), ["signature", "block"])
+        .join(signed.toDF("block", "text_b", "signature"), ["signature", "block"])
         .where("text_a < text_b")
-        .selectExpr(
-            "block", "text_a", "text_b", f"levenshtein(text_a, text_b, {MAX_EDITS}) AS distance"
-        )
+        .selectExpr("block", "text_a", "text_b", distance)
         .where("distance >= 0")
         .distinct()
         .union(texts.selectExpr("block", "text", "text", "0"))
@@ -92,3 +58,54 @@ def near_duplicates(df: DataFrame, identity: str, text: str, block: Sequence[str
         .groupBy(*named(id_a="least(a, b)", id_b="greatest(a, b)"))
         .agg(*named(distance="min(distance)"))
     )
+
+
+def _shared_signatures(texts: DataFrame, workspace: Workspace) -> DataFrame:
+    """Rows of ``block``, ``text`` and ``signature`` in which any two close texts share a value."""
+    crowded = workspace.save(texts.groupBy("block").count().where(f"count > {_FEW_TEXTS}"))
+    sparse = look_up(texts, Lookup(crowded, ["block"], "left_anti"))
+    sparse = sparse.selectExpr("block", "text", "0L AS signature")
+    if crowded.isEmpty():
+        return sparse
+
+    dense = look_up(texts, Lookup(crowded, ["block"], "left_semi"))
+    dense = dense.repartition(shuffle_partitions(texts.sparkSession), "text")
+    signed = workspace.save(_remainder_signatures(dense).union(_piece_signatures(dense)))
+    # Nearly all signatures belong to one text, and finding the others shuffles only numbers.
+    shared = workspace.save(
+        signed.groupBy("signature")
+        .agg(*named(shared="min(xxhash64(text)) < max(xxhash64(text))"))
+        .where("shared")
+    )
+    return sparse.unionByName(signed.join(shared, "signature", "left_semi"))
+
+
+def _remainder_signatures(texts: DataFrame) -> DataFrame:
+    """Delete the characters at places i < j, where a place beyond the end deletes nothing."""
+    remainder = "concat(left(text, i - 1), substr(text, i + 1, j - i - 1), substr(text, j + 1))"
+    return (
+        texts.where(f"length(text) <= {_SHORT}")
+        .selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i")
+        .selectExpr("*", "explode(sequence(i + 1, greatest(i, length(text)) + 1)) AS j")
+        .selectExpr("block", "text", f"xxhash64(block, {remainder}) AS signature")
+    )
+
+
+def _piece_signatures(texts: DataFrame) -> DataFrame:
+    """Leave out pieces i < j of an assumed partner of length ``size``."""
+    cuts = (record(i=str(i), j=str(j)) for i, j in combinations(range(_PIECES), 2))
+    shifts = (
+        record(size=f"length(text) - {extra}", moved=str(moved))
+        for extra, moved in _EXTRA_AND_MOVED
+    )
+    edge = f"int(({{}}) * bigint(size) DIV {_PIECES})".format
+    head = f"left(text, {edge('i')})"
+    middle = f"substr(text, {edge('i + 1')} + 1 + moved, {edge('j')} - {edge('i + 1')})"
+    tail = f"right(text, size - {edge('j + 1')})"
+    signature = f"xxhash64(block, size, i, j, {head}, {middle}, {tail}) AS signature"
+    return (
+        texts.where(f"length(text) > {_SHORT - MAX_EDITS}")
+        .selectExpr("*", rows_of(shifts))
+        .selectExpr("*", rows_of(cuts))
+        .selectExpr("block", "text", signature)
+    )

@@ -13,38 +13,37 @@ from courtledger.operators.profiling import QUARTILES
 # A distinct-count sketch has 2^14 registers: at most 16 KB, with a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
 
+# A quantile sketch of this size misplaces a value by under 0.2% of the rows, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 2048
+
 
 def approximate_quartiles(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), rank_error: float = 0.002
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Exact count and extremes, and quartiles within ``rank_error``, per group and column.
+    """Exact count and extremes, and approximate quartiles, per group and column.
 
-    The table is aggregated wide and reshaped afterwards, so no input row is multiplied.
+    Each quartile is a value that occurs. The table is aggregated wide and reshaped afterwards, so
+    no input row is multiplied.
     """
-    levels = ", ".join(f"{p}D" for p in QUARTILES.values())
-    accuracy = math.ceil(1 / rank_error)
     profiles = (
         record(
             column_name=literal(name),
             n=f"count({quoted(name)})",
             min_value=f"double(min({quoted(name)}))",
-            quartiles=f"percentile_approx(double({quoted(name)}), array({levels}), {accuracy})",
+            sketch=f"kll_sketch_agg_double(double({quoted(name)}), {_QUANTILE_SKETCH_SIZE})",
             max_value=f"double(max({quoted(name)}))",
         )
         for name in columns
     )
+    quartiles = (
+        f"if(n > 0, kll_sketch_get_quantile_double(sketch, {p}D), NULL) AS {name}"
+        for name, p in QUARTILES.items()
+    )
     return (
         df.groupBy(*by)
         .agg(*named(profiles=f"array({', '.join(profiles)})"))
         .selectExpr(*map(quoted, by), "inline(profiles)")
-        .selectExpr(
-            *map(quoted, by),
-            "column_name",
-            "n",
-            "min_value",
-            *(f"quartiles[{place}] AS {name}" for place, name in enumerate(QUARTILES)),
-            "max_value",
-        )
+        .selectExpr(*map(quoted, by), "column_name", "n", "min_value", *quartiles, "max_value")
     )
 
 

@@ -61,6 +61,11 @@ def distinct_delivered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_copies(DataFolder(spark, data_dir).season_rows)
 
 
+def check_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key, foreign key and column rule of the stored tables, with the rows that break it."""
+    return stored.integrity(DataFolder(spark, data_dir))
+
+
 def check_serve_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored serve statistics that cannot be true."""
     return stored.impossible_statistics(DataFolder(spark, data_dir).matches)

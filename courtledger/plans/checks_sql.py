@@ -5,18 +5,17 @@ from string import ascii_lowercase, ascii_uppercase
 from courtledger.plans.shared_sql import (
     DELIVERED_SIDES,
     FILE_FIELDS,
+    GATES,
     MATCH_FIELDS,
-    MATCH_STATISTICS,
     SEASON_FILES,
     SIDES,
     STATISTICS,
     STORED_SIDES,
     TOURNAMENT_FIELDS,
-    UNREAL_DATE,
     batches,
+    first_broken,
     real_date,
     stacked,
-    too_large,
     too_long,
 )
 
@@ -31,54 +30,52 @@ FILE_AUDIT = f"""WITH {SEASON_FILES}
                min(line_no) FILTER (malformed) AS first_malformed
         FROM data_lines GROUP BY file_name) USING (file_name)"""
 
-
-def _text_rules(name: str, limit: int, required: bool = False) -> dict[str, str]:
-    presence = {f"required:{name}": f"{name} IS NULL"} if required else {}
-    return {**presence, f"length:{name}": too_long(**{name: limit})}
-
-
-# Each table's batch, its key within a season, and its row rules in the order of its columns.
-_GATES = {
-    ("tournaments", "raw_tournaments", "tourney_id"): {
-        **_text_rules("tourney_id", 255, required=True),
-        **_text_rules("tourney_name", 255, required=True),
-        **_text_rules("tourney_level", 255),
-        "type:tourney_date": UNREAL_DATE,
-        **_text_rules("surface", 255),
-        "type:draw_size": too_large("draw_size"),
-    },
-    ("players", "new_players", "player_id"): {
-        **_text_rules("player_id", 15, required=True),
-        **_text_rules("name", 255, required=True),
-        **_text_rules("hand", 5),
-        "domain:hand": "hand NOT IN ('R', 'L', 'A', 'U')",
-        **_text_rules("ioc", 5, required=True),
-    },
-    ("rankings", "new_rankings", "tourney_id, player_id"): {
-        **_text_rules("tourney_id", 255, required=True),
-        **_text_rules("player_id", 15, required=True),
-    },
-    ("matches", "raw_matches", "tourney_id, match_num"): {
-        **_text_rules("tourney_id", 255, required=True),
-        **_text_rules("winner_id", 15, required=True),
-        **_text_rules("loser_id", 15, required=True),
-        **_text_rules("score", 255),
-        "type:best_of": too_large("best_of"),
-        **_text_rules("round", 50),
-        "type:minutes": too_large("minutes"),
-        **{f"type:{stored}": too_large(source) for source, stored in MATCH_STATISTICS.items()},
-    },
-}
-
 REFUSALS = f"WITH {batches('season_rows')} " + stacked(
     f"""SELECT '{name}' AS table_name, season,
-               CASE {" ".join(f"WHEN {sql} THEN '{rule}'" for rule, sql in rules.items())} END
-                   AS rule,
-               count(*) AS n_rows
+               {first_broken(rules)} AS rule, count(*) AS n_rows
         FROM {batch} WHERE rule IS NOT NULL GROUP BY ALL
         UNION ALL SELECT '{name}', season, 'unique', count(*)
-        FROM (FROM {batch} QUALIFY count(*) OVER (PARTITION BY season, {key}) > 1) GROUP BY season"""
-    for (name, batch, key), rules in _GATES.items()
+        FROM (FROM {batch} QUALIFY count(*) OVER (PARTITION BY season, {key}) > 1)
+        GROUP BY season"""
+    for (name, batch, key), rules in GATES.items()
+)
+
+
+def _repeated(*key: str) -> dict[str, str]:
+    return {f"unique:{','.join(key)}": f"count(*) OVER (PARTITION BY {', '.join(key)}) > 1"}
+
+
+def _required(*names: str) -> dict[str, str]:
+    return {f"required:{name}": f"{name} IS NULL" for name in names}
+
+
+def _orphaned(*names: str) -> dict[str, str]:
+    parents = {"tourney_id": "tourney_id FROM stored_tournaments"}
+    return {
+        f"foreign_key:{n}": f"{n} NOT IN (SELECT {parents.get(n, 'player_id FROM stored_players')})"
+        for n in names
+    }
+
+
+_KEY_RULES = {
+    "tournaments": _repeated("tourney_id"),
+    "players": _repeated("player_id"),
+    "rankings": _repeated("ranking_id")
+    | _repeated("season", "tourney_id", "player_id")
+    | _required("ranking_id", "season")
+    | _orphaned("tourney_id", "player_id"),
+    "matches": _repeated("match_id")
+    | _repeated("season", "tourney_id", "match_num")
+    | _required("match_id", "season", "match_num")
+    | _orphaned("tourney_id", "winner_id", "loser_id"),
+}
+
+STORED_INTEGRITY = stacked(
+    f"""SELECT '{name}' AS table_name, '{rule}' AS rule, count(*) FILTER (broken) AS n_rows
+        FROM (SELECT {sql} AS broken FROM stored_{name})"""
+    for (name, _, _), rules in GATES.items()
+    for rule, sql in (rules | _KEY_RULES[name]).items()
+    if not rule.startswith("type:")
 )
 
 PRIMARY_KEY_PROBLEMS = f"""WITH {DELIVERED_SIDES}
@@ -100,7 +97,8 @@ CONFLICTING_NATURAL_KEYS = f"""WITH {DELIVERED_SIDES}
           WHERE player_id IS NOT NULL)
     WHERE tourney_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
 
-_REQUIRED = ["tourney_id", "tourney_name", *(f"{s}_{n}" for s in SIDES for n in ("id", "name", "ioc"))]
+_REQUIRED = ["tourney_id", "tourney_name"]
+_REQUIRED += [f"{side}_{name}" for side in SIDES for name in ("id", "name", "ioc")]
 
 MISSING_REQUIRED_VALUES = stacked(
     f"""SELECT season, '{name}' AS field_name, count(*) AS n_rows,
@@ -115,7 +113,8 @@ UNKNOWN_HANDS = f"""WITH {DELIVERED_SIDES}
     WHERE hand NOT IN ('R', 'L', 'A', 'U') GROUP BY ALL"""
 
 UNKNOWN_PARENTS = f"""WITH {DELIVERED_SIDES},
-    matches AS (SELECT DISTINCT season, tourney_id, match_num, winner_id, loser_id FROM season_rows),
+    matches AS (
+        SELECT DISTINCT season, tourney_id, match_num, winner_id, loser_id FROM season_rows),
     rankings AS (SELECT DISTINCT season, tourney_id, player_id FROM delivered_sides)
     """ + stacked(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS missing_id,
@@ -133,7 +132,8 @@ UNKNOWN_PARENTS = f"""WITH {DELIVERED_SIDES},
 
 _LIMITS = {
     **dict(tourney_id=255, tourney_name=255, tourney_level=255, surface=255, score=255, round=50),
-    **{f"{s}_{n}": limit for s in SIDES for n, limit in dict(id=15, name=255, hand=5, ioc=5).items()},
+    **dict(winner_id=15, winner_name=255, winner_hand=5, winner_ioc=5),
+    **dict(loser_id=15, loser_name=255, loser_hand=5, loser_ioc=5),
 }
 
 OVERLONG_TEXTS = stacked(
@@ -180,10 +180,12 @@ REGISTER_RECONCILIATION = f"""WITH register AS (
         FROM (SELECT DISTINCT * FROM player_register WHERE player_id IS NOT NULL)),
     compared AS (
         SELECT player_id, list_filter([
-                CASE WHEN abs(birth_year - year({real_date("birth_date")})) > 1 THEN 'birth_year' END,
+                CASE WHEN abs(birth_year - year({real_date("birth_date")})) > 1
+                     THEN 'birth_year' END,
                 CASE WHEN p.hand <> r.hand THEN 'hand' END,
                 CASE WHEN p.height <> r.height THEN 'height' END,
-                CASE WHEN ioc <> country_code THEN 'ioc' END], lambda c: c IS NOT NULL) AS differing,
+                CASE WHEN ioc <> country_code THEN 'ioc' END
+            ], lambda c: c IS NOT NULL) AS differing,
             CASE WHEN name IS NULL THEN 'register_only' WHEN versions IS NULL THEN 'stored_only'
                  WHEN versions > 1 THEN 'ambiguous' WHEN len(differing) > 0 THEN 'differs'
                  ELSE 'agrees' END AS status

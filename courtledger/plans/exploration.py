@@ -50,7 +50,8 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, distinct count and most frequent value of every text or date column."""
-    return profiling.categorical_summary(_joined(spark, data_dir))
+    joined = detail.joined_matches(DataFolder(spark, data_dir), ranked=False)
+    return profiling.categorical_summary(joined)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

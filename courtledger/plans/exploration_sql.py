@@ -15,7 +15,8 @@ _TYPES = {
 _NUMERIC = [name for name, dtype in _TYPES.items() if dtype in ("int", "double")]
 
 _SIDE_JOINS = " ".join(
-    f"""JOIN (SELECT player_id AS {side}_id, {", ".join(f"{n} AS {side}_{n}" for n in _PLAYER_TYPES)}
+    f"""JOIN (SELECT player_id AS {side}_id,
+                     {", ".join(f"{n} AS {side}_{n}" for n in _PLAYER_TYPES)}
               FROM stored_players) USING ({side}_id)
         LEFT JOIN (SELECT season, tourney_id, player_id AS {side}_id, rank AS {side}_rank,
                           points AS {side}_points
@@ -63,8 +64,9 @@ NUMERIC_SUMMARY = _WITH_DETAIL + stacked(
 )
 
 CATEGORICAL_SUMMARY = _WITH_DETAIL + stacked(
-    f"""SELECT '{name}' AS column_name, coalesce(sum(times), 0)::BIGINT AS n, count(*) AS n_distinct,
-               first(v ORDER BY times DESC, v) AS top_value, max(times) AS top_count
+    f"""SELECT '{name}' AS column_name, coalesce(sum(times), 0)::BIGINT AS n,
+               count(*) AS n_distinct, first(v ORDER BY times DESC, v) AS top_value,
+               max(times) AS top_count
         FROM (SELECT {name}::VARCHAR AS v, count(*) AS times FROM detail
               WHERE {name} IS NOT NULL GROUP BY v)"""
     for name in _TYPES
@@ -72,7 +74,7 @@ CATEGORICAL_SUMMARY = _WITH_DETAIL + stacked(
 )
 
 _CORRELATIONS = f"""{_WITH_DETAIL},
-    vectors AS (SELECT [{", ".join(_NUMERIC)}]::DOUBLE[] AS cells FROM detail),
+    vectors AS (SELECT [{", ".join(_NUMERIC)}]::DOUBLE[] AS cells FROM detail UNION ALL SELECT []),
     firsts AS (SELECT cells, unnest({_NUMERIC}) AS column_a, unnest(cells) AS x FROM vectors),
     pairs AS (SELECT column_a, x, unnest({_NUMERIC}) AS column_b, unnest(cells) AS y FROM firsts),
     correlations AS (

@@ -13,12 +13,12 @@ from courtledger.plans.places import (
 )
 from courtledger.schema import FIRST_SEASON, LAST_SEASON, MATCHES
 from courtledger.sources.data_folder import DataFolder
-from courtledger.sources.season_files import read_seasons
+from courtledger.sources.season_files import SeasonFiles
 from courtledger.warehouse import batches, changes, quarantine, totals
 from courtledger.warehouse.loading import load_rows, load_season_files, reload_with_cascade, store
 from courtledger.warehouse.ranking_lists import SEASON_END_JOB
 from courtledger.warehouse.storage import in_seasons
-from courtledger.warehouse.validation import validated
+from courtledger.warehouse.validation import checked_rows, validated
 
 
 def scan_season_files(
@@ -26,7 +26,7 @@ def scan_season_files(
 ) -> DataFrame:
     """Read a range of CSV season files into typed rows."""
     with unpacked_season_files(DataFolder(spark, data_dir)) as folder:
-        return read_seasons(spark, folder, first, last)
+        return SeasonFiles(folder, first, last).read(spark)
 
 
 def load_warehouse(
@@ -35,7 +35,7 @@ def load_warehouse(
     """Load the season files into an empty warehouse, and total what each season contributed."""
     warehouse = new_warehouse(spark)
     with unpacked_season_files(DataFolder(spark, data_dir)) as folder:
-        report = load_season_files(folder, warehouse, first, last)
+        report = load_season_files(SeasonFiles(folder, first, last), warehouse)
     return totals.contributions(warehouse, report)
 
 
@@ -46,14 +46,39 @@ def reload_season_range(
     data = DataFolder(spark, data_dir)
     warehouse = copied_warehouse(data)
     with unpacked_season_files(data) as folder:
-        report = load_season_files(folder, warehouse, first, last)
+        report = load_season_files(SeasonFiles(folder, first, last), warehouse)
     return totals.season_facts(warehouse, report)
 
 
 def files_to_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the season files into a new warehouse and answer both serve questions from it."""
+    warehouse, report_folder = new_warehouse(spark), output_folder(spark, "report")
     with unpacked_season_files(DataFolder(spark, data_dir)) as folder:
-        return findings_from_files(folder, new_warehouse(spark), output_folder(spark, "report"))
+        return findings_from_files(SeasonFiles(folder), warehouse, report_folder)
+
+
+def _normalised(spark: SparkSession, data_dir: str, job: batches.TableJob) -> DataFrame:
+    return checked_rows(job.transform(DataFolder(spark, data_dir).season_rows), job.table)
+
+
+def build_tournaments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season's tournaments as a load would store them, with the first rule each one breaks."""
+    return _normalised(spark, data_dir, batches.TOURNAMENT_JOB)
+
+
+def build_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season's players as a load would store them, with the first rule each one breaks."""
+    return _normalised(spark, data_dir, batches.PLAYER_JOB)
+
+
+def build_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rankings as a load would store them, with the first rule each one breaks."""
+    return _normalised(spark, data_dir, batches.RANKING_JOB)
+
+
+def build_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches as a load would store them, with the first rule each one breaks."""
+    return _normalised(spark, data_dir, batches.MATCH_JOB)
 
 
 def _load_one_table(spark: SparkSession, data_dir: str, job: batches.TableJob) -> DataFrame:

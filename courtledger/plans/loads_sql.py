@@ -1,16 +1,19 @@
 """What the load jobs return, in DuckDB SQL. Generated ids are open, so they are left out."""
 
 from courtledger.plans.shared_sql import (
+    GATES,
     LINE,
     MATCH_FIELDS,
     MATCH_STATISTICS,
     SEASON_FILES,
     SIDES,
+    STORED_FORM,
     TOURNAMENT_FIELDS,
     UNREAL_DATE,
     USABLE_LISTS,
     batches,
     delivered_sides,
+    first_broken,
     stacked,
     too_large,
     too_long,
@@ -55,7 +58,8 @@ def _rows_loaded(filled: bool, gate: str = "true") -> str:
 
 def _files_loaded(first: int, last: int, filled: bool) -> str:
     return f"""WITH {SEASON_FILES},
-    delivered AS (SELECT * REPLACE (strftime(tourney_date, '%Y%m%d') AS tourney_date) FROM file_rows),
+    delivered AS (
+        SELECT * REPLACE (strftime(tourney_date, '%Y%m%d') AS tourney_date) FROM file_rows),
     {batches("delivered")},
     statuses AS (
         SELECT season::INT AS season, CASE
@@ -111,6 +115,12 @@ FINDINGS_FROM_FILES = f"""{_files_loaded(1991, 2023, filled=False)},
     SELECT study, season, type, {LINE} FROM points WHERE study = 'height_aces' GROUP BY 1, 2, 3
     UNION ALL SELECT 'first_serve', 0, 'both', {LINE} FROM points WHERE study = 'first_serve'"""
 
+CHECKED_TOURNAMENTS, CHECKED_PLAYERS, CHECKED_RANKINGS, CHECKED_MATCHES = (
+    f"""WITH {batches("season_rows")}
+        SELECT {STORED_FORM[name]}, {first_broken(rules)} AS broken_rule FROM {batch}"""
+    for (name, batch, _), rules in GATES.items()
+)
+
 TOURNAMENTS_AFTER_LOAD = _one_table_loaded("tournaments")
 PLAYERS_AFTER_LOAD = _one_table_loaded("players")
 RANKINGS_AFTER_LOAD = _one_table_loaded("rankings")

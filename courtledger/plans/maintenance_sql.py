@@ -38,7 +38,8 @@ DELETED_ROWS = """
         SELECT 'tournaments' AS table_name, tourney_id AS row_id, 'listed' AS cause FROM t
         UNION ALL SELECT 'players', player_id, 'listed' FROM p
         UNION ALL SELECT 'matches', match_id::VARCHAR, CASE
-            WHEN tourney_id IN (FROM t) THEN 'tourney_id' WHEN winner_id IN (FROM p) THEN 'winner_id'
+            WHEN tourney_id IN (FROM t) THEN 'tourney_id'
+            WHEN winner_id IN (FROM p) THEN 'winner_id'
             WHEN loser_id IN (FROM p) THEN 'loser_id' END FROM stored_matches
         UNION ALL SELECT 'rankings', ranking_id::VARCHAR, CASE
             WHEN tourney_id IN (FROM t) THEN 'tourney_id'
@@ -57,11 +58,10 @@ REPEATABLE_IDS = f"""WITH {DELIVERED_SIDES},
            season, tourney_id, match_num, player_id
     FROM natural_keys WHERE tourney_id IS NOT NULL"""
 
+_MATCH_DETAILS = ["winner_id", "loser_id", "score", "best_of", "round", "minutes"]
 _DIFFERENCES = ", ".join(
     f"CASE WHEN new.{name} IS DISTINCT FROM old.{name} THEN '{name}' END"
-    for name in sorted(
-        ["winner_id", "loser_id", "score", "best_of", "round", "minutes", *MATCH_STATISTICS.values()]
-    )
+    for name in sorted([*_MATCH_DETAILS, *MATCH_STATISTICS.values()])
 )
 
 RELOAD_CHANGES = f"""WITH {batches("season_rows")},

@@ -44,7 +44,8 @@ ROLLING_FORM = f"""WITH {STORED_SIDES},
 WIN_STREAKS = f"""WITH {STORED_SIDES},
     timeline AS (
         SELECT player_id, match_id, type, row_number() OVER (
-                   PARTITION BY player_id ORDER BY tourney_date, tourney_id, season, match_num) AS nth
+                   PARTITION BY player_id ORDER BY tourney_date, tourney_id, season, match_num
+               ) AS nth
         FROM sides JOIN stored_matches USING (match_id, season, tourney_id)
         JOIN stored_tournaments USING (tourney_id)
         WHERE tourney_date IS NOT NULL AND player_id <> opponent_id),

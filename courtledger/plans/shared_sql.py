@@ -98,9 +98,71 @@ def too_large(*numbers: str) -> str:
 UNREAL_DATE = f"(tourney_date IS NOT NULL AND {real_date('tourney_date')} IS NULL)"
 
 
+def _text_rules(name: str, limit: int, required: bool = False) -> dict[str, str]:
+    presence = {f"required:{name}": f"{name} IS NULL"} if required else {}
+    return {**presence, f"length:{name}": too_long(**{name: limit})}
+
+
+# Each table's batch, its key within a season, and its row rules in the order of its columns.
+GATES = {
+    ("tournaments", "raw_tournaments", "tourney_id"): {
+        **_text_rules("tourney_id", 255, required=True),
+        **_text_rules("tourney_name", 255, required=True),
+        **_text_rules("tourney_level", 255),
+        "type:tourney_date": UNREAL_DATE,
+        **_text_rules("surface", 255),
+        "type:draw_size": too_large("draw_size"),
+    },
+    ("players", "new_players", "player_id"): {
+        **_text_rules("player_id", 15, required=True),
+        **_text_rules("name", 255, required=True),
+        **_text_rules("hand", 5),
+        "domain:hand": "hand NOT IN ('R', 'L', 'A', 'U')",
+        **_text_rules("ioc", 5, required=True),
+    },
+    ("rankings", "new_rankings", "tourney_id, player_id"): {
+        **_text_rules("tourney_id", 255, required=True),
+        **_text_rules("player_id", 15, required=True),
+    },
+    ("matches", "raw_matches", "tourney_id, match_num"): {
+        **_text_rules("tourney_id", 255, required=True),
+        **_text_rules("winner_id", 15, required=True),
+        **_text_rules("loser_id", 15, required=True),
+        **_text_rules("score", 255),
+        "type:best_of": too_large("best_of"),
+        **_text_rules("round", 50),
+        "type:minutes": too_large("minutes"),
+        **{f"type:{stored}": too_large(source) for source, stored in MATCH_STATISTICS.items()},
+    },
+}
+
+
+def first_broken(rules: dict[str, str]) -> str:
+    return "CASE " + " ".join(f"WHEN {sql} THEN '{rule}'" for rule, sql in rules.items()) + " END"
+
+
+_REFUSED = stacked(
+    f"""SELECT '{name}' AS table_name, season FROM {batch}
+        QUALIFY count(*) OVER (PARTITION BY season, {key}) > 1
+            OR {first_broken(rules)} IS NOT NULL"""
+    for (name, batch, key), rules in GATES.items()
+)
+
+# How a raw batch's columns get their stored names and types.
+STORED_FORM = {
+    "tournaments": f"""* REPLACE ({real_date("tourney_date")} AS tourney_date,
+                                  try_cast(round(draw_size) AS INT) AS draw_size)""",
+    "players": "*",
+    "rankings": "*",
+    "matches": """season, tourney_id, match_num, winner_id, loser_id, score,
+        try_cast(round(best_of) AS INT) AS best_of, round,
+        try_cast(round(minutes) AS INT) AS minutes, """
+    + ", ".join(f"try_cast(round({a}) AS INT) AS {b}" for a, b in MATCH_STATISTICS.items()),
+}
+
+
 def batches(rows: str) -> str:
     """The four batches of ``rows`` as ``new_<table>``, and the seasons that are ``refused``."""
-    statistics = (f"try_cast(round({a}) AS INT) AS {b}" for a, b in MATCH_STATISTICS.items())
     return f"""{delivered_sides(rows)},
     raw_tournaments AS (SELECT DISTINCT season, {TOURNAMENT_FIELDS} FROM {rows}),
     raw_matches AS (SELECT DISTINCT {MATCH_FIELDS} FROM {rows}),
@@ -108,38 +170,14 @@ def batches(rows: str) -> str:
         SELECT season, (season - floor(age))::INT AS birth_year FROM delivered_sides
         WHERE age IS NOT NULL GROUP BY 1, 2
         QUALIFY row_number() OVER (PARTITION BY season ORDER BY count(*) DESC, birth_year) = 1),
-    new_tournaments AS (
-        SELECT * REPLACE ({real_date("tourney_date")} AS tourney_date,
-                          try_cast(round(draw_size) AS INT) AS draw_size)
-        FROM raw_tournaments),
+    new_tournaments AS (SELECT {STORED_FORM["tournaments"]} FROM raw_tournaments),
     new_players AS (
         SELECT DISTINCT season, player_id, name, hand, height, ioc, birth_year
         FROM delivered_sides LEFT JOIN birth_years USING (season)),
     new_rankings AS (
         SELECT DISTINCT season, tourney_id, player_id, rank, points FROM delivered_sides),
-    new_matches AS (
-        SELECT season, tourney_id, match_num, winner_id, loser_id, score,
-               try_cast(round(best_of) AS INT) AS best_of, round,
-               try_cast(round(minutes) AS INT) AS minutes, {", ".join(statistics)}
-        FROM raw_matches),
-    refused AS (
-        SELECT 'tournaments' AS table_name, season FROM raw_tournaments
-        QUALIFY count(*) OVER (PARTITION BY season, tourney_id) > 1
-            OR tourney_id IS NULL OR tourney_name IS NULL OR {UNREAL_DATE}
-            OR {too_long(tourney_id=255, tourney_name=255, tourney_level=255, surface=255)}
-            OR {too_large("draw_size")}
-        UNION SELECT 'players', season FROM new_players
-        QUALIFY count(*) OVER (PARTITION BY season, player_id) > 1
-            OR player_id IS NULL OR name IS NULL OR ioc IS NULL OR hand NOT IN ('R', 'L', 'A', 'U')
-            OR {too_long(player_id=15, name=255, ioc=5)}
-        UNION SELECT 'rankings', season FROM new_rankings
-        QUALIFY count(*) OVER (PARTITION BY season, tourney_id, player_id) > 1
-            OR tourney_id IS NULL OR player_id IS NULL OR {too_long(tourney_id=255, player_id=15)}
-        UNION SELECT 'matches', season FROM raw_matches
-        QUALIFY count(*) OVER (PARTITION BY season, tourney_id, match_num) > 1
-            OR tourney_id IS NULL OR winner_id IS NULL OR loser_id IS NULL
-            OR {too_long(tourney_id=255, winner_id=15, loser_id=15, score=255, round=50)}
-            OR {too_large("best_of", "minutes", *MATCH_STATISTICS)})"""
+    new_matches AS (SELECT {STORED_FORM["matches"]} FROM raw_matches),
+    refused AS ({_REFUSED})"""
 
 
 # Field contents that stand for a missing value.

@@ -54,6 +54,12 @@ def first_serve_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return confidence_band(cloud, margin=studies.CHART_MARGIN)
 
 
+def bootstrap_first_serve_band(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """The first-serve line with a 95% band from 1,000 repeatable resamples."""
+    cloud = studies.first_serve_cloud(DataFolder(spark, data_dir).matches)
+    return bootstrap_band(cloud, seed, margin=studies.CHART_MARGIN)
+
+
 def first_serve_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histograms in the margins of the first-serve chart."""
     sides = studies.first_serve_sides(DataFolder(spark, data_dir).matches)

@@ -55,7 +55,8 @@ _REFITS = ", ".join(
 )
 
 ROBUST_HEIGHT_LINES = f"""{_POINTS},
-    line0 AS (SELECT season, type, {LINE} FROM height_points GROUP BY 1, 2 HAVING slope IS NOT NULL),
+    line0 AS (
+        SELECT season, type, {LINE} FROM height_points GROUP BY 1, 2 HAVING slope IS NOT NULL),
     {_REFITS} SELECT * FROM line10"""
 
 ACES_AGAINST_EXPECTATION = f"""{_POINTS},

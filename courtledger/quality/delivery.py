@@ -161,7 +161,10 @@ def tournament_date_findings(rows: DataFrame) -> DataFrame:
 
 def unknown_parents(rows: DataFrame, tournaments: DataFrame, players: DataFrame) -> DataFrame:
     """The tournament and player ids in delivered matches and rankings that are not stored yet."""
-    stored = {"tournaments": tournaments.select("tourney_id"), "players": players.select("player_id")}
+    stored = {
+        TOURNAMENTS.name: tournaments.select("tourney_id"),
+        PLAYERS.name: players.select("player_id"),
+    }
     children = {
         MATCHES: rows.select(*MATCHES.key, "winner_id", "loser_id"),
         RANKINGS: both_sides(rows, ["season", "tourney_id"], ["player_id"]).drop("type"),

@@ -1,12 +1,14 @@
-"""Reports on what the warehouse holds: values that cannot be true, and values that are absent."""
+"""Reports on what the warehouse holds: broken rules, impossible values and absent ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from courtledger.functions.sql import all_present, labels_where, listed, named
+from courtledger.operators.constraints import broken_row_counts
+from courtledger.operators.frames import labelled, union_all
 from courtledger.operators.joins import Lookup, look_up
-from courtledger.schema import RANKINGS, STATISTICS
+from courtledger.schema import DIMENSIONS, RANKINGS, STATISTICS, TABLES
 from courtledger.sides import both_sides, player_of, tournament_of
 from courtledger.tables import MatchTables
 
@@ -29,6 +31,16 @@ _COVERAGE = {
 }
 
 
+def integrity(tables: MatchTables) -> DataFrame:
+    """Every rule of every stored table with the number of rows that break it, normally none.
+
+    Loads keep the rules, but Parquet does not stop anybody else from writing to the folders.
+    """
+    parents = {spec.name: tables.read(spec).select(*spec.key) for spec in DIMENSIONS}
+    findings = {spec.name: broken_row_counts(tables.read(spec), spec, parents) for spec in TABLES}
+    return labelled("table_name", findings)
+
+
 def impossible_statistics(matches: DataFrame) -> DataFrame:
     """One row per match, side and serve rule that the side's statistics break."""
     return both_sides(matches, ["match_id"], ["player_id", *STATISTICS]).selectExpr(
@@ -53,8 +65,12 @@ def coverage(tables: MatchTables) -> DataFrame:
     scope = "CASE grouping_id() WHEN 0 THEN 'level' WHEN 1 THEN 'season' ELSE 'all' END"
     # Rolling up the finest counts spares each side from being repeated once per subtotal.
     levels = joined.groupBy("season", "tourney_level").agg(*named(**counts))
+    # A row of zeros gives an empty warehouse its overall total too.
+    zeros = tables.spark.range(1).select(*named(**dict.fromkeys(counts, "0L")))
     return (
-        levels.rollup("season", "tourney_level")
+        union_all([levels, zeros])
+        .rollup("season", "tourney_level")
         .agg(*named(scope=scope, **{name: f"sum({name})" for name in counts}))
+        .where("n_sides > 0 OR scope = 'all'")
         .select("scope", "season", "tourney_level", *counts)
     )

@@ -8,17 +8,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from courtledger import files
-from courtledger.functions.sql import literal, named
-from courtledger.schema import MATCH_FILES, SeasonSource
+from courtledger.functions.sql import literal, named, quoted
+from courtledger.operators.joins import Lookup, look_up
+from courtledger.schema import FIRST_SEASON, LAST_SEASON, MATCH_FILES, SeasonSource
 from courtledger.scratch import Workspace
 from courtledger.sources.csv_lines import parse_lines, season_in_name, with_layout
 
 log = logging.getLogger(__name__)
 
-TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
-
 # A file's layout takes about a kilobyte.
 _MAX_BROADCAST_LAYOUTS = 100_000
 
@@ -40,7 +41,7 @@ class SeasonScan:
     def rows(self) -> DataFrame:
         """One row per well-formed data line: ``file_name``, ``season`` and the source's fields."""
         well_formed = self.lines.where("problem IS NULL")
-        return well_formed.selectExpr("file_name", "season", *self.source.columns)
+        return well_formed.selectExpr("file_name", "season", *map(quoted, self.source.columns))
 
     @property
     def malformed(self) -> DataFrame:
@@ -73,87 +74,97 @@ class SeasonScan:
         return reasons
 
 
-def season_lines(
-    text: DataFrame, folder: str, source: SeasonSource, first: int, last: int
-) -> DataFrame:
-    """Keep the lines of a text source, batch or stream, that belong to the wanted season files.
+@dataclass(frozen=True)
+class SeasonFiles:
+    """The files of seasons ``first`` to ``last`` of a source, anywhere under ``folder``.
 
-    The test is on file metadata alone, so Spark opens no other file. A season file may also be a
-    folder of parts that each start with the header, the way Spark writes CSV, or a ``file_name=``
-    partition of such parts.
-    """
-    root = files.resolve(text.sparkSession, folder)[1].toUri().getPath().rstrip("/")
-    decoded = "url_decode(replace({}, '+', '%2B'))".format
-    path = decoded(f"regexp_replace(_metadata.file_path, {literal('^[^/]*(//[^/]*)?')}, '')")
-    relative = f"substr({path}, {len(root) + 2})"
-    partition = f"regexp_extract({relative}, {literal('(?:^|/)file_name=([^/]*)/')}, 1)"
-    own_name = literal(rf"\A((?:.*/)?{re.escape(source.prefix)}[0-9]{{4}}\.csv)(?:/|\z)")
-    file_name = f"""if({partition} = '', regexp_extract({relative}, {own_name}, 1),
-                       try_{decoded(partition)})"""
-    season = season_in_name(file_name, source)
-    return text.where(f"{season} >= {first:d} AND {season} <= {last:d}").selectExpr(
-        f"{file_name} AS file_name",
-        f"{season} AS season",
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS block",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-    )
-
-
-def scan_lines(lines: DataFrame, source: SeasonSource, workspace: Workspace) -> SeasonScan:
-    """Parse the result of ``season_lines``. A large file is read in blocks by many tasks.
-
-    One cheap pass finds each file's header. The second parses every line and saves the outcome,
-    so that no later step parses text again.
-    """
-    placed = lines.selectExpr("*", "monotonically_increasing_id() AS place")
-    headers = (
-        placed.where("block = 0")
-        .groupBy("path", "file_name", "season")
-        .agg(*named(header="min_by(line_text, place)"))
-    )
-    layouts = workspace.save(with_layout(headers, source))
-    files_per_season = dict(layouts.groupBy("season").count().collect())
-    few_files = sum(files_per_season.values()) <= _MAX_BROADCAST_LAYOUTS
-    bound = placed.drop("file_name", "season").join(
-        F.broadcast(layouts) if few_files else layouts.hint("shuffle_hash"), "path"
-    )
-    origin = ["file_name", "season", "path", "block", "place"]
-    parsed = parse_lines(bound, source, [*origin, "line_text"]).selectExpr(
-        *origin,
-        "if(line_text = '', 'empty line', problem) AS problem",
-        "if(problem IS NULL, NULL, line_text) AS line_text",
-        *source.columns,
-    )
-    return SeasonScan(source, frozenset(files_per_season), layouts, workspace.save(parsed))
-
-
-def scan_folder(
-    spark: SparkSession,
-    folder: str,
-    first: int,
-    last: int,
-    source: SeasonSource = MATCH_FILES,
-    workspace: Workspace | None = None,
-) -> SeasonScan:
-    """Parse the files of seasons ``first`` to ``last`` anywhere under ``folder``."""
-    if first > last:
-        raise ValueError(f"The first season, {first}, comes after the last, {last}.")
-    text = spark.read.options(**TEXT_OPTIONS).text(folder)
-    lines = season_lines(text, folder, source, first, last)
-    return scan_lines(lines, source, workspace or Workspace(spark, "scan"))
-
-
-def read_seasons(
-    spark: SparkSession, folder: str, first: int, last: int, source: SeasonSource = MATCH_FILES
-) -> DataFrame:
-    """The typed rows of a range of seasons. The season is the year in the file's name.
-
-    Malformed lines are left out and logged. A season without any file is an error.
+    A season file may also be a folder of parts that each start with the header, the way Spark
+    writes CSV, or a ``file_name=`` partition of such parts.
     """
-    scan = scan_folder(spark, folder, first, last, source)
-    missing = sorted(set(range(first, last + 1)) - scan.seasons)
-    if missing:
-        raise MissingSeasonError(f"No {source.prefix}<season>.csv under {folder} for {missing}.")
-    scan.report_malformed()
-    return scan.rows
+
+    folder: str
+    first: int = FIRST_SEASON
+    last: int = LAST_SEASON
+    source: SeasonSource = MATCH_FILES
+
+    def __post_init__(self) -> None:
+        if self.first > self.last:
+            raise ValueError(f"The first season, {self.first}, comes after the last, {self.last}.")
+
+    @property
+    def seasons(self) -> frozenset[int]:
+        return frozenset(range(self.first, self.last + 1))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The typed rows. The season is the year in the file's name, never that of a date.
+
+        Malformed lines are left out and logged. A season without any file is an error.
+        """
+        scan = self.scan(spark)
+        missing = sorted(self.seasons - scan.seasons)
+        if missing:
+            raise MissingSeasonError(f"No file under {self.folder} for the seasons {missing}.")
+        scan.report_malformed()
+        return scan.rows
+
+    def scan(self, spark: SparkSession, workspace: Workspace | None = None) -> SeasonScan:
+        """Parse the files, keeping both the rows and the malformed lines."""
+        return self.parse(self.lines(spark.read), workspace or Workspace(spark, "scan"))
+
+    def lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """The raw lines. Files are picked by their path alone, so Spark opens no others."""
+        prefix = re.sub("[^A-Za-z0-9_-]", ".+", self.source.prefix)
+        years = "|".join(map(str, sorted(self.seasons)))
+        wanted = literal(rf"{prefix}(?:{years})\.csv(?:/|\z)")
+        return (
+            reader.text(self.folder, lineSep="\n", recursiveFileLookup=True)
+            .where(f"_metadata.file_path RLIKE {wanted}")
+            .selectExpr(
+                "_metadata.file_path AS path",
+                "_metadata.file_block_start AS block",
+                r"trim(TRAILING '\r' FROM value) AS line_text",
+            )
+        )
+
+    def parse(self, lines: DataFrame, workspace: Workspace) -> SeasonScan:
+        """Parse the result of ``lines``. A large file is read in blocks by many tasks.
+
+        One cheap pass finds each file's header. The second parses every line and saves the
+        outcome, so that no later step parses text again.
+        """
+        placed = lines.selectExpr("*", "monotonically_increasing_id() AS place")
+        headers = (
+            placed.where("block = 0")
+            .groupBy("path")
+            .agg(*named(header="min_by(line_text, place)"))
+            .selectExpr("*", f"{self._file_name(lines.sparkSession)} AS file_name")
+            .selectExpr("*", f"{season_in_name('file_name', self.source)} AS season")
+        )
+        # Saved before the exact test of names, which Spark would otherwise apply to every line.
+        layouts = workspace.save(with_layout(headers, self.source))
+        layouts = layouts.where(f"season BETWEEN {self.first:d} AND {self.last:d}")
+        files_per_season = dict(layouts.groupBy("season").count().collect())
+        if sum(files_per_season.values()) <= _MAX_BROADCAST_LAYOUTS:
+            bound = placed.join(F.broadcast(layouts), "path")
+        else:
+            bound = look_up(placed, Lookup(layouts, ["path"]), spread_by=["block"])
+
+        origin = ["file_name", "season", "path", "block", "place"]
+        parsed = parse_lines(bound, self.source, [*origin, "line_text"]).selectExpr(
+            *origin,
+            "if(line_text = '', 'empty line', problem) AS problem",
+            "if(problem IS NULL, NULL, line_text) AS line_text",
+            *map(quoted, self.source.columns),
+        )
+        return SeasonScan(self.source, frozenset(files_per_season), layouts, workspace.save(parsed))
+
+    def _file_name(self, spark: SparkSession) -> str:
+        """The name, relative to the folder, of the season file that the URL ``path`` belongs to."""
+        root = files.resolve(spark, self.folder)[1].toUri().getPath().rstrip("/")
+        decoded = "try_url_decode(replace({}, '+', '%2B'))".format
+        absolute = decoded(f"regexp_replace(path, {literal('^[^/]*(//[^/]*)?')}, '')")
+        relative = f"substr({absolute}, {len(root) + 2})"
+        partition = f"regexp_extract({relative}, {literal('(?:^|/)file_name=([^/]*)/')}, 1)"
+        own_name = literal(rf"\A((?:.*/)?{re.escape(self.source.prefix)}[0-9]{{4}}\.csv)(?:/|\z)")
+        plain = f"regexp_extract({relative}, {own_name}, 1)"
+        return f"if({partition} = '', {plain}, {decoded(partition)})"

@@ -12,8 +12,8 @@ from courtledger.operators.frames import union_all
 from courtledger.parallel import in_parallel
 from courtledger.schema import FIRST_SEASON, LAST_SEASON, MATCH_FILES, SeasonSource, ddl
 from courtledger.scratch import Workspace
-from courtledger.sources.season_files import TEXT_OPTIONS, scan_lines, season_lines
-from courtledger.streaming.sinks import BatchTable, StreamJob
+from courtledger.sources.season_files import SeasonFiles
+from courtledger.streaming.plumbing import BatchTable, StreamJob, file_reader
 
 
 @dataclass(frozen=True)
@@ -52,11 +52,12 @@ class SeasonIngest:
         last: int = LAST_SEASON,
     ) -> StreamJob:
         """The stream that reads the new season files of ``first`` to ``last`` under ``inbox``."""
+        wanted = SeasonFiles(inbox, first, last, self.source)
         rows, malformed, files = self.rows, self.malformed, self.files
 
         def ingest(lines: DataFrame, batch_id: int) -> None:
             with Workspace(self.spark, "ingest") as workspace:
-                scan = scan_lines(lines, self.source, workspace)
+                scan = wanted.parse(lines, workspace)
                 outputs = [
                     (rows, scan.rows),
                     (malformed, scan.malformed),
@@ -64,8 +65,7 @@ class SeasonIngest:
                 ]
                 in_parallel(self.spark, lambda pair: pair[0].write(pair[1], batch_id), outputs)
 
-        reader = self.spark.readStream.options(**TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
-        lines = season_lines(reader.text(inbox), inbox, self.source, first, last)
+        lines = wanted.lines(file_reader(self.spark, files_per_batch))
         return StreamJob(lines.writeStream.foreachBatch(ingest), self.folder, rows.read)
 
 

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from courtledger.analysis.studies import FIRST_SERVE, first_serve_sides
 from courtledger.functions.sql import all_present, named
 from courtledger.functions.values import compact_date
+from courtledger.operators.frames import first_occurrences
 from courtledger.operators.regression import fit_lines
 from courtledger.schema import RANKINGS
 from courtledger.sides import both_sides
-from courtledger.streaming.sinks import StreamJob, publish_updates
+from courtledger.streaming.plumbing import StreamJob, publish_updates
 
 WINDOW_WEEKS = 4
 
@@ -26,11 +27,9 @@ def first_serve_fits(matches: DataFrame, folder: str) -> StreamJob:
 
 def ranking_conflicts(rows: DataFrame, folder: str) -> StreamJob:
     """Write an alert in the very batch that gives a player a further standing at a tournament."""
+    standings = both_sides(rows, ["season", "tourney_id"], ["player_id", "rank", "points"])
     conflicts = (
-        both_sides(rows, ["season", "tourney_id"], ["player_id", "rank", "points"])
-        .where(all_present(RANKINGS.key))
-        .selectExpr(*RANKINGS.key, "rank + 0D AS rank", "points + 0D AS points")
-        .dropDuplicates()
+        first_occurrences(standings.drop("type").where(all_present(RANKINGS.key)))
         .groupBy(*RANKINGS.key)
         .agg(*named(n_versions="count(*)", lowest_rank="min(rank)", highest_rank="max(rank)"))
         .where("n_versions > 1")

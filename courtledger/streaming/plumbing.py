@@ -1,4 +1,4 @@
-"""Where streams write, such that a repeated micro-batch changes nothing."""
+"""Where streams read and write, such that no file is missed and no batch counts twice."""
 
 from __future__ import annotations
 
@@ -6,13 +6,23 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from courtledger import files
 from courtledger.functions.sql import listed, named
 
 
+def file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of all files that land under a folder.
+
+    By default Spark skips a file that is dated a week before the newest, as a copied old one is.
+    """
+    return spark.readStream.options(
+        recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+    )
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to start, and a way to read what it has produced so far.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtledger import files
 from courtledger.scratch import Workspace
 from courtledger.sources.line_archive import unpack
-from courtledger.streaming.sinks import StreamJob
+from courtledger.streaming.plumbing import StreamJob, file_reader
 
 # The instalments that land before each run. The job is built anew for every run, so the second
 # knows only what the first has saved.
@@ -27,10 +27,7 @@ def replay_table(table: DataFrame, job: Callable[[DataFrame], StreamJob]) -> Dat
         dealt.write.partitionBy("instalment").parquet(folder)
 
     def build(inbox: str, files_per_batch: int) -> StreamJob:
-        reader = spark.readStream.schema(table.schema).options(
-            recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-        )
-        return job(reader.parquet(inbox))
+        return job(file_reader(spark, files_per_batch).schema(table.schema).parquet(inbox))
 
     return _replay(spark, write, build)
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from courtledger.functions.sql import all_present, listed, named
+from courtledger.operators.frames import first_occurrences, small_table
 from courtledger.operators.joins import look_up
 from courtledger.schema import MATCHES, PLAYER_DETAILS, PLAYERS, SIDES, Field, TableSpec
+from courtledger.scratch import Workspace
 from courtledger.sides import MATCH_FIELDS, both_sides, players_of, tournament_of
-from courtledger.streaming.sinks import BatchTable, StreamJob
+from courtledger.streaming.plumbing import BatchTable, StreamJob
 from courtledger.warehouse.database import Warehouse
 
 CURRENT_PLAYERS = TableSpec(
@@ -29,10 +31,7 @@ def distinct_matches(rows: DataFrame, folder: str) -> StreamJob:
     Corrections come years late, so there is no watermark and the state keeps every row seen.
     """
     table = f"{folder}/matches"
-    types = dict(rows.dtypes)
-    # The state compares bytes; adding zero turns -0.0 into the 0.0 that it equals.
-    fields = [f"{c} + 0D AS {c}" if types[c] == "double" else c for c in MATCH_FIELDS]
-    firsts = rows.selectExpr(*fields).dropDuplicates()
+    firsts = first_occurrences(rows.selectExpr(*MATCH_FIELDS))
     writer = firsts.writeStream.format("parquet").option("path", table)
     return StreamJob(
         writer, folder, lambda: rows.sparkSession.read.schema(firsts.schema).parquet(table)
@@ -43,23 +42,31 @@ def current_players(rows: DataFrame, warehouse: Warehouse, folder: str) -> Strea
     """Merge each batch into ``current_players``, which holds everybody's newest details.
 
     The highest season wins, then the greatest details. Such a merge gives the same table in any
-    order and however often a batch is repeated, so the table is the only state.
+    order and however often a batch is repeated, so the table is the only state. A batch that
+    brings no news about anybody writes nothing.
     """
     table = warehouse.create([CURRENT_PLAYERS]).table(CURRENT_PLAYERS)
-    newest = f"max(struct(last_season, {listed(PLAYER_DETAILS)}))"
+    newest = f"struct(last_season, {listed(PLAYER_DETAILS)})"
 
     def merge(sightings: DataFrame, _batch_id: int) -> None:
-        table.rewrite(
-            sightings.unionByName(warehouse.read(CURRENT_PLAYERS))
-            .groupBy("player_id")
-            .agg(*named(first_season="min(first_season)", newest=newest))
-            .select("player_id", "first_season", "newest.*")
+        stored = table.read().selectExpr("player_id", "first_season AS since", f"{newest} AS known")
+        changed = (
+            sightings.groupBy("player_id")
+            .agg(*named(earliest="min(last_season)", seen=f"max({newest})"))
+            .join(stored, "player_id", "left")
+            .where("known IS NULL OR seen > known OR earliest < since")
+            .selectExpr("*", "greatest(seen, known) AS best")
+            .selectExpr("player_id", "least(earliest, since) AS first_season", "best.*")
         )
+        with Workspace(warehouse.spark, "changed-players") as workspace:
+            changed = workspace.save(changed)
+            if not changed.isEmpty():
+                table.upsert(changed)
 
     sightings = (
         both_sides(rows, ["season"], ["player_id", *PLAYER_DETAILS])
         .where("player_id IS NOT NULL")
-        .selectExpr("player_id", *PLAYER_DETAILS, "season AS first_season", "season AS last_season")
+        .selectExpr("player_id", *PLAYER_DETAILS, "season AS last_season")
     )
     writer = sightings.writeStream.foreachBatch(merge)
     return StreamJob(writer, folder, lambda: warehouse.read(CURRENT_PLAYERS))
@@ -85,7 +92,7 @@ def enriched_matches(
         )
 
     spark, arriving = rows.sparkSession, rows.select(*ids)
-    no_rows = spark.range(0).selectExpr(*(f"CAST(NULL AS {t}) AS {c}" for c, t in arriving.dtypes))
+    no_rows = small_table(spark, [], arriving.schema.toDDL())
     table = BatchTable(spark, f"{folder}/matches", enrich(no_rows).schema)
     # Joining batch by batch lets each one split its own hot keys.
     writer = arriving.writeStream.foreachBatch(lambda batch, n: table.write(enrich(batch), n))

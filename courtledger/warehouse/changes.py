@@ -73,9 +73,8 @@ def append_new_matches(rows: DataFrame, warehouse: Warehouse) -> Appended:
     unseen = materialize(
         _one_row_per_match(rows)
         .join(stored_keys, list(MATCHES.key), "left_anti")
-        .selectExpr(
-            "* EXCEPT (conflicting, broken_rule)", "if(conflicting, 'unique', broken_rule) AS reason"
-        ),
+        .selectExpr("*", "if(conflicting, 'unique', broken_rule) AS reason")
+        .drop("conflicting", "broken_rule"),
         "unseen-matches",
     )
     left_out = unseen.where("reason IS NOT NULL").select(*MATCHES.key, "reason")
@@ -89,7 +88,10 @@ def append_new_matches(rows: DataFrame, warehouse: Warehouse) -> Appended:
 def count_changes(before: MatchTables, after: MatchTables) -> DataFrame:
     """Per table, how many rows were added, removed, changed or kept. Generated ids don't count."""
     figures = named(
-        **{f"n_{c}": f"count_if(change = '{c}')" for c in ("added", "removed", "changed", "unchanged")},
+        n_added="count_if(change = 'added')",
+        n_removed="count_if(change = 'removed')",
+        n_changed="count_if(change = 'changed')",
+        n_unchanged="count_if(change = 'unchanged')",
         n_after="count_if(change != 'removed')",
     )
     paired = {

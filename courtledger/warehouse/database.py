@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,8 @@ from courtledger.warehouse.storage import StoredTable
 
 SOURCE_SEASON = Field("source_season", "int")
 
-_DESCRIPTION = "courtledger warehouse"
+# The database folders that this process has made, and so may remove.
+_made_here: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class Warehouse(MatchTables):
         if not re.fullmatch(r"[a-z][a-z0-9_]*", self.name):
             raise ValueError(f"Not a database name of lower-case letters and digits: {self.name!r}")
 
-    @property
+    @cached_property
     def folder(self) -> str:
         return files.qualified(self.spark, f"{self.root}/{self.name}.db")
 
@@ -51,13 +53,12 @@ class Warehouse(MatchTables):
 
     def create(self, specs: Sequence[TableSpec] = TABLES) -> Warehouse:
         """Create the database and the tables that are absent. Existing rows stay."""
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} "
-            f"COMMENT {literal(_DESCRIPTION)} LOCATION {literal(self.folder)}"
-        )
-        self._check_identity()
-        for spec in specs:
-            self.table(spec).create()
+        if not self._registered():
+            if files.claim(self.spark, self.folder, "warehouse"):
+                _made_here.add(self.folder)
+            location = literal(self.folder)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {location}")
+        in_parallel(self.spark, lambda spec: self.table(spec).create(), specs)
         return self
 
     def fill_from(self, source: MatchTables, specs: Sequence[TableSpec] = TABLES) -> Warehouse:
@@ -66,14 +67,23 @@ class Warehouse(MatchTables):
         return self
 
     def drop(self) -> None:
-        """Have the catalog drop the database with its tables and data. ``root`` itself stays."""
-        if self.spark.catalog.databaseExists(self.name):
-            self._check_identity()
-            self.spark.sql(f"DROP DATABASE {quoted(self.name)} CASCADE")
-
-    def _check_identity(self) -> None:
-        """Refuse to adopt or drop somebody else's database of the same name."""
-        found = self.spark.catalog.getDatabase(self.name)
-        same_place = files.qualified(self.spark, found.locationUri) == self.folder
-        if found.description != _DESCRIPTION or not same_place:
-            raise ValueError(f"Database {self.name} at {found.locationUri} is not this warehouse.")
+        """Drop a database that this run has created, with its tables and files. ``root`` stays.
+
+        An older warehouse is too valuable to lose to one call; its owner drops it by running
+        ``DROP DATABASE <name> CASCADE`` through ``sql``.
+        """
+        if not self._registered():
+            return
+        if self.folder not in _made_here:
+            raise PermissionError(f"{self.folder} was not created in this run.")
+        self.spark.sql(f"DROP DATABASE {quoted(self.name)} CASCADE")
+        _made_here.remove(self.folder)
+
+    def _registered(self) -> bool:
+        """Whether the catalog knows this warehouse. Another database of its name is an error."""
+        if not self.spark.catalog.databaseExists(self.name):
+            return False
+        found = self.spark.catalog.getDatabase(self.name).locationUri
+        if files.qualified(self.spark, found) != self.folder:
+            raise ValueError(f"Database {self.name} at {found} is not this warehouse.")
+        return True

@@ -10,7 +10,7 @@ from courtledger.functions.sql import first_label, literal
 from courtledger.operators.frames import labelled
 from courtledger.operators.joins import Lookup, look_up
 from courtledger.parallel import in_parallel
-from courtledger.schema import FACTS, PLAYERS, TOURNAMENTS, TableSpec
+from courtledger.schema import DIMENSIONS, FACTS, PLAYERS, TOURNAMENTS, TableSpec
 from courtledger.scratch import materialize
 from courtledger.warehouse.database import Warehouse
 from courtledger.warehouse.storage import StoredTable
@@ -58,15 +58,15 @@ def delete_listed(warehouse: Warehouse, removals: DataFrame) -> DataFrame:
     """
     spark = warehouse.spark
 
-    def listed_ids(spec: TableSpec) -> DataFrame:
+    def stored_ids(spec: TableSpec) -> tuple[str, DataFrame]:
         of_kind = removals.where(f"kind = {literal(REMOVAL_KINDS[spec])}")
         wanted = of_kind.select("removed_id").distinct().toDF(*spec.key)
-        stored = warehouse.read(spec).select(*spec.key)
-        return materialize(stored.join(wanted, list(spec.key), "left_semi"), "deleted-ids")
+        found = warehouse.read(spec).select(*spec.key).join(wanted, list(spec.key), "left_semi")
+        return spec.name, materialize(found, "deleted-ids")
 
-    ids = dict(zip((s.name for s in REMOVAL_KINDS), in_parallel(spark, listed_ids, REMOVAL_KINDS)))
+    ids = dict(in_parallel(spark, stored_ids, DIMENSIONS))
     facts = in_parallel(spark, lambda spec: delete_dependants(warehouse.table(spec), ids), FACTS)
-    in_parallel(spark, lambda spec: warehouse.table(spec).delete_keys(ids[spec.name]), REMOVAL_KINDS)
+    in_parallel(spark, lambda spec: warehouse.table(spec).delete_keys(ids[spec.name]), DIMENSIONS)
 
     deleted = {
         name: df.selectExpr(f"{df.columns[0]} AS row_id", "'listed' AS cause")

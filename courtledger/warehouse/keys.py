@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from courtledger.functions.sql import all_present
 from courtledger.operators.frames import labelled
 from courtledger.operators.ordering import number_rows
 from courtledger.schema import MATCHES, RANKINGS
@@ -20,10 +19,8 @@ def repeatable_ids(rows: DataFrame, ids_per_season: int = IDS_PER_SEASON) -> Dat
     season with more keys than its range holds is an error, not a collision.
     """
     sources = {MATCHES: rows, RANKINGS: both_sides(rows, ["season", "tourney_id"], ["player_id"])}
-    keys = labelled(
-        "table_name",
-        {spec.name: df.where(all_present(spec.key)).select(*spec.key) for spec, df in sources.items()},
-    ).distinct()
+    complete = {spec.name: df.select(*spec.key).dropna() for spec, df in sources.items()}
+    keys = labelled("table_name", complete).distinct()
     order = ["tourney_id", "match_num", "player_id"]
     surrogate_id = f"""if(position <= {ids_per_season:d}L, season * {ids_per_season:d}L + position,
                           raise_error(concat('Season ', season, ' has more keys than ids.')))"""

@@ -11,16 +11,9 @@ from pyspark.sql import DataFrame
 from courtledger.functions.sql import listed
 from courtledger.operators.compare import fingerprints
 from courtledger.parallel import in_parallel
-from courtledger.schema import (
-    FIRST_SEASON,
-    LAST_SEASON,
-    MATCH_FILES,
-    TABLES,
-    SeasonSource,
-    TableSpec,
-)
+from courtledger.schema import TABLES, TableSpec
 from courtledger.scratch import Workspace
-from courtledger.sources.season_files import scan_folder
+from courtledger.sources.season_files import SeasonFiles
 from courtledger.warehouse.batches import STANDARD_JOBS, TableJob
 from courtledger.warehouse.database import SOURCE_SEASON, Warehouse
 from courtledger.warehouse.deleting import delete_dependants
@@ -31,23 +24,20 @@ log = logging.getLogger(__name__)
 
 
 def load_season_files(
-    folder: str,
+    files: SeasonFiles,
     warehouse: Warehouse,
-    first: int = FIRST_SEASON,
-    last: int = LAST_SEASON,
-    source: SeasonSource = MATCH_FILES,
     jobs: Sequence[TableJob] = STANDARD_JOBS,
     resume: bool = False,
 ) -> LoadReport:
-    """Load the CSV files of seasons ``first`` to ``last``, reading each file for all tables at once.
+    """Load a range of seasons from CSV files, which are parsed once for all tables.
 
     A season without a file or with a malformed line is unreadable and keeps its stored rows. One
     whose files hold only a header is loaded as an empty season.
     """
     with Workspace(warehouse.spark, "season-files") as workspace:
-        scan = scan_folder(warehouse.spark, folder, first, last, source, workspace)
+        scan = files.scan(warehouse.spark, workspace)
         unreadable = scan.report_malformed()
-        for season in sorted(set(range(first, last + 1)) - scan.seasons):
+        for season in sorted(files.seasons - scan.seasons):
             unreadable[season] = "no file"
             log.warning("Season %d has no file", season)
         readable = scan.seasons - unreadable.keys()
@@ -107,7 +97,7 @@ def reload_with_cascade(rows: DataFrame, warehouse: Warehouse, season: int) -> L
 def store(
     delivery: Delivery, warehouse: Warehouse, spec: TableSpec, seasons: Collection[int]
 ) -> None:
-    """Write accepted ``seasons`` of one table: facts replace their season, dimension rows their key.
+    """Write accepted ``seasons`` of one table: facts by season, dimension rows by key.
 
     A key that several seasons deliver takes its whole row from the latest, nulls included.
     """
@@ -128,5 +118,6 @@ def _stored_already(delivery: Delivery, warehouse: Warehouse, spec: TableSpec) -
         return set()
     columns = [field.name for field in spec.delivered_fields]
     stored = warehouse.read(spec).where(in_seasons(delivery.report.loaded))
-    wanted, found = (fingerprints(df, ["season"], columns) for df in (delivery.batches[spec], stored))
+    found = fingerprints(stored, ["season"], columns)
+    wanted = fingerprints(delivery.batches[spec], ["season"], columns)
     return {row.season for row in wanted.intersect(found).collect()}

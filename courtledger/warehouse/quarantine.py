@@ -64,7 +64,7 @@ def with_outcomes(rows: DataFrame, workspace: Workspace) -> DataFrame:
     verdict = first_label(
         {"conflict": " OR ".join(disputes), "range": breaks("type"), "loaded": "true"}
     )
-    return look_up(screened, *disputes.values(), spread_by=["match_num"]).selectExpr(
+    return look_up(screened, *disputes.values()).selectExpr(
         *rows.columns, f"coalesce(fault, {verdict}) AS outcome"
     )
 

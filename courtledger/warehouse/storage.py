@@ -48,17 +48,17 @@ class StoredTable:
 
     def create(self) -> None:
         """Register the table if the catalog lacks it, taking over the rows in its folder."""
-        on_storage = files.exists(self.spark, self.folder)
-        layout = "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (season)"
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.spec.fields)}) USING parquet "
-            f"{layout if self.spec.seasonal else ''} LOCATION {literal(self.folder)}"
-        )
         files.make_folder(self.spark, self.folder)
+        if not self.exists():
+            layout = "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (season)"
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({ddl(self.spec.fields)}) USING parquet "
+                f"{layout if self.spec.seasonal else ''} LOCATION {literal(self.folder)}"
+            )
+            if self.spec.seasonal and self.seasons():
+                self.spark.catalog.recoverPartitions(self.name)
         if not self.spec.seasonal:
             self._finish_interrupted_rewrite()
-        elif on_storage:
-            self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:
         """The rows on storage now. Reading the folder gives Spark the table's true size."""
@@ -70,29 +70,39 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace whole dimension rows by key and add the new ones. Facts are left alone."""
-        stored = self.read()
-        keys = rows.select(*self.spec.key)
-        self.rewrite(stored.join(keys, keys.columns, "left_anti").unionByName(self._bind(rows)))
-
-    def replace_seasons(self, rows: DataFrame, seasons: Collection[int]) -> None:
-        """Make ``rows`` the whole content of ``seasons``; a season without rows ends up empty.
-
-        Old files go only when the new ones are complete. No other season is touched.
+        stored, key = self.read(), list(self.spec.key)
+        if not stored.inputFiles():
+            self.append(rows)
+            return
+        self.rewrite(stored.join(rows.select(*key), key, "left_anti").unionByName(self._bind(rows)))
+
+    def seasons(self) -> set[int]:
+        """The seasons that a fact table holds, from the names of its partitions."""
+        names = (name.partition("season=") for name in files.entries(self.spark, self.folder))
+        return {int(year) for before, _, year in names if year and not before}
+
+    def replace_seasons(self, rows: DataFrame, seasons: Collection[int] | None = None) -> None:
+        """Make ``rows`` the whole content of ``seasons``, by default of the whole table.
+
+        A season without rows ends up empty. Old files go only when the new ones are complete, and
+        no other season is touched.
         """
-        rows = rows.where(in_seasons(seasons))
-        filled = seasons_of(rows)
-        if filled:
-            self._insert(rows, overwrite=True)
-        self.delete_seasons(set(seasons) - filled)
+        emptied = self.seasons()
+        if seasons is not None:
+            rows = rows.where(in_seasons(seasons))
+            emptied &= set(seasons)
+        if emptied:
+            emptied -= seasons_of(rows)
+        self._insert(rows, overwrite=True)
+        self.delete_seasons(emptied)
 
     def delete_seasons(self, seasons: Collection[int]) -> None:
         """Empty whole seasons without reading a row."""
-        nulls = ", ".join("NULL" for _ in self.spec.columns[1:])
+        nothing = ", ".join("NULL" for name in self.spec.columns if name != "season")
         for season in seasons:
-            if files.exists(self.spark, f"{self.folder}/season={season:d}"):
-                partition = f"PARTITION (season = {season:d})"
-                self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} LIMIT 0")
-                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+            partition = f"PARTITION (season = {season:d})"
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nothing} LIMIT 0")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
     def delete_keys(self, keys: DataFrame) -> None:
         """Delete the rows whose key is listed. Only seasons that lose a row are rewritten."""
@@ -113,7 +123,10 @@ class StoredTable:
 
     def highest_id(self) -> int:
         """The largest generated id so far, or 0."""
-        return self.read().selectExpr(f"max({quoted(self.spec.surrogate)})").first()[0] or 0
+        stored = self.read()
+        if not stored.inputFiles():
+            return 0
+        return stored.selectExpr(f"max({quoted(self.spec.surrogate)})").first()[0] or 0
 
     def _finish_interrupted_rewrite(self) -> None:
         def complete(folder: str) -> bool:

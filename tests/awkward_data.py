@@ -66,7 +66,8 @@ def delivered(season: int, match_num: int, winner: int = 1, loser: int = 2, **ch
 
 def csv_line(row: dict, header: list[str] = HEADER, quoting: int = csv.QUOTE_MINIMAL) -> str:
     line = io.StringIO()
-    csv.writer(line, lineterminator="", quoting=quoting).writerow(row.get(f.lower()) for f in header)
+    fields = [row.get(name.lower()) for name in header]
+    csv.writer(line, lineterminator="", quoting=quoting).writerow(fields)
     return line.getvalue()
 
 
@@ -178,17 +179,19 @@ def _stored(chance: random.Random) -> dict[str, list]:
     for number in range(1, 400):
         season = chance.choice(STORED_SEASONS)
         loser = chance.choice(PLAYER_IDS + PLAYER_IDS[:1] * 12)
-        fixtures.append((season, f"{season}-{number & 3}", number, chance.choice(PLAYER_IDS), loser))
+        winner = chance.choice(PLAYER_IDS)
+        fixtures.append((season, f"{season}-{number & 3}", number, winner, loser))
     chain = [player for player, *_ in players if player.startswith("c")][:-1]
     fixtures += [(1991, "1991-1", 500 + n, *pair) for n, pair in enumerate(zip(chain, chain[1:]))]
     fixtures += [(2019, "2018-1", 1, "p1", "p2"), (2019, "2018-1", 2, "p1", "p3")]
 
     matches, rankings = [], {}
-    for number, (season, tourney, match_num, winner, loser) in enumerate(fixtures):
+    for number, fixture in enumerate(fixtures):
+        season, tourney, _, winner, loser = fixture
         counts = [chance.choice([None, -1, *range(3, 120, 2)]) for _ in MATCH_STATISTICS]
-        details = (chance.choice(scores), chance.choice([3, 5, None]), chance.choice(["F", "f", "SF"]))
+        details = [chance.choice(options) for options in (scores, [3, 5, None], ["F", "f", "SF"])]
         minutes = chance.choice([None, 0, 1190, *range(60, 90)])
-        matches.append((3 * number, season, tourney, match_num, winner, loser, *details, minutes, *counts))
+        matches.append((3 * number, *fixture, *details, minutes, *counts))
         for player in (winner, loser)[: chance.choice([0, 1, 2, 2])]:
             rank = chance.choice([None, 1.0, 11.0, 26.0, 100.0, 100.5, 1500.0])
             rankings[season, tourney, player] = (rank, chance.choice([None, 0.0, 900.0]))
@@ -196,7 +199,7 @@ def _stored(chance: random.Random) -> dict[str, list]:
         "stored_players": players,
         "stored_tournaments": [*tournaments, ("unplayed", "", None, None, None, None)],
         "stored_matches": matches,
-        "stored_rankings": [(5 * n, *key, *value) for n, (key, value) in enumerate(rankings.items())],
+        "stored_rankings": [(5 * n, *key, *rankings[key]) for n, key in enumerate(rankings)],
     }
 
 

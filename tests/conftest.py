@@ -43,6 +43,14 @@ def awkward_dir(tmp_path_factory) -> str:
     return awkward_data.write(tmp_path_factory.mktemp("awkward"), awkward_data.tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """Tables without rows, and season files that hold only their header."""
+    header = ",".join(awkward_data.HEADER)
+    lines = [(f"tour_matches_{season}.csv", 1, header) for season in range(1991, 2024)]
+    return awkward_data.write(tmp_path_factory.mktemp("empty"), {"season_lines": lines})
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Make Spark plan small tables as it would huge ones: no broadcasts, no merged partitions."""

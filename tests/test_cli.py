@@ -20,7 +20,7 @@ def test_a_whole_session(spark, tmp_path, capsys):
     assert main(["delete", *store, "--season", "2019"]) == 0
     assert main(["report", *store, str(report)]) == 0
     assert len(pd.read_parquet(report / "match_detail")) == 3
-    assert len(list(report.iterdir())) == 7
+    assert sum(path.is_dir() for path in report.iterdir()) == 7
 
     capsys.readouterr()
     statement = "SELECT name FROM players WHERE ioc = :country"
@@ -28,5 +28,5 @@ def test_a_whole_session(spark, tmp_path, capsys):
     assert "Player F" in capsys.readouterr().out
 
     assert main(["load", files, *store, "--first", "2021", "--last", "2021"]) == 1
-    assert main(["drop", *store]) == 0
+    assert main(["sql", *store, "DROP DATABASE from_the_command_line CASCADE"]) == 0
     assert not list((tmp_path / "store").iterdir())

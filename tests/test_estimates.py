@@ -121,12 +121,20 @@ def test_sampled_points(spark, data_dir, size):
         assert sample.aces.mean() == pytest.approx(group.aces.mean(), abs=allowed)
 
 
-def test_bootstrap_band_surrounds_the_lines_like_the_closed_form(spark, data_dir):
-    exact = duck(data_dir, studies_sql.HEIGHT_BAND).to_pandas()
-    found = studies.bootstrap_height_aces_band(spark, data_dir).toPandas()
-    both = exact.merge(found, on=["season", "type", "step"], suffixes=("_exact", ""))
+@pytest.mark.parametrize(
+    ("job", "closed_form"),
+    [
+        (studies.bootstrap_height_aces_band, studies_sql.HEIGHT_BAND),
+        (studies.bootstrap_first_serve_band, studies_sql.FIRST_SERVE_BAND),
+    ],
+    ids=["height", "first_serve"],
+)
+def test_a_bootstrap_band_resembles_the_closed_form(spark, data_dir, job, closed_form):
+    exact, found = duck(data_dir, closed_form).to_pandas(), job(spark, data_dir).toPandas()
+    both = exact.merge(found, on=list(exact.columns[:-4]), suffixes=("_exact", ""))
     assert len(both) == len(exact) == len(found) and (both.lower <= both.upper).all()
-    np.testing.assert_allclose(both[["x0", "fitted"]], both[["x0_exact", "fitted_exact"]], atol=1e-8)
+    for name in ("x0", "fitted"):
+        np.testing.assert_allclose(both[name], both[f"{name}_exact"], atol=1e-8)
     widths = (both.upper - both.lower) / (both.upper_exact - both.lower_exact)
     assert not large(table(data_dir, "stored_matches")) or 0.9 < widths.median() < 1.1
 
@@ -176,8 +184,8 @@ def test_a_probability_does_not_reveal_who_won(spark, awkward_dir, tmp_path):
     examples = [outcome_examples(kind(spark, awkward_dir)) for kind in (DataFolder, Swapped)]
     folder = str(tmp_path / "model")
     assert OUTCOME_MODEL.train(examples[0].where("a_won"), folder)
-    plain, swapped = (OUTCOME_MODEL.predict(e, folder)["match_id", "probability_a"] for e in examples)
-    assert_rows(swapped, rows_of(plain))
+    plain, swapped = (OUTCOME_MODEL.predict(version, folder) for version in examples)
+    assert_rows(swapped["match_id", "probability_a"], rows_of(plain["match_id", "probability_a"]))
 
     untrained = OUTCOME_MODEL.forecast(examples[0], str(tmp_path / "none"), last_season=1900)
     assert_rows(untrained.select("probability_a").distinct(), [(0.5,)])

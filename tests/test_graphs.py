@@ -49,6 +49,7 @@ def test_components_follow_long_chains(spark):
     chains = [vertices[:300], vertices[300:398], vertices[398:]]
     links = [pair for chain in chains for pair in zip(chain, chain[1:])] + [(999, 999)]
     members: dict = {}
-    for vertex, label in connected_components(small_table(spark, links, "src int, dst int")).collect():
+    found = connected_components(small_table(spark, links, "src int, dst int"))
+    for vertex, label in found.collect():
         members.setdefault(label, []).append(vertex)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, chains))

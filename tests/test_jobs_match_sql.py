@@ -27,6 +27,10 @@ STATEMENTS = {
     loads.load_matches: loads_sql.MATCHES_AFTER_LOAD,
     loads.append_new_matches: loads_sql.APPENDED_MATCHES,
     loads.scan_season_files: loads_sql.TYPED_FILE_ROWS,
+    loads.build_tournaments: loads_sql.CHECKED_TOURNAMENTS,
+    loads.build_players: loads_sql.CHECKED_PLAYERS,
+    loads.build_rankings: loads_sql.CHECKED_RANKINGS,
+    loads.build_matches: loads_sql.CHECKED_MATCHES,
     loads.load_warehouse: loads_sql.SEASON_CONTRIBUTIONS,
     loads.load_tournaments: loads_sql.TOURNAMENTS_AFTER_LOAD,
     loads.load_players: loads_sql.PLAYERS_AFTER_LOAD,
@@ -54,6 +58,7 @@ STATEMENTS = {
     checks.check_foreign_keys: checks_sql.UNKNOWN_PARENTS,
     checks.check_text_lengths: checks_sql.OVERLONG_TEXTS,
     checks.check_tournament_dates: checks_sql.TOURNAMENT_DATE_FINDINGS,
+    checks.check_stored_warehouse: checks_sql.STORED_INTEGRITY,
     checks.check_serve_statistics: checks_sql.IMPOSSIBLE_STATISTICS,
     checks.distinct_delivered_rows: checks_sql.DISTINCT_ROWS,
     checks.statistics_coverage: checks_sql.COVERAGE,
@@ -139,6 +144,6 @@ def running_checks(request, spark):
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir"])
+@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir", "empty_dir"])
 def test_job_matches_sql(running_checks, data, job):
     running_checks[data, job].result()

@@ -56,7 +56,8 @@ def test_as_of_join_takes_the_latest_entry_that_is_not_later(as_if_large, spark)
     ]
 
     def latest(key, time):
-        known = [e for e in history if None not in (key, time, e[1]) and e[0] == key and e[1] <= time]
+        comparable = [entry for entry in history if None not in (key, time, entry[1])]
+        known = [entry for entry in comparable if entry[0] == key and entry[1] <= time]
         return max(known, key=lambda entry: entry[1])[1:] if known else (None, None)
 
     joined = join_as_of(

@@ -8,7 +8,7 @@ import pytest
 from courtledger.operators.frames import small_table
 from courtledger.sources.data_folder import SEASON_LINES_SCHEMA
 from courtledger.sources.line_archive import unpack
-from courtledger.sources.season_files import MissingSeasonError, read_seasons, scan_folder
+from courtledger.sources.season_files import MissingSeasonError, SeasonFiles
 from tests.awkward_data import HEADER, csv_line, delivered
 from tests.support import assert_rows, settings
 
@@ -21,20 +21,19 @@ def test_files_bind_by_their_own_header_and_name(spark, tmp_path):
     row = delivered(2019, 1, 2, 1, tourney_date="20181231", minutes="NA")
     folder = tmp_path / "in box+1"
     (folder / "east 100%").mkdir(parents=True)
-    (folder / "tour_matches_2019.csv").write_text("﻿" + "\r\n".join(lines_of([row])) + "\r\n")
+    (folder / "tour_matches_2019.csv").write_text("\ufeff" + "\r\n".join(lines_of([row])) + "\r\n")
     reordered = lines_of([row], ["note", *reversed(HEADER)])
     (folder / "east 100%" / "tour_matches_2020.csv").write_text("\n".join(reordered))
 
-    found = read_seasons(spark, str(folder), 2019, 2020)
+    found = SeasonFiles(str(folder), 2019, 2020).read(spark)
+    fields = ["tourney_date", "winner_id", "tourney_name", "minutes", "loser_rank_points"]
     same = (date(2018, 12, 31), "07", 'Open, "Old Courts"', None, 2019.0)
     assert_rows(
-        found.select(
-            "file_name", "season", "tourney_date", "winner_id", "tourney_name", "minutes", HEADER[-1]
-        ),
+        found.select("file_name", "season", *fields),
         [("tour_matches_2019.csv", 2019, *same), ("east 100%/tour_matches_2020.csv", 2020, *same)],
     )
     with pytest.raises(MissingSeasonError, match="2021"):
-        read_seasons(spark, str(folder), 2019, 2021)
+        SeasonFiles(str(folder), 2019, 2021).read(spark)
 
 
 def test_files_of_other_seasons_are_never_opened(spark, tmp_path):
@@ -42,7 +41,7 @@ def test_files_of_other_seasons_are_never_opened(spark, tmp_path):
     for season, data in ((2019, content), (2020, b"not a gzip stream")):
         (tmp_path / f"tour_matches_{season}.csv").mkdir()
         (tmp_path / f"tour_matches_{season}.csv" / "part-0.csv.gz").write_bytes(data)
-    found = read_seasons(spark, str(tmp_path), 2019, 2019)
+    found = SeasonFiles(str(tmp_path), 2019, 2019).read(spark)
     assert_rows(found.select("file_name", "match_num"), [("tour_matches_2019.csv", 1)])
 
 
@@ -51,7 +50,7 @@ def test_a_file_read_in_blocks_keeps_its_header_and_line_numbers(spark, tmp_path
     lines[99], lines[149], lines[199], lines[299] = "", lines[149] + ",", lines[0], '"open'
     (tmp_path / "tour_matches_2019.csv").write_text("\n".join(lines))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8000"}):
-        scan = scan_folder(spark, str(tmp_path), 2019, 2019)
+        scan = SeasonFiles(str(tmp_path), 2019, 2019).scan(spark)
 
     assert scan.lines.select("block").distinct().count() > 5
     kept = set(range(2, 301)) - {100, 150, 200, 300}
@@ -76,6 +75,6 @@ def test_a_long_archived_file_is_unpacked_in_parts(spark, tmp_path):
     unpack(small_table(spark, archive[::-1], SEASON_LINES_SCHEMA), str(folder), lines_per_part=10)
 
     assert len(list(folder.rglob("part-*"))) == len(list(tmp_path.rglob("part-*"))) == 3
-    scan = scan_folder(spark, str(folder), 2019, 2019)
+    scan = SeasonFiles(str(folder), 2019, 2019).scan(spark)
     assert_rows(scan.rows.select("file_name", "match_num"), [(name, n) for n in range(25)])
     assert scan.malformed.isEmpty()

@@ -28,12 +28,12 @@ def misspell(text: str, edits: int, chance: random.Random) -> str:
 
 def test_finds_exactly_the_pairs_within_two_edits(spark):
     chance = random.Random(9)
-    rows = []
+    rows, blocks = [], ["crowded"] * 19 + ["sparse"]
     for length in (0, 1, 3, 9, 29, 30, 31, 32, 33, 34, 35, 47, 400):
         for _ in range(3):
             text = "".join(chance.choices("abcdé ", k=length))
             copies = [misspell(text, edits, chance) for edits in (0, 0, 1, 1, *[2] * 12, 3)]
-            rows += [(chance.randrange(500), copy, chance.choice("xxxy")) for copy in copies]
+            rows += [(chance.randrange(500), copy, chance.choice(blocks)) for copy in copies]
 
     expected: dict = {}
     for (id_a, a, block_a), (id_b, b, block_b) in combinations(sorted(rows), 2):
@@ -41,7 +41,7 @@ def test_finds_exactly_the_pairs_within_two_edits(spark):
             distance = min(edits for edits in range(3) if within(a, b, edits))
             expected[id_a, id_b] = min(distance, expected.get((id_a, id_b), 2))
 
-    rows += [(None, "a", "x"), (900, None, "x"), (901, "a", None), (902, "a", None)]
+    rows += [(None, "a", "sparse"), (900, None, "sparse"), (901, "a", None), (902, "a", None)]
     table = small_table(spark, rows, "id int, name string, country string")
     found = near_duplicates(table, "id", "name", ["country"])
     assert_rows(found, [(*pair, distance) for pair, distance in expected.items()])

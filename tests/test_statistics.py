@@ -73,7 +73,7 @@ def test_profiles_cover_columns_without_values(spark):
 
 def test_lines_need_two_distinct_x_and_bands_three_rows(spark):
     rows = [("upright", 0.1, 1), ("upright", 0.1, 2), ("upright", 0.1, 4), ("gap", None, 1)]
-    rows += [(None, 1.0, 3), (None, 2.0, 5), ("level", 1.0, 7), ("level", 2.0, 7), ("level", 4.0, 7)]
+    rows += [(None, 1.0, 3), (None, 2.0, 5), *(("level", x, 7) for x in (1.0, 2.0, 4.0))]
     table = small_table(spark, rows, "kind string, x double, y int")
     assert_rows(
         fit_lines(table, "x", "y", ["kind"]),
@@ -115,7 +115,8 @@ def test_the_bootstrap_band_agrees_with_resampling_rows(spark):
         assert 0.005 <= np.mean(resampled < lower) <= 0.06
         assert 0.94 <= np.mean(resampled < upper) <= 0.995
 
-    assert_rows(bootstrap_band(PointCloud.of(table.repartition(5), "x", "y"), seed=5), rows_of(band))
+    reshuffled = PointCloud.of(table.repartition(5), "x", "y")
+    assert_rows(bootstrap_band(reshuffled, seed=5), rows_of(band))
     assert set(rows_of(bootstrap_band(cloud, seed=6))).isdisjoint(rows_of(band))
 
 

@@ -1,5 +1,6 @@
 """Streams react in the right batch, and a repeated batch or a restart changes nothing."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -100,6 +101,7 @@ def test_each_file_is_ingested_once(spark, tmp_path):
     forget_commit(ingest.folder, 0)
     # The last line is corrupted on purpose.
     golden.write_files(tmp_path / "inbox" / "late", {2020: [*golden.SEASONS[2020], '"'], 2021: []})
+    os.utime(tmp_path / "inbox" / "late" / "tour_matches_2020.csv", (0, 0))
     ingest.watch(inbox).catch_up()
     assert_rows(
         match_file_totals(ingest),

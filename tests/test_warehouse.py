@@ -10,11 +10,12 @@ import pytest
 from courtledger.analysis import studies
 from courtledger.analysis.careers import publish_player_seasons
 from courtledger.analysis.detail import joined_matches
+from courtledger.analysis.report import write_report
 from courtledger.operators.frames import small_table
-from courtledger.quality.delivery import refusals
+from courtledger.quality.stored import integrity
 from courtledger.schema import MATCHES, PLAYERS, RANKINGS, TABLES, TOURNAMENTS
 from courtledger.sources.data_folder import REMOVAL_KEYS_SCHEMA, DataFolder
-from courtledger.sources.season_files import read_seasons
+from courtledger.sources.season_files import SeasonFiles
 from courtledger.warehouse.batches import MATCH_JOB, OWN_BIRTH_YEAR_PLAYER_JOB
 from courtledger.warehouse.changes import append_new_matches
 from courtledger.warehouse.database import Warehouse
@@ -35,14 +36,14 @@ def files(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def rows(spark, files):
-    return read_seasons(spark, files, 2019, 2020).drop("file_name")
+    return SeasonFiles(files, 2019, 2020).read(spark).drop("file_name")
 
 
 @pytest.fixture(scope="module")
 def loaded(spark, files, tmp_path_factory) -> Warehouse:
     """The golden files, loaded. Tests only read this warehouse."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("golden")), "golden")
-    report = load_season_files(files, warehouse, 2018, 2020)
+    report = load_season_files(SeasonFiles(files, 2018, 2020), warehouse)
     assert report.statuses == {2018: "unreadable", 2019: "loaded", 2020: "loaded"}
     return warehouse
 
@@ -122,7 +123,7 @@ def test_a_refused_season_keeps_its_rows_and_an_empty_one_loses_them(copy, tmp_p
     before = rows_of(copy.matches.where("season = 2019"))
     spoilt = [line.replace(",ITA,", ",ITALIA,") for line in golden.SEASONS[2019]]
     folder = golden.write_files(tmp_path / "corrected", {2019: spoilt, 2020: []})
-    report = load_season_files(folder, copy, 2019, 2020)
+    report = load_season_files(SeasonFiles(folder, 2019, 2020), copy)
     assert report.violations == (Violation(2019, "players", "length:ioc", 1),)
     assert report.statuses == {2019: "refused", 2020: "loaded"}
     assert_rows(copy.matches, before)
@@ -218,15 +219,34 @@ def test_quarantine_keeps_every_rejected_row_and_stores_a_sound_rest(spark, awkw
     )
     assert rejected.drop("outcome").exceptAll(delivery).isEmpty()
     rest = delivery.exceptAll(rejected.drop("outcome"))
-    assert refusals(spark.createDataFrame(rest.toArrow())).isEmpty()
-    assert_rows(warehouse.matches.select(*MATCHES.key), rows_of(rest.select(*MATCHES.key).distinct()))
+    assert_rows(integrity(warehouse).where("n_rows > 0"), [])
+    assert_rows(warehouse.matches[MATCHES.key], rows_of(rest[MATCHES.key].distinct()))
+
+
+def test_rows_written_past_the_gate_are_found(spark, copy):
+    players = [("001", "Twin", "X", None), ("007", "Long", "R", "ITALIA")]
+    columns = "player_id string, name string, hand string, ioc string"
+    copy.table(PLAYERS).append(small_table(spark, players, columns))
+    copy.table(RANKINGS).append(copy.rankings.where("player_id = '004'").replace("004", "404"))
+    assert_rows(
+        integrity(copy).where("n_rows > 0"),
+        [
+            ("players", "unique:player_id", 2),
+            ("players", "domain:hand", 1),
+            ("players", "required:ioc", 1),
+            ("players", "length:ioc", 1),
+            ("rankings", "unique:ranking_id", 2),
+            ("rankings", "foreign_key:player_id", 1),
+        ],
+    )
 
 
 def test_a_source_and_table_of_ones_own_load_from_files(tmp_path, warehouse):
     lines = ["player_id,ranking,ranking_date,ranking_points", "7,3,20200106,50", "7,9,20200113,NA"]
     folder = Path(golden.write_files(tmp_path / "mixed"))
     (folder / "tour_rankings_2020.csv").write_text("\n".join(lines))
-    load_season_files(str(folder), warehouse, 2020, 2020, RANKING_LIST_FILES, [SEASON_END_JOB])
+    lists = SeasonFiles(str(folder), 2020, 2020, RANKING_LIST_FILES)
+    load_season_files(lists, warehouse, [SEASON_END_JOB])
     expected = [(2020, "7", 2, 3.0, date(2020, 1, 13), 9.0, None)]
     assert_rows(warehouse.read(SEASON_END_JOB.table), expected)
 
@@ -257,3 +277,21 @@ def test_dropping_removes_the_database_and_nothing_else(spark, copy, tmp_path):
     copy.drop()
     assert not spark.catalog.databaseExists(copy.name)
     assert list(Path(copy.root).iterdir()) == [neighbour]
+
+
+def test_a_warehouse_from_an_earlier_run_is_not_dropped(spark, copy, tmp_path):
+    shutil.copytree(urlparse(copy.folder).path, tmp_path / "earlier.db")
+    earlier = Warehouse(spark, str(tmp_path), "earlier").create()
+    with pytest.raises(PermissionError):
+        earlier.drop()
+    assert sizes(earlier) == [3, 6, 9, 6]
+
+
+def test_nothing_is_written_into_somebody_elses_folder(spark, loaded, tmp_path):
+    foreign = tmp_path / "foreign.db"
+    (foreign / "match_detail").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path), "foreign").create()
+    with pytest.raises(FileExistsError):
+        write_report(loaded, str(foreign))
+    assert list(foreign.rglob("*")) == [foreign / "match_detail"]
