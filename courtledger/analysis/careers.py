@@ -12,6 +12,7 @@ from courtledger.operators.frames import most_frequent
 from courtledger.operators.joins import join_as_of, look_up
 from courtledger.operators.ordering import running_total, top_k
 from courtledger.schema import PLAYER_DETAILS, Field, TableSpec
+from courtledger.seasons import with_season_figures
 from courtledger.sides import both_sides, tournament_of
 from courtledger.tables import MatchTables
 from courtledger.warehouse.batches import birth_year_estimates, likeliest_birth_years
@@ -227,7 +228,7 @@ def birth_years(rows: DataFrame) -> DataFrame:
         *named(n_estimates="sum(n)", own_year="min(struct(-n, birth_year)).birth_year")
     )
     per_season = likeliest_birth_years(rows, ["season"])
-    return own.join(F.broadcast(per_season), "season", "left").selectExpr(
+    return with_season_figures(own, per_season).selectExpr(
         "season",
         "player_id",
         "n_estimates",

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from courtledger import files
 from courtledger.analysis import studies
 from courtledger.analysis.detail import joined_matches
 from courtledger.functions.sql import named
 from courtledger.operators.correlation import pairwise_correlations, with_shades
+from courtledger.operators.distributions import densities, histograms
 from courtledger.operators.frames import labelled
 from courtledger.operators.profiling import categorical_summary, column_profile, numeric_summary
+from courtledger.operators.regression import confidence_band
 from courtledger.parallel import in_parallel
 from courtledger.sources.season_files import SeasonFiles
 from courtledger.tables import MatchTables
@@ -25,6 +27,13 @@ def _publish(result: DataFrame, folder: str, name: str) -> DataFrame:
     return result.sparkSession.read.schema(result.schema).parquet(f"{folder}/{name}")
 
 
+def _publish_all(
+    spark: SparkSession, results: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
+    written = in_parallel(spark, lambda name: _publish(results[name](), folder, name), results)
+    return dict(zip(results, written, strict=True))
+
+
 def write_report(tables: MatchTables, folder: str) -> dict[str, DataFrame]:
     """Write the joined matches, their profiles and correlations, and both studies.
 
@@ -33,7 +42,7 @@ def write_report(tables: MatchTables, folder: str) -> dict[str, DataFrame]:
     """
     files.claim(tables.spark, folder, "report")
     detail = _publish(joined_matches(tables, ordered=True), folder, "match_detail")
-    results: dict[str, Callable[[], DataFrame]] = {
+    results = {
         "profile_columns": lambda: column_profile(detail),
         "describe_numeric": lambda: numeric_summary(detail),
         "describe_categorical": lambda: categorical_summary(detail),
@@ -41,11 +50,24 @@ def write_report(tables: MatchTables, folder: str) -> dict[str, DataFrame]:
         "height_vs_aces": lambda: studies.height_lines(tables.matches, tables.players),
         "first_serve_effect": lambda: studies.first_serve_line(tables.matches),
     }
+    return {"match_detail": detail, **_publish_all(tables.spark, results, folder)}
 
-    def write(name: str) -> tuple[str, DataFrame]:
-        return name, _publish(results[name](), folder, name)
 
-    return {"match_detail": detail, **dict(in_parallel(tables.spark, write, results))}
+def write_chart_data(tables: MatchTables, folder: str) -> dict[str, DataFrame]:
+    """Write what it takes to draw both serve charts: points, bands and marginal distributions."""
+    files.claim(tables.spark, folder, "report")
+    matches, players = tables.matches, tables.players
+    first_serves = studies.first_serve_sides(matches)
+    results = {
+        "scatter_points": lambda: studies.weighted_points(matches, players),
+        "height_aces_band": lambda: confidence_band(studies.height_cloud(matches, players)),
+        "first_serve_band": lambda: confidence_band(
+            studies.first_serve_cloud(matches), margin=studies.CHART_MARGIN
+        ),
+        "first_serve_histograms": lambda: histograms(first_serves, studies.FIRST_SERVE),
+        "first_serve_densities": lambda: densities(first_serves, studies.FIRST_SERVE),
+    }
+    return _publish_all(tables.spark, results, folder)
 
 
 def contents(report: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from courtledger.functions.sql import named
-from courtledger.operators.frames import small_table, union_all
+from courtledger.operators.frames import small_table
 from courtledger.operators.graphs import both_ways, bradley_terry, connected_components, pagerank
 from courtledger.operators.joins import Lookup, look_up
 from courtledger.scratch import Workspace, materialize
-from courtledger.warehouse.storage import seasons_of
+from courtledger.seasons import seasons_of
 
 START_RATING = 1500.0
 RATING_SCALE = 400.0
@@ -18,9 +18,7 @@ RATING_SCALE = 400.0
 MATCH_STAKE = 32.0
 SEASON_STAKE = 320.0
 
-_RATINGS_SCHEMA = (
-    "season int, player_id string, n_matches bigint, rating_before double, rating_after double"
-)
+_RATINGS_SCHEMA = "player_id string, n_matches bigint, rating_before double, rating_after double"
 
 
 def prestige(matches: DataFrame, iterations: int = 20) -> DataFrame:
@@ -57,16 +55,20 @@ def elo_ratings(matches: DataFrame) -> DataFrame:
     """
     spark = matches.sparkSession
     results = matches.selectExpr("season", "winner_id AS src", "loser_id AS dst")
-    with Workspace(spark, "elo") as workspace:
-        meetings = workspace.save(both_ways(results, "season").sortWithinPartitions("season"))
-        history = [small_table(spark, [], _RATINGS_SCHEMA)]
+    history = Workspace(spark, "ratings").folder
+    with Workspace(spark, "meetings") as workspace:
+        pairs = both_ways(results, "season").hint("rebalance", "season")
+        meetings = workspace.save(pairs, partition_by="season")
+        ratings = small_table(spark, [], _RATINGS_SCHEMA)
         for season in sorted(seasons_of(meetings)):
-            played = meetings.where(f"season = {season}")
-            history.append(workspace.save(_after_season(history[-1], played, season)))
-        return materialize(union_all(history).where("n_matches > 0"), "elo")
+            partition = f"{history}/season={season}"
+            _after_season(ratings, meetings.where(f"season = {season}")).write.parquet(partition)
+            ratings = spark.read.schema(_RATINGS_SCHEMA).parquet(partition)
+    all_seasons = spark.read.schema(f"{_RATINGS_SCHEMA}, season int").parquet(history)
+    return all_seasons.where("n_matches > 0").select("season", *ratings.columns)
 
 
-def _after_season(ratings: DataFrame, meetings: DataFrame, season: int) -> DataFrame:
+def _after_season(ratings: DataFrame, meetings: DataFrame) -> DataFrame:
     """Every player's rating after one more season; those who sat it out keep theirs."""
     ends = (
         Lookup(ratings.selectExpr(f"player_id {end}", f"rating_after {end}_rating"), [end], "left")
@@ -86,5 +88,4 @@ def _after_season(ratings: DataFrame, meetings: DataFrame, season: int) -> DataF
                 rating_after=f"max(rating) + {stake} * sum(surprise)",
             )
         )
-        .selectExpr(f"{season} AS season", "*")
     )

@@ -6,8 +6,9 @@ join only what they need instead of starting from the wide match table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from courtledger.functions.fits import line_fit
 from courtledger.functions.sql import all_present, named
@@ -16,6 +17,7 @@ from courtledger.operators.joins import look_up
 from courtledger.operators.ordering import sample_groups
 from courtledger.operators.regression import PointCloud, distinct_points, fit_lines
 from courtledger.scratch import materialize
+from courtledger.seasons import with_season_figures
 from courtledger.sides import both_sides, player_of
 
 # The height study has one line per panel; the first-serve study pools all sides.
@@ -51,14 +53,18 @@ def first_serve_line(matches: DataFrame) -> DataFrame:
 
 
 def height_cloud(matches: DataFrame, players: DataFrame) -> PointCloud:
+    """The height study's points and lines, ready for a band or a robust refit."""
     return PointCloud.of(height_sides(matches, players), "height", "aces", PANEL)
 
 
 def first_serve_cloud(matches: DataFrame) -> PointCloud:
+    """The first-serve study's points and line, ready for a band or a robust refit."""
     return PointCloud.of(first_serve_sides(matches), *FIRST_SERVE)
 
 
-def _both_studies(operator, matches: DataFrame, players: DataFrame) -> DataFrame:
+def _both_studies(
+    operator: Callable[..., DataFrame], matches: DataFrame, players: DataFrame
+) -> DataFrame:
     by_panel = operator(height_sides(matches, players), "height", "aces", PANEL)
     pooled = operator(first_serve_sides(matches), *FIRST_SERVE).selectExpr(*POOLED, "*")
     return labelled("study", {"height_aces": by_panel, "first_serve": pooled})
@@ -87,7 +93,7 @@ def aces_against_expectation(matches: DataFrame, players: DataFrame) -> DataFram
     slope = f"coalesce({line_fit('height', 'aces')['slope']}, 0)"
     lines = sides.groupBy(*PANEL).agg(*named(slope=slope, mean_x="avg(height)", level="avg(aces)"))
     return (
-        sides.join(F.broadcast(lines), list(PANEL))
+        with_season_figures(sides, lines, PANEL)
         .groupBy("player_id", "height")
         .agg(
             *named(

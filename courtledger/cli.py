@@ -3,16 +3,25 @@
 from __future__ import annotations
 
 import argparse
+import importlib
 import logging
-from collections.abc import Sequence
+import os
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from courtledger.analysis.report import contents, findings_from_files, write_report
+from courtledger.analysis.report import (
+    contents,
+    findings_from_files,
+    write_chart_data,
+    write_report,
+)
+from courtledger.quality.stored import integrity
 from courtledger.schema import FIRST_SEASON, LAST_SEASON, MATCH_FILES
 from courtledger.session import build_session
 from courtledger.sources.data_folder import REMOVAL_KEYS_SCHEMA
+from courtledger.sources.jdbc import ExternalDatabase
 from courtledger.sources.season_files import SeasonFiles
 from courtledger.warehouse.batches import OWN_BIRTH_YEAR_JOBS, STANDARD_JOBS
 from courtledger.warehouse.database import Warehouse
@@ -24,7 +33,7 @@ _SHOWN_ROWS = 200
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.database).create()
+    return Warehouse(spark, options.warehouse, options.database)
 
 
 def _season_files(options: argparse.Namespace) -> SeasonFiles:
@@ -32,9 +41,16 @@ def _season_files(options: argparse.Namespace) -> SeasonFiles:
     return SeasonFiles(options.files, options.first, options.last, source)
 
 
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(_SHOWN_ROWS, truncate=False)
+
+
 def create(spark: SparkSession, options: argparse.Namespace) -> None:
     """Create the warehouse and its four tables if they are absent."""
-    print(_warehouse(spark, options).folder)
+    print(_warehouse(spark, options).create().folder)
 
 
 def audit(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -54,9 +70,22 @@ def load(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(bool(report.violations or report.unreadable))
 
 
+def check(spark: SparkSession, options: argparse.Namespace) -> int:
+    """List the rules that stored rows break; exit with 1 if there are any."""
+    broken = integrity(_warehouse(spark, options).open()).where("n_rows > 0").collect()
+    for table_name, rule, n_rows in broken:
+        print(f"{table_name}: {n_rows} rows break rule {rule}")
+    return int(bool(broken))
+
+
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the joined matches, their profiles and both serve studies to a folder."""
-    contents(write_report(_warehouse(spark, options), options.output)).show(truncate=False)
+    contents(write_report(_warehouse(spark, options).open(), options.output)).show(truncate=False)
+
+
+def charts(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the points, bands, histograms and densities of both serve charts to a folder."""
+    print(*write_chart_data(_warehouse(spark, options).open(), options.output), sep="\n")
 
 
 def findings(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -67,16 +96,13 @@ def findings(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a SQL statement on the tables tournaments, players, rankings and matches."""
-    result = _warehouse(spark, options).sql(options.statement, dict(options.parameter))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(_SHOWN_ROWS, truncate=False)
+    warehouse = _warehouse(spark, options).open()
+    _deliver(warehouse.sql(options.statement, dict(options.parameter)), options)
 
 
 def delete(spark: SparkSession, options: argparse.Namespace) -> None:
     """Delete a season's facts, or listed players and tournaments with all that names them."""
-    warehouse = _warehouse(spark, options)
+    warehouse = _warehouse(spark, options).open()
     if options.listed:
         removals = spark.read.csv(
             options.listed, REMOVAL_KEYS_SCHEMA, header=True, enforceSchema=False
@@ -86,6 +112,26 @@ def delete(spark: SparkSession, options: argparse.Namespace) -> None:
         delete_season(warehouse, options.season)
 
 
+def mirror(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the tables to a relational database, as JDBC_USER with JDBC_PASSWORD if set."""
+    login = {name: os.environ.get(f"JDBC_{name.upper()}") for name in ("user", "password")}
+    database = ExternalDatabase(spark, options.url, {k: v for k, v in login.items() if v})
+    database.mirror(_warehouse(spark, options).open(), options.season)
+
+
+def job(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made job on a folder of Parquet tables."""
+    _deliver(options.job(spark, options.data_dir), options)
+
+
+def _ready_made(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"courtledger.plans.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"there is no job {name}") from error
+
+
 def _parser() -> argparse.ArgumentParser:
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("files", help="folder that holds the CSV season files, at any depth")
@@ -97,6 +143,8 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument("--database", default=Warehouse.name, help="name of the database")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("output", help="folder for the results")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", help="write the whole result to this new folder")
 
     parser = argparse.ArgumentParser(prog="courtledger")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -111,17 +159,24 @@ def _parser() -> argparse.ArgumentParser:
     loading = command(load, files, store)
     loading.add_argument("--resume", action="store_true", help="keep seasons that are complete")
     loading.add_argument("--own-birth-years", action="store_true", help="estimate them per player")
+    command(check, store)
     command(report, store, output)
+    command(charts, store, output)
     command(findings, files, store, output)
-    querying = command(sql, store)
+    querying = command(sql, store, result)
     querying.add_argument("statement")
     querying.add_argument(
         "--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
     )
-    querying.add_argument("--output", help="write the whole result to this new folder")
     target = command(delete, store).add_mutually_exclusive_group(required=True)
     target.add_argument("--season", type=int)
     target.add_argument("--listed", help="CSV file with the header kind,removed_id")
+    mirroring = command(mirror, store)
+    mirroring.add_argument("url", help="JDBC URL of the database")
+    mirroring.add_argument("--season", type=int, action="append", default=[])
+    running = command(job, result)
+    running.add_argument("job", type=_ready_made, help="such as studies.height_vs_aces")
+    running.add_argument("data_dir")
     return parser
 
 

@@ -58,4 +58,13 @@ def labels_where(conditions: dict[str, str]) -> str:
 def first_label(conditions: dict[str, str]) -> str:
     """The first label whose condition is true, or null."""
     cases = " ".join(f"WHEN {sql} THEN {literal(label)}" for label, sql in conditions.items())
-    return f"CASE {cases} END" if cases else "CAST(NULL AS STRING)"
+    return f"CASE {cases} END"
+
+
+def first_of_many(conditions: dict[str, str]) -> str:
+    """``first_label`` for dozens of conditions on a wide row.
+
+    Fused with a whole stage, such a projection exceeds what the JVM compiles and runs several
+    times slower. Going through an array makes Spark generate it apart, in small methods.
+    """
+    return f"get({labels_where(conditions)}, 0)"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,7 +54,7 @@ def serving_styles(matches: DataFrame, seed: int, k: int = STYLES) -> Styles:
     return Styles(players, players.groupBy("cluster").agg(*named(n_players="count(*)", **means)))
 
 
-def _best_model(points: DataFrame, n_players: int, k: int, seed: int):
+def _best_model(points: DataFrame, n_players: int, k: int, seed: int) -> KMeansModel:
     # Seeding draws by partition and row order, so both are made to follow from the data alone.
     fixed = (
         points.repartition(math.ceil(n_players / _PLAYERS_PER_TASK), "player_id")
@@ -62,9 +62,13 @@ def _best_model(points: DataFrame, n_players: int, k: int, seed: int):
         .persist()
     )
 
-    def fit(start: int):
+    def fit(start: int) -> KMeansModel:
+        # Outliers can use up a seeding step each, and only the row solver copes with fewer
+        # distinct players than clusters.
         return KMeans(
             k=k,
+            initSteps=k,
+            solver="row",
             seed=seed * _STARTS + start,
             maxIter=_MAX_ITERATIONS,
             tol=_TOLERANCE,

@@ -41,6 +41,14 @@ def converted(field: Field, delivered_type: str) -> str:
     return f"try_cast({column} AS {field.dtype})"
 
 
+def _inconvertible(field: Field, delivered_type: str) -> str:
+    column = quoted(field.name)
+    if (delivered_type, field.dtype) == ("double", "int"):
+        # Twenty trial conversions make a row's code too long for the JVM to compile.
+        return f"{column} <= -2147483648.5D OR {column} >= 2147483647.5D"
+    return f"{column} IS NOT NULL AND {converted(field, delivered_type)} IS NULL"
+
+
 def conformed_columns(df: DataFrame, fields: Iterable[Field]) -> list[str]:
     """All columns of ``df`` as SQL, with those among ``fields`` converted to their stored types."""
     declared = {field.name: field for field in fields}
@@ -65,8 +73,7 @@ def row_rules(df: DataFrame, fields: Iterable[Field]) -> list[Rule]:
             unknown = f"{column} NOT IN ({literals(field.allowed)})"
             rules.append(Rule("domain", field.name, unknown))
         if types[field.name] != field.dtype:
-            lost = f"{column} IS NOT NULL AND {converted(field, types[field.name])} IS NULL"
-            rules.append(Rule("type", field.name, lost))
+            rules.append(Rule("type", field.name, _inconvertible(field, types[field.name])))
     return rules
 
 

@@ -1,4 +1,7 @@
-"""Pearson correlations of many columns, each pair over the rows where both are present."""
+"""Pearson correlations of many columns, each pair over the rows where both are present.
+
+What is collected or broadcast here has one row per pair of columns.
+"""
 
 from __future__ import annotations
 
@@ -102,7 +105,8 @@ def _task_moments(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             present = ~np.isnan(values)
             weights = present.astype(float)
             # Sums of squares lose their precision far from zero, so measure from a typical value.
-            origin = np.ma.median(np.ma.array(values, mask=~present), axis=1).filled(0)[:, None]
+            samples = (column[known][:99] for column, known in zip(values, present))
+            origin = np.array([[np.median(sample) if len(sample) else 0] for sample in samples])
             shifted = np.where(present, values - origin, 0)
             added = weights @ weights.T
             sums = shifted @ weights.T

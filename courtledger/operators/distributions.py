@@ -1,4 +1,7 @@
-"""Histograms and kernel densities, computed from value counts so repeats cost nothing."""
+"""Histograms and kernel densities, computed from value counts so repeats cost nothing.
+
+What is collected or broadcast here has one row per column.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.functions.sql import literals, named
-from courtledger.operators.frames import count_copies, melt
+from courtledger.functions.sql import literal, literals, named
+from courtledger.operators.frames import count_copies, melt, small_table, union_all
 from courtledger.operators.quantiles import summarise_counts
 from courtledger.scratch import materialize
 
@@ -36,30 +39,33 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int | None = None) -
         raise ValueError("A histogram needs at least one bin.")
     counts = _value_counts(df, columns)
     wanted = f"{bins:d}" if bins else f"greatest({_STURGES}, {_FREEDMAN_DIACONIS})"
-    layout = materialize(
-        summarise_counts(counts, ["column_name"], {"q25": 0.25, "q75": 0.75}).selectExpr(
-            "column_name",
-            "min_value",
-            "max_value - min_value AS span",
-            f"CAST(if(max_value = min_value, 1, {wanted}) AS INT) AS k",
-        ),
-        "bins",
+    layout = summarise_counts(counts, ["column_name"], {"q25": 0.25, "q75": 0.75}).selectExpr(
+        "column_name",
+        "min_value",
+        "max_value - min_value AS span",
+        f"CAST(if(max_value = min_value, 1, {wanted}) AS INT) AS k",
     )
+    spark, per_column = df.sparkSession, layout.collect()
+    layout = F.broadcast(small_table(spark, per_column, layout.schema.toDDL()))
+
     bin_of_value = "CAST(least(floor(try_divide((value - min_value) * k, span)), k - 1) AS INT)"
-    filled = (
-        counts.join(F.broadcast(layout), "column_name")
-        .groupBy("column_name", *named(bin=bin_of_value))
-        .agg(*named(n="sum(n)"))
+    filled = counts.join(layout, "column_name").select("column_name", *named(bin=bin_of_value), "n")
+    # One wild value can call for millions of bins, so tasks share the work of listing them.
+    empty = (
+        spark.range(row.k).selectExpr(f"{literal(row.column_name)} column_name", "int(id) bin")
+        for row in per_column
     )
     return (
-        layout.selectExpr("*", "explode(sequence(0, k - 1)) AS bin")
-        .join(filled, ["column_name", "bin"], "left")
+        union_all([filled, *empty])
+        .groupBy("column_name", "bin")
+        .agg(*named(n="coalesce(sum(n), 0)"))
+        .join(layout, "column_name")
         .selectExpr(
             "column_name",
             "bin",
             "min_value + bin * span / k AS low_edge",
             "min_value + (bin + 1) * span / k AS high_edge",
-            "coalesce(n, 0) AS n",
+            "n",
         )
     )
 

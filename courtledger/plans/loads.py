@@ -12,12 +12,12 @@ from courtledger.plans.places import (
     unpacked_season_files,
 )
 from courtledger.schema import FIRST_SEASON, LAST_SEASON, MATCHES
+from courtledger.seasons import in_seasons
 from courtledger.sources.data_folder import DataFolder
 from courtledger.sources.season_files import SeasonFiles
 from courtledger.warehouse import batches, changes, quarantine, totals
 from courtledger.warehouse.loading import load_rows, load_season_files, reload_with_cascade, store
-from courtledger.warehouse.ranking_lists import SEASON_END_JOB
-from courtledger.warehouse.storage import in_seasons
+from courtledger.warehouse.ranking_lists import RANKING_LIST_FILES, SEASON_END_JOB
 from courtledger.warehouse.validation import checked_rows, validated
 
 
@@ -166,7 +166,7 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load season-end ranks from the ranking lists, then refresh the latest season."""
-    lists = DataFolder(spark, data_dir).ranking_lists
+    lists = DataFolder(spark, data_dir).delivery("ranking_lists", RANKING_LIST_FILES)
     warehouse = new_warehouse(spark)
     report = load_rows(lists, warehouse, [SEASON_END_JOB])
     load_rows(lists, warehouse, [SEASON_END_JOB], seasons=sorted(report.loaded)[-1:])

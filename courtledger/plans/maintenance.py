@@ -114,6 +114,5 @@ def sync_external_database(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     url = spark.conf.get(JDBC_URL_SETTING, None)
     with nullcontext(ExternalDatabase(spark, url)) if url else embedded_database(spark) as database:
-        database.create()
-        in_parallel(spark, lambda spec: database.sync(spec, data.read(spec)), TABLES)
+        database.mirror(data)
         return materialize(database.query(MIRRORED_SEASONS), "mirrored-seasons")

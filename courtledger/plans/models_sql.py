@@ -1,6 +1,6 @@
 """The rows that the models must cover, with what a plain baseline needs, in DuckDB SQL.
 
-Estimates are open, so tests judge them by their error on held-out rows.
+Estimates are open, so tests measure their error on held-out rows.
 """
 
 from courtledger.plans.shared_sql import STORED_SIDES

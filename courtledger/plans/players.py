@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtledger.analysis import careers, strength
 from courtledger.plans.places import new_warehouse
 from courtledger.sources.data_folder import DataFolder
+from courtledger.warehouse.ranking_lists import RANKING_LIST_FILES
 
 
 def player_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def longest_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranks_as_of_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ranks, with gaps filled from the latest list before each tournament."""
     data = DataFolder(spark, data_dir)
-    return careers.filled_ranks(data.rankings, data.tournaments, data.ranking_lists)
+    lists = data.delivery("ranking_lists", RANKING_LIST_FILES)
+    return careers.filled_ranks(data.rankings, data.tournaments, lists)
 
 
 def player_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:

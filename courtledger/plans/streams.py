@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtledger.plans.places import new_warehouse, output_folder
+from courtledger.sides import MATCH_FIELDS
 from courtledger.sources.data_folder import DataFolder
 from courtledger.streaming import monitors, tables
 from courtledger.streaming.ingest import SeasonIngest, match_file_totals
@@ -21,7 +22,7 @@ def stream_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_distinct_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each distinct delivered match on once, however late its repeats come."""
     folder = output_folder(spark, "distinct-matches")
-    rows = DataFolder(spark, data_dir).season_rows
+    rows = DataFolder(spark, data_dir).season_rows.select(MATCH_FIELDS)
     return replay_table(rows, lambda stream: tables.distinct_matches(stream, folder))
 
 
@@ -29,7 +30,7 @@ def stream_player_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a player table in which late rows of old seasons never overwrite newer details."""
     warehouse = new_warehouse(spark, provenance=False)
     folder = output_folder(spark, "player-stream")
-    rows = DataFolder(spark, data_dir).season_rows
+    rows = DataFolder(spark, data_dir).season_rows.select(tables.PLAYER_FIELDS)
     return replay_table(rows, lambda stream: tables.current_players(stream, warehouse, folder))
 
 
@@ -37,7 +38,7 @@ def stream_match_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add stored tournament and player details to matches as they arrive."""
     data, folder = DataFolder(spark, data_dir), output_folder(spark, "enriched-matches")
     return replay_table(
-        data.season_rows,
+        data.season_rows.select(tables.MATCH_IDS),
         lambda stream: tables.enriched_matches(stream, data.tournaments, data.players, folder),
     )
 
@@ -45,19 +46,19 @@ def stream_match_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_first_serve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every season's first-serve line up to date as matches are stored."""
     folder = output_folder(spark, "first-serve-fits")
-    matches = DataFolder(spark, data_dir).matches
+    matches = DataFolder(spark, data_dir).matches.select(monitors.FIRST_SERVE_COLUMNS)
     return replay_table(matches, lambda stream: monitors.first_serve_fits(stream, folder))
 
 
 def stream_ranking_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on players who are given two different standings at one tournament."""
     folder = output_folder(spark, "ranking-alerts")
-    rows = DataFolder(spark, data_dir).season_rows
+    rows = DataFolder(spark, data_dir).season_rows.select(monitors.STANDING_FIELDS)
     return replay_table(rows, lambda stream: monitors.ranking_conflicts(stream, folder))
 
 
 def stream_surface_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches and ace rates by surface over sliding four-week windows, late results included."""
     folder = output_folder(spark, "surface-windows")
-    rows = DataFolder(spark, data_dir).season_rows
+    rows = DataFolder(spark, data_dir).season_rows.select(monitors.SURFACE_FIELDS)
     return replay_table(rows, lambda stream: monitors.surface_windows(stream, folder))

@@ -59,6 +59,12 @@ class SeasonSource:
     def columns(self) -> list[str]:
         return [field.name.lower() for field in self.fields]
 
+    @property
+    def delivery_schema(self) -> str:
+        """The schema of rows that come typed but unchecked: the season first, dates as text."""
+        fields = (Field(f.name) if f.dtype == "date" else f for f in self.fields)
+        return ddl((Field("season", "int"), *fields))
+
 
 @dataclass(frozen=True)
 class TableSpec:

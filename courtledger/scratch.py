@@ -54,10 +54,11 @@ class Workspace:
         self._file_system.cancelDeleteOnExit(self._location)
         self._file_system.delete(self._location, True)
 
-    def save(self, df: DataFrame) -> DataFrame:
+    def save(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``df`` now, and return a DataFrame that reads it back."""
         path = f"{self.folder}/{uuid.uuid4().hex}"
-        df.write.parquet(path)
+        writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.parquet(path, partitionBy=partition_by)
         return df.sparkSession.read.schema(df.schema).parquet(path)
 
     def move(self, source: str, target: str) -> None:

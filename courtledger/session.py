@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split an oversized join partition even when an aggregation on the same key follows.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One load compiles more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams remember every distinct row, which is more than a heap holds.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

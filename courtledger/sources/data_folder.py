@@ -2,24 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtledger.schema import MATCH_FILES, Field, TableSpec, ddl
+from courtledger.schema import MATCH_FILES, SeasonSource, TableSpec, ddl
 from courtledger.tables import MatchTables
 
-# Delivered rows are typed but not validated, so the date is still text.
-SEASON_ROWS_SCHEMA = ddl(
-    (
-        Field("season", "int"),
-        *(replace(f, dtype="string") if f.dtype == "date" else f for f in MATCH_FILES.fields),
-    )
-)
 SEASON_LINES_SCHEMA = "file_name string, line_no bigint, line_text string"
-RANKING_LISTS_SCHEMA = (
-    "season int, ranking_date string, ranking double, player_id string, ranking_points double"
-)
 PLAYER_REGISTER_SCHEMA = (
     "player_id string, first_name string, last_name string, hand string, birth_date string, "
     "country_code string, height double"
@@ -40,21 +30,20 @@ class DataFolder(MatchTables):
     def read(self, spec: TableSpec) -> DataFrame:
         return self._read(f"stored_{spec.name}", ddl(spec.fields))
 
+    def delivery(self, name: str, source: SeasonSource) -> DataFrame:
+        """The table ``name``, which holds delivered rows of any seasonal source."""
+        return self._read(name, source.delivery_schema)
+
     @property
     def season_rows(self) -> DataFrame:
         """One delivered match per row: the season and the source fields."""
-        return self._read("season_rows", SEASON_ROWS_SCHEMA)
+        return self.delivery("season_rows", MATCH_FILES)
 
     @property
     def season_lines(self) -> DataFrame:
         """CSV season files, archived line by line."""
         return self._read("season_lines", SEASON_LINES_SCHEMA)
 
-    @property
-    def ranking_lists(self) -> DataFrame:
-        """One line of a published ranking list per row."""
-        return self._read("ranking_lists", RANKING_LISTS_SCHEMA)
-
     @property
     def player_register(self) -> DataFrame:
         """The source's own player file."""

@@ -12,12 +12,23 @@ from courtledger.functions.sql import all_present, named
 from courtledger.functions.values import compact_date
 from courtledger.operators.frames import first_occurrences
 from courtledger.operators.regression import fit_lines
-from courtledger.schema import RANKINGS
+from courtledger.schema import RANKINGS, SIDES
 from courtledger.sides import both_sides
 from courtledger.streaming.plumbing import StreamJob, publish_updates
 
 WINDOW_WEEKS = 4
 
+_ACE_COUNTS = ["w_ace", "l_ace", "w_svpt", "l_svpt"]
+
+# The columns that each monitor reads.
+FIRST_SERVE_COLUMNS = ["season", *(f"{side}_{name}" for side in SIDES for name in FIRST_SERVE)]
+STANDING_FIELDS = [
+    "season",
+    "tourney_id",
+    *(f"{side}_{name}" for side in SIDES for name in ("id", "rank", "rank_points")),
+]
+SURFACE_FIELDS = ["tourney_date", "surface", *_ACE_COUNTS]
+
 
 def first_serve_fits(matches: DataFrame, folder: str) -> StreamJob:
     """Keep each season's first-serve line current. The state is a few moments per season."""
@@ -42,7 +53,7 @@ def surface_windows(rows: DataFrame, folder: str, weeks: int = WINDOW_WEEKS) ->
 
     The windows are calendar arithmetic on dates; timestamp windows would move with the time zone.
     """
-    complete = f"FILTER (WHERE {all_present(['w_ace', 'l_ace', 'w_svpt', 'l_svpt'])})"
+    complete = f"FILTER (WHERE {all_present(_ACE_COUNTS)})"
     ace_rate = f"try_divide(sum(w_ace + l_ace) {complete}, sum(w_svpt + l_svpt) {complete})"
     mondays = ", ".join(f"date_sub(day, weekday(day) + {7 * back})" for back in range(weeks))
     windows = (

@@ -25,6 +25,14 @@ CURRENT_PLAYERS = TableSpec(
 )
 
 
+# The delivered fields that the player table and the enrichment read.
+PLAYER_FIELDS = [
+    "season",
+    *(f"{side}_{name}" for side in SIDES for name in ("id", "name", "hand", "ht", "ioc")),
+]
+MATCH_IDS = [*MATCHES.key, "winner_id", "loser_id"]
+
+
 def distinct_matches(rows: DataFrame, folder: str) -> StreamJob:
     """Append each distinct match row to a table once.
 
@@ -76,7 +84,6 @@ def enriched_matches(
     rows: DataFrame, tournaments: DataFrame, players: DataFrame, folder: str
 ) -> StreamJob:
     """Append every match with its stored tournament and players; ``resolved`` if all are known."""
-    ids = [*MATCHES.key, "winner_id", "loser_id"]
 
     def enrich(matches: DataFrame) -> DataFrame:
         return look_up(
@@ -84,14 +91,14 @@ def enriched_matches(
             tournament_of(tournaments, "tourney_name", "tourney_date", how="left"),
             *players_of(players, "name", "height", how="left"),
         ).selectExpr(
-            *ids,
+            *MATCH_IDS,
             "tourney_name",
             "tourney_date",
             *(f"{side}_{name}" for side in SIDES for name in ("name", "height")),
             f"{all_present(['tourney_name', 'winner_name', 'loser_name'])} AS resolved",
         )
 
-    spark, arriving = rows.sparkSession, rows.select(*ids)
+    spark, arriving = rows.sparkSession, rows.select(*MATCH_IDS)
     no_rows = small_table(spark, [], arriving.schema.toDDL())
     table = BatchTable(spark, f"{folder}/matches", enrich(no_rows).schema)
     # Joining batch by batch lets each one split its own hot keys.

@@ -10,12 +10,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from courtledger.functions.values import birth_year
 from courtledger.operators.frames import most_frequent
 from courtledger.operators.joins import Lookup, look_up
 from courtledger.schema import MATCHES, PLAYER_DETAILS, PLAYERS, RANKINGS, TOURNAMENTS, TableSpec
+from courtledger.seasons import with_season_figures
 from courtledger.sides import MATCH_FIELDS, both_sides, with_stored_names
 
 
@@ -28,6 +28,7 @@ class TableJob:
 
 
 def tournament_batches(rows: DataFrame) -> DataFrame:
+    """Each season's distinct tournaments."""
     return rows.select("season", *TOURNAMENTS.columns).distinct()
 
 
@@ -52,7 +53,7 @@ def likeliest_birth_years(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 def player_batches(rows: DataFrame) -> DataFrame:
     """Players who all share their season's most frequent birth year."""
     per_season = likeliest_birth_years(rows, ["season"]).drop("n")
-    return player_versions(rows).join(F.broadcast(per_season), "season", "left")
+    return with_season_figures(player_versions(rows), per_season)
 
 
 def player_batches_with_own_years(rows: DataFrame) -> DataFrame:
@@ -69,6 +70,7 @@ def ranking_batches(rows: DataFrame) -> DataFrame:
 
 
 def match_batches(rows: DataFrame) -> DataFrame:
+    """The distinct matches under their stored column names."""
     return with_stored_names(rows.selectExpr(*MATCH_FIELDS)).distinct()
 
 

@@ -12,6 +12,7 @@ from courtledger.operators.compare import compare_by_key
 from courtledger.operators.frames import labelled
 from courtledger.schema import MATCHES, TABLES
 from courtledger.scratch import materialize
+from courtledger.seasons import in_seasons, seasons_of
 from courtledger.sides import MATCH_FIELDS, with_stored_names
 from courtledger.tables import MatchTables
 from courtledger.warehouse.database import Warehouse
@@ -48,8 +49,7 @@ def preview_reload(rows: DataFrame, matches: DataFrame) -> DataFrame:
     A key that the delivery gives in several versions is a ``conflict``. Nothing is written.
     """
     delivered = _one_row_per_match(rows.where("tourney_id IS NOT NULL"))
-    seasons = rows.select("season").distinct().hint("broadcast")
-    stored = matches.join(seasons, "season", "left_semi")
+    stored = matches.where(in_seasons(seasons_of(rows)))
     return (
         compare_by_key(stored, delivered, MATCHES.key, MATCHES.value_columns)
         .selectExpr(

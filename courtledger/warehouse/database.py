@@ -27,7 +27,7 @@ class Warehouse(MatchTables):
     """The database ``name``, kept in the folder ``<root>/<name>.db``.
 
     With ``provenance``, each dimension row also records the ``source_season`` that supplied it.
-    The folder is all there is to a warehouse: ``create`` in a new session picks it up again.
+    The folder is all there is to a warehouse: ``open`` picks it up again in a new session.
     """
 
     spark: SparkSession
@@ -61,6 +61,12 @@ class Warehouse(MatchTables):
         in_parallel(self.spark, lambda spec: self.table(spec).create(), specs)
         return self
 
+    def open(self) -> Warehouse:
+        """Pick up an existing warehouse, where ``create`` would answer a typo with an empty one."""
+        if not files.exists(self.spark, self.folder):
+            raise FileNotFoundError(f"There is no warehouse at {self.folder}.")
+        return self.create()
+
     def fill_from(self, source: MatchTables, specs: Sequence[TableSpec] = TABLES) -> Warehouse:
         """Append all rows of another warehouse or of a snapshot, with their ids."""
         in_parallel(self.spark, lambda spec: self.table(spec).append(source.read(spec)), specs)

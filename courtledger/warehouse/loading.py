@@ -13,11 +13,11 @@ from courtledger.operators.compare import fingerprints
 from courtledger.parallel import in_parallel
 from courtledger.schema import TABLES, TableSpec
 from courtledger.scratch import Workspace
+from courtledger.seasons import in_seasons
 from courtledger.sources.season_files import SeasonFiles
 from courtledger.warehouse.batches import STANDARD_JOBS, TableJob
 from courtledger.warehouse.database import SOURCE_SEASON, Warehouse
 from courtledger.warehouse.deleting import delete_dependants
-from courtledger.warehouse.storage import in_seasons
 from courtledger.warehouse.validation import Delivery, LoadReport, validated
 
 log = logging.getLogger(__name__)
@@ -80,10 +80,11 @@ def reload_with_cascade(rows: DataFrame, warehouse: Warehouse, season: int) -> L
     """Reload one season the way a delete and insert does under cascading foreign keys.
 
     Replacing a tournament or player then deletes its facts in every other season too. That is
-    rarely wanted, and ``load_rows`` avoids it; this shows or reproduces what it costs.
+    rarely wanted, and ``load_rows`` avoids it; this shows or reproduces what it costs. If the
+    season is refused or not in ``rows``, nothing changes.
     """
     warehouse.create()
-    with validated(rows, STANDARD_JOBS, [season]) as delivery:
+    with validated(rows.where(in_seasons([season]))) as delivery:
         replaced = {}
         for spec, batch in delivery.batches.items():
             if not spec.seasonal:

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from courtledger.functions.sql import first_label, named
+from courtledger.functions.sql import first_label, first_of_many, named
 from courtledger.operators.constraints import any_broken, repeated_keys, row_rules
 from courtledger.operators.joins import Lookup, look_up
 from courtledger.parallel import in_parallel
 from courtledger.quality.delivery import DELIVERED_FIELDS, VERSIONS
 from courtledger.schema import SIDES, Field, TableSpec
 from courtledger.scratch import Workspace, materialize
+from courtledger.seasons import seasons_of
 from courtledger.warehouse.database import Warehouse
 from courtledger.warehouse.loading import load_rows
-from courtledger.warehouse.storage import seasons_of
 
 
 def quarantine_table(rows: DataFrame) -> TableSpec:
@@ -51,7 +51,7 @@ def with_outcomes(rows: DataFrame, workspace: Workspace) -> DataFrame:
     def breaks(kind: str, *, date: bool = False) -> str:
         return any_broken(r for r in rules if (r.kind, r.column == "tourney_date") == (kind, date))
 
-    fault = first_label(
+    fault = first_of_many(
         {
             "required": breaks("required"),
             "length": breaks("length"),
@@ -59,13 +59,11 @@ def with_outcomes(rows: DataFrame, workspace: Workspace) -> DataFrame:
             "date": breaks("type", date=True),
         }
     )
-    screened = rows.selectExpr("*", f"{fault} AS fault")
+    screened = rows.selectExpr("*", f"{fault} AS fault", f"{breaks('type')} AS too_large")
     disputes = _disputed_keys(screened.where("fault IS NULL"), workspace)
-    verdict = first_label(
-        {"conflict": " OR ".join(disputes), "range": breaks("type"), "loaded": "true"}
-    )
+    verdict = {"conflict": " OR ".join(disputes), "range": "too_large", "loaded": "true"}
     return look_up(screened, *disputes.values()).selectExpr(
-        *rows.columns, f"coalesce(fault, {verdict}) AS outcome"
+        *rows.columns, f"coalesce(fault, {first_label(verdict)}) AS outcome"
     )
 
 

@@ -1,7 +1,7 @@
 """A second seasonal source and a table of its own: season-end ranks from published lists.
 
-This is all that a new table takes. Pass the source and the job to ``load_season_files``, or the job
-to ``load_rows``, and it is validated and stored like the built-in ones.
+This is all that a new table takes. Give the source to ``SeasonFiles`` and the job to
+``load_season_files`` or ``load_rows``, and it is validated and stored like the built-in ones.
 """
 
 from __future__ import annotations

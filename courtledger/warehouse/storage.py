@@ -10,16 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtledger import files
 from courtledger.functions.sql import literal, quoted
 from courtledger.schema import TableSpec, ddl
-
-
-def in_seasons(seasons: Collection[int]) -> str:
-    """The condition that a row's season is one of ``seasons``; it prunes partitions."""
-    years = ", ".join(f"{season:d}" for season in sorted(seasons))
-    return f"season IN ({years})" if seasons else "false"
-
-
-def seasons_of(rows: DataFrame) -> set[int]:
-    return {season for (season,) in rows.select("season").distinct().collect()}
+from courtledger.seasons import in_seasons, seasons_of
 
 
 @dataclass(frozen=True)

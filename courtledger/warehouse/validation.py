@@ -10,15 +10,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtledger.functions.sql import first_label, literal, named
+from courtledger.functions.sql import first_of_many, literal, named
 from courtledger.operators.constraints import conformed_columns, repeated_keys, row_rules
 from courtledger.operators.frames import small_table, union_all
 from courtledger.operators.joins import Lookup, look_up
 from courtledger.parallel import in_parallel
 from courtledger.schema import TableSpec
 from courtledger.scratch import Workspace
+from courtledger.seasons import in_seasons, seasons_of
 from courtledger.warehouse.batches import STANDARD_JOBS, TableJob
-from courtledger.warehouse.storage import in_seasons, seasons_of
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ class Delivery:
 def checked_rows(batch: DataFrame, spec: TableSpec) -> DataFrame:
     """Convert a batch to the stored types, and add each row's first ``broken_rule`` or null."""
     rules = row_rules(batch, spec.delivered_fields)
-    verdict = first_label({rule.name: rule.broken for rule in rules})
+    verdict = first_of_many({rule.name: rule.broken for rule in rules})
     return batch.selectExpr(*conformed_columns(batch, spec.fields), f"{verdict} AS broken_rule")
 
 

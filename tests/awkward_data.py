@@ -15,11 +15,12 @@ import pyarrow.parquet as pq
 from courtledger.schema import MATCH_FILES, MATCH_STATISTICS, SIDES, TABLES, ddl
 from courtledger.sides import SOURCE_NAMES
 from courtledger.sources import data_folder
+from courtledger.warehouse.ranking_lists import RANKING_LIST_FILES
 
 SCHEMAS = {
-    "season_rows": data_folder.SEASON_ROWS_SCHEMA,
+    "season_rows": MATCH_FILES.delivery_schema,
     "season_lines": data_folder.SEASON_LINES_SCHEMA,
-    "ranking_lists": data_folder.RANKING_LISTS_SCHEMA,
+    "ranking_lists": RANKING_LIST_FILES.delivery_schema,
     "player_register": data_folder.PLAYER_REGISTER_SCHEMA,
     "removal_keys": data_folder.REMOVAL_KEYS_SCHEMA,
     **{f"stored_{spec.name}": ddl(spec.fields) for spec in TABLES},

@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+import sys
 import uuid
 from pathlib import Path
 
@@ -11,6 +12,16 @@ from courtledger.warehouse.database import Warehouse
 from tests import awkward_data
 from tests.support import settings
 
+# The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
+QUICK_START_OPTIONS = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+]
+if sys.platform == "linux":
+    # Without native libraries, Hadoop starts a process for every local file that it writes.
+    QUICK_START_OPTIONS.append("-Djdk.lang.Process.launchMechanism=VFORK")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,10 +29,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            # The tests run thousands of tiny jobs, for which the optimising compiler never pays.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            "spark.driver.extraJavaOptions": " ".join(QUICK_START_OPTIONS),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",

@@ -1,6 +1,7 @@
 """The command line, from CSV files to a report and back to nothing."""
 
 import pandas as pd
+import pytest
 
 from courtledger.cli import main
 from tests import golden
@@ -12,11 +13,17 @@ def test_a_whole_session(spark, tmp_path, capsys):
     store = [str(tmp_path / "store"), "--database", "from_the_command_line"]
     report = tmp_path / "report"
 
+    with pytest.raises(FileNotFoundError):
+        main(["report", *store, str(report)])
     assert main(["audit", files, *seasons]) == 0
     assert main(["load", files, *store, *seasons]) == 0
     assert main(["report", *store, str(report)]) == 0
     assert len(pd.read_parquet(report / "match_detail")) == 6
 
+    assert main(["check", *store]) == 0
+    assert main(["charts", *store, str(tmp_path / "charts")]) == 0
+    assert len(pd.read_parquet(tmp_path / "charts" / "first_serve_band")) == 100
+
     assert main(["delete", *store, "--season", "2019"]) == 0
     assert main(["report", *store, str(report)]) == 0
     assert len(pd.read_parquet(report / "match_detail")) == 3
@@ -30,3 +37,11 @@ def test_a_whole_session(spark, tmp_path, capsys):
     assert main(["load", files, *store, "--first", "2021", "--last", "2021"]) == 1
     assert main(["sql", *store, "DROP DATABASE from_the_command_line CASCADE"]) == 0
     assert not list((tmp_path / "store").iterdir())
+
+
+def test_a_ready_made_job_runs_by_name(spark, awkward_dir, tmp_path):
+    output = tmp_path / "line"
+    assert main(["job", "studies.first_serve_effect", awkward_dir, "--output", str(output)]) == 0
+    assert list(pd.read_parquet(output)) == ["n", "slope", "intercept", "r"]
+    with pytest.raises(SystemExit):
+        main(["job", "studies.nothing", awkward_dir])

@@ -239,6 +239,14 @@ def test_serving_styles(spark, data_dir):
     assert_rows(serving_styles(reshuffled, seed=0).players, rows_of(found))
 
 
+@pytest.mark.parametrize(("aces", "n_styles"), [("9", 1), ("int(id)", 2)])
+def test_fewer_distinct_servers_than_styles(spark, aces, n_styles):
+    counts = (f"{aces if name == 'winner_aces' else 9} AS {name}" for name in MATCH_STATISTICS)
+    matches = spark.range(100).selectExpr("'a' AS winner_id", "'b' AS loser_id", *counts)
+    styles = serving_styles(matches, seed=0)
+    assert (styles.players.count(), styles.centres.count()) == (2, n_styles)
+
+
 def test_principal_components(spark, data_dir):
     columns = ["minutes", *MATCH_STATISTICS]
     complete = table(data_dir, "stored_matches")[columns].dropna()

@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 
 from courtledger.operators.frames import small_table
-from courtledger.sources.data_folder import SEASON_ROWS_SCHEMA
+from courtledger.schema import MATCH_FILES
 from courtledger.streaming import monitors, tables
 from courtledger.streaming.ingest import SeasonIngest, match_file_totals
+from courtledger.streaming.plumbing import file_reader
 from tests import golden
 from tests.awkward_data import HEADER, delivered
 from tests.support import assert_rows, settings
@@ -23,12 +24,12 @@ class Inbox:
 
     def deliver(self, *rows: dict) -> None:
         values = [[row.get(name.lower()) for name in ("season", *HEADER)] for row in rows]
-        batch = small_table(self.spark, values, SEASON_ROWS_SCHEMA).coalesce(1)
+        batch = small_table(self.spark, values, MATCH_FILES.delivery_schema).coalesce(1)
         batch.write.mode("append").parquet(self.folder)
 
     def run(self, job):
         """Start the job from its saved progress, let it catch up, and return its result."""
-        reader = self.spark.readStream.schema(SEASON_ROWS_SCHEMA).option("maxFilesPerTrigger", 1)
+        reader = file_reader(self.spark, files_per_batch=1).schema(MATCH_FILES.delivery_schema)
         started = job(reader.parquet(self.folder), self.output)
         started.catch_up()
         return started.result()

@@ -21,7 +21,7 @@ from courtledger.warehouse.changes import append_new_matches
 from courtledger.warehouse.database import Warehouse
 from courtledger.warehouse.deleting import delete_listed, delete_season
 from courtledger.warehouse.keys import repeatable_ids
-from courtledger.warehouse.loading import load_rows, load_season_files
+from courtledger.warehouse.loading import load_rows, load_season_files, reload_with_cascade
 from courtledger.warehouse.quarantine import load_with_quarantine, quarantine_table
 from courtledger.warehouse.ranking_lists import RANKING_LIST_FILES, SEASON_END_JOB
 from courtledger.warehouse.validation import Violation
@@ -136,6 +136,13 @@ def test_matches_alone_are_refused_if_a_player_is_unknown(spark, rows, copy):
     assert report.violations == (Violation(2019, "matches", "foreign_key:loser_id", 1),)
 
 
+def test_a_cascading_reload_of_an_absent_or_refused_season_changes_nothing(loaded, rows, copy):
+    assert reload_with_cascade(rows.where("season = 2019"), copy, 2020).statuses == {}
+    spoilt = rows.replace("A", "X", "winner_hand")
+    assert reload_with_cascade(spoilt, copy, 2020).statuses == {2020: "refused"}
+    assert content(copy) == content(loaded)
+
+
 def test_deleting_a_player_takes_their_facts_along(spark, copy):
     removals = small_table(spark, [("player", "002")], REMOVAL_KEYS_SCHEMA)
     assert delete_listed(copy, removals).count() == 6
