@@ -34,6 +34,7 @@ def bootstrap_band(
     group. A point's draws follow from ``seed`` and the point alone, so neither partitioning nor
     retries change them. Resamples with a single x are skipped.
     """
+    # As text, a group of any columns is one value that pandas can group by.
     points = (
         cloud.residuals()
         .selectExpr(

@@ -67,7 +67,9 @@ def row_rules(df: DataFrame, fields: Iterable[Field]) -> list[Rule]:
         if field.required:
             rules.append(Rule("required", field.name, f"{column} IS NULL"))
         if field.max_length is not None:
-            too_long = f"{stored_length(column)} > {field.max_length}"
+            # The size in bytes is at hand and clears nearly every text without counting anything.
+            lengths = (f"octet_length({column})", stored_length(column))
+            too_long = " AND ".join(f"{length} > {field.max_length}" for length in lengths)
             rules.append(Rule("length", field.name, too_long))
         if field.allowed:
             unknown = f"{column} NOT IN ({literals(field.allowed)})"

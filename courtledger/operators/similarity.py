@@ -77,7 +77,7 @@ def _shared_signatures(texts: DataFrame, workspace: Workspace) -> DataFrame:
         .agg(*named(shared="min(xxhash64(text)) < max(xxhash64(text))"))
         .where("shared")
     )
-    return sparse.unionByName(signed.join(shared, "signature", "left_semi"))
+    return sparse.unionByName(signed.join(shared, "signature", "left_semi").distinct())
 
 
 def _remainder_signatures(texts: DataFrame) -> DataFrame:

@@ -211,7 +211,7 @@ ROW_OUTCOMES = f"""WITH screened AS (
           GROUP BY ALL HAVING count(DISTINCT (name, hand, height, ioc)) > 1),
     r AS (SELECT season, tourney_id, player_id FROM delivered_sides
           GROUP BY ALL HAVING count(DISTINCT (rank, points)) > 1),
-    judged AS (
+    outcomes AS (
         SELECT season, tourney_id, CASE
             WHEN fault IS NOT NULL THEN fault
             WHEN EXISTS (FROM t WHERE season = s.season AND tourney_id = s.tourney_id)
@@ -224,7 +224,7 @@ ROW_OUTCOMES = f"""WITH screened AS (
               OR {too_large(*MATCH_STATISTICS)} THEN 'range'
             ELSE 'loaded' END AS outcome
         FROM screened s)
-    SELECT season, tourney_id, outcome, count(*) AS n_rows FROM judged GROUP BY ALL"""
+    SELECT season, tourney_id, outcome, count(*) AS n_rows FROM outcomes GROUP BY ALL"""
 
 SEASON_END_RANKS = f"""WITH {USABLE_LISTS}
     SELECT season, player_id, count(DISTINCT list_date) OVER player AS n_lists,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from courtledger.functions.sql import all_present, first_label, literal, named, record, rows_of
@@ -16,49 +14,11 @@ from courtledger.operators.constraints import (
     row_rules,
 )
 from courtledger.operators.frames import count_copies, labelled
-from courtledger.schema import (
-    DIMENSIONS,
-    FACTS,
-    MATCHES,
-    PLAYERS,
-    RANKINGS,
-    SIDES,
-    TOURNAMENTS,
-    Field,
-)
-from courtledger.sides import SOURCE_NAMES, both_sides
-from courtledger.warehouse.batches import (
-    STANDARD_JOBS,
-    match_batches,
-    player_versions,
-    ranking_batches,
-    tournament_batches,
-)
+from courtledger.schema import DIMENSIONS, FACTS, MATCHES, PLAYERS, RANKINGS, TOURNAMENTS
+from courtledger.sides import both_sides
+from courtledger.warehouse.batches import DELIVERED_FIELDS, STANDARD_JOBS, VERSIONS
 from courtledger.warehouse.validation import checked_rows, rule_violations
 
-# The stored columns' rules, under the names of the delivered fields that feed them.
-DELIVERED_FIELDS = (
-    *TOURNAMENTS.fields,
-    *(
-        replace(MATCHES.field(name), name=SOURCE_NAMES.get(name, name))
-        for name in MATCHES.value_columns
-    ),
-    *(
-        replace(PLAYERS.field(name), name=f"{side}_{name}")
-        for side in SIDES
-        for name in ("name", "hand", "ioc")
-    ),
-    *(Field(f"{side}_age", "int") for side in SIDES),
-)
-
-# The distinct rows, as delivered, in which each table's key must be unique within a season.
-VERSIONS = {
-    TOURNAMENTS: tournament_batches,
-    PLAYERS: player_versions,
-    MATCHES: match_batches,
-    RANKINGS: ranking_batches,
-}
-
 
 def refusals(rows: DataFrame) -> DataFrame:
     """A dry run of the load's gate: each season, table and rule with the rows that break it."""

@@ -66,7 +66,7 @@ class SeasonIngest:
                 in_parallel(self.spark, lambda pair: pair[0].write(pair[1], batch_id), outputs)
 
         lines = wanted.lines(file_reader(self.spark, files_per_batch))
-        return StreamJob(lines.writeStream.foreachBatch(ingest), self.folder, rows.read)
+        return StreamJob(self.spark, lines.writeStream.foreachBatch(ingest), self.folder, rows.read)
 
 
 def match_file_totals(ingest: SeasonIngest) -> DataFrame:

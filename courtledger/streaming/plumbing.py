@@ -30,12 +30,14 @@ class StreamJob:
     Its progress is saved under ``folder``; started again, it goes on where it stopped.
     """
 
+    spark: SparkSession
     writer: DataStreamWriter
     folder: str
     result: Callable[[], DataFrame]
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream. Keywords are those of ``DataStreamWriter.trigger``."""
+        files.claim(self.spark, self.folder, "stream")
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -57,8 +59,9 @@ class BatchTable:
 
     def history(self) -> DataFrame:
         """All rows, each with the ``batch_id`` that wrote it."""
-        files.make_folder(self.spark, self.folder)
         schema = StructType([*self.schema, StructField("batch_id", LongType())])
+        if not files.exists(self.spark, self.folder):
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.folder)
 
     def read(self) -> DataFrame:
@@ -77,4 +80,4 @@ def publish_updates(aggregate: DataFrame, key: Sequence[str], folder: str) -> St
     """
     updates = BatchTable(aggregate.sparkSession, f"{folder}/updates", aggregate.schema)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(updates.write)
-    return StreamJob(writer, folder, lambda: updates.latest(key))
+    return StreamJob(updates.spark, writer, folder, lambda: updates.latest(key))

@@ -24,7 +24,6 @@ CURRENT_PLAYERS = TableSpec(
     key=("player_id",),
 )
 
-
 # The delivered fields that the player table and the enrichment read.
 PLAYER_FIELDS = [
     "season",
@@ -38,12 +37,10 @@ def distinct_matches(rows: DataFrame, folder: str) -> StreamJob:
 
     Corrections come years late, so there is no watermark and the state keeps every row seen.
     """
-    table = f"{folder}/matches"
+    spark, table = rows.sparkSession, f"{folder}/matches"
     firsts = first_occurrences(rows.selectExpr(*MATCH_FIELDS))
     writer = firsts.writeStream.format("parquet").option("path", table)
-    return StreamJob(
-        writer, folder, lambda: rows.sparkSession.read.schema(firsts.schema).parquet(table)
-    )
+    return StreamJob(spark, writer, folder, lambda: spark.read.schema(firsts.schema).parquet(table))
 
 
 def current_players(rows: DataFrame, warehouse: Warehouse, folder: str) -> StreamJob:
@@ -77,7 +74,7 @@ def current_players(rows: DataFrame, warehouse: Warehouse, folder: str) -> Strea
         .selectExpr("player_id", *PLAYER_DETAILS, "season AS last_season")
     )
     writer = sightings.writeStream.foreachBatch(merge)
-    return StreamJob(writer, folder, lambda: warehouse.read(CURRENT_PLAYERS))
+    return StreamJob(warehouse.spark, writer, folder, lambda: warehouse.read(CURRENT_PLAYERS))
 
 
 def enriched_matches(
@@ -103,4 +100,4 @@ def enriched_matches(
     table = BatchTable(spark, f"{folder}/matches", enrich(no_rows).schema)
     # Joining batch by batch lets each one split its own hot keys.
     writer = arriving.writeStream.foreachBatch(lambda batch, n: table.write(enrich(batch), n))
-    return StreamJob(writer, folder, table.read)
+    return StreamJob(spark, writer, folder, table.read)

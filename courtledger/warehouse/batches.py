@@ -7,16 +7,25 @@ validation sees the conflict. Values keep their delivered types until then.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from courtledger.functions.values import birth_year
 from courtledger.operators.frames import most_frequent
 from courtledger.operators.joins import Lookup, look_up
-from courtledger.schema import MATCHES, PLAYER_DETAILS, PLAYERS, RANKINGS, TOURNAMENTS, TableSpec
+from courtledger.schema import (
+    MATCHES,
+    PLAYER_DETAILS,
+    PLAYERS,
+    RANKINGS,
+    SIDES,
+    TOURNAMENTS,
+    Field,
+    TableSpec,
+)
 from courtledger.seasons import with_season_figures
-from courtledger.sides import MATCH_FIELDS, both_sides, with_stored_names
+from courtledger.sides import MATCH_FIELDS, SOURCE_NAMES, both_sides, with_stored_names
 
 
 @dataclass(frozen=True)
@@ -82,3 +91,26 @@ MATCH_JOB = TableJob(MATCHES, match_batches)
 
 STANDARD_JOBS = (TOURNAMENT_JOB, PLAYER_JOB, RANKING_JOB, MATCH_JOB)
 OWN_BIRTH_YEAR_JOBS = (TOURNAMENT_JOB, OWN_BIRTH_YEAR_PLAYER_JOB, RANKING_JOB, MATCH_JOB)
+
+# The stored columns' rules, under the names of the delivered fields that feed them.
+DELIVERED_FIELDS = (
+    *TOURNAMENTS.fields,
+    *(
+        replace(MATCHES.field(name), name=SOURCE_NAMES.get(name, name))
+        for name in MATCHES.value_columns
+    ),
+    *(
+        replace(PLAYERS.field(name), name=f"{side}_{name}")
+        for side in SIDES
+        for name in ("name", "hand", "ioc")
+    ),
+    *(Field(f"{side}_age", "int") for side in SIDES),
+)
+
+# The distinct rows, as delivered, in which each table's key must be unique within a season.
+VERSIONS = {
+    TOURNAMENTS: tournament_batches,
+    PLAYERS: player_versions,
+    MATCHES: match_batches,
+    RANKINGS: ranking_batches,
+}

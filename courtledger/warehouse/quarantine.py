@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from courtledger.functions.sql import first_label, first_of_many, named
-from courtledger.operators.constraints import any_broken, repeated_keys, row_rules
+from courtledger.functions.sql import first_label, first_of_many
+from courtledger.operators.constraints import Rule, any_broken, repeated_keys, row_rules
+from courtledger.operators.frames import count_copies
 from courtledger.operators.joins import Lookup, look_up
 from courtledger.parallel import in_parallel
-from courtledger.quality.delivery import DELIVERED_FIELDS, VERSIONS
 from courtledger.schema import SIDES, Field, TableSpec
 from courtledger.scratch import Workspace, materialize
 from courtledger.seasons import seasons_of
+from courtledger.warehouse.batches import DELIVERED_FIELDS, VERSIONS
 from courtledger.warehouse.database import Warehouse
 from courtledger.warehouse.loading import load_rows
 
+# What can be wrong with a row by itself, in the order of precedence.
+_FAULTS = ("required", "length", "hand", "date")
+
 
 def quarantine_table(rows: DataFrame) -> TableSpec:
     """The table of rejected rows: the delivery's own columns, and the ``outcome``."""
@@ -29,13 +33,14 @@ def load_with_quarantine(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     spec = quarantine_table(rows)
     with Workspace(warehouse.spark, "quarantine") as workspace:
-        judged = workspace.save(with_outcomes(rows, workspace))
-        counts = judged.groupBy("season", "tourney_id", "outcome").agg(*named(n_rows="count(*)"))
-        counts = materialize(counts, "outcomes")
+        sorted_out = workspace.save(with_outcomes(rows, workspace))
+        outcomes = sorted_out.select("season", "tourney_id", "outcome")
+        counts = materialize(count_copies(outcomes, "n_rows"), "outcomes")
         seasons = seasons_of(counts)
-        rejected = judged.where("outcome != 'loaded'")
+        rejected = sorted_out.where("outcome != 'loaded'")
         warehouse.create([spec]).table(spec).replace_seasons(rejected, seasons)
-        load_rows(judged.where("outcome = 'loaded'").drop("outcome"), warehouse, seasons=seasons)
+        sound = sorted_out.where("outcome = 'loaded'").drop("outcome")
+        load_rows(sound, warehouse, seasons=seasons)
     return counts
 
 
@@ -46,27 +51,27 @@ def with_outcomes(rows: DataFrame, workspace: Workspace) -> DataFrame:
     that among the season's rows without such a fault, one of its keys has several versions.
     ``range`` is a number too large for its column. Any other row is ``loaded``.
     """
-    rules = row_rules(rows, DELIVERED_FIELDS)
-
-    def breaks(kind: str, *, date: bool = False) -> str:
-        return any_broken(r for r in rules if (r.kind, r.column == "tourney_date") == (kind, date))
-
-    fault = first_of_many(
-        {
-            "required": breaks("required"),
-            "length": breaks("length"),
-            "hand": breaks("domain"),
-            "date": breaks("type", date=True),
-        }
+    rules: dict[str, list[Rule]] = {outcome: [] for outcome in (*_FAULTS, "range")}
+    for rule in row_rules(rows, DELIVERED_FIELDS):
+        rules[_outcome_of(rule)].append(rule)
+    faults = {outcome: any_broken(rules[outcome]) for outcome in _FAULTS}
+
+    disputes = _disputed_keys(rows.where(f"NOT ({' OR '.join(faults.values())})"), workspace)
+    screened = rows.selectExpr(
+        "*", f"{first_of_many(faults)} AS fault", f"{any_broken(rules['range'])} AS too_large"
     )
-    screened = rows.selectExpr("*", f"{fault} AS fault", f"{breaks('type')} AS too_large")
-    disputes = _disputed_keys(screened.where("fault IS NULL"), workspace)
     verdict = {"conflict": " OR ".join(disputes), "range": "too_large", "loaded": "true"}
     return look_up(screened, *disputes.values()).selectExpr(
         *rows.columns, f"coalesce(fault, {first_label(verdict)}) AS outcome"
     )
 
 
+def _outcome_of(rule: Rule) -> str:
+    if rule.kind == "type":
+        return "date" if rule.column == "tourney_date" else "range"
+    return "hand" if rule.kind == "domain" else rule.kind
+
+
 def _disputed_keys(rows: DataFrame, workspace: Workspace) -> dict[str, Lookup]:
     """Lookups of the keys with several versions, under the name of the flag that each one adds."""
 
