@@ -23,14 +23,24 @@ from courtledger.operators.joins import (
 from courtledger.scratch import Workspace, materialize
 
 
-class _ResidentEdges:
-    """Edges laid out once for many joins with a table of vertex values.
+class _ResidentGraph:
+    """A graph laid out once for many joins of its edges with a table of vertex values.
 
-    Large edge tables are cached, partitioned and sorted by source, so an iteration shuffles the
-    vertices to the edges and not the reverse. The edges of a hub are dealt over several tasks.
+    Vertices are numbered, since numbers join faster than text. Large edge tables are cached,
+    partitioned and sorted by source, so an iteration shuffles the vertices to the edges and not
+    the reverse. The edges of a hub are dealt over several tasks.
     """
 
-    def __init__(self, edges: DataFrame):
+    def __init__(self, vertices: DataFrame, edges: DataFrame, workspace: Workspace):
+        numbered = workspace.save(vertices.selectExpr("*", "monotonically_increasing_id() number"))
+        self._numbers = numbered.select("id", "number")
+        self.vertices = numbered.selectExpr("number AS id", "* EXCEPT (id, number)")
+        ends = (Lookup(self._numbers.toDF(end, f"{end}_number"), [end]) for end in ("src", "dst"))
+        edges = workspace.save(
+            look_up(edges, *ends)
+            .drop("src", "dst")
+            .withColumnsRenamed({"src_number": "src", "dst_number": "dst"})
+        )
         self._edges = edges
         self._saltings = {"src": Salting(["src"]), "dst": Salting(["dst"])}
         if not fits_broadcast(edges):
@@ -43,7 +53,7 @@ class _ResidentEdges:
                 .persist()
             )
 
-    def __enter__(self) -> _ResidentEdges:
+    def __enter__(self) -> _ResidentGraph:
         return self
 
     def __exit__(self, *error) -> None:
@@ -58,6 +68,11 @@ class _ResidentEdges:
             joined = joined.join(salting.copy(values), salting.keys, "left")
         return joined
 
+    def with_own_ids(self, vertices: DataFrame) -> DataFrame:
+        """Give numbered vertices their original ids back."""
+        renamed = vertices.withColumnRenamed("id", "number")
+        return self._numbers.join(renamed, "number").drop("number")
+
 
 def both_ways(edges: DataFrame, *keep: str) -> DataFrame:
     """Each linked pair from both ends: ``n`` edges in all, ``n_out`` of them from ``src``."""
@@ -79,14 +94,13 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
         links = workspace.save(count_copies(edges.select("src", "dst"), "n"))
         degrees = named(in_degree="sum(in_degree)", out_degree="sum(out_degree)")
         ends = links.selectExpr("stack(2, dst, n, 0L, src, 0L, n) AS (id, in_degree, out_degree)")
-        vertices = workspace.save(ends.groupBy("id").agg(*degrees))
-        size = max(vertices.count(), 1)
-        state = vertices.withColumn("score", F.lit(1 / size))
-        score = f"{(1 - damping) / size!r}D + {float(damping)!r}D * (inflow + stranded / {size})"
-        with _ResidentEdges(links) as resident:
+        with _ResidentGraph(ends.groupBy("id").agg(*degrees), links, workspace) as graph:
+            size = max(graph.vertices.count(), 1)
+            state = graph.vertices.withColumn("score", F.lit(1 / size))
+            score = f"{(1 - damping) / size!r}D + {damping!r}D * (inflow + stranded / {size})"
             for _ in range(iterations):
                 stranded = state.selectExpr("sum(if(out_degree = 0, score, 0D))").scalar()
-                flows = resident.with_values(state, "try_divide(score, out_degree)", "src")
+                flows = graph.with_values(state, "try_divide(score, out_degree)", "src")
                 state = workspace.save(
                     state.selectExpr("id", "in_degree", "out_degree", "0D AS flow")
                     .union(flows.selectExpr("dst", "0L", "0L", "n * src_value"))
@@ -95,7 +109,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
                     .withColumn("stranded", stranded)
                     .selectExpr("id", "in_degree", "out_degree", f"{score} AS score")
                 )
-        return materialize(state, "pagerank")
+            return materialize(graph.with_own_ids(state), "pagerank")
 
 
 def bradley_terry(edges: DataFrame, iterations: int) -> DataFrame:
@@ -110,12 +124,12 @@ def bradley_terry(edges: DataFrame, iterations: int) -> DataFrame:
         record = named(wins="sum(n_out)", n_matches="sum(n)")
         exposure = "2 / (max(src_value) + 1) + sum(n / (src_value + dst_value))"
         update = named(strength=f"(sum(n_out) + 1) / ({exposure})")
-        state = workspace.save(meetings.groupBy(*vertex).agg(*record, *named(strength="1D")))
-        with _ResidentEdges(meetings) as resident:
+        with _ResidentGraph(meetings.groupBy(*vertex).agg(*record), meetings, workspace) as graph:
+            state = graph.vertices.withColumn("strength", F.lit(1.0))
             for _ in range(iterations):
-                rated = resident.with_values(state, "strength", "src", "dst")
+                rated = graph.with_values(state, "strength", "src", "dst")
                 state = workspace.save(rated.groupBy(*vertex).agg(*record, *update))
-        return materialize(state, "strengths")
+            return materialize(graph.with_own_ids(state), "strengths")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
