@@ -6,8 +6,11 @@ costs one iteration at most and plans do not grow.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,12 +135,31 @@ def bradley_terry(edges: DataFrame, iterations: int) -> DataFrame:
             return materialize(graph.with_own_ids(state), "strengths")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _merge_in_one_task(links: DataFrame) -> DataFrame:
+    """The ``id`` and ``component`` of every vertex of a graph that is known to be small."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
+        ends = pa.concat_arrays([*table["src"].chunks, *table["dst"].chunks]).dictionary_encode()
+        pairs = ends.indices.to_numpy().reshape(2, -1)
+        roots = np.arange(len(ends.dictionary))
+        while (roots[pairs[0]] != roots[pairs[1]]).any():
+            np.minimum.at(roots, roots[pairs].max(axis=0), roots[pairs].min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        yield pa.record_batch({"id": ends.dictionary, "component": ends.dictionary.take(roots)})
+
+    dtype = links.schema["src"].dataType.simpleString()
+    return links.coalesce(1).mapInArrow(merge, f"id {dtype}, component {dtype}")
+
+
+def connected_components(edges: DataFrame, last_links: int = 200_000) -> DataFrame:
     """Each vertex ``id`` that is linked to another, with a ``component`` label from its component.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every vertex merges into the
     neighbour, or itself, with the lowest hash. The graph shrinks by a constant share each time, so
-    even a long chain takes a logarithmic number of steps.
+    even a long chain takes a logarithmic number of steps. Once it is down to ``last_links`` links,
+    one task finishes it.
     """
 
     def links_between(df: DataFrame, a: str, b: str) -> DataFrame:
@@ -148,7 +170,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = workspace.save(links_between(edges, "src", "dst"))
         merges = []
         for step in count():
-            if links.isEmpty():
+            n_links = links.count()
+            if n_links <= last_links:
+                if n_links:
+                    merges.append(workspace.save(_merge_in_one_task(links)))
                 break
             lower = f"if(xxhash64({step}, src) < xxhash64({step}, dst), src, dst) AS lower"
             merged = workspace.save(

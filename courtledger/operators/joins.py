@@ -8,9 +8,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from courtledger.functions.sql import all_present, listed, named, quoted
 from courtledger.operators.frames import small_table, union_all
+from courtledger.parallel import in_parallel
 
 # Hot keys are spotted in a sample. It decides only which task joins a row, never the result.
 _PROBE_FRACTION = 0.02
@@ -20,10 +22,42 @@ _MIN_PROBE_HITS = 16
 _SALTS_PER_HALF = 4
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _looks_small(df: DataFrame) -> bool:
+    """Whether Spark's own estimate, which goes by compressed file sizes, allows a broadcast."""
+    estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= _broadcast_limit(df.sparkSession)
+
+
+def _width(value: str, dtype: DataType) -> str:
+    """The bytes that a value takes in a row in memory."""
+    if isinstance(dtype, StringType | BinaryType):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(dtype, StructType):
+        parts = (_width(f"{value}.{quoted(part.name)}", part.dataType) for part in dtype)
+        return " + ".join(["16L", *parts])
+    if isinstance(dtype, ArrayType):
+        element = _width("element", dtype.elementType)
+        return f"coalesce(aggregate({value}, 24L, (total, element) -> total + {element}), 8L)"
+    if isinstance(dtype, MapType):
+        keys = _width(f"map_keys({value})", ArrayType(dtype.keyType))
+        return f"{keys} + {_width(f'map_values({value})', ArrayType(dtype.valueType))}"
+    return "8L"
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """Whether the rows of ``df`` in memory are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Repetitive rows compress a hundredfold, so a table that looks small on storage is measured.
+    """
+    if not _looks_small(df):
+        return False
+    row = " + ".join(["8L", *(_width(quoted(part.name), part.dataType) for part in df.schema)])
+    ((size,),) = df.selectExpr(f"coalesce(sum({row}), 0)").collect()
+    return size <= _broadcast_limit(df.sparkSession)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -110,7 +144,7 @@ def _spread(columns: Sequence[str]) -> str:
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
-    """A table with at most one row per key, to be joined on equally named columns.
+    """A table with one row per key, or a few, to be joined on equally named columns.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
@@ -128,15 +162,18 @@ def look_up(facts: DataFrame, *lookups: Lookup, spread_by: Sequence[str] = ()) -
     copied to them. ``spread_by`` names columns that tell a hot key's rows apart, such as an id.
     Without it even exact copies are spread, but Spark can prune no columns and push no filters.
     """
-    large = [lookup for lookup in lookups if not fits_broadcast(lookup.table)]
+    fitting = in_parallel(facts.sparkSession, fits_broadcast, (each.table for each in lookups))
+    large = [lookup for lookup, fits in zip(lookups, fitting, strict=True) if not fits]
     saltings = Salting.plan(facts, [lookup.on for lookup in large])
     joined = facts
     if any(salting.hot for salting in saltings):
         spread = f"xxhash64({listed(spread_by)})" if spread_by else _spread(facts.columns)
         joined = facts.selectExpr("*", f"{spread} AS _spread")
     for lookup, salting in zip(large, saltings, strict=True):
-        dealt = salting.deal(joined, "_spread")
-        joined = dealt.join(salting.copy(lookup.table), salting.keys, lookup.how)
+        copied = salting.copy(lookup.table)
+        if _looks_small(lookup.table):
+            copied = copied.hint("merge")
+        joined = salting.deal(joined, "_spread").join(copied, salting.keys, lookup.how)
         joined = joined.drop(salting.column)
     # Broadcast joins come last so that their columns never travel through a shuffle.
     for lookup in lookups:

@@ -42,6 +42,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
         self.folder = new_folder(spark, label)
         self._file_system, self._location = files.resolve(spark, self.folder)
         self._file_system.mkdirs(self._location)
@@ -58,8 +59,8 @@ class Workspace:
         """Write ``df`` now, and return a DataFrame that reads it back."""
         path = f"{self.folder}/{uuid.uuid4().hex}"
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.parquet(path, partitionBy=partition_by)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
+        writer.parquet(path, partitionBy=partition_by, compression="zstd")
+        return self._spark.read.schema(df.schema).parquet(path)
 
     def move(self, source: str, target: str) -> None:
         """Rename an entry of this workspace; both paths are relative to its folder."""

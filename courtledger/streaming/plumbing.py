@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -11,6 +12,17 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from courtledger import files
 from courtledger.functions.sql import listed, named
+from courtledger.session import defaults
+
+# State without expiry outgrows any heap, so it is kept on disk behind a cache of fixed size.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+_STARTING = Lock()
 
 
 def file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -36,10 +48,15 @@ class StreamJob:
     result: Callable[[], DataFrame]
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start the stream. Keywords are those of ``DataStreamWriter.trigger``."""
+        """Start the stream. Keywords are those of ``DataStreamWriter.trigger``.
+
+        Its state lives in RocksDB unless the session names another store.
+        """
         files.claim(self.spark, self.folder, "stream")
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A stream copies the session's settings as it starts.
+        with _STARTING, defaults(self.spark, _STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process all that has arrived, then stop."""

@@ -44,12 +44,13 @@ def test_bradley_terry(spark, as_if_large, edges):
     assert_rows(found, [(p, wins[p], played[p], strength[p]) for p in strength])
 
 
-def test_components_follow_long_chains(spark):
+@pytest.mark.parametrize("last_links", [0, 50, 1000])
+def test_components_follow_long_chains(spark, last_links):
     vertices = random.Random(8).sample(range(400), 400)
     chains = [vertices[:300], vertices[300:398], vertices[398:]]
     links = [pair for chain in chains for pair in zip(chain, chain[1:])] + [(999, 999)]
     members: dict = {}
-    found = connected_components(small_table(spark, links, "src int, dst int"))
+    found = connected_components(small_table(spark, links, "src int, dst int"), last_links)
     for vertex, label in found.collect():
         members.setdefault(label, []).append(vertex)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, chains))

@@ -5,7 +5,7 @@ import random
 import pytest
 
 from courtledger.operators.frames import small_table
-from courtledger.operators.joins import Lookup, join_as_of, look_up
+from courtledger.operators.joins import Lookup, fits_broadcast, join_as_of, look_up
 from tests.support import assert_rows, largest_partition_share, plan_of, rows_of
 
 
@@ -45,6 +45,15 @@ def test_a_small_table_is_broadcast_and_the_facts_stay_put(facts, names):
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, facts, tmp_path):
+    layouts = spark.range(300_000).selectExpr("id AS key", "array_repeat('field', 49) AS layout")
+    layouts.write.parquet(str(tmp_path / "layouts"))
+    assert sum(file.stat().st_size for file in (tmp_path / "layouts").iterdir()) < 5_000_000
+    stored = spark.read.parquet(str(tmp_path / "layouts"))
+    assert "Broadcast" not in plan_of(look_up(facts.where("key > 0"), Lookup(stored, ["key"])))
+    assert fits_broadcast(stored.where("key < 100"))
+
+
 def test_as_of_join_takes_the_latest_entry_that_is_not_later(as_if_large, spark):
     chance = random.Random(2)
     keys, times = ["hot"] * 6 + ["a", "b", "unlisted", None], [None, *range(30)]

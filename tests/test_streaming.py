@@ -13,7 +13,7 @@ from courtledger.streaming.ingest import SeasonIngest, match_file_totals
 from courtledger.streaming.plumbing import file_reader
 from tests import golden
 from tests.awkward_data import HEADER, delivered
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, forget_commit, settings
 
 
 class Inbox:
@@ -35,12 +35,6 @@ class Inbox:
         return started.result()
 
 
-def forget_commit(output: str, batch_id: int) -> None:
-    """Leave things as a crash does that comes after a batch was written but before it was noted."""
-    for name in (f"{batch_id}", f".{batch_id}.crc"):
-        (Path(output) / "progress" / "commits" / name).unlink()
-
-
 @pytest.fixture
 def inbox(spark, tmp_path):
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
