@@ -6,22 +6,29 @@ import re
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from courtledger.llm import arrays
 from courtledger.llm.documents import computed
 
-_PIECE_BYTES = 16 << 20
+# Every piece of text hashes the remembered words again, so pieces are large.
+_PIECE_BYTES = 64 << 20
 _CALL_BYTES = 16 << 10
 _MEMO_WORDS = 1_500_000
 
 # Words in many kinds of surroundings, to see whether a tokenizer treats them alike in all.
 _PROBE = " The  cat's\ttoy,\nthe\r\n\ncat\x0b12 345\x0c?! ... d'été ́a 日本 語 New York - x "
 
+# A plain word is Latin letters and then perhaps some of these signs.
+_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_SIGNS = "!#$%&*,.:;?"
+
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts and their bounds."""
@@ -43,11 +50,60 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.view(pa.string()), np.searchsorted(starts, bounds)
 
 
+class _WordEncoder:
+    """Encodes single words, handing plain ones straight to the tokenizer's model.
+
+    That skips the alignments and offsets on which a full call spends most of its time. It is done
+    only if a trial with every plain character gives the ids of a full call.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._spelling = {ord(sign): self._spelled(sign) for sign in _LETTERS + _SIGNS}
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        trial = [*_LETTERS, _LETTERS, _LETTERS[::-1] + _SIGNS, *(f"Word{s * 2}" for s in _SIGNS)]
+        direct, full = self._encode_plain(pa.array(trial)), _encode(tokenizer, pa.array(trial))
+        hidden = any(not token.strip(_LETTERS + _SIGNS) for token in added)
+        self._direct = np.array_equal(direct[0], full[0]) and not hidden
+
+    def _spelled(self, character: str) -> str:
+        """A character as the model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(character) if normalizer is not None else character
+        if splitter is None:
+            return text
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+
+    def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        model, spelling, ids, bounds = self._tokenizer.model, self._spelling, [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            stem = word.rstrip(_SIGNS)
+            for part in (stem, word[len(stem) :]):
+                if part:
+                    ids += [token.id for token in model.tokenize(part.translate(spelling))]
+            bounds.append(len(ids))
+        return np.array(ids, np.uint32), np.array(bounds)
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words and their bounds."""
+        if not self._direct:
+            return _encode(self._tokenizer, words)
+        plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_SIGNS}]*$")
+        plain = plain.to_numpy(zero_copy_only=False)
+        direct_ids, direct_bounds = self._encode_plain(words.filter(plain))
+        other_ids, other_bounds = _encode(self._tokenizer, words.filter(~plain))
+        lengths = np.empty(len(words), np.int64)
+        lengths[plain], lengths[~plain] = np.diff(direct_bounds), np.diff(other_bounds)
+        ids, direct = np.empty(lengths.sum(), np.uint32), np.repeat(plain, lengths)
+        ids[direct], ids[~direct] = direct_ids, other_ids
+        return ids, arrays.bounds_of(lengths)
+
+
 class _WordMemo:
     """Encodes each distinct word once, and remembers a bounded number of them."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+        self._encoder = _WordEncoder(tokenizer)
         self._words = pa.array([], pa.string())
         self._ids, self._bounds = _encode(tokenizer, self._words)
 
@@ -56,7 +112,7 @@ class _WordMemo:
         words, text_bounds = zip(*map(_split, arrays.pieces(texts)), strict=True)
         # The known words come first and so keep their numbers.
         coded = pa.chunked_array([self._words, *words]).dictionary_encode().combine_chunks()
-        new_ids, new_bounds = _encode(self._tokenizer, coded.dictionary[len(self._words) :])
+        new_ids, new_bounds = self._encoder.encode(coded.dictionary[len(self._words) :])
         ids = np.concatenate([self._ids, new_ids])
         bounds = np.concatenate([self._bounds, len(self._ids) + new_bounds[1:]])
         cuts = np.cumsum([len(self._words), *map(len, words)])

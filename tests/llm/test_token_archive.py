@@ -66,6 +66,16 @@ def test_ids_equal_those_of_whole_texts_even_when_the_memo_is_full(spark, monkey
     assert ids == library_ids(texts, path)
 
 
+def test_plain_words_get_the_ids_of_a_full_call(spark, vocabulary):
+    chance, latin = random.Random(2), [chr(n) for n in (*range(65, 123), *range(0xC0, 0x100))]
+    texts = [
+        "".join([*chance.choices(latin, k=1 + n % 9), *chance.choices("!#$%&*,.:;?'", k=n % 4)])
+        for n in range(20_000)
+    ]
+    packed = tokenize(documents(spark, [(1, " ".join(texts))]), vocabulary).first().ids
+    assert [np.frombuffer(packed, "<u2").tolist()] == library_ids([" ".join(texts)])
+
+
 def test_a_text_cannot_forge_a_special_end_id(spark):
     guarded = Vocabulary.from_file(jobs.tokenizer_path(), 49407, specials_as_text=True)
     packed = tokenize(documents(spark, [(1, "a <|endoftext|> b")]), guarded).first().ids
