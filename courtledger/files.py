@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,32 @@ def entries(spark: SparkSession, path: str) -> set[str]:
     return {status.getPath().getName() for status in file_system.listStatus(location)}
 
 
+def usage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at any depth under a folder, and their bytes."""
+    file_system, location = resolve(spark, path)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def hidden_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders under ``path`` that Spark's readers skip for their leading ``_`` or ``.``."""
+    file_system, location = resolve(spark, path)
+    waiting, found = [location] if file_system.exists(location) else [], []
+    while waiting:
+        statuses = file_system.listStatus(waiting.pop())
+        # One look at the whole listing saves a call for each file in a folder of files alone.
+        if "isDirectory=true" in spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(statuses):
+            folders = [status.getPath() for status in statuses if status.isDirectory()]
+            found += [folder.toString() for folder in folders if folder.getName()[0] in "_."]
+            waiting += folders
+    return found
+
+
+def glob_escaped(path: str) -> str:
+    """A pattern that matches only ``path``."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def claim(spark: SparkSession, path: str, purpose: str) -> bool:
     """Mark a new or empty folder as this library's; true if the folder was made just now.
 

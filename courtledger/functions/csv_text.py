@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from courtledger.functions.sql import literal, literals
+import re
+
+from courtledger.functions.sql import literal
 
 # Field contents that stand for a missing value, quoted or not.
 MISSING_TOKENS = (
@@ -46,6 +48,13 @@ def split_fields(line: str) -> str:
     END"""
 
 
-def null_if_missing(text: str) -> str:
-    """A field's text, or null for a missing token."""
-    return f"if({text} IN ({literals(MISSING_TOKENS)}), NULL, {text})"
+def split_line(line: str) -> list[str] | None:
+    """What ``split_fields`` gives, for a single line such as a header."""
+    if not re.fullmatch(rf"(?:(?:{_FIELD}),)*+", f"{line},"):
+        return None
+
+    def unquoted(field: str) -> str:
+        return re.sub(_QUOTED_TEXT, r"\1", field, count=1).replace('""', '"')
+
+    fields = (match[1] for match in re.finditer(rf"({_FIELD}),", f"{line},"))
+    return [unquoted(field) if field.startswith('"') else field for field in fields]

@@ -5,8 +5,6 @@ from __future__ import annotations
 from courtledger.functions.sql import literal
 
 _COMPACT_DATE = literal(r"\A(?!0000)[0-9]{8}\z")
-_DECIMAL = literal(r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)\z")
-_WHOLE_NUMBER = literal(r"\A([+-]?[0-9]+)(?:\.0*)?\z")
 
 
 def compact_date(text: str) -> str:
@@ -15,16 +13,6 @@ def compact_date(text: str) -> str:
     return f"if({text} RLIKE {_COMPACT_DATE}, try_cast({iso} AS DATE), NULL)"
 
 
-def decimal_number(text: str) -> str:
-    """The value of plain decimal text. A bare cast would also accept ``7d`` and ``Infinity``."""
-    return f"if({text} RLIKE {_DECIMAL}, try_cast({text} AS DOUBLE), NULL)"
-
-
-def whole_number(text: str) -> str:
-    """The exact BIGINT that text such as ``32`` or ``32.0`` names."""
-    return f"try_cast(regexp_extract({text}, {_WHOLE_NUMBER}, 1) AS BIGINT)"
-
-
 def rounded(number: str, dtype: str = "int") -> str:
     """A number as an integer type, halves away from zero.
 

@@ -13,7 +13,6 @@ from courtledger.plans.shared_sql import (
     STORED_SIDES,
     TOURNAMENT_FIELDS,
     batches,
-    first_broken,
     real_date,
     stacked,
     too_long,
@@ -31,13 +30,10 @@ FILE_AUDIT = f"""WITH {SEASON_FILES}
         FROM data_lines GROUP BY file_name) USING (file_name)"""
 
 REFUSALS = f"WITH {batches('season_rows')} " + stacked(
-    f"""SELECT '{name}' AS table_name, season,
-               {first_broken(rules)} AS rule, count(*) AS n_rows
-        FROM {batch} WHERE rule IS NOT NULL GROUP BY ALL
-        UNION ALL SELECT '{name}', season, 'unique', count(*)
-        FROM (FROM {batch} QUALIFY count(*) OVER (PARTITION BY season, {key}) > 1)
-        GROUP BY season"""
+    f"""SELECT '{name}' AS table_name, season, '{rule}' AS rule, count(*) AS n_rows
+        FROM (SELECT season, {broken} AS broken FROM {batch}) WHERE broken GROUP BY season"""
     for (name, batch, key), rules in GATES.items()
+    for rule, broken in dict(rules, unique=f"count(*) OVER (PARTITION BY season, {key}) > 1").items()
 )
 
 

@@ -14,19 +14,20 @@ from courtledger.plans.places import (
 from courtledger.schema import FIRST_SEASON, LAST_SEASON, MATCHES
 from courtledger.seasons import in_seasons
 from courtledger.sources.data_folder import DataFolder
-from courtledger.sources.season_files import SeasonFiles
+from courtledger.sources.line_archive import with_archived_names
 from courtledger.warehouse import batches, changes, quarantine, totals
 from courtledger.warehouse.loading import load_rows, load_season_files, reload_with_cascade, store
 from courtledger.warehouse.ranking_lists import RANKING_LIST_FILES, SEASON_END_JOB
-from courtledger.warehouse.validation import checked_rows, validated
+from courtledger.warehouse.validation import validated, with_first_broken_rule
 
 
 def scan_season_files(
     spark: SparkSession, data_dir: str, first: int = FIRST_SEASON, last: int = LAST_SEASON
 ) -> DataFrame:
     """Read a range of CSV season files into typed rows."""
-    with unpacked_season_files(DataFolder(spark, data_dir)) as folder:
-        return SeasonFiles(folder, first, last).read(spark)
+    data = DataFolder(spark, data_dir)
+    with unpacked_season_files(data, first, last) as files:
+        return with_archived_names(files.read(spark), data.season_lines)
 
 
 def load_warehouse(
@@ -34,8 +35,8 @@ def load_warehouse(
 ) -> DataFrame:
     """Load the season files into an empty warehouse, and total what each season contributed."""
     warehouse = new_warehouse(spark)
-    with unpacked_season_files(DataFolder(spark, data_dir)) as folder:
-        report = load_season_files(SeasonFiles(folder, first, last), warehouse)
+    with unpacked_season_files(DataFolder(spark, data_dir), first, last) as files:
+        report = load_season_files(files, warehouse)
     return totals.contributions(warehouse, report)
 
 
@@ -45,20 +46,20 @@ def reload_season_range(
     """Reload a range of seasons from corrected files, and total every season's facts afterwards."""
     data = DataFolder(spark, data_dir)
     warehouse = copied_warehouse(data)
-    with unpacked_season_files(data) as folder:
-        report = load_season_files(SeasonFiles(folder, first, last), warehouse)
+    with unpacked_season_files(data, first, last) as files:
+        report = load_season_files(files, warehouse)
     return totals.season_facts(warehouse, report)
 
 
 def files_to_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the season files into a new warehouse and answer both serve questions from it."""
     warehouse, report_folder = new_warehouse(spark), output_folder(spark, "report")
-    with unpacked_season_files(DataFolder(spark, data_dir)) as folder:
-        return findings_from_files(SeasonFiles(folder), warehouse, report_folder)
+    with unpacked_season_files(DataFolder(spark, data_dir)) as files:
+        return findings_from_files(files, warehouse, report_folder)
 
 
 def _normalised(spark: SparkSession, data_dir: str, job: batches.TableJob) -> DataFrame:
-    return checked_rows(job.transform(DataFolder(spark, data_dir).season_rows), job.table)
+    return with_first_broken_rule(job.transform(DataFolder(spark, data_dir).season_rows), job.table)
 
 
 def build_tournaments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -117,8 +117,11 @@ FINDINGS_FROM_FILES = f"""{_files_loaded(1991, 2023, filled=False)},
 
 CHECKED_TOURNAMENTS, CHECKED_PLAYERS, CHECKED_RANKINGS, CHECKED_MATCHES = (
     f"""WITH {batches("season_rows")}
-        SELECT {STORED_FORM[name]}, {first_broken(rules)} AS broken_rule FROM {batch}"""
-    for (name, batch, _), rules in GATES.items()
+        SELECT {STORED_FORM[name]},
+               CASE WHEN count(*) OVER (PARTITION BY season, {key}) > 1 THEN 'unique'
+                    ELSE {first_broken(rules)} END AS broken_rule
+        FROM {batch}"""
+    for (name, batch, key), rules in GATES.items()
 )
 
 TOURNAMENTS_AFTER_LOAD = _one_table_loaded("tournaments")
@@ -128,7 +131,7 @@ MATCHES_AFTER_LOAD = _one_table_loaded("matches")
 
 PLAYERS_WITH_OWN_BIRTH_YEARS = f"""{_rows_loaded(filled=True, gate="table_name = 'players'")}
     SELECT * REPLACE (CASE WHEN source_season IS NULL THEN birth_year ELSE (
-        SELECT (season - floor(age))::INT AS estimate FROM delivered_sides d
+        SELECT try_cast(season - floor(age) AS INT) AS estimate FROM delivered_sides d
         WHERE d.player_id = p.player_id AND season = p.source_season AND age IS NOT NULL
         GROUP BY estimate ORDER BY count(*) DESC, estimate LIMIT 1) END AS birth_year)
     FROM players p"""
@@ -220,7 +223,7 @@ ROW_OUTCOMES = f"""WITH screened AS (
               OR EXISTS (FROM p WHERE season = s.season AND player_id IN (winner_id, loser_id))
               OR EXISTS (FROM r WHERE season = s.season AND tourney_id = s.tourney_id
                          AND player_id IN (winner_id, loser_id)) THEN 'conflict'
-            WHEN {too_large("draw_size", "best_of", "minutes", "winner_age", "loser_age")}
+            WHEN {too_large("draw_size", "best_of", "minutes")}
               OR {too_large(*MATCH_STATISTICS)} THEN 'range'
             ELSE 'loaded' END AS outcome
         FROM screened s)

@@ -9,10 +9,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from courtledger.schema import TABLES, TableSpec
+from courtledger.schema import FIRST_SEASON, LAST_SEASON, MATCH_FILES, TABLES, TableSpec
 from courtledger.scratch import Workspace, new_folder
+from courtledger.sources.csv_lines import season_in_name
 from courtledger.sources.data_folder import DataFolder
 from courtledger.sources.line_archive import unpack
+from courtledger.sources.season_files import SeasonFiles
 from courtledger.warehouse.database import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,9 +40,12 @@ def copied_warehouse(data: DataFolder, specs: Sequence[TableSpec] = TABLES) -> W
 
 
 @contextmanager
-def unpacked_season_files(data: DataFolder) -> Iterator[str]:
-    """A folder that holds the archived CSV files for the length of the block."""
+def unpacked_season_files(
+    data: DataFolder, first: int = FIRST_SEASON, last: int = LAST_SEASON
+) -> Iterator[SeasonFiles]:
+    """The archived files of a range of seasons, and no others, for the length of the block."""
+    in_range = f"{season_in_name('file_name', MATCH_FILES)} BETWEEN {first:d} AND {last:d}"
     with Workspace(data.spark, "unpacked") as workspace:
-        folder = f"{workspace.folder}/files"
-        unpack(data.season_lines, folder)
-        yield folder
+        wanted = SeasonFiles(f"{workspace.folder}/files", first, last)
+        unpack(data.season_lines.where(in_range), wanted.folder)
+        yield wanted

@@ -167,7 +167,7 @@ def batches(rows: str) -> str:
     raw_tournaments AS (SELECT DISTINCT season, {TOURNAMENT_FIELDS} FROM {rows}),
     raw_matches AS (SELECT DISTINCT {MATCH_FIELDS} FROM {rows}),
     birth_years AS (
-        SELECT season, (season - floor(age))::INT AS birth_year FROM delivered_sides
+        SELECT season, try_cast(season - floor(age) AS INT) AS birth_year FROM delivered_sides
         WHERE age IS NOT NULL GROUP BY 1, 2
         QUALIFY row_number() OVER (PARTITION BY season ORDER BY count(*) DESC, birth_year) = 1),
     new_tournaments AS (SELECT {STORED_FORM["tournaments"]} FROM raw_tournaments),
@@ -188,7 +188,7 @@ _CELLS = """list_transform(
     lambda cell: CASE WHEN cell LIKE '"%' THEN replace(cell[2:-2], '""', '"') ELSE cell END)"""
 _TEXTS = ", ".join(f"cells[list_position(names, '{f}')] AS {f.lower()}" for f in FILE_FIELDS)
 _NO_NUMBER = " OR ".join(
-    rf"NOT regexp_full_match({name}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')"
+    rf"NOT regexp_full_match({name}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')"
     for name, number in FILE_FIELDS.items()
     if number
 )

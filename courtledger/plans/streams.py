@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtledger.plans.places import new_warehouse, output_folder
 from courtledger.sides import MATCH_FIELDS
 from courtledger.sources.data_folder import DataFolder
+from courtledger.sources.line_archive import with_archived_names
 from courtledger.streaming import monitors, tables
 from courtledger.streaming.ingest import SeasonIngest, match_file_totals
 from courtledger.streaming.replay import replay_files, replay_table
@@ -15,8 +16,9 @@ from courtledger.streaming.replay import replay_files, replay_table
 def stream_season_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the season files as they land, and total what each one gave."""
     ingest = SeasonIngest(spark, output_folder(spark, "ingested-files"))
-    replay_files(DataFolder(spark, data_dir).season_lines, ingest.watch)
-    return match_file_totals(ingest)
+    lines = DataFolder(spark, data_dir).season_lines
+    replay_files(lines, ingest.watch)
+    return with_archived_names(match_file_totals(ingest), lines)
 
 
 def stream_distinct_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,20 +13,20 @@ from courtledger.operators.constraints import (
     repeated_keys,
     row_rules,
 )
-from courtledger.operators.frames import count_copies, labelled
+from courtledger.operators.frames import count_copies, labelled, small_table
 from courtledger.schema import DIMENSIONS, FACTS, MATCHES, PLAYERS, RANKINGS, TOURNAMENTS
 from courtledger.sides import both_sides
-from courtledger.warehouse.batches import DELIVERED_FIELDS, STANDARD_JOBS, VERSIONS
-from courtledger.warehouse.validation import checked_rows, rule_violations
+from courtledger.warehouse.batches import DELIVERED_FIELDS, VERSIONS
+from courtledger.warehouse.validation import validated
 
 
 def refusals(rows: DataFrame) -> DataFrame:
     """A dry run of the load's gate: each season, table and rule with the rows that break it."""
-    found = {
-        job.table.name: rule_violations(checked_rows(job.transform(rows), job.table), job.table)
-        for job in STANDARD_JOBS
-    }
-    return labelled("table_name", found)
+    with validated(rows) as delivery:
+        violations = delivery.report.violations
+    columns = "season int, table_name string, rule string, n_rows bigint"
+    found = small_table(rows.sparkSession, violations, columns)
+    return found.select("table_name", "season", "rule", "n_rows")
 
 
 def primary_key_problems(rows: DataFrame) -> DataFrame:

@@ -1,22 +1,61 @@
 """Turn CSV lines into typed rows, binding each line to the header of its own file.
 
 Spark's CSV reader binds a schema by position and takes one layout for all files. Season files
-reorder and add fields from year to year, so here every line carries its file's layout.
+reorder and add fields from year to year, so Spark splits the lines and tasks pick the fields by
+header, a batch at a time. Each distinct text in a column is converted once.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from datetime import date
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from courtledger.functions.csv_text import null_if_missing, split_fields
-from courtledger.functions.sql import first_label, literal, literals, quoted
-from courtledger.functions.values import compact_date, decimal_number, whole_number
-from courtledger.schema import SeasonSource
+from courtledger.functions.csv_text import MISSING_TOKENS, split_fields, split_line
+from courtledger.functions.sql import literal, literals, quoted
+from courtledger.schema import SeasonSource, ddl
 
-_CONVERSIONS = {"double": decimal_number, "bigint": whole_number, "date": compact_date}
+_DECIMAL = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*+|\.[0-9]+)(?:[eE][+-]?[0-9]+)?")
+_WHOLE_NUMBER = re.compile(r"([+-]?)0*([0-9]{1,19})(?:\.0*)?")
+_COMPACT_DATE = re.compile("[0-9]{8}")
+
+
+def decimal_number(text: str) -> float | None:
+    """The value of decimal text such as ``-1.5`` or ``1e3``, but not of ``7d`` or ``Infinity``."""
+    return float(text) if _DECIMAL.fullmatch(text) else None
+
+
+def whole_number(text: str) -> int | None:
+    """The exact BIGINT that text such as ``32`` or ``32.0`` names."""
+    match = _WHOLE_NUMBER.fullmatch(text)
+    if match and -(2**63) <= (value := int(match[1] + match[2])) < 2**63:
+        return value
+    return None
+
+
+def calendar_day(text: str) -> date | None:
+    """The day that eight digits such as ``20200106`` name."""
+    try:
+        return date.fromisoformat(text) if _COMPACT_DATE.fullmatch(text) else None
+    except ValueError:
+        return None
+
+
+_CONVERSIONS: dict[str, tuple[Callable, pa.DataType]] = {
+    "double": (decimal_number, pa.float64()),
+    "bigint": (whole_number, pa.int64()),
+    "date": (calendar_day, pa.date32()),
+}
+
+
+def null_if_missing(texts: pa.Array) -> pa.Array:
+    """The texts, with null for each missing token."""
+    return pc.if_else(pc.is_in(texts, pa.array(MISSING_TOKENS)), None, texts)
 
 
 def season_in_name(file_name: str, source: SeasonSource) -> str:
@@ -25,74 +64,84 @@ def season_in_name(file_name: str, source: SeasonSource) -> str:
     return f"try_cast(regexp_extract({file_name}, {pattern}, 1) AS INT)"
 
 
-def with_layout(headers: DataFrame, source: SeasonSource) -> DataFrame:
-    """Work out from each ``header`` line where the source's fields stand in that file.
-
-    Adds ``positions``, one per source field and counted from 1, the header's width ``n_fields``,
-    and the sorted lists ``lacking_fields`` and ``extra_fields``.
-    """
-    wanted = f"array({literals(field.name for field in source.fields)})"
+def with_drift(headers: DataFrame, source: SeasonSource) -> DataFrame:
+    """Add the sorted lists ``lacking_fields`` and ``extra_fields`` of each ``header`` line."""
+    wanted = f"CAST(array({literals(field.name for field in source.fields)}) AS ARRAY<STRING>)"
     names = f"coalesce({split_fields('header')}, array())"
     return headers.selectExpr("*", f"{names} AS names").selectExpr(
         *headers.columns,
-        f"transform({wanted}, name -> CAST(array_position(names, name) AS INT)) AS positions",
-        "size(names) AS n_fields",
         f"array_sort(array_except({wanted}, names)) AS lacking_fields",
         f"array_sort(array_except(names, {wanted})) AS extra_fields",
     )
 
 
-def parse_lines(lines: DataFrame, source: SeasonSource, keep: Sequence[str]) -> DataFrame:
-    """Type each ``line_text`` by the layout beside it.
-
-    The result has ``keep``, ``problem`` and the source's fields in lower case. ``problem`` is null
-    for a well-formed line and otherwise says what is wrong with it.
-    """
-    places: dict[str, list[int]] = {}
-    for place, field in enumerate(source.fields):
+def typed_schema(source: SeasonSource) -> str:
+    """The columns that ``type_lines`` gives."""
+    for field in source.fields:
         if field.dtype != "string" and field.dtype not in _CONVERSIONS:
             raise ValueError(f"A source field is string, double, bigint or date: {field}")
-        places.setdefault(field.dtype, []).append(place)
-
-    # Fields of one type are converted as one array, which keeps the plan small for wide files.
-    texts = [
-        f"""transform(
-            transform(array({", ".join(map(str, group))}), i -> get(fields, positions[i] - 1)),
-            text -> {null_if_missing("text")}) AS {dtype}_texts"""
-        for dtype, group in places.items()
-    ]
-    typed = [dtype for dtype in places if dtype in _CONVERSIONS]
-    values = [
-        f"transform({dtype}_texts, text -> {_CONVERSIONS[dtype]('text')}) AS {dtype}_values"
-        for dtype in typed
-    ]
-    cells = {
-        field: f"{field.dtype}_{'values' if field.dtype in typed else 'texts'}"
-        f"[{places[field.dtype].index(place)}]"
-        for place, field in enumerate(source.fields)
+    return f"problem string, {ddl(source.fields)}"
+
+
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the ``fields`` of each ``line_text``."""
+    return lines.selectExpr("*", f"{split_fields('line_text')} AS fields")
+
+
+def _flags(values: pa.Array) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False)
+
+
+def type_lines(
+    lines: pa.RecordBatch, headers: pa.DictionaryArray, source: SeasonSource
+) -> dict[str, pa.Array]:
+    """Type a batch of ``line_text`` and ``fields``, given each line's header.
+
+    Gives ``problem`` and the source's fields in lower case. ``problem`` is null for a well-formed
+    line and otherwise says what is wrong with it.
+    """
+    layouts = [split_line(header) or [] for header in headers.dictionary.to_pylist()]
+    layout = headers.indices.to_numpy()
+    offsets = lines["fields"].offsets.to_numpy()
+    widths = np.diff(offsets)
+    lacking = [any(field.name not in names for field in source.fields) for names in layouts]
+    repeats = pc.index_in(lines["line_text"], headers.dictionary).fill_null(-1).to_numpy()
+    faults = {
+        "header lacks a field": np.array(lacking)[layout],
+        "header line": repeats == layout,
+        "open quote": _flags(lines["fields"].is_null()),
+        "more fields than the header": widths > np.array([len(names) for names in layouts])[layout],
     }
-    problem = first_label(
-        {
-            "header lacks a field": "array_contains(positions, 0)",
-            "header line": "line_text = header",
-            "open quote": "fields IS NULL",
-            "more fields than the header": "size(fields) > n_fields",
-            **{
-                f"not a {dtype}": (
-                    f"size(array_compact({dtype}_values)) < size(array_compact({dtype}_texts))"
-                )
-                for dtype in typed
-            },
-            **{f"no {f.name}": f"{cell} IS NULL" for f, cell in cells.items() if f.required},
-        }
-    )
-    return (
-        lines.selectExpr("*", f"{split_fields('line_text')} AS fields")
-        .selectExpr("*", *texts)
-        .selectExpr("*", *values)
-        .selectExpr(
-            *keep,
-            f"{problem} AS problem",
-            *(f"{cell} AS {quoted(field.name.lower())}" for field, cell in cells.items()),
-        )
-    )
+    columns, gaps = {}, {}
+    for field in source.fields:
+        places = [names.index(field.name) if field.name in names else -1 for names in layouts]
+        place = np.array(places)[layout]
+        cells = pa.array(offsets[:-1] + place, mask=(place < 0) | (place >= widths))
+        values = texts = null_if_missing(lines["fields"].values.take(cells))
+        if field.dtype in _CONVERSIONS:
+            convert, arrow_type = _CONVERSIONS[field.dtype]
+            coded = texts.dictionary_encode()
+            known = [convert(text) for text in coded.dictionary.to_numpy(zero_copy_only=False)]
+            values = pa.array(known, arrow_type).take(coded.indices)
+            spoilt = _flags(values.is_null()) & _flags(texts.is_valid())
+            faults[f"not a {field.dtype}"] = faults.get(f"not a {field.dtype}", False) | spoilt
+        if field.required:
+            gaps[f"no {field.name}"] = _flags(values.is_null())
+        columns[field.name.lower()] = values
+    faults |= gaps
+    first_fault = np.select(list(faults.values()), list(range(len(faults))), len(faults))
+    return {"problem": pa.array([*faults, None]).take(first_fault), **columns}
+
+
+def parse_lines(lines: DataFrame, source: SeasonSource, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns, and ``type_lines`` of each ``line_text`` under its ``header``."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            typed = type_lines(batch, batch["header"].dictionary_encode(), source)
+            yield pa.record_batch({name: batch[name] for name in keep} | typed)
+
+    schema = f"{lines.select(*keep).schema.toNullable().toDDL()}, {typed_schema(source)}"
+    texts = (f"make_valid_utf8({name}) AS {name}" for name in ("line_text", "header"))
+    needed = lines.selectExpr(*texts, *(quoted(name) for name in keep if name != "line_text"))
+    return with_fields(needed).mapInArrow(parse, schema)

@@ -5,17 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtledger.functions.sql import named
 from courtledger.operators.frames import union_all
 from courtledger.operators.joins import Lookup, look_up, shuffle_partitions
 from courtledger.schema import MATCH_FILES, SeasonSource
 from courtledger.scratch import materialize
-from courtledger.sources.csv_lines import parse_lines, season_in_name, with_layout
+from courtledger.sources.csv_lines import parse_lines, season_in_name, with_drift
 
 # About 100 MB of match lines.
 LINES_PER_PART = 400_000
 
+# A file's name becomes one folder name, of 255 bytes at most after escaping has tripled some. A
+# longer name is replaced by its digest and its base name.
+_TOO_LONG = "octet_length(file_name) > 80"
+_BASE_NAME = "substring_index(file_name, '/', -1)"
+_ALIAS = f"md5(file_name) || '/' || if(length(url_encode({_BASE_NAME})) <= 64, {_BASE_NAME}, '')"
+
 
 def unpack(
     lines: DataFrame,
@@ -27,7 +34,9 @@ def unpack(
 
     A long file becomes several parts that each repeat its header, so no task writes more than
     ``lines_per_part`` lines of it. ``subfolders`` are further columns to partition by first.
+    A very long name is written under an alias, which ``with_archived_names`` undoes.
     """
+    lines = lines.withColumn("file_name", F.expr(f"if({_TOO_LONG}, {_ALIAS}, file_name)"))
     file = [*subfolders, "file_name"]
     cut = lines.selectExpr("*", f"(line_no - 1) DIV {lines_per_part:d} AS part")
     later_parts = cut.where("part > 0").select(*file, "part").distinct()
@@ -42,15 +51,29 @@ def unpack(
     )
 
 
+def with_archived_names(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give rows read from the unpacked ``lines`` the ``file_name`` that the archive has."""
+    long_names = lines.where(f"line_no = 1 AND {_TOO_LONG}")
+    if long_names.isEmpty():
+        return rows
+    aliases = long_names.selectExpr(f"{_ALIAS} AS file_name", "file_name AS archived_name")
+    named_rows = look_up(rows, Lookup(materialize(aliases, "aliases"), ["file_name"], "left"))
+    restored = named_rows.withColumn("file_name", F.coalesce("archived_name", "file_name"))
+    return restored.select(rows.columns)
+
+
 def audit(lines: DataFrame, source: SeasonSource = MATCH_FILES) -> DataFrame:
     """One row per archived file: its header's drift, its data lines and the malformed ones."""
-    headers = lines.where("line_no = 1").selectExpr("file_name", "line_text AS header")
-    layouts = materialize(with_layout(headers, source), "layouts")
+    first_lines = lines.where("line_no = 1").selectExpr("file_name", "line_text AS header")
+    headers = materialize(first_lines.selectExpr("*", "unhex(md5(header)) AS layout"), "headers")
+    # Files are many but their headers few, so a line learns only its header's digest by file.
     data_lines = look_up(
         lines.where("line_no > 1 AND line_text != ''"),
-        Lookup(layouts.drop("lacking_fields", "extra_fields"), ["file_name"]),
+        Lookup(headers.drop("header"), ["file_name"]),
         spread_by=["line_no"],
     )
+    layouts = Lookup(materialize(headers.drop("file_name").distinct(), "layouts"), ["layout"])
+    data_lines = look_up(data_lines, layouts, spread_by=["file_name", "line_no"])
     counts = (
         parse_lines(data_lines, source, ["file_name", "line_no"])
         .groupBy("file_name")
@@ -63,7 +86,8 @@ def audit(lines: DataFrame, source: SeasonSource = MATCH_FILES) -> DataFrame:
         )
     )
     return (
-        layouts.selectExpr(
+        with_drift(headers, source)
+        .selectExpr(
             "file_name",
             f"{season_in_name('file_name', source)} AS season",
             "lacking_fields",

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
-
+from functools import partial
+from io import BufferedReader
+from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from courtledger import files
@@ -16,12 +23,20 @@ from courtledger.functions.sql import literal, named, quoted
 from courtledger.operators.joins import Lookup, look_up
 from courtledger.schema import FIRST_SEASON, LAST_SEASON, MATCH_FILES, SeasonSource
 from courtledger.scratch import Workspace
-from courtledger.sources.csv_lines import parse_lines, season_in_name, with_layout
+from courtledger.sources.csv_lines import parse_lines, type_lines, typed_schema, with_fields
 
 log = logging.getLogger(__name__)
 
-# A file's layout takes about a kilobyte.
-_MAX_BROADCAST_LAYOUTS = 100_000
+_ORIGIN = "file_name string, season int, path string, block bigint, place bigint, line_text string"
+
+# Besides real problems, ``problem`` marks a file's first line, and a line that awaits its header.
+_HEADER, _WAITING = "first line", "header unknown"
+
+# Folders in which Hadoop and Spark keep output that is not committed yet.
+_UNCOMMITTED = literal(r"/(?:_temporary|\.spark-staging-[^/]*)/")
+
+# A stream looks for new hidden folders this many levels below the deepest that it found at first.
+_WATCHED_LEVELS = 8
 
 
 class MissingSeasonError(FileNotFoundError):
@@ -30,13 +45,17 @@ class MissingSeasonError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class SeasonScan:
-    """Parsed season files. ``layouts`` has a row per physical file and ``lines`` one per line."""
+    """Parsed season files. ``lines`` has one row per line."""
 
     source: SeasonSource
     seasons: frozenset[int]
-    layouts: DataFrame
     lines: DataFrame
 
+    @property
+    def files(self) -> DataFrame:
+        """The ``file_name``, ``season`` and ``path`` of every physical file."""
+        return self.lines.where(f"problem = '{_HEADER}'").select("file_name", "season", "path")
+
     @property
     def rows(self) -> DataFrame:
         """One row per well-formed data line: ``file_name``, ``season`` and the source's fields."""
@@ -74,12 +93,76 @@ class SeasonScan:
         return reasons
 
 
+class _Block(NamedTuple):
+    """A stretch of a file that one task reads. ``header`` is null if it could not be had."""
+
+    path: str
+    start: int
+    file_name: str | None
+    season: int | None
+    header: str | None
+
+
+def _first_line(url: str) -> str | None:
+    """The header of a file whose start another task reads; null where only Spark can reach it."""
+    try:
+        file_system, location = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", url))
+        with file_system.open_input_stream(location) as stream:
+            return BufferedReader(stream).readline().decode("utf-8-sig", "replace").rstrip("\r\n")
+    except (OSError, pa.ArrowException):
+        return None
+
+
+def _name_and_season(url: str, root: str, prefix: str) -> tuple[str | None, int | None]:
+    """The season file, relative to the folder ``root``, that a physical file belongs to."""
+    name = unquote(urlsplit(url).path)[len(root) + 1 :]
+    own_name = rf"((?:.*/)?{re.escape(prefix)}([0-9]{{4}})\.csv)"
+    if partition := re.search("(?:^|/)file_name=([^/]*)/", name):
+        match = re.fullmatch(own_name, unquote(partition[1]), re.DOTALL)
+    else:
+        match = re.fullmatch(f"{own_name}(?:/.*)?", name, re.DOTALL)
+    return (match[1], int(match[2])) if match else (None, None)
+
+
+def _parse_blocks(
+    batches: Iterator[pa.RecordBatch], root: str, source: SeasonSource
+) -> Iterator[pa.RecordBatch]:
+    """Type a task's lines, which come block after block in the order of their files."""
+    block = None
+    for batch in batches:
+        paths, starts = batch["path"].dictionary_encode().indices, batch["block"]
+        changes = np.diff(paths, prepend=-1).astype(bool) | np.diff(starts, prepend=-1).astype(bool)
+        blocks, is_header = [], np.zeros(len(batch), bool)
+        for row in np.flatnonzero(changes):
+            path, start = batch["path"][row].as_py(), starts[row].as_py()
+            if not block or (path, start) != block[:2]:
+                header = _first_line(path) if start else batch["line_text"][row].as_py()
+                block = _Block(path, start, *_name_and_season(path, root, source.prefix), header)
+                is_header[row] = not start
+            blocks.append(block)
+
+        own = np.cumsum(changes) - 1
+        headers = pa.array([each.header for each in blocks], pa.string())
+        typed = type_lines(batch, headers.fill_null("").dictionary_encode().take(own), source)
+        problem = pc.if_else(headers.is_null().take(own), _WAITING, typed["problem"])
+        problem = pc.if_else(pc.equal(batch["line_text"], ""), "empty line", problem)
+        typed["problem"] = pc.if_else(is_header, _HEADER, problem)
+        origin = {
+            "file_name": pa.array([each.file_name for each in blocks], pa.string()).take(own),
+            "season": pa.array([each.season for each in blocks], pa.int32()).take(own),
+            **{name: batch[name] for name in ("path", "block", "place")},
+            "line_text": pc.if_else(typed["problem"].is_null(), None, batch["line_text"]),
+        }
+        yield pa.record_batch(origin | typed)
+
+
 @dataclass(frozen=True)
 class SeasonFiles:
     """The files of seasons ``first`` to ``last`` of a source, anywhere under ``folder``.
 
     A season file may also be a folder of parts that each start with the header, the way Spark
-    writes CSV, or a ``file_name=`` partition of such parts.
+    writes CSV, or a ``file_name=`` partition of such parts. Folders count whatever they are
+    called, but for those in which Spark keeps uncommitted output.
     """
 
     folder: str
@@ -109,62 +192,58 @@ class SeasonFiles:
 
     def scan(self, spark: SparkSession, workspace: Workspace | None = None) -> SeasonScan:
         """Parse the files, keeping both the rows and the malformed lines."""
-        return self.parse(self.lines(spark.read), workspace or Workspace(spark, "scan"))
-
-    def lines(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """The raw lines. Files are picked by their path alone, so Spark opens no others."""
-        prefix = re.sub("[^A-Za-z0-9_-]", ".+", self.source.prefix)
-        years = "|".join(map(str, sorted(self.seasons)))
-        wanted = literal(rf"{prefix}(?:{years})\.csv(?:/|\z)")
-        return (
-            reader.text(self.folder, lineSep="\n", recursiveFileLookup=True)
-            .where(f"_metadata.file_path RLIKE {wanted}")
-            .selectExpr(
-                "_metadata.file_path AS path",
-                "_metadata.file_block_start AS block",
-                r"trim(TRAILING '\r' FROM value) AS line_text",
-            )
-        )
+        roots = [self.folder, *files.hidden_folders(spark, self.folder)]
+        patterns = [files.glob_escaped(root) for root in roots]
+        lines = self._wanted(spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True))
+        return self.parse(lines, workspace or Workspace(spark, "scan"))
+
+    def arriving_lines(self, spark: SparkSession, reader: DataStreamReader) -> DataFrame:
+        """The raw lines as a stream, whose batches ``parse`` takes."""
+        root = files.qualified(spark, self.folder)
+        depths = [path[len(root) :].count("/") for path in files.hidden_folders(spark, root)]
+        levels = range(max(depths, default=0) + _WATCHED_LEVELS)
+        hidden = ",".join("/*" * level + "/[_.]*" for level in levels)
+        pattern = f"{files.glob_escaped(root)}{{,{hidden}}}"
+        return self._wanted(reader.text(pattern, lineSep="\n", recursiveFileLookup=True))
 
     def parse(self, lines: DataFrame, workspace: Workspace) -> SeasonScan:
-        """Parse the result of ``lines``. A large file is read in blocks by many tasks.
+        """Type raw lines in one pass without a shuffle, and save the outcome.
 
-        One cheap pass finds each file's header. The second parses every line and saves the
-        outcome, so that no later step parses text again.
+        A large file is read in blocks by many tasks, each of which fetches its first line. On a
+        file system that tasks cannot open themselves, such lines get their header by a join.
         """
-        placed = lines.selectExpr("*", "monotonically_increasing_id() AS place")
-        headers = (
-            placed.where("block = 0")
-            .groupBy("path")
-            .agg(*named(header="min_by(line_text, place)"))
-            .selectExpr("*", f"{self._file_name(lines.sparkSession)} AS file_name")
-            .selectExpr("*", f"{season_in_name('file_name', self.source)} AS season")
+        root = files.resolve(lines.sparkSession, self.folder)[1].toUri().getPath().rstrip("/")
+        parsed = workspace.save(
+            with_fields(lines.selectExpr("*", "monotonically_increasing_id() AS place"))
+            .mapInArrow(
+                partial(_parse_blocks, root=root, source=self.source),
+                f"{_ORIGIN}, {typed_schema(self.source)}",
+            )
+            .where(f"season BETWEEN {self.first:d} AND {self.last:d}")
         )
-        # Saved before the exact test of names, which Spark would otherwise apply to every line.
-        layouts = workspace.save(with_layout(headers, self.source))
-        layouts = layouts.where(f"season BETWEEN {self.first:d} AND {self.last:d}")
-        files_per_season = dict(layouts.groupBy("season").count().collect())
-        if sum(files_per_season.values()) <= _MAX_BROADCAST_LAYOUTS:
-            bound = placed.join(F.broadcast(layouts), "path")
-        else:
-            bound = look_up(placed, Lookup(layouts, ["path"]), spread_by=["block"])
-
-        origin = ["file_name", "season", "path", "block", "place"]
-        parsed = parse_lines(bound, self.source, [*origin, "line_text"]).selectExpr(
-            *origin,
-            "if(line_text = '', 'empty line', problem) AS problem",
-            "if(problem IS NULL, NULL, line_text) AS line_text",
-            *map(quoted, self.source.columns),
+        marked = parsed.where(f"problem IN ('{_HEADER}', '{_WAITING}')")
+        marks = marked.select("season", "problem").distinct().collect()
+        if any(mark.problem == _WAITING for mark in marks):
+            parsed = self._parse_waiting(parsed, workspace)
+        return SeasonScan(self.source, frozenset(mark.season for mark in marks), parsed)
+
+    def _parse_waiting(self, parsed: DataFrame, workspace: Workspace) -> DataFrame:
+        origin = [column.split()[0] for column in _ORIGIN.split(",")]
+        headers = parsed.where(f"problem = '{_HEADER}'").selectExpr("path", "line_text AS header")
+        waiting = parsed.where(f"problem = '{_WAITING}'").select(origin)
+        bound = look_up(waiting, Lookup(headers, ["path"]), spread_by=["block"])
+        done = parsed.where(f"problem IS DISTINCT FROM '{_WAITING}'")
+        return done.unionByName(workspace.save(parse_lines(bound, self.source, origin)))
+
+    def _wanted(self, text: DataFrame) -> DataFrame:
+        """Files are picked by their path alone, so Spark opens no others."""
+        prefix = re.sub("[^A-Za-z0-9_-]", ".+", self.source.prefix)
+        years = "|".join(map(str, sorted(self.seasons)))
+        wanted = literal(rf"{prefix}(?:{years})\.csv(?:/|\z)")
+        path = "_metadata.file_path"
+        line = r"if(endswith(value, '\r'), trim(TRAILING '\r' FROM value), value)"
+        return text.where(f"{path} RLIKE {wanted} AND {path} NOT RLIKE {_UNCOMMITTED}").selectExpr(
+            f"{path} AS path",
+            "_metadata.file_block_start AS block",
+            f"make_valid_utf8({line}) AS line_text",
         )
-        return SeasonScan(self.source, frozenset(files_per_season), layouts, workspace.save(parsed))
-
-    def _file_name(self, spark: SparkSession) -> str:
-        """The name, relative to the folder, of the season file that the URL ``path`` belongs to."""
-        root = files.resolve(spark, self.folder)[1].toUri().getPath().rstrip("/")
-        decoded = "try_url_decode(replace({}, '+', '%2B'))".format
-        absolute = decoded(f"regexp_replace(path, {literal('^[^/]*(//[^/]*)?')}, '')")
-        relative = f"substr({absolute}, {len(root) + 2})"
-        partition = f"regexp_extract({relative}, {literal('(?:^|/)file_name=([^/]*)/')}, 1)"
-        own_name = literal(rf"\A((?:.*/)?{re.escape(self.source.prefix)}[0-9]{{4}}\.csv)(?:/|\z)")
-        plain = f"regexp_extract({relative}, {own_name}, 1)"
-        return f"if({partition} = '', {plain}, {decoded(partition)})"

@@ -58,14 +58,10 @@ class SeasonIngest:
         def ingest(lines: DataFrame, batch_id: int) -> None:
             with Workspace(self.spark, "ingest") as workspace:
                 scan = wanted.parse(lines, workspace)
-                outputs = [
-                    (rows, scan.rows),
-                    (malformed, scan.malformed),
-                    (files, scan.layouts.select(*files.schema.names)),
-                ]
+                outputs = [(rows, scan.rows), (malformed, scan.malformed), (files, scan.files)]
                 in_parallel(self.spark, lambda pair: pair[0].write(pair[1], batch_id), outputs)
 
-        lines = wanted.lines(file_reader(self.spark, files_per_batch))
+        lines = wanted.arriving_lines(self.spark, file_reader(self.spark, files_per_batch))
         return StreamJob(self.spark, lines.writeStream.foreachBatch(ingest), self.folder, rows.read)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,11 +51,11 @@ def _replay(
         waiting, inbox = f"{workspace.folder}/waiting", f"{workspace.folder}/inbox"
         write(waiting)
         files.make_folder(spark, inbox)
-        n_files = len(spark.read.text(waiting, recursiveFileLookup=True).inputFiles())
+        n_files, _ = files.usage(spark, waiting)
         for instalments in RUNS:
             for name in (f"instalment={number}" for number in instalments):
                 if files.exists(spark, f"{waiting}/{name}"):
                     workspace.move(f"waiting/{name}", f"inbox/{name}")
-            job = build(inbox, max(1, math.ceil(n_files / _INSTALMENTS)))
+            job = build(inbox, max(1, n_files // _INSTALMENTS))
             job.catch_up()
         return job.result()

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from courtledger.functions.sql import all_present, listed, named
+from courtledger.functions.sql import all_present, listed, quoted
 from courtledger.operators.frames import first_occurrences, small_table
 from courtledger.operators.joins import look_up
 from courtledger.schema import MATCHES, PLAYER_DETAILS, PLAYERS, SIDES, Field, TableSpec
-from courtledger.scratch import Workspace
 from courtledger.sides import MATCH_FIELDS, both_sides, players_of, tournament_of
 from courtledger.streaming.plumbing import BatchTable, StreamJob
 from courtledger.warehouse.database import Warehouse
 
-CURRENT_PLAYERS = TableSpec(
-    name="current_players",
+PLAYER_UPDATES = TableSpec(
+    name="player_updates",
     fields=(
         Field("player_id", required=True),
         *(Field(name, PLAYERS.field(name).dtype) for name in PLAYER_DETAILS),
@@ -24,6 +23,13 @@ CURRENT_PLAYERS = TableSpec(
     key=("player_id",),
 )
 
+_MERGED_PLAYERS = f"""
+    SELECT player_id, {", ".join(f"newest.{name}" for name in PLAYER_DETAILS)},
+           first_season, newest.last_season
+    FROM (SELECT player_id, min(first_season) AS first_season,
+                 max(struct(last_season, {listed(PLAYER_DETAILS)})) AS newest
+          FROM {{updates}} GROUP BY player_id)"""
+
 # The delivered fields that the player table and the enrichment read.
 PLAYER_FIELDS = [
     "season",
@@ -44,37 +50,33 @@ def distinct_matches(rows: DataFrame, folder: str) -> StreamJob:
 
 
 def current_players(rows: DataFrame, warehouse: Warehouse, folder: str) -> StreamJob:
-    """Merge each batch into ``current_players``, which holds everybody's newest details.
+    """Upsert each batch into the warehouse's ``current_players``, everybody's newest details.
 
-    The highest season wins, then the greatest details. Such a merge gives the same table in any
-    order and however often a batch is repeated, so the table is the only state. A batch that
-    brings no news about anybody writes nothing.
+    The highest season wins, then the greatest details. Such a merge gives the same rows in any
+    order and however often a batch is repeated. So a batch only appends one row per player to
+    ``player_updates``, and ``current_players`` is a view that merges them. The table is compacted
+    whenever it has doubled, which keeps the cost of a batch in proportion to the batch.
     """
-    table = warehouse.create([CURRENT_PLAYERS]).table(CURRENT_PLAYERS)
-    newest = f"struct(last_season, {listed(PLAYER_DETAILS)})"
-
-    def merge(sightings: DataFrame, _batch_id: int) -> None:
-        stored = table.read().selectExpr("player_id", "first_season AS since", f"{newest} AS known")
-        changed = (
-            sightings.groupBy("player_id")
-            .agg(*named(earliest="min(last_season)", seen=f"max({newest})"))
-            .join(stored, "player_id", "left")
-            .where("known IS NULL OR seen > known OR earliest < since")
-            .selectExpr("*", "greatest(seen, known) AS best")
-            .selectExpr("player_id", "least(earliest, since) AS first_season", "best.*")
-        )
-        with Workspace(warehouse.spark, "changed-players") as workspace:
-            changed = workspace.save(changed)
-            if not changed.isEmpty():
-                table.upsert(changed)
+    spark, view = warehouse.spark, f"{quoted(warehouse.name)}.current_players"
+    table = warehouse.create([PLAYER_UPDATES]).table(PLAYER_UPDATES)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_MERGED_PLAYERS.format(updates=table.name)}")
+
+    def merged(updates: DataFrame) -> DataFrame:
+        return updates.sparkSession.sql(_MERGED_PLAYERS, updates=updates)
+
+    def upsert(sightings: DataFrame, _batch_id: int) -> None:
+        table.append(merged(sightings))
+        spark.catalog.refreshTable(table.name)
+        if table.has_doubled():
+            table.rewrite(merged(table.read()))
 
     sightings = (
         both_sides(rows, ["season"], ["player_id", *PLAYER_DETAILS])
         .where("player_id IS NOT NULL")
-        .selectExpr("player_id", *PLAYER_DETAILS, "season AS last_season")
+        .selectExpr("player_id", *PLAYER_DETAILS, "season AS first_season", "season AS last_season")
     )
-    writer = sightings.writeStream.foreachBatch(merge)
-    return StreamJob(warehouse.spark, writer, folder, lambda: warehouse.read(CURRENT_PLAYERS))
+    writer = sightings.writeStream.foreachBatch(upsert)
+    return StreamJob(spark, writer, folder, lambda: spark.table(view))
 
 
 def enriched_matches(

@@ -2,14 +2,36 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from threading import RLock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtledger.functions.sql import quoted
 from courtledger.schema import MATCHES, PLAYERS, RANKINGS, TABLES, TOURNAMENTS, TableSpec
 
+_BINDING = RLock()
+
+
+@contextmanager
+def _bound(rows: DataFrame, name: str) -> Iterator[None]:
+    """Make ``rows`` a temporary view for a while. The caller's own view of that name comes back."""
+    spark, aside = rows.sparkSession, None
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary:
+        aside = f"{name}_{uuid.uuid4().hex}"
+        spark.sql(f"ALTER VIEW {quoted(name)} RENAME TO {quoted(aside)}")
+    try:
+        rows.createTempView(name)
+        yield
+    finally:
+        spark.catalog.dropTempView(name)
+        if aside:
+            spark.sql(f"ALTER VIEW {quoted(aside)} RENAME TO {quoted(name)}")
+
 
 class MatchTables(ABC):
     """The tournament, player, ranking and match tables of a warehouse or of a snapshot."""
@@ -42,10 +64,11 @@ class MatchTables(ABC):
         parameters: Mapping[str, Any] | None = None,
         specs: Sequence[TableSpec] = TABLES,
     ) -> DataFrame:
-        """Run Spark SQL on the tables, which become temporary views under their plain names.
+        """Run Spark SQL in which the tables have their plain names, for this statement only.
 
         Each ``:name`` in the statement is bound to a parameter as a value, never pasted as text.
         """
-        for spec in specs:
-            self.read(spec).createOrReplaceTempView(spec.name)
-        return self.spark.sql(statement, args=dict(parameters or {}))
+        with _BINDING, ExitStack() as views:
+            for spec in specs:
+                views.enter_context(_bound(self.read(spec), spec.name))
+            return self.spark.sql(statement, args=dict(parameters or {}))

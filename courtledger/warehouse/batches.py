@@ -21,7 +21,6 @@ from courtledger.schema import (
     RANKINGS,
     SIDES,
     TOURNAMENTS,
-    Field,
     TableSpec,
 )
 from courtledger.seasons import with_season_figures
@@ -104,7 +103,6 @@ DELIVERED_FIELDS = (
         for side in SIDES
         for name in ("name", "hand", "ioc")
     ),
-    *(Field(f"{side}_age", "int") for side in SIDES),
 )
 
 # The distinct rows, as delivered, in which each table's key must be unique within a season.

@@ -69,19 +69,19 @@ def append_new_matches(rows: DataFrame, warehouse: Warehouse) -> Appended:
     checked.
     """
     table = warehouse.create([MATCHES]).table(MATCHES)
-    stored_keys = table.read().select(*MATCHES.key)
+    stored_keys = table.read().where(in_seasons(seasons_of(rows) - {None})).select(*MATCHES.key)
     unseen = materialize(
         _one_row_per_match(rows)
         .join(stored_keys, list(MATCHES.key), "left_anti")
-        .selectExpr("*", "if(conflicting, 'unique', broken_rule) AS reason")
-        .drop("conflicting", "broken_rule"),
+        .selectExpr("*", "if(conflicting, 'unique', get(broken_rules, 0)) AS reason")
+        .drop("conflicting", "broken_rules"),
         "unseen-matches",
     )
     left_out = unseen.where("reason IS NOT NULL").select(*MATCHES.key, "reason")
     for reason, n_matches in sorted(left_out.groupBy("reason").count().collect()):
         log.warning("%d new matches are left out: they break rule %s", n_matches, reason)
     highest_before = table.highest_id()
-    table.append(unseen.where("reason IS NULL").drop("reason"))
+    table.append(unseen.where("reason IS NULL").drop("reason"), ids_above=highest_before)
     return Appended(table.read().where(f"match_id > {highest_before}L"), left_out)
 
 

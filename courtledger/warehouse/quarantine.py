@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courtledger.functions.sql import first_label, first_of_many
+from courtledger.functions.values import birth_year
 from courtledger.operators.constraints import Rule, any_broken, repeated_keys, row_rules
 from courtledger.operators.frames import count_copies
 from courtledger.operators.joins import Lookup, look_up
@@ -40,7 +42,7 @@ def load_with_quarantine(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
         rejected = sorted_out.where("outcome != 'loaded'")
         warehouse.create([spec]).table(spec).replace_seasons(rejected, seasons)
         sound = sorted_out.where("outcome = 'loaded'").drop("outcome")
-        load_rows(sound, warehouse, seasons=seasons)
+        load_rows(_without_absurd_ages(sound), warehouse, seasons=seasons)
     return counts
 
 
@@ -49,7 +51,7 @@ def with_outcomes(rows: DataFrame, workspace: Workspace) -> DataFrame:
 
     ``required``, ``length``, ``hand`` and ``date`` are faults of the row itself. ``conflict`` means
     that among the season's rows without such a fault, one of its keys has several versions.
-    ``range`` is a number too large for its column. Any other row is ``loaded``.
+    ``range`` is a number too large for its column. Any other row is ``loaded``, whatever the ages.
     """
     rules: dict[str, list[Rule]] = {outcome: [] for outcome in (*_FAULTS, "range")}
     for rule in row_rules(rows, DELIVERED_FIELDS):
@@ -66,6 +68,13 @@ def with_outcomes(rows: DataFrame, workspace: Workspace) -> DataFrame:
     )
 
 
+def _without_absurd_ages(rows: DataFrame) -> DataFrame:
+    """Ages are not stored. One that suggests a birth year beyond INT must not refuse its season."""
+    ages = [f"{side}_age" for side in SIDES]
+    year = {age: f"try_cast({birth_year('season', age)} AS INT)" for age in ages}
+    return rows.withColumns({age: F.expr(f"nvl2({year[age]}, {age}, NULL)") for age in ages})
+
+
 def _outcome_of(rule: Rule) -> str:
     if rule.kind == "type":
         return "date" if rule.column == "tourney_date" else "range"

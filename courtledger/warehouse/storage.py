@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +13,24 @@ from courtledger.functions.sql import literal, quoted
 from courtledger.schema import TableSpec, ddl
 from courtledger.seasons import in_seasons, seasons_of
 
+# Opening a file costs a reader about as much as this many bytes in it.
+_BYTES_PER_FILE = 4 << 20
+
+
+class _Version(NamedTuple):
+    """How many rewrites a dimension has had, and what it cost to read after the last."""
+
+    number: int = 0
+    cost: int = 0
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A catalog table in its own folder. Rows bind to it by column name; nothing is validated."""
+    """A catalog table in its own folder. Rows bind to it by column name; nothing is validated.
+
+    A dimension has two folders, and a pointer that says which one is current. It is rewritten into
+    the other, so after a failure at any point readers see all the old rows or all the new ones.
+    """
 
     spark: SparkSession
     database: str
@@ -28,11 +43,8 @@ class StoredTable:
 
     @property
     def folder(self) -> str:
-        return f"{self.database_folder}/{self.spec.name}"
-
-    @property
-    def _next_version(self) -> str:
-        return f"{self.database_folder}/.next/{self.spec.name}"
+        """Where the current rows are."""
+        return self._folder_of(self._version().number)
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -48,16 +60,16 @@ class StoredTable:
             )
             if self.spec.seasonal and self.seasons():
                 self.spark.catalog.recoverPartitions(self.name)
-        if not self.spec.seasonal:
-            self._finish_interrupted_rewrite()
+        self._follow_pointer()
 
     def read(self) -> DataFrame:
         """The rows on storage now. Reading the folder gives Spark the table's true size."""
         return self._read(self.folder).selectExpr(*map(quoted, self.spec.columns))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. Those without the generated id get new ones above all stored ids."""
-        self._insert(rows, overwrite=False)
+    def append(self, rows: DataFrame, ids_above: int | None = None) -> None:
+        """Add rows. Those without the generated id get new ones, by default above all stored."""
+        self._follow_pointer()
+        self._insert(rows, overwrite=False, ids_above=ids_above)
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace whole dimension rows by key and add the new ones. Facts are left alone."""
@@ -104,13 +116,17 @@ class StoredTable:
             self.rewrite(remaining)
 
     def rewrite(self, rows: DataFrame) -> None:
-        """Replace all rows of a dimension by ``rows``, which may read the dimension itself.
-
-        The new version is written in full beside the table first. Should the application die
-        while it is copied in, the next ``create`` finishes the copy.
-        """
-        self._bind(rows).write.mode("overwrite").parquet(self._next_version)
-        self._insert(self._read(self._next_version), overwrite=True)
+        """Replace all rows of a dimension by ``rows``, which may read the dimension itself."""
+        self._follow_pointer()
+        number = self._version().number + 1
+        folder = self._folder_of(number)
+        self._bind(rows).write.mode("overwrite").parquet(folder)
+        files.make_folder(self.spark, f"{self._pointers}/{number}_{self._cost(folder)}")
+        self._follow_pointer()
+
+    def has_doubled(self) -> bool:
+        """Whether appends since the last rewrite have doubled what a dimension costs to read."""
+        return self._cost(self.folder) > 2 * self._version().cost
 
     def highest_id(self) -> int:
         """The largest generated id so far, or 0."""
@@ -119,12 +135,28 @@ class StoredTable:
             return 0
         return stored.selectExpr(f"max({quoted(self.spec.surrogate)})").first()[0] or 0
 
-    def _finish_interrupted_rewrite(self) -> None:
-        def complete(folder: str) -> bool:
-            return files.exists(self.spark, f"{folder}/_SUCCESS")
+    @property
+    def _pointers(self) -> str:
+        """Holds one empty entry per version. Making an entry is the one step that switches."""
+        return f"{self.database_folder}/_versions/{self.spec.name}"
+
+    def _version(self) -> _Version:
+        if self.spec.seasonal or not files.exists(self.spark, self._pointers):
+            return _Version()
+        names = files.entries(self.spark, self._pointers)
+        return max((_Version(*map(int, name.split("_"))) for name in names), default=_Version())
+
+    def _folder_of(self, version: int) -> str:
+        return f"{self.database_folder}/{self.spec.name}{'.odd' if version % 2 else ''}"
+
+    def _follow_pointer(self) -> None:
+        """Send the catalog to the current version, which a writer that died may not have done."""
+        if self._version().number:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {literal(self.folder)}")
 
-        if complete(self._next_version) and not complete(self.folder):
-            self._insert(self._read(self._next_version), overwrite=True)
+    def _cost(self, folder: str) -> int:
+        n_files, n_bytes = files.usage(self.spark, folder)
+        return n_bytes + n_files * _BYTES_PER_FILE
 
     def _read(self, folder: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.spec.fields)).parquet(folder)
@@ -144,13 +176,14 @@ class StoredTable:
             )
         )
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+    def _insert(self, rows: DataFrame, overwrite: bool, ids_above: int | None = None) -> None:
         if self.spec.seasonal:
             # Gives each season few, full files, and still splits a large season over many tasks.
             rows = rows.hint("rebalance", "season")
         surrogate = self.spec.surrogate
         if surrogate and surrogate not in rows.columns:
             # Drawn in the writing stage, where a retried task replaces all that the lost one wrote.
-            new_id = f"{self.highest_id()}L + 1 + monotonically_increasing_id()"
+            highest = self.highest_id() if ids_above is None else ids_above
+            new_id = f"{highest:d}L + 1 + monotonically_increasing_id()"
             rows = rows.selectExpr("*", f"{new_id} AS {quoted(surrogate)}")
         self._bind(rows).write.insertInto(self.name, overwrite=overwrite)

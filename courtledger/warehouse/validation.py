@@ -10,13 +10,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtledger.functions.sql import first_of_many, literal, named
+from courtledger.functions.sql import labels_where, listed, literal, named, quoted
 from courtledger.operators.constraints import conformed_columns, repeated_keys, row_rules
 from courtledger.operators.frames import small_table, union_all
 from courtledger.operators.joins import Lookup, look_up
 from courtledger.parallel import in_parallel
 from courtledger.schema import TableSpec
-from courtledger.scratch import Workspace
+from courtledger.scratch import Workspace, materialize
 from courtledger.seasons import in_seasons, seasons_of
 from courtledger.warehouse.batches import STANDARD_JOBS, TableJob
 
@@ -61,10 +61,22 @@ class Delivery:
 
 
 def checked_rows(batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """Convert a batch to the stored types, and add each row's first ``broken_rule`` or null."""
+    """Convert a batch to the stored types, and list the ``broken_rules`` of each row by itself."""
     rules = row_rules(batch, spec.delivered_fields)
-    verdict = first_of_many({rule.name: rule.broken for rule in rules})
-    return batch.selectExpr(*conformed_columns(batch, spec.fields), f"{verdict} AS broken_rule")
+    verdict = labels_where({rule.name: rule.broken for rule in rules})
+    return batch.selectExpr(*conformed_columns(batch, spec.fields), f"{verdict} AS broken_rules")
+
+
+def with_first_broken_rule(batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """A batch in the stored types with each row's ``broken_rule``, null if a load would take it.
+
+    That is ``unique`` if the season has another row of its key, else the first rule of a column.
+    """
+    checked = materialize(checked_rows(batch, spec), "batch")
+    keyed = checked.selectExpr("*", f"struct({listed(spec.season_key)}) AS _key")
+    repeated = Lookup(materialize(repeated_keys(keyed, ["_key"]), "conflicts"), ["_key"], "left")
+    verdict = "if(n_versions > 1, 'unique', get(broken_rules, 0)) AS broken_rule"
+    return look_up(keyed, repeated).selectExpr(*map(quoted, batch.columns), verdict)
 
 
 def rule_violations(
@@ -77,7 +89,7 @@ def rule_violations(
     """
     repeated = repeated_keys(checked, spec.season_key)
     findings = [
-        checked.where("broken_rule IS NOT NULL").selectExpr("season", "broken_rule AS rule", "1 n"),
+        checked.selectExpr("season", "explode(broken_rules) AS rule", "1 AS n"),
         repeated.selectExpr("season", "'unique' AS rule", "n_versions AS n"),
     ]
     for column in spec.foreign_keys:
@@ -119,7 +131,7 @@ def validated(
             log.warning("Season %d is refused: %s breaks rule %s in %d rows", *violation)
         accepted = frozenset(seasons) - {violation.season for violation in violations}
         batches = {
-            job.table: checked.where(in_seasons(accepted)).drop("broken_rule")
+            job.table: checked.where(in_seasons(accepted)).drop("broken_rules")
             for job, (checked, _) in zip(jobs, results, strict=True)
         }
         yield Delivery(batches, LoadReport(accepted, violations))

@@ -5,17 +5,18 @@ import io
 import random
 from datetime import date
 
-from courtledger.functions.csv_text import MISSING_TOKENS, null_if_missing, split_fields
+import pyarrow as pa
+
+from courtledger.functions.csv_text import MISSING_TOKENS, split_fields, split_line
 from courtledger.functions.sql import literal
-from courtledger.functions.values import (
-    birth_year,
-    compact_date,
+from courtledger.functions.values import birth_year, compact_date, rounded, stored_length
+from courtledger.operators.frames import small_table
+from courtledger.sources.csv_lines import (
+    calendar_day,
     decimal_number,
-    rounded,
-    stored_length,
+    null_if_missing,
     whole_number,
 )
-from courtledger.operators.frames import small_table
 
 
 def evaluate(spark, function, inputs, dtype="string") -> dict:
@@ -33,6 +34,7 @@ def test_only_real_days_become_dates(spark):
         **dict.fromkeys([*unreal, "2020-1-6", "２0200106", "", None]),
     }
     assert evaluate(spark, compact_date, expected) == expected
+    assert {text: calendar_day(text or "") for text in expected} == expected
 
 
 def test_halves_go_away_from_zero_and_overflow_gives_null(spark):
@@ -41,15 +43,16 @@ def test_halves_go_away_from_zero_and_overflow_gives_null(spark):
     assert evaluate(spark, rounded, expected, "double") == expected
 
 
-def test_numbers_must_be_plain_decimals(spark):
-    expected = {"32": 32.0, "-1": -1.0, "007.50": 7.5, ".5": 0.5}
+def test_numbers_must_be_plain_decimals():
+    expected = {"32": 32.0, "-1": -1.0, "007.50": 7.5, ".5": 0.5, "1e3": 1000.0}
     expected |= dict.fromkeys(["7d", "Infinity", " 7", "1,05", "0x1p3", "-", ".", ""])
-    assert evaluate(spark, decimal_number, expected) == expected
+    expected |= dict.fromkeys(["1e", "1_0", "7\n"])
+    assert {text: decimal_number(text) for text in expected} == expected
 
 
-def test_whole_numbers_keep_every_digit(spark):
+def test_whole_numbers_keep_every_digit():
     expected = {"9007199254740993": 9007199254740993, "8.00": 8, "8.5": None, "9" * 20: None}
-    assert evaluate(spark, whole_number, expected) == expected
+    assert {text: whole_number(text) for text in expected} == expected
 
 
 def test_length_counts_code_points_without_trailing_spaces(spark):
@@ -62,9 +65,9 @@ def test_birth_year_takes_whole_years_of_age(spark):
     assert evaluate(spark, lambda age: birth_year("2019", age), expected, "double") == expected
 
 
-def test_missing_tokens_are_matched_exactly(spark):
+def test_missing_tokens_are_matched_exactly():
     expected = dict.fromkeys(MISSING_TOKENS) | {text: text for text in (" NA", "na", "none", "0")}
-    assert evaluate(spark, null_if_missing, expected) == expected
+    assert null_if_missing(pa.array(list(expected))).to_pylist() == list(expected.values())
 
 
 def test_fields_survive_being_written_as_csv_and_split_again(spark):
@@ -77,6 +80,7 @@ def test_fields_survive_being_written_as_csv_and_split_again(spark):
         csv.writer(line, lineterminator="", quoting=quoting).writerow(fields)
         expected[line.getvalue()] = fields
     assert evaluate(spark, split_fields, expected) == expected
+    assert {line: split_line(line) for line in expected} == expected
 
 
 def test_an_open_quote_spoils_a_line_but_a_stray_one_does_not(spark):
@@ -89,6 +93,7 @@ def test_an_open_quote_spoils_a_line_but_a_stray_one_does_not(spark):
         f'"{long_text}",': [long_text.replace('""', '"'), ""],
     }
     assert evaluate(spark, split_fields, expected) == expected
+    assert {line: split_line(line) for line in expected} == expected
 
 
 def test_any_text_can_be_a_literal(spark):

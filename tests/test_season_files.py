@@ -2,13 +2,17 @@
 
 import gzip
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from courtledger.operators.frames import small_table
-from courtledger.sources.data_folder import SEASON_LINES_SCHEMA
+from courtledger.plans.places import unpacked_season_files
+from courtledger.sources.data_folder import SEASON_LINES_SCHEMA, DataFolder
 from courtledger.sources.line_archive import unpack
 from courtledger.sources.season_files import MissingSeasonError, SeasonFiles
+from courtledger.streaming.ingest import SeasonIngest
 from tests.awkward_data import HEADER, csv_line, delivered
 from tests.support import assert_rows, settings
 
@@ -45,12 +49,19 @@ def test_files_of_other_seasons_are_never_opened(spark, tmp_path):
     assert_rows(found.select("file_name", "match_num"), [("tour_matches_2019.csv", 1)])
 
 
-def test_a_file_read_in_blocks_keeps_its_header_and_line_numbers(spark, tmp_path, caplog):
+@pytest.mark.parametrize("only_spark_reads", [False, True])
+def test_a_file_read_in_blocks_keeps_its_header_and_line_numbers(
+    spark, tmp_path, caplog, only_spark_reads
+):
+    folder = str(tmp_path)
+    if only_spark_reads:
+        spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.csv.link./in", tmp_path.as_uri())
+        folder = "viewfs://csv/in"
     lines = lines_of([delivered(2019, number) for number in range(2, 301)], HEADER[::-1])
     lines[99], lines[149], lines[199], lines[299] = "", lines[149] + ",", lines[0], '"open'
     (tmp_path / "tour_matches_2019.csv").write_text("\n".join(lines))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "8000"}):
-        scan = SeasonFiles(str(tmp_path), 2019, 2019).scan(spark)
+        scan = SeasonFiles(folder, 2019, 2019).scan(spark)
 
     assert scan.lines.select("block").distinct().count() > 5
     kept = set(range(2, 301)) - {100, 150, 200, 300}
@@ -78,3 +89,23 @@ def test_a_long_archived_file_is_unpacked_in_parts(spark, tmp_path):
     scan = SeasonFiles(str(folder), 2019, 2019).scan(spark)
     assert_rows(scan.rows.select("file_name", "match_num"), [(name, n) for n in range(25)])
     assert scan.malformed.isEmpty()
+
+
+def test_folders_count_whatever_they_are_called(spark, tmp_path):
+    inbox, ingest = tmp_path / "in[1]", SeasonIngest(spark, str(tmp_path / "output"))
+    inbox.mkdir()
+    stream = ingest.watch(str(inbox))
+    folders = ["main", "_late", ".kept", "main/_more/deep/_er", "main/_temporary/0"]
+    for number, folder in enumerate(folders):
+        (inbox / folder).mkdir(parents=True)
+        text = "\n".join(lines_of([delivered(2019, number)]))
+        (inbox / folder / "tour_matches_2019.csv").write_text(text)
+    stream.catch_up()
+    expected = [(f"{folder}/tour_matches_2019.csv", n) for n, folder in enumerate(folders[:-1])]
+    for found in (SeasonFiles(str(inbox), 2019, 2019).read(spark), stream.result()):
+        assert_rows(found.select("file_name", "match_num"), expected)
+
+
+def test_only_the_wanted_seasons_are_unpacked(spark, awkward_dir):
+    with unpacked_season_files(DataFolder(spark, awkward_dir), 2019, 2020) as files:
+        assert len(list(Path(urlparse(files.folder).path).rglob("part-*"))) == 3

@@ -13,6 +13,7 @@ from courtledger.streaming.ingest import SeasonIngest, match_file_totals
 from courtledger.streaming.plumbing import file_reader
 from tests import golden
 from tests.awkward_data import HEADER, delivered
+from tests.failures import REWRITE_STEPS, dying_rewrites
 from tests.support import assert_rows, forget_commit, settings
 
 
@@ -61,6 +62,41 @@ def test_a_late_old_season_never_overwrites_a_player(inbox, warehouse):
     assert_rows(inbox.run(job), [("7", "New", "L", None, "N0", 1999, 2020)])
 
 
+def test_a_player_stream_that_died_while_compacting_starts_again(spark, inbox, warehouse):
+    inbox.deliver(delivered(2020, 1, 1, 2))
+    reader = file_reader(spark, files_per_batch=1).schema(MATCH_FILES.delivery_schema)
+    job = tables.current_players(reader.parquet(inbox.folder), warehouse, inbox.output)
+    for step in REWRITE_STEPS:
+        with dying_rewrites(step), pytest.raises(Exception, match="died"):
+            job.catch_up()
+        assert job.result().count() == 2
+    inbox.deliver(delivered(2020, 2, 3, 4))
+    job.catch_up()
+    assert_rows(job.result().select("player_id"), [("7",), ("07",), ("10",), ("a",)])
+
+
+def test_a_small_batch_of_players_rewrites_no_file(inbox, warehouse):
+    def job(rows, folder):
+        return tables.current_players(rows, warehouse, folder)
+
+    inbox.deliver(*(delivered(2020, n, winner_id=f"w{n}", loser_id=None) for n in range(2000)))
+    before = set(inbox.run(job).inputFiles())
+    inbox.deliver(delivered(2021, 1, winner_id="w5", winner_name="New", loser_id=None))
+    after = inbox.run(job)
+    assert before < set(after.inputFiles()) and after.count() == 2000
+    assert_rows(after.where("name = 'New'").select("player_id", "first_season"), [("w5", 2020)])
+
+
+def test_state_is_on_disk_in_a_session_that_chose_no_store(spark, inbox):
+    inbox.deliver(delivered(2020, 1))
+    reader = file_reader(spark, files_per_batch=1).schema(MATCH_FILES.delivery_schema)
+    job = tables.distinct_matches(reader.parquet(inbox.folder), inbox.output)
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_an_alert_is_written_by_the_batch_that_reveals_the_conflict(spark, inbox):
     inbox.deliver(delivered(2020, 1), delivered(2020, 2))
     assert inbox.run(monitors.ranking_conflicts).isEmpty()
