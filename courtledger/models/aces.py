@@ -19,9 +19,8 @@ from courtledger.tables import MatchTables
 # Surfaces with a rate of their own; any other, or none, plays like a hard court.
 _SURFACES = ("clay", "grass", "carpet")
 
-_RATE_FACTORS = {
-    "points_by_height": f"serve_points * {extra_height('height')}",
-    **{f"points_on_{s}": f"if(lower(trim(surface)) = '{s}', serve_points, 0)" for s in _SURFACES},
+_SURFACE_FACTORS = {
+    f"points_on_{s}": f"if(lower(trim(surface)) = '{s}', serve_points, 0)" for s in _SURFACES
 }
 
 
@@ -29,16 +28,18 @@ def ace_examples(tables: MatchTables) -> DataFrame:
     """The sides that have aces, serve points and a height, with the model's inputs."""
     counts = ["aces", "serve_points"]
     sides = both_sides(tables.matches, ["match_id", "season", "tourney_id"], ["player_id", *counts])
+    by_height = f"serve_points * {extra_height(tables.players)('height')}"
+    factors = named(points_by_height=by_height, **_SURFACE_FACTORS)
     return look_up(
         sides.where(all_present(counts)),
         player_of(tables.players.where("height IS NOT NULL"), "height"),
         tournament_of(tables.tournaments, "surface", how="left"),
         spread_by=["match_id"],
-    ).select("match_id", "type", "season", *counts, "height", *named(**_RATE_FACTORS))
+    ).select("match_id", "type", "season", *counts, "height", *factors)
 
 
 ACE_MODEL = Forecaster(
-    inputs=("height", "serve_points", *_RATE_FACTORS),
+    inputs=("height", "serve_points", "points_by_height", *_SURFACE_FACTORS),
     label="aces",
     estimator=lambda: LinearRegression(solver="normal", regParam=0.01),
     estimate=lambda: F.expr("greatest(prediction, 0D)"),

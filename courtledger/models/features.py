@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 
 from courtledger.functions.sql import all_present, named
+from courtledger.operators.frames import count_copies
+from courtledger.operators.quantiles import summarise_counts
 from courtledger.sides import both_sides
 
-TYPICAL_HEIGHT_CM = 185
-PLAUSIBLE_HEIGHTS_CM = (140, 230)
+# Tukey's far fence: a value this many interquartile ranges beyond the quartiles is an outlier.
+FENCE = 3.0
 
 # Fewer serve points than this say too little about how somebody serves.
 MIN_SERVE_POINTS = 500
@@ -21,14 +25,27 @@ SERVE_RATES = {
 }
 
 
-def plausible_height(height: str) -> str:
-    """False for a typing error or a height in other units."""
-    return "{} BETWEEN {} AND {}".format(height, *PLAUSIBLE_HEIGHTS_CM)
+def usual_ranges(df: DataFrame, value: str, fence: float, by: Sequence[str] = ()) -> DataFrame:
+    """Each group's ``median`` of the finite values, and the fences ``low`` and ``high``.
+
+    They come from the data alone, so they hold in any unit, and half of the values at least lie
+    between them.
+    """
+    values = df.selectExpr(*by, f"double({value}) AS value").where("abs(value) < double('inf')")
+    quartiles = summarise_counts(count_copies(values, "n"), by, dict(q1=0.25, median=0.5, q3=0.75))
+    reach = f"{float(fence)!r}D * (q3 - q1)"
+    fenced = quartiles.selectExpr(*by, "median", f"q1 - {reach} AS low", f"q3 + {reach} AS high")
+    return fenced.where("median IS NOT NULL")
+
+
+def between(value: str, low: float, high: float) -> str:
+    return f"{value} BETWEEN double('{low}') AND double('{high}')"
 
 
-def extra_height(height: str) -> str:
-    """Centimetres above a typical player; an unknown or implausible height counts as typical."""
-    return f"if({plausible_height(height)}, {height} - {TYPICAL_HEIGHT_CM}, 0D)"
+def extra_height(players: DataFrame, fence: float = FENCE) -> Callable[[str], str]:
+    """Gives SQL for a height above the median player's. A missing or outlying one counts as 0."""
+    median, low, high = usual_ranges(players, "height", fence).first() or (0.0, 0.0, 0.0)
+    return lambda height: f"if({between(height, low, high)}, {height} - {median!r}D, 0D)"
 
 
 def career_serve_rates(matches: DataFrame) -> DataFrame:

@@ -7,21 +7,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.sql import named
-from courtledger.models.features import SERVE_RATES, career_serve_rates, plausible_height
+from courtledger.models.features import FENCE, SERVE_RATES, career_serve_rates, usual_ranges
 from courtledger.operators.frames import small_table
 from courtledger.scratch import materialize
 
 FOLDS = 10
 
-_IMPLAUSIBLE_WEIGHT = 1e-9
+_OUTLIER_WEIGHT = 1e-9
 _TERMS = ("1D", *SERVE_RATES)
 
 
-def estimated_heights(matches: DataFrame, players: DataFrame, folds: int = FOLDS) -> DataFrame:
+def estimated_heights(
+    matches: DataFrame, players: DataFrame, folds: int = FOLDS, fence: float = FENCE
+) -> DataFrame:
     """Each regular server's stored height beside a linear estimate from their four serve rates.
 
     Players are dealt into folds by id and each fold is estimated from the others, so nobody's own
-    height enters their estimate. One aggregation gives the normal equations of all folds.
+    height enters their estimate. Heights beyond the ``fence`` of those others, such as a few in
+    another unit, hardly count. One aggregation gives the normal equations of all folds.
     """
     servers = materialize(
         career_serve_rates(matches)
@@ -29,14 +32,23 @@ def estimated_heights(matches: DataFrame, players: DataFrame, folds: int = FOLDS
         .selectExpr("*", f"int(pmod(xxhash64(player_id), {folds:d})) AS fold"),
         "servers",
     )
-    weight = f"if({plausible_height('height')}, 1D, {_IMPLAUSIBLE_WEIGHT})"
+    teachers = (
+        servers.where("abs(height) < double('inf')")
+        .selectExpr("*", f"explode(sequence(0, {folds - 1:d})) AS taught")
+        .where("taught != fold")
+    )
+    weight = f"if(height BETWEEN low AND high, 1D, {_OUTLIER_WEIGHT})"
     products = (f"sum({weight} * {a} * {b})" for a in _TERMS for b in (*_TERMS, "height"))
-    per_fold = servers.where("abs(height) < double('inf')").groupBy("fold")
-    equations = dict(per_fold.agg(*named(sums=f"array({', '.join(products)})")).collect())
+    equations = dict(
+        teachers.join(F.broadcast(usual_ranges(teachers, "height", fence, ["taught"])), "taught")
+        .groupBy("taught")
+        .agg(*named(sums=f"array({', '.join(products)})"))
+        .collect()
+    )
 
     coefficients = small_table(
         matches.sparkSession,
-        [(fold, _solve([s for f, s in equations.items() if f != fold])) for fold in range(folds)],
+        [(fold, _solve(equations.get(fold))) for fold in range(folds)],
         "fold int, beta array<double>",
     )
     estimate = " + ".join(f"beta[{place}] * {term}" for place, term in enumerate(_TERMS))
@@ -45,9 +57,9 @@ def estimated_heights(matches: DataFrame, players: DataFrame, folds: int = FOLDS
     )
 
 
-def _solve(equations: list[list[float]]) -> list[float] | None:
-    """The least-squares coefficients from the normal equations of several folds."""
+def _solve(equations: list[float] | None) -> list[float] | None:
+    """The least-squares coefficients from the normal equations, if there are any."""
     if not equations:
         return None
-    system = np.sum(equations, axis=0).reshape(len(_TERMS), -1)
+    system = np.reshape(equations, (len(_TERMS), -1))
     return np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-10)[0].tolist()

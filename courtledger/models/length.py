@@ -6,7 +6,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.models.forecasting import Forecaster
+from courtledger.models.features import FENCE, between, usual_ranges
+from courtledger.models.forecasting import LAST_TRAINING_SEASON, Forecaster
 
 # Both sides' statistics are added up; one that is missing is taken at its usual rate per point.
 _USUAL_PER_POINT = {
@@ -16,30 +17,28 @@ _USUAL_PER_POINT = {
     "break_points_faced": 0.09,
 }
 
-# A match outside this pace, in minutes per point, is mistyped and hardly counts in training.
-_PLAUSIBLE_PACE = (0.25, 2.0)
-_IMPLAUSIBLE_WEIGHT = 1e-6
+_OUTLIER_WEIGHT = 1e-6
 
 
-def length_examples(matches: DataFrame) -> DataFrame:
-    """The matches that have both sides' serve points, with the model's inputs."""
+def length_examples(
+    matches: DataFrame, last_season: int = LAST_TRAINING_SEASON, fence: float = FENCE
+) -> DataFrame:
+    """The matches that have both sides' serve points, with the model's inputs.
+
+    A match hardly counts in training if its minutes per point lie beyond the ``fence`` of the
+    matches up to ``last_season``, as a mistyped one's do.
+    """
     totals = (
         f"coalesce(double(winner_{name}) + loser_{name}, {rate}D * points) AS {name}"
         for name, rate in _USUAL_PER_POINT.items()
     )
-    plausible = "try_divide(minutes, points) BETWEEN {} AND {}".format(*_PLAUSIBLE_PACE)
-    return (
-        matches.selectExpr("*", "double(winner_serve_points) + loser_serve_points AS points")
-        .where("winner_serve_points IS NOT NULL AND loser_serve_points IS NOT NULL")
-        .selectExpr(
-            "match_id",
-            "season",
-            "minutes",
-            "points",
-            *totals,
-            f"if({plausible}, 1D, {_IMPLAUSIBLE_WEIGHT}) AS weight",
-        )
-    )
+    served = matches.where("winner_serve_points IS NOT NULL AND loser_serve_points IS NOT NULL")
+    served = served.selectExpr("*", "double(winner_serve_points) + loser_serve_points AS points")
+    pace = "try_divide(minutes, points)"
+    paces = usual_ranges(served.where(f"season <= {last_season:d}"), pace, fence).first()
+    usual = between(pace, paces.low, paces.high) if paces else "true"
+    weight = f"if({usual}, 1D, {_OUTLIER_WEIGHT}) AS weight"
+    return served.selectExpr("match_id", "season", "minutes", "points", *totals, weight)
 
 
 LENGTH_MODEL = Forecaster(

@@ -19,7 +19,6 @@ from courtledger.tables import MatchTables
 _TRAITS = {
     "rank_edge": "-ln({side}_rank)",
     "points_edge": "log1p({side}_points)",
-    "height_edge": extra_height("{side}_height"),
     "left_hand_edge": "if({side}_hand = 'L', 1D, 0D)",
 }
 
@@ -32,10 +31,11 @@ def outcome_examples(tables: MatchTables) -> DataFrame:
         *players_of(tables.players, "height", "hand", how="left"),
         spread_by=["match_id"],
     )
+    traits = _TRAITS | {"height_edge": extra_height(tables.players)("{side}_height")}
     edges = (
         f"if(winner_id < loser_id, 1, -1) * "
         f"coalesce(({trait.format(side='winner')}) - ({trait.format(side='loser')}), 0D) AS {name}"
-        for name, trait in _TRAITS.items()
+        for name, trait in traits.items()
     )
     return joined.selectExpr(
         "match_id",
@@ -49,7 +49,7 @@ def outcome_examples(tables: MatchTables) -> DataFrame:
 
 
 OUTCOME_MODEL = Forecaster(
-    inputs=tuple(_TRAITS),
+    inputs=(*_TRAITS, "height_edge"),
     label="label",
     estimator=lambda: LogisticRegression(family="binomial", fitIntercept=False, regParam=0.001),
     estimate=lambda: vector_to_array("probability")[1],

@@ -16,6 +16,9 @@ _DISTINCT_PRECISION = 14
 # A quantile sketch of this size misplaces a value by under 0.2% of the rows, 99 times in 100.
 _QUANTILE_SKETCH_SIZE = 2048
 
+# The tasks' sketches are first merged in this many heats, so that no task merges them all.
+_HEAT = "pmod(spark_partition_id(), 256) AS _heat"
+
 
 def approximate_quartiles(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
@@ -25,22 +28,31 @@ def approximate_quartiles(
     Each quartile is a value that occurs. The table is aggregated wide and reshaped afterwards, so
     no input row is multiplied.
     """
-    profiles = (
-        record(
-            column_name=literal(name),
-            n=f"count({quoted(name)})",
-            min_value=f"double(min({quoted(name)}))",
-            sketch=f"kll_sketch_agg_double(double({quoted(name)}), {_QUANTILE_SKETCH_SIZE})",
-            max_value=f"double(max({quoted(name)}))",
+    heats, profiles = {}, []
+    for place, name in enumerate(columns):
+        value = f"double({quoted(name)})"
+        heats[f"n{place}"] = f"count({value})"
+        heats[f"low{place}"] = f"min({value})"
+        heats[f"high{place}"] = f"max({value})"
+        heats[f"sketch{place}"] = f"kll_sketch_agg_double({value}, {_QUANTILE_SKETCH_SIZE})"
+        profiles.append(
+            record(
+                column_name=literal(name),
+                n=f"coalesce(sum(n{place}), 0)",
+                min_value=f"min(low{place})",
+                sketch=f"kll_merge_agg_double(sketch{place}, {_QUANTILE_SKETCH_SIZE})",
+                max_value=f"max(high{place})",
+            )
         )
-        for name in columns
-    )
     quartiles = (
         f"if(n > 0, kll_sketch_get_quantile_double(sketch, {p}D), NULL) AS {name}"
         for name, p in QUARTILES.items()
     )
     return (
-        df.groupBy(*by)
+        df.selectExpr("*", _HEAT)
+        .groupBy(*by, "_heat")
+        .agg(*named(**heats))
+        .groupBy(*by)
         .agg(*named(profiles=f"array({', '.join(profiles)})"))
         .selectExpr(*map(quoted, by), "inline(profiles)")
         .selectExpr(*map(quoted, by), "column_name", "n", "min_value", *quartiles, "max_value")
@@ -55,17 +67,26 @@ def frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.01)
     # A frequent-items sketch that tracks m values is off by less than 3.5 / m of the total.
     tracked = math.ceil(16 / share)
     floor = 0.75 * share
-    summaries = {}
+    heats, summaries = {}, {}
     for position, name in enumerate(columns):
-        top = f"approx_top_k(string({quoted(name)}), {math.ceil(2 / share)}, {tracked})"
-        summaries[f"n{position}"] = f"count({quoted(name)})"
-        summaries[f"top{position}"] = f"{top} FILTER (WHERE {quoted(name)} IS NOT NULL)"
+        n, top = f"n{position}", f"top{position}"
+        present = f"FILTER (WHERE {quoted(name)} IS NOT NULL)"
+        heats[n] = f"count({quoted(name)})"
+        heats[top] = f"approx_top_k_accumulate(string({quoted(name)}), {tracked}) {present}"
+        merged = f"approx_top_k_combine({top}, {tracked})"
+        summaries[n] = f"sum({n})"
+        summaries[top] = f"approx_top_k_estimate({merged}, {math.ceil(2 / share)})"
     per_column = (
         record(column_name=literal(name), n=f"n{position}", top=f"top{position}")
         for position, name in enumerate(columns)
     )
     return (
-        df.agg(*named(**summaries))
+        df.selectExpr("*", _HEAT)
+        .groupBy("_heat")
+        .agg(*named(**heats))
+        # With a key, an empty table gives no row instead of a merge of no sketches.
+        .groupBy(*named(_all="_heat >= 0"))
+        .agg(*named(**summaries))
         .selectExpr(rows_of(per_column))
         .selectExpr("column_name", "n", "inline(top) AS (field_value, estimated_count)")
         .where(f"estimated_count >= {floor!r}D * n")

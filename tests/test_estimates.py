@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtledger.analysis.reach import players_between, publish_player_sketches
+from courtledger.models.features import career_serve_rates
 from courtledger.models.heights import estimated_heights
+from courtledger.models.length import LENGTH_MODEL, length_examples
 from courtledger.models.outcome import OUTCOME_MODEL, outcome_examples
 from courtledger.models.styles import serving_styles
 from courtledger.operators.sketches import frequent_values
@@ -158,6 +160,29 @@ def test_length_model(spark, data_dir):
         assert error <= 1.02 * (baseline - test.minutes).abs().mean()
 
 
+def test_the_length_model_holds_in_any_unit(spark, sample_dir, tmp_path):
+    matches = DataFolder(spark, sample_dir).matches.withColumn("minutes", F.expr("minutes * 4"))
+    examples = length_examples(matches)
+    train = examples.where("season <= 2018").toPandas().dropna()
+    test = LENGTH_MODEL.forecast(examples, str(tmp_path / "model")).toPandas().dropna()
+    baseline = least_squares(train, test, ["points"], "minutes")
+    error = (test.predicted_minutes - test.minutes).abs().mean()
+    assert error <= 1.02 * (baseline - test.minutes).abs().mean()
+
+
+@pytest.mark.parametrize(
+    "height", ["if(crc32(player_id) % 100 > 0, height / 2.54, height)", "height * 0.7"]
+)
+def test_height_estimates_hold_in_any_unit(spark, larger_sample_dir, height):
+    data = DataFolder(spark, larger_sample_dir)
+    found = estimated_heights(data.matches, data.players.withColumn("height", F.expr(height)))
+    rates = career_serve_rates(data.matches).select("player_id", "ace_rate")
+    known = found.join(rates, "player_id").toPandas().dropna()
+    baseline = least_squares(known, known, ["ace_rate"], "height")
+    error = (known.estimated_height - known.height).abs().mean()
+    assert len(known) >= 300 and error <= 1.02 * (baseline - known.height).abs().mean()
+
+
 def test_outcome_model(spark, data_dir):
     key = ["match_id", "player_a", "player_b", "a_won"]
     found = models.match_outcome_model(spark, data_dir)
