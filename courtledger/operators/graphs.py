@@ -6,7 +6,8 @@ costs one iteration at most and plans do not grow.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
 from itertools import count
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.functions.sql import named
+from courtledger.functions.sql import listed, named
 from courtledger.operators.frames import count_copies
 from courtledger.operators.joins import (
     Lookup,
@@ -24,51 +25,70 @@ from courtledger.operators.joins import (
     shuffle_partitions,
 )
 from courtledger.scratch import Workspace, materialize
+from courtledger.session import defaults
 
+# Lets a join on a part and a vertex use a table that is partitioned by the part alone.
+_JOIN_BY_PART = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
-class _ResidentGraph:
-    """A graph laid out once for many joins of its edges with a table of vertex values.
+# Parts land in partitions by hash, and several small ones even out better than one large one.
+_PARTS_PER_PARTITION = 4
 
-    Vertices are numbered, since numbers join faster than text. Large edge tables are cached,
-    partitioned and sorted by source, so an iteration shuffles the vertices to the edges and not
-    the reverse. The edges of a hub are dealt over several tasks.
+
+class ResidentGraph:
+    """A graph laid out once for many joins of its edges with the values of their ``ends``.
+
+    Vertices are numbered, since numbers join faster than text. A large edge table is cut into
+    parts by source, a hub's edges into several, and cached. A routing table says which parts need
+    which vertex, so an iteration sends values to the edges and never moves or sorts an edge.
     """
 
-    def __init__(self, vertices: DataFrame, edges: DataFrame, workspace: Workspace):
+    def __init__(
+        self, vertices: DataFrame, edges: DataFrame, ends: Sequence[str], workspace: Workspace
+    ):
         numbered = workspace.save(vertices.selectExpr("*", "monotonically_increasing_id() number"))
         self._numbers = numbered.select("id", "number")
         self.vertices = numbered.selectExpr("number AS id", "* EXCEPT (id, number)")
-        ends = (Lookup(self._numbers.toDF(end, f"{end}_number"), [end]) for end in ("src", "dst"))
-        edges = workspace.save(
-            look_up(edges, *ends)
+        both = (Lookup(self._numbers.toDF(end, f"{end}_number"), [end]) for end in ("src", "dst"))
+        self._edges = workspace.save(
+            look_up(edges, *both)
             .drop("src", "dst")
             .withColumnsRenamed({"src_number": "src", "dst_number": "dst"})
         )
-        self._edges = edges
-        self._saltings = {"src": Salting(["src"]), "dst": Salting(["dst"])}
-        if not fits_broadcast(edges):
-            by_src, by_dst = Salting.plan(edges, [["src"], ["dst"]])
-            self._saltings = {"src": by_src, "dst": by_dst}
-            self._edges = (
-                by_dst.deal(by_src.deal(edges, "xxhash64(dst)"), "xxhash64(src)")
-                .repartition(shuffle_partitions(edges.sparkSession), *by_src.keys)
-                .sortWithinPartitions(*by_src.keys)
-                .persist()
-            )
-
-    def __enter__(self) -> _ResidentGraph:
+        self._ends, self._routes, self._held = ends, None, ExitStack()
+
+    def __enter__(self) -> ResidentGraph:
+        if not fits_broadcast(self._edges):
+            spark = self._edges.sparkSession
+            (hubs,) = Salting.plan(self._edges, [["src"]])
+            n_parts = _PARTS_PER_PARTITION * shuffle_partitions(spark)
+            part = f"pmod(xxhash64({listed(hubs.keys)}), {n_parts}) AS part"
+            edges = hubs.deal(self._edges, "xxhash64(dst)").selectExpr(*self._edges.columns, part)
+            self._edges = self._cached(edges, "part")
+            needs = self._edges.selectExpr("part", f"explode(array({listed(self._ends)})) AS id")
+            self._routes = self._cached(needs.distinct(), "id")
+            self._held.enter_context(defaults(spark, _JOIN_BY_PART))
         return self
 
     def __exit__(self, *error) -> None:
-        self._edges.unpersist()
-
-    def with_values(self, vertices: DataFrame, value: str, *ends: str) -> DataFrame:
-        """The edges with the expression ``value`` of each named end, as ``<end>_value``."""
+        self._held.close()
+
+    def _cached(self, df: DataFrame, by: str) -> DataFrame:
+        cached = df.repartition(shuffle_partitions(df.sparkSession), by).persist()
+        self._held.callback(cached.unpersist)
+        # Spark relies on a cache's partitioning only once the cache is filled.
+        cached.count()
+        return cached
+
+    def with_values(self, vertices: DataFrame, value: str) -> DataFrame:
+        """The edges with the expression ``value`` of each of the ends, as ``<end>_value``."""
+        values, place = vertices.selectExpr("id", f"{value} AS value"), []
+        if self._routes is not None:
+            values = self._routes.join(values.hint("shuffle_hash"), "id").hint("shuffle_hash")
+            place = ["part"]
         joined = self._edges
-        for end in ends:
-            salting = self._saltings[end]
-            values = vertices.selectExpr(f"id AS {end}", f"{value} AS {end}_value")
-            joined = joined.join(salting.copy(values), salting.keys, "left")
+        for end in self._ends:
+            of_end = values.withColumnsRenamed({"id": end, "value": f"{end}_value"})
+            joined = joined.join(of_end, [*place, end], "left")
         return joined
 
     def with_own_ids(self, vertices: DataFrame) -> DataFrame:
@@ -97,14 +117,14 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
         links = workspace.save(count_copies(edges.select("src", "dst"), "n"))
         degrees = named(in_degree="sum(in_degree)", out_degree="sum(out_degree)")
         ends = links.selectExpr("stack(2, dst, n, 0L, src, 0L, n) AS (id, in_degree, out_degree)")
-        with _ResidentGraph(ends.groupBy("id").agg(*degrees), links, workspace) as graph:
+        with ResidentGraph(ends.groupBy("id").agg(*degrees), links, ["src"], workspace) as graph:
             size = max(graph.vertices.count(), 1)
             state = graph.vertices.withColumn("score", F.lit(1 / size))
             score = f"{(1 - damping) / size!r}D + {damping!r}D * (inflow + stranded / {size})"
             for _ in range(iterations):
                 stranded = state.selectExpr("sum(if(out_degree = 0, score, 0D))").scalar()
-                flows = graph.with_values(state, "try_divide(score, out_degree)", "src")
-                state = workspace.save(
+                flows = graph.with_values(state, "try_divide(score, out_degree)")
+                following = (
                     state.selectExpr("id", "in_degree", "out_degree", "0D AS flow")
                     .union(flows.selectExpr("dst", "0L", "0L", "n * src_value"))
                     .groupBy("id")
@@ -112,6 +132,7 @@ def pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFr
                     .withColumn("stranded", stranded)
                     .selectExpr("id", "in_degree", "out_degree", f"{score} AS score")
                 )
+                state = workspace.supersede(state, following)
             return materialize(graph.with_own_ids(state), "pagerank")
 
 
@@ -127,11 +148,12 @@ def bradley_terry(edges: DataFrame, iterations: int) -> DataFrame:
         record = named(wins="sum(n_out)", n_matches="sum(n)")
         exposure = "2 / (max(src_value) + 1) + sum(n / (src_value + dst_value))"
         update = named(strength=f"(sum(n_out) + 1) / ({exposure})")
-        with _ResidentGraph(meetings.groupBy(*vertex).agg(*record), meetings, workspace) as graph:
+        players = meetings.groupBy(*vertex).agg(*record)
+        with ResidentGraph(players, meetings, ["src", "dst"], workspace) as graph:
             state = graph.vertices.withColumn("strength", F.lit(1.0))
             for _ in range(iterations):
-                rated = graph.with_values(state, "strength", "src", "dst")
-                state = workspace.save(rated.groupBy(*vertex).agg(*record, *update))
+                rated = graph.with_values(state, "strength")
+                state = workspace.supersede(state, rated.groupBy(*vertex).agg(*record, *update))
             return materialize(graph.with_own_ids(state), "strengths")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from courtledger.functions.sql import all_present, listed, named, quoted
 from courtledger.operators.frames import small_table, union_all
 from courtledger.parallel import in_parallel
+from courtledger.scratch import materialize
 
 # Hot keys are spotted in a sample. It decides only which task joins a row, never the result.
 _PROBE_FRACTION = 0.02
@@ -182,6 +183,28 @@ def look_up(facts: DataFrame, *lookups: Lookup, spread_by: Sequence[str] = ()) -
     return joined.drop("_spread")
 
 
+def pair_up(left: DataFrame, right: DataFrame, share_rows: int = 64) -> DataFrame:
+    """An inner join on all common columns, for keys that have many rows on both sides.
+
+    Such a key gives far more rows than it takes, which no sample of the input shows. So its
+    ``right`` rows are dealt into shares of about ``share_rows``, each joined in a task of its own.
+    """
+    on = [name for name in left.columns if name in right.columns]
+    sizes = right.groupBy(*on).agg(*named(_n_shares=f"int(ceil(count(*) / {share_rows:d}))"))
+    crowded = Lookup(materialize(sizes.where("_n_shares > 1"), "crowded-keys"), on, "left")
+    if crowded.table.isEmpty():
+        return left.join(right, on)
+    n_shares, n_tasks = "coalesce(_n_shares, 1)", shuffle_partitions(left.sparkSession)
+
+    def shared(df: DataFrame, share: str) -> DataFrame:
+        dealt = look_up(df, crowded).selectExpr("* EXCEPT (_n_shares)", f"{share} AS _share")
+        return dealt.repartition(n_tasks, *on, "_share")
+
+    copied = shared(left, f"explode(sequence(0, {n_shares} - 1))")
+    cut = shared(right, f"int(pmod(xxhash64({listed(right.columns)}), {n_shares}))")
+    return copied.join(cut.hint("merge"), [*on, "_share"]).drop("_share")
+
+
 def join_as_of(
     facts: DataFrame, history: DataFrame, on: Sequence[str], fact_time: str, history_time: str
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from courtledger.functions.sql import all_present, listed, named, quoted, record, rows_of
-from courtledger.operators.joins import Lookup, look_up, shuffle_partitions
+from courtledger.operators.joins import Lookup, look_up, pair_up, shuffle_partitions
 from courtledger.scratch import Workspace
 
 MAX_EDITS = 2
@@ -43,18 +43,17 @@ def near_duplicates(df: DataFrame, identity: str, text: str, block: Sequence[str
     signed = _shared_signatures(texts, workspace)
     distance = f"levenshtein(text_a, text_b, {MAX_EDITS}) AS distance"
     close = (
-        signed.toDF("block", "text_a", "signature")
-        .join(signed.toDF("block", "text_b", "signature"), ["signature", "block"])
+        pair_up(*(signed.toDF("block", side, "signature") for side in ("text_a", "text_b")))
         .where("text_a < text_b")
         .selectExpr("block", "text_a", "text_b", distance)
         .where("distance >= 0")
         .distinct()
         .union(texts.selectExpr("block", "text", "text", "0"))
     )
+    left = pair_up(workspace.save(close), entries.toDF("a", "text_a", "block"))
     return (
-        close.join(entries.toDF("a", "text_a", "block"), ["block", "text_a"])
-        .join(entries.toDF("b", "text_b", "block"), ["block", "text_b"])
-        .where("a != b")
+        pair_up(left, entries.toDF("b", "text_b", "block"))
+        .where("a < b OR a > b AND distance > 0")
         .groupBy(*named(id_a="least(a, b)", id_b="greatest(a, b)"))
         .agg(*named(distance="min(distance)"))
     )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
+        self._paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
         self.folder = new_folder(spark, label)
         self._file_system, self._location = files.resolve(spark, self.folder)
         self._file_system.mkdirs(self._location)
@@ -60,7 +62,16 @@ class Workspace:
         path = f"{self.folder}/{uuid.uuid4().hex}"
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet(path, partitionBy=partition_by, compression="zstd")
-        return self._spark.read.schema(df.schema).parquet(path)
+        saved = self._spark.read.schema(df.schema).parquet(path)
+        self._paths[saved] = path
+        return saved
+
+    def supersede(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Save ``new``, which may read ``old``, and then remove ``old`` if it was saved here."""
+        saved = self.save(new)
+        if path := self._paths.pop(old, None):
+            self._file_system.delete(files.resolve(self._spark, path)[1], True)
+        return saved
 
     def move(self, source: str, target: str) -> None:
         """Rename an entry of this workspace; both paths are relative to its folder."""

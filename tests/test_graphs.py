@@ -6,7 +6,13 @@ from collections import Counter
 import pytest
 
 from courtledger.operators.frames import small_table
-from courtledger.operators.graphs import bradley_terry, connected_components, pagerank
+from courtledger.operators.graphs import (
+    ResidentGraph,
+    bradley_terry,
+    connected_components,
+    pagerank,
+)
+from courtledger.scratch import Workspace
 from tests.support import assert_rows
 
 
@@ -44,6 +50,23 @@ def test_bradley_terry(spark, as_if_large, edges):
     assert_rows(found, [(p, wins[p], played[p], strength[p]) for p in strength])
 
 
+def test_an_iteration_neither_moves_nor_sorts_the_edges(spark, as_if_large, edges):
+    def steps_over_edges(node) -> set[str]:
+        children = (node.children().apply(n) for n in range(node.children().size()))
+        own = {node.nodeName()} if "weight" in node.output().toString() else set()
+        return own.union(*map(steps_over_edges, children))
+
+    table = small_table(spark, edges, "src int, dst int").selectExpr("*", "src % 7 AS weight")
+    with (
+        Workspace(spark, "graph") as workspace,
+        ResidentGraph(spark.range(3000), table, ["src", "dst"], workspace) as graph,
+    ):
+        valued = graph.with_values(graph.vertices, "id + 1")
+        assert len(valued.collect()) == len(edges)
+        steps = steps_over_edges(valued._jdf.queryExecution().executedPlan().initialPlan())
+    assert "ShuffledHashJoin" in steps and not steps & {"Exchange", "Sort"}
+
+
 @pytest.mark.parametrize("last_links", [0, 50, 1000])
 def test_components_follow_long_chains(spark, last_links):
     vertices = random.Random(8).sample(range(400), 400)

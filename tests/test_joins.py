@@ -3,9 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtledger.operators.frames import small_table
-from courtledger.operators.joins import Lookup, fits_broadcast, join_as_of, look_up
+from courtledger.operators.joins import Lookup, fits_broadcast, join_as_of, look_up, pair_up
 from tests.support import assert_rows, largest_partition_share, plan_of, rows_of
 
 
@@ -54,6 +55,13 @@ def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark, fact
     assert fits_broadcast(stored.where("key < 100"))
 
 
+def test_the_pairs_of_one_crowded_key_are_spread_over_tasks(spark):
+    people = spark.range(2003).selectExpr("id", "if(id < 2000, 'common', 'rare') AS name")
+    pairs = pair_up(people.toDF("a", "name"), people.toDF("b", "name"))
+    sizes = [n for _, n in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2000**2 + 3**2 and max(sizes) < sum(sizes) / 3
+
+
 def test_as_of_join_takes_the_latest_entry_that_is_not_later(as_if_large, spark):
     chance = random.Random(2)
     keys, times = ["hot"] * 6 + ["a", "b", "unlisted", None], [None, *range(30)]
