@@ -23,6 +23,7 @@ from courtledger.session import build_session
 from courtledger.sources.data_folder import REMOVAL_KEYS_SCHEMA
 from courtledger.sources.jdbc import ExternalDatabase
 from courtledger.sources.season_files import SeasonFiles
+from courtledger.warehouse import repair as repairing
 from courtledger.warehouse.batches import OWN_BIRTH_YEAR_JOBS, STANDARD_JOBS
 from courtledger.warehouse.database import Warehouse
 from courtledger.warehouse.deleting import delete_listed, delete_season
@@ -57,7 +58,7 @@ def audit(spark: SparkSession, options: argparse.Namespace) -> int:
     """List the malformed lines of the season files; exit with 1 if there are any."""
     scan = _season_files(options).scan(spark)
     malformed = scan.malformed.select("file_name", "line_no", "problem")
-    malformed.orderBy("file_name", "line_no").show(_SHOWN_ROWS, truncate=False)
+    _deliver(malformed.orderBy("file_name", "line_no"), options)
     return int(not malformed.isEmpty())
 
 
@@ -78,6 +79,14 @@ def check(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(bool(broken))
 
 
+def repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy the usable rows to a new database beside this one, and quarantine the others there."""
+    damaged = _warehouse(spark, options).open()
+    repaired = replace(damaged, name=options.new_database)
+    repairing.repair(damaged, repaired)
+    repairing.outcome_counts(repaired).groupBy("table_name", "outcome").sum("n_rows").show()
+
+
 def report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the joined matches, their profiles and both serve studies to a folder."""
     contents(write_report(_warehouse(spark, options).open(), options.output)).show(truncate=False)
@@ -155,11 +164,12 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(create, store)
-    command(audit, files)
+    command(audit, files, result)
     loading = command(load, files, store)
     loading.add_argument("--resume", action="store_true", help="keep seasons that are complete")
     loading.add_argument("--own-birth-years", action="store_true", help="estimate them per player")
     command(check, store)
+    command(repair, store).add_argument("new_database", help="name of the repaired database")
     command(report, store, output)
     command(charts, store, output)
     command(findings, files, store, output)

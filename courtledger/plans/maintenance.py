@@ -13,7 +13,7 @@ from courtledger.schema import DIMENSIONS, FACTS, MATCHES, TABLES, TableSpec
 from courtledger.scratch import materialize
 from courtledger.sources.data_folder import DataFolder
 from courtledger.sources.jdbc import ExternalDatabase, embedded_database, same_text
-from courtledger.warehouse import changes, deleting, keys, totals
+from courtledger.warehouse import changes, deleting, keys, repair, totals
 
 JDBC_URL_SETTING = "spark.courtledger.jdbc.url"
 
@@ -94,6 +94,13 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return deleting.delete_listed(copied_warehouse(data), data.removal_keys)
 
 
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the damaged tables so that all rules hold, and tell what became of each id's rows."""
+    warehouse = new_warehouse(spark, provenance=False)
+    repair.repair(DataFolder(spark, data_dir, prefix="damaged_"), warehouse)
+    return repair.outcome_counts(warehouse)
+
+
 def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every delivered match and ranking an id that reloads of other seasons leave alone."""
     return keys.repeatable_ids(DataFolder(spark, data_dir).season_rows)

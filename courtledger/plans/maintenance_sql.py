@@ -1,6 +1,12 @@
 """What the maintenance jobs return, in DuckDB SQL."""
 
-from courtledger.plans.shared_sql import DELIVERED_SIDES, MATCH_STATISTICS, batches, stacked
+from courtledger.plans.shared_sql import (
+    DELIVERED_SIDES,
+    MATCH_STATISTICS,
+    batches,
+    stacked,
+    too_long,
+)
 
 _WIDTHS = {"tournaments": 6, "players": 6, "matches": 28, "rankings": 6}
 
@@ -88,3 +94,65 @@ MIRRORED_SEASONS = """
     LEFT JOIN stored_rankings r
         ON r.season = m.season AND r.tourney_id = m.tourney_id AND r.player_id = winner_id
     GROUP BY m.season"""
+
+
+def _repaired(name: str, first: str, key: str, invalid: str, **parents: str) -> str:
+    content = "*" if first == key else f"* EXCLUDE ({first})"
+    orphan = " OR ".join(
+        f"{column} NOT IN (SELECT row_id FROM {parent} WHERE outcome = 'kept')"
+        for column, parent in parents.items()
+    )
+    return f"""ranked_{name} AS MATERIALIZED (
+        SELECT *, row_number() OVER (PARTITION BY content ORDER BY {first}) AS nth
+        FROM (SELECT *, struct_pack(*COLUMNS({content})) AS content
+              FROM damaged_{name} WHERE ({invalid}) IS NOT TRUE)),
+    {name} AS (
+        SELECT {first}::VARCHAR AS row_id, 'invalid' AS outcome FROM damaged_{name} WHERE {invalid}
+        UNION ALL SELECT {first}::VARCHAR, 'repeat' FROM ranked_{name} WHERE nth > 1
+        UNION ALL SELECT {first}::VARCHAR, CASE
+            WHEN count(*) OVER (PARTITION BY {first}) > 1
+              OR count(*) OVER (PARTITION BY {key}) > 1 THEN 'conflict'
+            WHEN {orphan or "false"} THEN 'orphan' ELSE 'kept' END
+        FROM ranked_{name} WHERE nth = 1)"""
+
+
+_REPAIRS = (
+    _repaired(
+        "tournaments",
+        "tourney_id",
+        "tourney_id",
+        "tourney_id || tourney_name IS NULL OR "
+        + too_long(tourney_id=255, tourney_name=255, tourney_level=255, surface=255),
+    ),
+    _repaired(
+        "players",
+        "player_id",
+        "player_id",
+        "player_id || name || ioc IS NULL OR hand NOT IN ('R', 'L', 'A', 'U') OR "
+        + too_long(player_id=15, name=255, ioc=5),
+    ),
+    _repaired(
+        "matches",
+        "match_id",
+        "season, tourney_id, match_num",
+        "tourney_id || match_id || season || match_num || winner_id || loser_id IS NULL OR "
+        + too_long(tourney_id=255, winner_id=15, loser_id=15, score=255, round=50),
+        tourney_id="tournaments",
+        winner_id="players",
+        loser_id="players",
+    ),
+    _repaired(
+        "rankings",
+        "ranking_id",
+        "season, tourney_id, player_id",
+        "tourney_id || ranking_id || season || player_id IS NULL OR "
+        + too_long(tourney_id=255, player_id=15),
+        tourney_id="tournaments",
+        player_id="players",
+    ),
+)
+
+REPAIR_OUTCOMES = f"WITH {', '.join(_REPAIRS)} " + stacked(
+    f"SELECT '{name}' AS table_name, row_id, outcome, count(*) AS n_rows FROM {name} GROUP BY ALL"
+    for name in _WIDTHS
+)

@@ -19,16 +19,20 @@ REMOVAL_KEYS_SCHEMA = "kind string, removed_id string"
 
 @dataclass(frozen=True)
 class DataFolder(MatchTables):
-    """Reads ``<path>/<table>.parquet`` with declared schemas, so opening a table runs no job."""
+    """Reads ``<path>/<table>.parquet`` with declared schemas, so opening a table runs no job.
+
+    The names of the four warehouse tables start with ``prefix``.
+    """
 
     spark: SparkSession
     path: str
+    prefix: str = "stored_"
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self._read(f"stored_{spec.name}", ddl(spec.fields))
+        return self._read(self.prefix + spec.name, ddl(spec.fields))
 
     def delivery(self, name: str, source: SeasonSource) -> DataFrame:
         """The table ``name``, which holds delivered rows of any seasonal source."""

@@ -23,7 +23,7 @@ SCHEMAS = {
     "ranking_lists": RANKING_LIST_FILES.delivery_schema,
     "player_register": data_folder.PLAYER_REGISTER_SCHEMA,
     "removal_keys": data_folder.REMOVAL_KEYS_SCHEMA,
-    **{f"stored_{spec.name}": ddl(spec.fields) for spec in TABLES},
+    **{f"{s}_{spec.name}": ddl(spec.fields) for spec in TABLES for s in ("stored", "damaged")},
 }
 _ARROW_TYPES = dict(
     string=pa.string(), int=pa.int32(), bigint=pa.int64(), double=pa.float64(), date=pa.date32()
@@ -87,6 +87,7 @@ FAULTS = {
     2002: dict(loser_rank=None),
     2003: dict(draw_size=32.2),
     2006: dict(w_ace=2147483647.5),
+    2007: dict(winner_hand="X", winner_ioc="ITALIA", winner_id="twice"),
     2008: dict(winner_id="x" * 16, loser_ioc=None),
     2009: dict(tourney_date="00000101", tourney_id="year zero"),
     2010: dict(tourney_date="20100106\n", tourney_id="line end"),
@@ -107,6 +108,7 @@ def _season_rows() -> list[dict]:
         delivered(2023, 1, 20, 21, tourney_id="2005-1", tourney_date="20221231", surface=None),
         delivered(2023, 1, 22, 22, tourney_id="self", tourney_date=None, winner_age=None),
         delivered(2023, 1, tourney_id="ancient", tourney_date="15821010"),
+        delivered(2023, 77, winner_age=1e12),
         delivered(2011, 1, winner_age=None, loser_age=None, winner_ioc="\U0001f3be" * 5 + "   "),
     ]
     return rows
@@ -158,6 +160,8 @@ def _season_lines() -> list[tuple]:
         "late/old_tour_matches_2019.csv": [head, changed()],
         "late/tour_matches_2019.csv.bak": [head, changed()],
         "notes.txt": ["zeta,Alpha", "text"],
+        "deep/" * 60 + "notes.txt": ["zeta", "text"],
+        "deep/" * 60 + "tour_matches_2014.csv": [head, csv_line(delivered(2014, 8, minutes="1e2"))],
     }
     return [(name, n, text) for name, lines in files.items() for n, text in enumerate(lines, 1)]
 
@@ -204,11 +208,30 @@ def _stored(chance: random.Random) -> dict[str, list]:
     }
 
 
+def _damaged(stored: dict[str, list]) -> dict[str, list]:
+    """The stored tables with lost rows, and with copies that are exact or have a cell replaced."""
+    chance, damaged = random.Random(6), {}
+    replacements = dict(string=[None, "", "x" * 300, "R" + " " * 300, "unknown"], date=[None])
+    for spec in TABLES:
+        rows = [
+            row if isinstance(row, dict) else dict(zip(spec.columns, row, strict=True))
+            for row in stored[f"stored_{spec.name}"][:-1]
+        ]
+        for row in chance.sample(rows, len(rows) // 4):
+            field = chance.choice([spec.fields[0], *spec.fields[:6]])
+            value = chance.choice(replacements.get(field.dtype, [None, -1, -len(rows)]))
+            rows += [row] * chance.randrange(2) + [row | {field.name: value}] * chance.randint(1, 2)
+        damaged[f"damaged_{spec.name}"] = rows
+    return damaged
+
+
 def tables() -> dict[str, list]:
     chance = random.Random(4)
     days = ["20180106", "20180107", "20171231", "20180230", "2018016", None, "20210105"]
+    stored = _stored(chance)
     return {
-        **_stored(chance),
+        **stored,
+        **_damaged(stored),
         "season_rows": _season_rows(),
         "season_lines": _season_lines(),
         "ranking_lists": [

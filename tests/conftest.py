@@ -10,7 +10,7 @@ import pytest
 from courtledger.session import build_session
 from courtledger.warehouse.database import Warehouse
 from tests import awkward_data
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
 # The tests run thousands of tiny jobs, for which the optimising compiler never pays off.
 QUICK_START_OPTIONS = [
@@ -74,12 +74,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make Spark plan small tables as it would huge ones: no broadcasts, no merged partitions."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -8,6 +8,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# Makes Spark plan small tables as it would huge ones: no broadcasts, no merged partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def duck(data_dir: str, statement: str) -> pa.Table:
     """Run DuckDB SQL with every table of the folder as a view."""

@@ -39,6 +39,13 @@ def test_a_whole_session(spark, tmp_path, capsys):
     assert not list((tmp_path / "store").iterdir())
 
 
+def test_an_audit_writes_every_malformed_line(spark, tmp_path):
+    # All lines are corrupted on purpose.
+    files = golden.write_files(tmp_path / "files", {2019: ['"open'] * 500})
+    assert main(["audit", files, "--output", str(tmp_path / "found")]) == 1
+    assert pd.read_parquet(tmp_path / "found").line_no.tolist() == list(range(2, 502))
+
+
 def test_a_ready_made_job_runs_by_name(spark, awkward_dir, tmp_path):
     output = tmp_path / "line"
     assert main(["job", "studies.first_serve_effect", awkward_dir, "--output", str(output)]) == 0

@@ -20,7 +20,7 @@ from courtledger.plans import (
     studies,
     studies_sql,
 )
-from tests.support import assert_matches_sql, plan_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of
 
 STATEMENTS = {
     loads.load_rankings: loads_sql.RANKINGS_AFTER_LOAD,
@@ -46,6 +46,7 @@ STATEMENTS = {
     maintenance.warehouse_sql_query: maintenance_sql.TITLES_BY_COUNTRY,
     maintenance.delete_season: maintenance_sql.SEASONS_AFTER_DELETION,
     maintenance.cascade_delete: maintenance_sql.DELETED_ROWS,
+    maintenance.repair_warehouse: maintenance_sql.REPAIR_OUTCOMES,
     maintenance.assign_surrogate_keys: maintenance_sql.REPEATABLE_IDS,
     maintenance.reload_change_report: maintenance_sql.RELOAD_CHANGES,
     maintenance.sync_external_database: maintenance_sql.MIRRORED_SEASONS,
@@ -133,10 +134,13 @@ def check(spark, data_dir, job):
 def running_checks(request, spark):
     """All selected checks, run side by side: on small tables one job keeps only one core busy."""
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    sessions = {"small": spark, "large": spark.newSession()}
+    for name, value in AS_IF_LARGE.items():
+        sessions["large"].conf.set(name, value)
     pool = ThreadPoolExecutor(6)
     yield {
-        (case["data"], case["job"]): pool.submit(
-            check, spark, request.getfixturevalue(case["data"]), case["job"]
+        (case["data"], case["plan"], case["job"]): pool.submit(
+            check, sessions[case["plan"]], request.getfixturevalue(case["data"]), case["job"]
         )
         for case in selected
     }
@@ -144,6 +148,14 @@ def running_checks(request, spark):
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-@pytest.mark.parametrize("data", ["awkward_dir", "sample_dir", "empty_dir"])
-def test_job_matches_sql(running_checks, data, job):
-    running_checks[data, job].result()
+@pytest.mark.parametrize(
+    ("data", "plan"),
+    [
+        ("awkward_dir", "small"),
+        ("awkward_dir", "large"),
+        ("sample_dir", "small"),
+        ("empty_dir", "small"),
+    ],
+)
+def test_job_matches_sql(running_checks, data, plan, job):
+    running_checks[data, plan, job].result()

@@ -6,17 +6,20 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtledger.analysis import studies
 from courtledger.analysis.careers import publish_player_seasons
 from courtledger.analysis.detail import joined_matches
 from courtledger.analysis.report import write_report
 from courtledger.operators.frames import small_table
+from courtledger.quality.delivery import refusals
 from courtledger.quality.stored import integrity
 from courtledger.schema import MATCHES, PLAYERS, RANKINGS, TABLES, TOURNAMENTS
+from courtledger.seasons import seasons_of
 from courtledger.sources.data_folder import REMOVAL_KEYS_SCHEMA, DataFolder
 from courtledger.sources.season_files import SeasonFiles
-from courtledger.warehouse.batches import MATCH_JOB, OWN_BIRTH_YEAR_PLAYER_JOB
+from courtledger.warehouse.batches import MATCH_JOB, OWN_BIRTH_YEAR_PLAYER_JOB, STANDARD_JOBS
 from courtledger.warehouse.changes import append_new_matches
 from courtledger.warehouse.database import Warehouse
 from courtledger.warehouse.deleting import delete_listed, delete_season
@@ -24,9 +27,11 @@ from courtledger.warehouse.keys import repeatable_ids
 from courtledger.warehouse.loading import load_rows, load_season_files, reload_with_cascade
 from courtledger.warehouse.quarantine import load_with_quarantine, quarantine_table
 from courtledger.warehouse.ranking_lists import RANKING_LIST_FILES, SEASON_END_JOB
-from courtledger.warehouse.validation import Violation
+from courtledger.warehouse.repair import outcome_counts, repair
+from courtledger.warehouse.validation import Violation, validated, with_first_broken_rule
 from tests import golden
-from tests.support import assert_rows, plan_of, rows_of
+from tests.failures import REWRITE_STEPS, dying_rewrites
+from tests.support import assert_rows, plan_of, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -189,17 +194,82 @@ def test_a_failed_write_leaves_the_stored_rows(loaded, copy):
     assert content(copy.create()) == content(loaded)
 
 
-def test_a_rewrite_that_died_halfway_is_finished_on_the_next_start(spark, copy, monkeypatch):
-    players = copy.table(PLAYERS)
+@pytest.mark.parametrize("step", REWRITE_STEPS)
+def test_a_deletion_that_died_at_any_step_can_simply_be_repeated(spark, copy, step):
+    removals = small_table(spark, [("player", "002")], REMOVAL_KEYS_SCHEMA)
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        for _ in range(2):
+            with dying_rewrites(step), pytest.raises(Exception, match="died"):
+                delete_listed(copy, removals)
+            assert copy.players.count() == (5 if step == "catalog" else 6)
+            assert spark.table(f"{copy.name}.players").count() == 6
+        delete_listed(copy, removals)
+    assert sizes(copy) == [3, 5, 7, 3] and spark.table(f"{copy.name}.players").count() == 5
+    assert_rows(integrity(copy).where("n_rows > 0"), [])
+
+
+@pytest.mark.parametrize("step", REWRITE_STEPS)
+def test_an_upsert_that_died_at_any_step_can_simply_be_repeated(spark, loaded, copy, step):
+    news = loaded.players.where("player_id < '003'").replace({"001": "007", "Player B": "New"})
+    with dying_rewrites(step), pytest.raises(Exception, match="died"):
+        copy.table(PLAYERS).upsert(news)
+    copy.table(PLAYERS).upsert(news)
+    expected = rows_of(loaded.players.where("player_id != '002'").union(news))
+    assert_rows(copy.players, expected)
+    assert_rows(spark.table(f"{copy.name}.players").drop("source_season"), expected)
+
+
+def test_every_rule_that_a_row_breaks_is_reported(rows):
+    spoilt = rows.replace("ITA", "ITALIA").replace(list("RLAU"), list("XXXX"))
+    found = refusals(spoilt).where("season = 2019").select("table_name", "rule", "n_rows")
+    assert_rows(found, [("players", "domain:hand", 3), ("players", "length:ioc", 1)])
+
+
+@pytest.mark.parametrize("job", STANDARD_JOBS, ids=lambda job: job.table.name)
+def test_a_batch_shows_a_broken_rule_exactly_in_the_refused_seasons(spark, awkward_dir, job):
+    delivery = DataFolder(spark, awkward_dir).season_rows
+    shown = with_first_broken_rule(job.transform(delivery), job.table)
+    with validated(delivery, [job]) as gate:
+        refused = {violation.season for violation in gate.report.violations}
+    assert seasons_of(shown.where("broken_rule IS NOT NULL")) == refused
+    assert not shown.where("broken_rule = 'unique'").isEmpty()
+
+
+def test_absurd_ages_reject_no_row(rows, warehouse):
+    ancient = rows.withColumns({f"{side}_age": F.lit(1e12) for side in ("winner", "loser")})
+    outcomes = load_with_quarantine(ancient, warehouse)
+    assert_rows(outcomes.select("outcome").distinct(), [("loaded",)])
+    assert sizes(warehouse) == [3, 6, 9, 6]
+
+
+def test_a_repair_sets_aside_what_is_unusable_and_then_keeps_everything(spark, copy):
+    players = [("001", "Twin", "R", "ESP"), ("007", "Long", "R", "ITALIA")]
+    columns = "player_id string, name string, hand string, ioc string"
+    copy.table(PLAYERS).append(small_table(spark, players, columns))
+    copy.table(RANKINGS).append(copy.rankings.where("player_id = '004'").drop("ranking_id"))
+    n_matches = copy.matches.where("'001' IN (winner_id, loser_id)").count()
+    once, twice = (Warehouse(spark, copy.root, f"{copy.name}_{n}") for n in (1, 2))
+    repair(copy, once)
+    rejected = outcome_counts(once).where("outcome != 'kept'")
+    assert_rows(
+        rejected.groupBy("table_name", "outcome").sum("n_rows"),
+        [
+            ("players", "conflict", 2),
+            ("players", "invalid", 1),
+            ("rankings", "repeat", 1),
+            ("rankings", "orphan", 1),
+            ("matches", "orphan", n_matches),
+        ],
+    )
+    repair(once, twice)
+    assert content(twice) == content(once)
 
-    def die(table, rows, overwrite):
-        rows.where("raise_error('died') IS NULL").write.insertInto(table.name, overwrite=overwrite)
 
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="died"):
-        patch.setattr(type(players), "_insert", die)
-        players.delete_keys(small_table(spark, [("004",)], "player_id string"))
-    assert copy.players.isEmpty()
-    assert copy.create().players.count() == 5
+def test_a_statement_leaves_the_callers_views_alone(spark, loaded):
+    spark.range(2).createTempView("players")
+    assert loaded.sql("SELECT * FROM players").count() == 6
+    assert spark.table("players").columns == ["id"] and not spark.catalog.tableExists("matches")
+    spark.catalog.dropTempView("players")
 
 
 def test_appending_binds_by_name_and_a_second_run_adds_nothing(loaded, rows, copy):
