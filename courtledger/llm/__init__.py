@@ -3,10 +3,3 @@
 Operators take a DataFrame of documents with an integer ``doc_id`` and a ``text``. Other columns
 pass through, except that a column named like one of an operator's results is replaced by it.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so it need not be installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -60,7 +60,7 @@ def _count_words(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _draws(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each ``original`` row with its source's ``key``, ``size``, ``priority`` and random ``lot``."""
+    """Each ``original`` row with its source's ``key``, ``size``, ``priority`` and ``lot``."""
     original = docs.selectExpr("text", "struct(*) AS original")
     sized = computed(original, _count_words, "size bigint")
     # Seen from the priority's SQL, the row has its own columns and its size.

@@ -120,7 +120,8 @@ def test_odd_rows(spark, odd_docs):
 
 def test_empty_tables(spark, no_docs):
     assert flag_contamination(no_docs, benchmark(spark, [(1, prose(9, 1))])).count() == 0
-    assert drop_contaminated(documents(spark, [(1, prose(9, 1))]), benchmark(spark, [])).count() == 1
+    docs = documents(spark, [(1, prose(9, 1))])
+    assert drop_contaminated(docs, benchmark(spark, [])).count() == 1
 
 
 def test_the_sample_documents_that_quote_an_item_are_flagged(spark, sample_dir):

@@ -92,7 +92,9 @@ def test_close_sets_take_their_answers_from_one_search(monkeypatch):
     assert searched == {0}
 
 
-@pytest.mark.parametrize("rule", [Similarity(), Similarity(tile_shingles=500), Similarity(2, 90, 900)])
+@pytest.mark.parametrize(
+    "rule", [Similarity(), Similarity(tile_shingles=500), Similarity(2, 90, 900)]
+)
 def test_groups_equal_those_of_all_pairs(spark, as_if_large, texts, rule):
     sets = [shingles(text, rule.width) for text in texts]
     lowest = list(range(len(sets)))
@@ -140,7 +142,7 @@ def test_a_large_group_of_near_copies_is_dealt_once_into_small_tiles(spark, monk
 
 
 def test_odd_rows(odd_docs):
-    found = duplicate_groups(odd_docs).select("doc_id", "n_shingles", "component_id", "component_size")
+    found = duplicate_groups(odd_docs).drop("key", "first")
     assert_rows(found, [(n, len(shingles(text)), n, 1 + (n == 9)) for n, text, *_ in ODD_ROWS])
     kept = drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns

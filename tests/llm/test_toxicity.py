@@ -67,7 +67,8 @@ def test_odd_rows(odd_docs, model):
 
 def test_odd_examples_can_be_learned_from(odd_docs):
     fitted = fit_toxicity(odd_docs.selectExpr("text", "int(doc_id = 9) AS label"))
-    assert_rows(score_toxicity(odd_docs, fitted).where("predicted = 1").select("doc_id"), [(9,)] * 2)
+    rejected = score_toxicity(odd_docs, fitted).where("predicted = 1")
+    assert_rows(rejected.select("doc_id"), [(9,)] * 2)
 
 
 @pytest.mark.parametrize(("rows", "score"), [([], 0.1), ([("a b", 0)], 0.05), ([("", 1)], 0.55)])
