@@ -84,12 +84,12 @@ BIRTH_YEARS = f"""WITH {DELIVERED_SIDES},
     estimates AS (
         SELECT *, count(born) OVER (PARTITION BY season, player_id, born) AS own_votes,
                count(born) OVER (PARTITION BY season, born) AS all_votes
-        FROM (SELECT season, player_id, (season - floor(age))::INT AS born FROM delivered_sides)),
+        FROM (SELECT season, player_id, season - floor(age) AS born FROM delivered_sides)),
     seasons AS (
-        SELECT season, first(born ORDER BY all_votes DESC, born) AS season_birth_year
+        SELECT season, first(born ORDER BY all_votes DESC, born)::INT AS season_birth_year
         FROM estimates GROUP BY season)
     SELECT season, player_id, count(born) AS n_estimates,
-           first(born ORDER BY own_votes DESC, born) AS player_birth_year, season_birth_year
+           first(born ORDER BY own_votes DESC, born)::INT AS player_birth_year, season_birth_year
     FROM estimates JOIN seasons USING (season) WHERE player_id IS NOT NULL GROUP BY ALL"""
 
 _PRESTIGE_STEPS = ", ".join(
