@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 from pathlib import Path
@@ -75,14 +77,16 @@ class _WordEncoder:
         return "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
 
     def _encode_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        model, spelling, ids, bounds = self._tokenizer.model, self._spelling, [], [0]
-        for word in words.to_numpy(zero_copy_only=False):
+        model, spelling = self._tokenizer.model, self._spelling
+        ids, bounds = array("I"), array("q", [0])
+        slices = (piece.to_numpy(zero_copy_only=False) for piece in arrays.pieces(words))
+        for word in chain.from_iterable(slices):
             stem = word.rstrip(_SIGNS)
             for part in (stem, word[len(stem) :]):
                 if part:
-                    ids += [token.id for token in model.tokenize(part.translate(spelling))]
+                    ids.fromlist([token.id for token in model.tokenize(part.translate(spelling))])
             bounds.append(len(ids))
-        return np.array(ids, np.uint32), np.array(bounds)
+        return np.asarray(ids, np.uint32), np.asarray(bounds, np.int64)
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words and their bounds."""
@@ -107,25 +111,27 @@ class _WordMemo:
         self._words = pa.array([], pa.string())
         self._ids, self._bounds = _encode(tokenizer, self._words)
 
-    def encode(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Ids and bounds, for one slice of the texts after the other."""
+    def _number(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Add the texts' new words, and give each slice's word numbers and its texts' bounds."""
         words, text_bounds = zip(*map(_split, arrays.pieces(texts)), strict=True)
         # The known words come first and so keep their numbers.
         coded = pa.chunked_array([self._words, *words]).dictionary_encode().combine_chunks()
-        new_ids, new_bounds = self._encoder.encode(coded.dictionary[len(self._words) :])
-        ids = np.concatenate([self._ids, new_ids])
-        bounds = np.concatenate([self._bounds, len(self._ids) + new_bounds[1:]])
         cuts = np.cumsum([len(self._words), *map(len, words)])
-        numbers = np.split(coded.indices.to_numpy(), cuts)[1:-1]
+        self._words = coded.dictionary
+        return list(zip(np.split(coded.indices.to_numpy(), cuts)[1:-1], text_bounds, strict=True))
 
-        self._words, self._bounds = coded.dictionary[:_MEMO_WORDS], bounds[: _MEMO_WORDS + 1]
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids and bounds, for one slice of the texts after the other."""
+        slices = self._number(texts)
+        pa.default_memory_pool().release_unused()
+        new_ids, new_bounds = self._encoder.encode(self._words[len(self._bounds) - 1 :])
+        ids = np.concatenate([self._ids, new_ids])
+        bounds = np.concatenate([self._bounds, len(self._ids) + new_bounds[1:]])
+        self._words, self._bounds = self._words[:_MEMO_WORDS], bounds[: _MEMO_WORDS + 1]
         self._ids = ids[: self._bounds[-1]]
-        slices = []
-        for chosen, own_bounds in zip(numbers, text_bounds, strict=True):
-            starts, stops = bounds[chosen], bounds[1:][chosen]
-            token_bounds = arrays.bounds_of(stops - starts)[own_bounds]
-            slices.append((ids[arrays.ranges(starts, stops)], token_bounds))
-        return slices
+        for numbers, text_bounds in slices:
+            starts, stops = bounds[numbers], bounds[1:][numbers]
+            yield ids[arrays.ranges(starts, stops)], arrays.bounds_of(stops - starts)[text_bounds]
 
 
 class _Encoder:
