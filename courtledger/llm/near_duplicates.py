@@ -44,19 +44,26 @@ class Similarity:
     """Two documents link if their shingle sets overlap in ``percent`` of their union.
 
     Words lie between ASCII white space, with A to Z in lower case. A shingle is ``width``
-    consecutive words, or all the words of a shorter text. ``tile_shingles`` sizes the work that a
-    task holds at once, and never changes a result.
+    consecutive words, or all the words of a shorter text. A task joins blocks of about
+    ``tile_shingles`` shingles and ``tile_sets`` sets at most; neither ever changes a result.
     """
 
     width: int = 5
     percent: int = 80
     tile_shingles: int = 250_000
+    tile_sets: int = 256
 
     def __post_init__(self) -> None:
         if self.width < 1 or not 0 < self.percent <= 100:
             raise ValueError("width must be positive, and percent between 1 and 100.")
 
 
+def _n_blocks(rule: Similarity, counted: str = "true") -> str:
+    """The aggregate that tells how many blocks the ``counted`` sets of a group fill."""
+    by_shingles = f"sum(if({counted}, n_shingles, 0)) / {rule.tile_shingles:d}"
+    return f"int(ceil(greatest({by_shingles}, count_if({counted}) / {rule.tile_sets:d})))"
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted, distinct shingle hashes of each text."""
     data, cuts = arrays.flat_bytes(texts)
@@ -240,10 +247,7 @@ def _open_tiles(places: DataFrame, rule: Similarity, workspace: Workspace) -> Da
         ]
     )
     cast = places.selectExpr("*", roles).where("applies")
-    blocks = named(
-        n_probing=f"int(ceil(sum(if(probing, n_shingles, 0)) / {rule.tile_shingles:d}))",
-        n_probed=f"int(ceil(sum(if(probing, 0, n_shingles)) / {rule.tile_shingles:d}))",
-    )
+    blocks = named(n_probing=_n_blocks(rule, "probing"), n_probed=_n_blocks(rule, "NOT probing"))
     grids = workspace.save(
         cast.groupBy("anchor", "family").agg(*blocks).where("n_probing > 0 AND n_probed > 0")
     )
@@ -266,16 +270,10 @@ def _components(places: DataFrame, rule: Similarity, workspace: Workspace) -> Da
     A crowded anchor is first cut into blocks that each get its most typical set, the centre. Sets
     that end up connected to the centre are settled, and need not meet each other.
     """
-    crowds = workspace.save(
-        places.groupBy("anchor")
-        .agg(
-            *named(
-                n_blocks=f"ceil(sum(n_shingles) / {rule.tile_shingles:d})",
-                centre="min(struct(position / n_shingles, set_id)).set_id",
-            )
-        )
-        .where("n_blocks > 1")
+    layout = named(
+        n_blocks=_n_blocks(rule), centre="min(struct(position / n_shingles, set_id)).set_id"
     )
+    crowds = workspace.save(places.groupBy("anchor").agg(*layout).where("n_blocks > 1"))
     own_block = "array(pmod(xxhash64(set_id), coalesce(n_blocks, 1)))"
     blocks = f"explode(if(set_id = centre, sequence(0L, n_blocks - 1), {own_block})) AS block"
     tiles = (
