@@ -33,7 +33,10 @@ REFUSALS = f"WITH {batches('season_rows')} " + stacked(
     f"""SELECT '{name}' AS table_name, season, '{rule}' AS rule, count(*) AS n_rows
         FROM (SELECT season, {broken} AS broken FROM {batch}) WHERE broken GROUP BY season"""
     for (name, batch, key), rules in GATES.items()
-    for rule, broken in dict(rules, unique=f"count(*) OVER (PARTITION BY season, {key}) > 1").items()
+    for rule, broken in {
+        **rules,
+        "unique": f"count(*) OVER (PARTITION BY season, {key}) > 1",
+    }.items()
 )
 
 
