@@ -2,4 +2,5 @@
 
 The tables are up to fifty columns wide and every ``Column`` operator is a call into the JVM, so
 one parsed expression per column keeps the time to build a plan far below the time to run it.
+``draws`` is the exception: it works on NumPy arrays inside tasks.
 """

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.functions.draws import poisson_draws
 from courtledger.functions.sql import named
 from courtledger.operators.joins import shuffle_partitions
 from courtledger.operators.regression import BAND_STEPS, PointCloud, along_lines, refitted
@@ -83,13 +84,7 @@ def _resampled_sums(resamples: int) -> Callable[[Iterator[pd.DataFrame]], Iterat
     """The task function: for each block of a group's points, the weighted sums of each resample."""
 
     def block_sums(label: str, block: pd.DataFrame) -> pd.DataFrame:
-        draws = np.array(
-            [
-                np.random.default_rng(entropy).poisson(weight, resamples)
-                for entropy, weight in zip(block["entropy"], block["weight"])
-            ],
-            dtype=float,
-        )
+        draws = poisson_draws(block["entropy"].to_numpy(), block["weight"].to_numpy(), resamples)
         dx, e = block["dx"].to_numpy(), block["e"].to_numpy()
         sums = np.array([np.ones_like(dx), dx, dx * dx, e, dx * e]) @ draws
         return pd.DataFrame(
