@@ -176,7 +176,9 @@ def filled_ranks(rankings: DataFrame, tournaments: DataFrame, lists: DataFrame)
         rankings.selectExpr("ranking_id", "tourney_id", "player_id", "rank AS stored_rank"),
         tournament_of(tournaments, "tourney_date", how="left"),
     ).drop("tourney_id")
-    return join_as_of(dated, published, ["player_id"], "tourney_date", "list_date").selectExpr(
+    return join_as_of(
+        dated, published, ["player_id"], "tourney_date", "list_date", probe=rankings
+    ).selectExpr(
         "ranking_id",
         "player_id",
         "stored_rank",

@@ -83,7 +83,7 @@ def weighted_points(matches: DataFrame, players: DataFrame) -> DataFrame:
 def sampled_points(matches: DataFrame, players: DataFrame, size: int, seed: int) -> DataFrame:
     """A fair, repeatable sample of sides for each panel of the height study."""
     columns = ["match_id", "type", "season", "height", "aces"]
-    sides = height_sides(matches, players).select(*columns)
+    sides = materialize(height_sides(matches, players).select(*columns), "sides")
     return sample_groups(sides, size, PANEL, ["match_id"], seed)
 
 

@@ -206,15 +206,23 @@ def pair_up(left: DataFrame, right: DataFrame, share_rows: int = 64) -> DataFram
 
 
 def join_as_of(
-    facts: DataFrame, history: DataFrame, on: Sequence[str], fact_time: str, history_time: str
+    facts: DataFrame,
+    history: DataFrame,
+    on: Sequence[str],
+    fact_time: str,
+    history_time: str,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each fact the latest ``history`` row of its key that is not after the fact's time.
 
     ``history`` has at most one row per key and time. Its columns are null for a fact without a
     time or without an earlier row. Both tables meet in one sorted pass, so no fact is compared
     with more than one history row; the facts of a hot key are dealt over several tasks.
+
+    Hot keys are looked for in ``probe``, by default ``facts``. Name the stored table that costly
+    facts come from, and they are computed only once.
     """
-    (salting,) = Salting.plan(facts, [on])
+    (salting,) = Salting.plan(facts if probe is None else probe, [on])
     details = [name for name in history.columns if name not in on]
     timeline = history.where(all_present([*on, history_time])).selectExpr(
         *map(quoted, on), f"{quoted(history_time)} AS _time", f"struct({listed(details)}) AS _entry"

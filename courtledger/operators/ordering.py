@@ -98,7 +98,8 @@ def sample_groups(
 ) -> DataFrame:
     """Draw ``size`` rows from each group without replacement, and add the ``group_size``.
 
-    The draw depends only on ``seed`` and on the ``identity`` columns, which must be unique.
+    The draw depends only on ``seed`` and on the ``identity`` columns, which must be unique. ``df``
+    is read twice, so save it first if it is costly.
     """
     lot = F.expr(f"xxhash64({seed:d}L, {listed(identity)})")
     drawn = top_k(df, size, [lot, *identity], within, "_place")

@@ -23,6 +23,7 @@ from courtledger.schema import (
     TOURNAMENTS,
     TableSpec,
 )
+from courtledger.scratch import materialize
 from courtledger.seasons import with_season_figures
 from courtledger.sides import MATCH_FIELDS, SOURCE_NAMES, both_sides, with_stored_names
 
@@ -67,8 +68,9 @@ def player_batches(rows: DataFrame) -> DataFrame:
 def player_batches_with_own_years(rows: DataFrame) -> DataFrame:
     """Players with the birth year that their own ages suggest most often."""
     key = ["season", "player_id"]
-    per_player = likeliest_birth_years(rows, key).drop("n")
-    return look_up(player_versions(rows), Lookup(per_player, key, "left"))
+    per_player = materialize(likeliest_birth_years(rows, key).drop("n"), "birth-years")
+    versions = materialize(player_versions(rows), "player-versions")
+    return look_up(versions, Lookup(per_player, key, "left"))
 
 
 def ranking_batches(rows: DataFrame) -> DataFrame:

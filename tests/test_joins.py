@@ -86,3 +86,9 @@ def test_as_of_join_takes_the_latest_entry_that_is_not_later(as_if_large, spark)
     )
     assert "_salt_key" in plan_of(joined)
     assert_rows(joined, [(*fact, *latest(*fact[1:])) for fact in facts])
+
+
+def test_an_as_of_join_finds_hot_keys_in_its_probe_without_computing_the_facts(spark, facts):
+    failing = facts.where("assert_true(id < 0) IS NULL")
+    history = small_table(spark, [(0, 0)], "key bigint, since bigint")
+    assert "_salt_key" in plan_of(join_as_of(failing, history, ["key"], "id", "since", probe=facts))
