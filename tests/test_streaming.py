@@ -97,6 +97,16 @@ def test_state_is_on_disk_in_a_session_that_chose_no_store(spark, inbox):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_the_copies_of_a_hot_row_do_not_reach_the_shuffle(spark, inbox):
+    inbox.deliver(*(delivered(2020, 1) for _ in range(3000)), delivered(2020, 2))
+    reader = file_reader(spark, files_per_batch=100).schema(MATCH_FILES.delivery_schema)
+    job = tables.distinct_matches(reader.parquet(inbox.folder), inbox.output)
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == 3001 and job.result().count() == 2
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 30
+
+
 def test_an_alert_is_written_by_the_batch_that_reveals_the_conflict(spark, inbox):
     inbox.deliver(delivered(2020, 1), delivered(2020, 2))
     assert inbox.run(monitors.ranking_conflicts).isEmpty()
