@@ -13,15 +13,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from courtledger.functions.draws import GOLDEN, scramble
+
 SPACE = ord(" ")
 
 # Working arrays are some ten times the text, so a piece of this size stays in the CPU's cache.
 PIECE_BYTES = 1 << 19
 
-# The increment and the two multipliers of the SplitMix64 generator.
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_WORD_BYTES = 48
 
@@ -83,18 +81,11 @@ def pieces(values: pa.Array, size: int = PIECE_BYTES) -> Iterator[pa.Array]:
         start = stop
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A bijection on unsigned 64-bit integers in which every input bit reaches every output bit."""
-    values = (values ^ (values >> 30)) * _MIXERS[0]
-    values = (values ^ (values >> 27)) * _MIXERS[1]
-    return values ^ (values >> 31)
-
-
 def hash_rows(matrix: np.ndarray) -> np.ndarray:
     """A 64-bit polynomial hash of each row of a matrix of unsigned integers."""
     hashes = np.ones(len(matrix), np.uint64)
     for column in matrix.T:
-        hashes *= _GOLDEN
+        hashes *= GOLDEN
         hashes += column
     return hashes
 
@@ -135,7 +126,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.nd
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_from = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
     lengths = stops - starts
-    hashes = lengths.astype(np.uint64) * _GOLDEN
+    hashes = lengths.astype(np.uint64) * GOLDEN
     unfinished = np.arange(len(starts))
     for done in range(0, _LONG_WORD_BYTES, 8):
         left = lengths[unfinished] - done
