@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from courtledger.functions.sql import named
-from courtledger.llm.arrays import SPACE, as_lists, distinct, letters, pieces
+from courtledger.llm.arrays import SPACE, as_lists, letters, pieces
 from courtledger.llm.documents import computed, distinct_examples
 from courtledger.scratch import Workspace
 
@@ -89,16 +89,21 @@ class ToxicityModel:
         return np.exp(-np.logaddexp(0, -margins))
 
 
-def _count_texts(
+def _count_grams(
     batches: Iterator[pa.RecordBatch], orders: Sequence[int]
 ) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's clean and toxic texts each bucket occurs."""
+    """Each bucket's count in a task's clean and toxic texts.
+
+    A text adds one for an n-gram and one more for each doubling of its occurrences (after Rennie
+    and others, 2003). So repeats are evidence, yet no single text can outvote the rest.
+    """
     counts = np.zeros((2, _BUCKETS), np.int32)
     for batch in batches:
         for label in (0, 1):
             for texts in pieces(batch["text"].filter(batch["label"].to_numpy() == label)):
-                present = distinct(_occurrences(texts, orders)[0])
-                np.add.at(counts[label], present % _BUCKETS, np.int32(1))
+                present, repeats = np.unique(_occurrences(texts, orders)[0], return_counts=True)
+                _, binary_digits = np.frexp(repeats)
+                np.add.at(counts[label], present % _BUCKETS, binary_digits)
     used = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"bucket": used, "clean": counts[0, used], "toxic": counts[1, used]})
 
@@ -174,7 +179,7 @@ def fit_toxicity(
         n_texts, n_toxic = examples.selectExpr("count(*)", "count_if(label = 1)").first()
         counts = workspace.save(
             examples.mapInArrow(
-                partial(_count_texts, orders=orders), "bucket bigint, clean int, toxic int"
+                partial(_count_grams, orders=orders), "bucket bigint, clean int, toxic int"
             )
             .groupBy("bucket")
             .agg(*named(clean="sum(clean)", toxic="sum(toxic)"))

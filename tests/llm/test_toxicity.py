@@ -54,6 +54,17 @@ def test_features_are_densities_times_log_count_ratios(spark):
     assert values == pytest.approx([math.sqrt(2 * 1000 / (len(" ab ab gh ") + 200)) * ratio])
 
 
+def test_repeats_within_a_text_count_by_their_doublings(spark):
+    rows = [("ab " * 1000 + "cd", 1), ("ab cd cd", 0)]
+    fitted = fit_toxicity(examples(spark, rows), orders=[4])
+    # " ab " counts 10 against 1 and " cd " 1 against 2, so the classes have 11 and 3 in all.
+    ratios = [
+        math.log((toxic + 4 * 11 / 14) / 11) - math.log((clean + 4 * 3 / 14) / 3)
+        for toxic, clean in [(1, 2), (10, 1)]
+    ]
+    assert sorted(fitted.ratios) == pytest.approx(ratios)
+
+
 def test_odd_rows(odd_docs, model):
     result = score_toxicity(odd_docs, model)
     scores = {(row.doc_id, row.text): row.score for row in result.collect()}
