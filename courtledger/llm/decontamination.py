@@ -3,7 +3,8 @@
 Words are lower-cased runs of letters and digits, and a seed is ``min_match`` consecutive words.
 One pass over the corpus keeps only the stretches whose seeds a fixed-size bitmap of the benchmark's
 seeds lets through. A join on seeds pairs them with items, and each pair is tiled greedily. So the
-benchmark may have any size, and no text is shuffled.
+benchmark may have any size, and no text is shuffled. A document meets its items in bounded blocks,
+so a page that quotes a whole benchmark is not copied and searched once for every item.
 """
 
 from __future__ import annotations
@@ -23,11 +24,12 @@ from pyspark.sql.types import StructType
 from courtledger.functions.sql import named
 from courtledger.llm import arrays
 from courtledger.llm.documents import DOCUMENT_KEY, annotated, computed, without
-from courtledger.llm.tiling import greedy_tiles
+from courtledger.llm.tiling import SeededText
 from courtledger.operators.joins import Lookup, look_up
 from courtledger.scratch import Workspace, materialize
 
 _BITMAP_CELLS = 1 << 20
+_ITEMS_PER_BLOCK = 1024
 
 _LEAK_COLUMNS = (
     "key struct<doc_id: bigint, text_hash: bigint>, item_id bigint, coverage double, "
@@ -119,21 +121,32 @@ def _telling_seeds(items: DataFrame, rule: LeakRule, workspace: Workspace) -> Da
     )
 
 
-def _tile_pair(pair: dict, rule: LeakRule) -> dict | None:
-    """The leak of one item into one document, if its tiles cover enough of the item."""
-    words, positions = [], []
-    for word, position in zip(pair["words"], pair["positions"], strict=True):
-        if positions and position != positions[-1] + 1:
-            words.append(None)
-            positions.append(position - 1)
-        words.append(word)
-        positions.append(position)
-    tiles = greedy_tiles(pair["item_words"], words, rule.min_match)
-    covered, size = sum(tile.length for tile in tiles), len(pair["item_words"])
-    if 100 * covered < rule.percent * size:
-        return None
-    spans = sorted((positions[tile.in_text], tile.in_pattern, tile.length) for tile in tiles)
-    return {**pair, "coverage": covered / size, "tiles": spans}
+def _item_blocks(meetings: DataFrame, items: DataFrame, workspace: Workspace) -> DataFrame:
+    """Each document's ``key`` with all ``items`` that it meets, in as many rows as they need."""
+    block = f"row_number() OVER (PARTITION BY key ORDER BY item) div {_ITEMS_PER_BLOCK} AS block"
+    pairs = workspace.save(meetings.select("key", "item").distinct().selectExpr("*", block))
+    return (
+        look_up(pairs, Lookup(items.drop("seeds"), ["item"]))
+        .groupBy("key", "block")
+        .agg(*named(items="collect_list(struct(item_id, item_words))"))
+    )
+
+
+def _leaks_in(block: pa.StructScalar, rule: LeakRule) -> Iterator[dict]:
+    """The items of a block that the tiles with its document cover far enough."""
+    words, positions = (block[name].values.to_numpy() for name in ("words", "positions"))
+    text, key = SeededText(words, positions, rule.min_match), block["key"].as_py()
+    for item in block["items"].values:
+        item_words = item["item_words"].values.to_numpy()
+        tiles = text.tiles(item_words)
+        covered = sum(tile.length for tile in tiles)
+        if 100 * covered >= rule.percent * len(item_words):
+            yield {
+                "key": key,
+                "item_id": item["item_id"].as_py(),
+                "coverage": covered / len(item_words),
+                "tiles": sorted((tile.in_text, tile.in_pattern, tile.length) for tile in tiles),
+            }
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -150,8 +163,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaks = (_tile_pair(pair.as_py(), rule) for pair in batch.to_struct_array())
-            yield pa.RecordBatch.from_pylist([leak for leak in leaks if leak], arrow_schema)
+            leaks = [leak for block in batch.to_struct_array() for leak in _leaks_in(block, rule)]
+            yield pa.RecordBatch.from_pylist(leaks, arrow_schema)
 
     with Workspace(docs.sparkSession, "leaks") as workspace:
         items = workspace.save(
@@ -174,12 +187,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
         seeds = suspects.selectExpr("key", "explode(array_distinct(seeds)) AS seed")
         telling = Lookup(workspace.save(_telling_seeds(items, rule, workspace)), ["seed"])
         meetings = look_up(seeds, telling, spread_by=["key"])
-        pairs = look_up(
-            workspace.save(meetings.select("key", "item").distinct()),
-            Lookup(items.drop("seeds"), ["item"]),
-            Lookup(suspects.drop("seeds"), ["key"]),
-        )
-        return materialize(pairs.mapInArrow(tile, schema), "leaks")
+        blocks = workspace.save(_item_blocks(meetings, items, workspace))
+        with_words = look_up(blocks, Lookup(suspects.drop("seeds"), ["key"]), spread_by=["block"])
+        return materialize(with_words.mapInArrow(tile, schema), "leaks")
 
 
 def flag_contamination(

@@ -1,4 +1,4 @@
-"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993), for one pair of texts."""
+"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993), for use inside tasks."""
 
 from __future__ import annotations
 
@@ -8,6 +8,11 @@ from collections.abc import Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
+import numpy as np
+
+from courtledger.functions.draws import GOLDEN, scramble
+from courtledger.llm import arrays
+
 _MODULUS = (1 << 61) - 1
 _BASE = 1_000_003
 _FIRST_SEARCH_LENGTH = 20
@@ -87,3 +92,56 @@ def greedy_tiles(pattern: Sequence[int], text: Sequence[int | None], min_match:
         if width == min_match:
             return tiles
         width = max(width // 2, min_match)
+
+
+class SeededText:
+    """A text indexed by its seeds, the runs of ``min_match`` tokens, to tile many patterns.
+
+    ``tokens`` are 64-bit hashes that stand at the ascending ``positions``; no tile crosses a gap in
+    those. A pattern is tiled only against the stretches that its own seeds cover, which gives the
+    tiles of the whole text without reading it again for every pattern.
+    """
+
+    def __init__(self, tokens: np.ndarray, positions: np.ndarray, min_match: int):
+        self._tokens, self._positions, self._width = tokens, positions, min_match
+        spans = arrays.windows(positions, min_match)
+        starts = np.flatnonzero(spans[:, -1] - spans[:, 0] < min_match)
+        seeds = arrays.hash_windows(tokens, min_match)[starts]
+        order = np.argsort(seeds)
+        self._seeds, self._seed_starts = seeds[order], starts[order]
+
+    def tiles(self, pattern: np.ndarray) -> list[Tile]:
+        """The ``greedy_tiles`` of ``pattern``, with ``in_text`` as one of the positions."""
+        starts, stops = self._shared_stretches(pattern)
+        most_tiles = len(pattern) // self._width
+        if len(starts) > most_tiles:
+            # Ties go to the earlier place, so tiles run out before a later repeat gets one.
+            reachable = self._earlier_repeats(starts, stops) < most_tiles
+            starts, stops = starts[reachable], stops[reachable]
+        text, positions = [], []
+        for start, stop in zip(starts.tolist(), stops.tolist(), strict=True):
+            text += [*self._tokens[start:stop].tolist(), None]
+            positions += [*self._positions[start:stop].tolist(), None]
+        found = greedy_tiles(pattern.tolist(), text, self._width)
+        return [tile._replace(in_text=positions[tile.in_text]) for tile in found]
+
+    def _shared_stretches(self, pattern: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and stop of each unbroken run of tokens that the pattern's seeds cover."""
+        seeds = arrays.distinct(arrays.hash_windows(pattern, self._width))
+        first, beyond = (self._seeds.searchsorted(seeds, side) for side in ("left", "right"))
+        hits = np.sort(self._seed_starts[arrays.ranges(first, beyond)])
+        breaks = np.ones(len(hits) + 1, bool)
+        breaks[1:-1] = np.diff(self._positions[hits]) > self._width
+        return hits[breaks[:-1]], hits[breaks[1:]] + self._width
+
+    def _earlier_repeats(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """For each stretch, how many of those before it have the same tokens."""
+        lengths = stops - starts
+        places = arrays.ranges(starts, stops)
+        offsets = (places - np.repeat(starts, lengths)).view(np.uint64)
+        terms = scramble(self._tokens[places].view(np.uint64) + offsets * GOLDEN)
+        hashes = np.add.reduceat(terms, arrays.bounds_of(lengths)[:-1])
+        order = np.argsort(hashes, kind="stable")
+        repeats = np.empty(len(order), np.int64)
+        repeats[order] = np.arange(len(order)) - hashes[order].searchsorted(hashes[order])
+        return repeats

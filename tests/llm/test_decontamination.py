@@ -3,17 +3,18 @@
 import random
 import re
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from courtledger.llm import jobs
+from courtledger.llm import jobs, tiling
 from courtledger.llm.decontamination import (
     LeakRule,
     drop_contaminated,
     find_leaks,
     flag_contamination,
 )
-from courtledger.llm.tiling import greedy_tiles
+from courtledger.llm.tiling import SeededText, greedy_tiles
 from courtledger.operators.frames import small_table
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_columns_survive, documents, prose, words
 from tests.support import assert_rows, duck, rows_of
@@ -50,6 +51,48 @@ def test_tiles_equal_those_of_brute_force(before, shared, after, min_match):
     assert greedy_tiles(pattern, text, min_match) == brute_force_tiles(pattern, text, min_match)
 
 
+@given(
+    st.lists(st.integers(-1, 1), max_size=12),
+    st.lists(st.sampled_from([-1, 0, 1, 7, None]), max_size=12),
+    st.integers(1, 15),
+    TOKENS,
+    st.sampled_from([1, 2, 3, 5]),
+)
+@settings(deadline=None, database=None, max_examples=500)
+def test_an_indexed_text_with_gaps_and_repeats_gives_the_same_tiles(
+    pattern, refrain, repeats, ending, min_match
+):
+    text = refrain * repeats + ending
+    positions = np.flatnonzero([token is not None for token in text])
+    indexed = SeededText(np.array([text[n] for n in positions], np.int64), positions, min_match)
+    assert indexed.tiles(np.array(pattern, np.int64)) == brute_force_tiles(pattern, text, min_match)
+
+
+def test_a_pattern_is_tiled_against_its_own_stretches_only(monkeypatch):
+    patterns = [np.append(np.arange(7), np.arange(30) + 100 * n) for n in range(1, 2001)]
+    text, lengths = np.concatenate(patterns), []
+
+    def measured(pattern, stretches, min_match):
+        lengths.append(len(stretches))
+        return greedy_tiles(pattern, stretches, min_match)
+
+    monkeypatch.setattr(tiling, "greedy_tiles", measured)
+    assert SeededText(text, np.arange(len(text)), 5).tiles(patterns[-1]) == [(0, 1999 * 37, 37)]
+    assert sum(lengths) < 100
+
+
+def test_a_page_that_quotes_a_whole_benchmark_leaks_every_item(spark):
+    # Made-up items: one template, then words that no other item has.
+    template = "answer the following question with care"
+    items = [" ".join([template, *(f"q{n}w{i}" for i in range(14))]) for n in range(2500)]
+    docs = documents(spark, [(1, "\n".join(items)), (2, template)])
+    leaks = find_leaks(docs, benchmark(spark, list(enumerate(items))))
+    found = sorted(rows_of(leaks.select("key.doc_id", "item_id", "tiles.doc_word", "coverage")))
+    assert [(doc_id, n, list(starts), share) for doc_id, n, starts, share in found] == [
+        (1, n, [20 * n], 1.0) for n in range(len(items))
+    ]
+
+
 def test_leaks_equal_those_of_tiling_every_pair(spark, as_if_large):
     chance = random.Random(3)
     texts = [" ".join(chance.choices("abcd", k=chance.randint(0, 30))) for _ in range(70)]
