@@ -1,14 +1,15 @@
 """Language identification by interpolated Kneser-Ney character models (Chen and Goodman, 1999).
 
-Spark counts the character n-grams of all training texts. Each language's most frequent ones become
-a model in sorted hash arrays, and a text gets the language that spends the fewest bits per
-character on it. A text that even the best model finds unusually costly is rejected.
+Spark counts the character n-grams of all training texts, and all of a language's n-grams become its
+model: sorted hash arrays while the models fit in memory, and tables beyond that. A text gets the
+language that spends the fewest bits per character on it. A text that even the best model finds
+unusually costly is rejected.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,12 +18,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from courtledger.functions.sql import named
 from courtledger.llm.arrays import as_lists, bounds_of, hash_rows, letters, pieces, ranges, windows
-from courtledger.llm.documents import computed
-from courtledger.operators.ordering import top_k
-from courtledger.scratch import Workspace
+from courtledger.llm.documents import computed, joined
+from courtledger.operators.joins import Lookup, look_up
+from courtledger.scratch import Workspace, materialize
 
 UNDETERMINED = "und"
 
@@ -30,6 +33,14 @@ UNDETERMINED = "und"
 _HELD_BACK = "pmod(xxhash64(text), 10) = 0"
 _MIN_CALIBRATION_TEXTS = 20
 
+_ANY_CHARACTER = 1 / (sys.maxunicode + 1)
+_USUAL_DISCOUNT = 0.75
+
+_TEXT_KEY = "unhex(sha2(coalesce(text, ''), 256))"
+
+# Makes columns from some texts' cross-entropies, their lengths, and whether they have a letter.
+Judge = Callable[[np.ndarray, np.ndarray, np.ndarray], Sequence]
+
 
 @dataclass(frozen=True)
 class HashArray:
@@ -55,7 +66,7 @@ class KneserNey:
         levels = []
         while grams.size:
             once, twice = (counts == 1).sum(), (counts == 2).sum()
-            discount = once / (once + 2 * twice) if once and twice else 0.75
+            discount = once / (once + 2 * twice) if once and twice else _USUAL_DISCOUNT
             contexts, context = np.unique(hash_rows(grams[:, :-1]), return_inverse=True)
             totals = np.bincount(context, counts)
             keys, order = np.unique(hash_rows(grams), return_index=True)
@@ -70,7 +81,7 @@ class KneserNey:
 
     def probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each row, the probability of its last character after the others."""
-        probability = np.full(len(grams), 1 / (sys.maxunicode + 1))
+        probability = np.full(len(grams), _ANY_CHARACTER)
         for order, (shares, spare) in enumerate(self.levels, 1):
             tails = grams[:, -order:]
             lower = spare.get(hash_rows(tails[:, :-1]), 1.0) * probability
@@ -78,6 +89,103 @@ class KneserNey:
         return probability
 
 
+@dataclass(frozen=True, eq=False)
+class ModelTables:
+    """The ``KneserNey`` models of all languages as tables, which last until the application ends.
+
+    Each level has a table of n-grams and one of contexts, with ``figures`` by language number.
+    Tasks hold the bits of the ``common`` n-grams in memory, and a join gives those of all others.
+    """
+
+    n_languages: int
+    levels: list[tuple[DataFrame, DataFrame]]
+    common: DataFrame
+
+    @classmethod
+    def estimate(
+        cls, counts: DataFrame, languages: list[str], order: int, max_grams: int
+    ) -> ModelTables:
+        """From each ``lang`` and ``gram`` of the highest order with its count ``n``."""
+        workspace, levels = Workspace(counts.sparkSession, "language-models"), []
+        ranked = counts.groupBy("gram").agg(*named(n="sum(n)")).orderBy(F.desc("n"), "gram")
+        common = workspace.save(ranked.limit(max_grams // len(languages)).select("gram"))
+        number = F.array_position(F.lit(languages), F.col("lang")).cast("int") - 1
+        counts = counts.withColumn("lang", number)
+        once, twice = "count_if(n = 1)", "count_if(n = 2)"
+        estimated = f"{once} / ({once} + 2 * {twice})"
+        discount = f"if({once} > 0 AND {twice} > 0, {estimated}, {_USUAL_DISCOUNT}D)"
+
+        def table(rows: DataFrame, key: str, figure: str) -> DataFrame:
+            figures = f"map_from_entries(collect_list(struct(lang, {figure})))"
+            return workspace.save(rows.groupBy(key).agg(*named(figures=figures)))
+
+        for length in range(order, 0, -1):
+            discounts = counts.groupBy("lang").agg(*named(discount=discount))
+            grams = counts.join(F.broadcast(discounts), "lang")
+            contexts = grams.groupBy("lang", *named(context=f"left(gram, {length - 1})")).agg(
+                *named(total="sum(n)", spare="max(discount) * count(*)")
+            )
+            shares = table(grams, "gram", "n - discount")
+            levels.insert(0, (shares, table(contexts, "context", "struct(total, spare)")))
+            tails = counts.selectExpr("lang", "substr(gram, 2) AS gram")
+            counts = tails.groupBy("lang", "gram").agg(*named(n="count(*)"))
+        return cls(len(languages), levels, common)
+
+    def bits(self, grams: DataFrame, workspace: Workspace) -> DataFrame:
+        """For each ``gram``, the ``bits`` that each language spends on its last character."""
+        rows = grams.selectExpr("gram", f"array_repeat({_ANY_CHARACTER!r}D, {self.n_languages}) p")
+        mixed = "(coalesce(own[i], 0D) + seen[i].spare * lower) / seen[i].total"
+        for length, (shares, contexts) in enumerate(self.levels, 1):
+            tail = f"right(gram, {length})"
+            found = look_up(
+                rows.select("*", *named(tail=tail, context=f"left({tail}, {length - 1})")),
+                Lookup(shares.toDF("tail", "own"), ["tail"], "left"),
+                Lookup(contexts.toDF("context", "seen"), ["context"], "left"),
+                spread_by=["gram"],
+            )
+            probabilities = f"transform(p, (lower, i) -> coalesce({mixed}, lower)) AS p"
+            rows = workspace.supersede(rows, found.selectExpr("gram", probabilities))
+        return rows.selectExpr("gram", "transform(p, each -> -log2(each)) AS bits")
+
+    def judged(self, docs: DataFrame, judge: Judge, schema: str) -> DataFrame:
+        """Add the columns of ``schema``, which ``judge`` makes, to every document."""
+        order, width = len(self.levels), self.n_languages
+        result_type = StructType.fromDDL(f"key binary, {schema}")
+        fields = to_arrow_schema(result_type)
+
+        def conclude(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                lengths, lettered = (np.asarray(batch[name]) for name in ("length", "lettered"))
+                bits = batch["bits"].flatten().to_numpy().reshape(-1, width)
+                columns = judge(bits / np.maximum(lengths, 1)[:, None], lengths, lettered)
+                yield pa.record_batch([batch["key"], *columns], schema=fields)
+
+        with Workspace(docs.sparkSession, "language-bits") as workspace:
+            common = self.bits(self.common, workspace).toArrow()
+            keys, rows = np.unique(hash_rows(_as_points(common["gram"], order)), return_index=True)
+            bits = pc.list_flatten(common["bits"]).to_numpy().reshape(-1, width)[rows]
+            measured = computed(
+                docs.select("text"),
+                partial(_common_bits, keys=keys, bits=bits, order=order),
+                "bits array<double>, length bigint, lettered boolean, rest array<string>",
+            )
+            texts = workspace.save(
+                measured.selectExpr(f"{_TEXT_KEY} key", "* EXCEPT (text)").dropDuplicates(["key"])
+            )
+            rest = texts.selectExpr("key", "explode(rest) AS gram")
+            rare = self.bits(workspace.save(rest.select("gram").distinct()), workspace)
+            priced = look_up(rest, Lookup(rare, ["gram"]), spread_by=["key"])
+            sums = ", ".join(f"sum(bits[{n}])" for n in range(width))
+            totals = (
+                texts.select("key", "bits", "length", "lettered")
+                .union(priced.selectExpr("key", "bits", "0L", "false"))
+                .groupBy("key")
+                .agg(*named(bits=f"array({sums})", length="max(length)", lettered="max(lettered)"))
+            )
+            results = materialize(totals.mapInArrow(conclude, result_type), "languages")
+        return joined(docs, _TEXT_KEY, results)
+
+
 @dataclass(frozen=True)
 class Calibration:
     """What cross-entropies mean, as measured on texts that the models had not seen.
@@ -128,24 +236,42 @@ class LanguageIdentifier:
 
     languages: list[str]
     order: int
-    models: list[KneserNey]
+    models: list[KneserNey] | ModelTables
     calibration: Calibration
 
-    def identify(self, texts: pa.Array) -> list[np.ndarray]:
-        """The columns that ``identify_languages`` adds."""
-        entropies, lengths = cross_entropies(texts, self.models, self.order)
-        lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-        best = np.where(lettered, np.array(self.languages)[entropies.argmin(axis=1)], UNDETERMINED)
-        unknown = best == UNDETERMINED
-        rejected = unknown | self.calibration.rejects(entropies, lengths)
-        score = np.exp(self.calibration.log_posteriors(entropies, lengths).max(axis=1))
-        return [
-            np.where(rejected, UNDETERMINED, best),
-            best,
-            np.where(unknown, 0.0, score),
-            np.ma.masked_array(entropies.min(axis=1), unknown),
-            rejected,
-        ]
+
+def _verdicts(
+    languages: list[str],
+    calibration: Calibration,
+    entropies: np.ndarray,
+    lengths: np.ndarray,
+    lettered: np.ndarray,
+) -> list[np.ndarray]:
+    """The columns that ``identify_languages`` adds."""
+    best = np.where(lettered, np.array(languages)[entropies.argmin(axis=1)], UNDETERMINED)
+    unknown = best == UNDETERMINED
+    rejected = unknown | calibration.rejects(entropies, lengths)
+    score = np.exp(calibration.log_posteriors(entropies, lengths).max(axis=1))
+    return [
+        np.where(rejected, UNDETERMINED, best),
+        best,
+        np.where(unknown, 0.0, score),
+        np.ma.masked_array(entropies.min(axis=1), unknown),
+        rejected,
+    ]
+
+
+def _lettered(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
+
+def _as_texts(grams: np.ndarray) -> pa.Array:
+    texts = pa.array(grams.view(f"<U{grams.shape[1]}").ravel(), pa.string())
+    return texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
+
+
+def _as_points(grams: pa.ChunkedArray, order: int) -> np.ndarray:
+    return np.array(grams.to_pylist(), f"<U{order}").view("<u4").reshape(-1, order)
 
 
 def _character_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -174,6 +300,33 @@ def cross_entropies(
     return entropies, lengths
 
 
+def _common_bits(texts: pa.Array, keys: np.ndarray, bits: np.ndarray, order: int) -> list:
+    """Each text's bits for the n-grams in ``keys``, length, use of letters, and other n-grams."""
+    grams, which, bounds = _character_grams(texts, order)
+    hashes = hash_rows(grams)
+    places = np.searchsorted(keys, hashes)
+    known = (np.searchsorted(keys, hashes, "right") > places)[which]
+    rows = np.repeat(np.arange(len(texts)), np.diff(bounds))[known]
+    found, rest = places[which[known]], np.flatnonzero(~known)
+    sums = np.column_stack([np.bincount(rows, column[found], len(texts)) for column in bits.T])
+    others = as_lists(_as_texts(grams[which[rest]]), np.searchsorted(rest, bounds))
+    return [_as_rows(sums), np.diff(bounds), _lettered(texts), others]
+
+
+def _as_rows(matrix: np.ndarray) -> pa.Array:
+    return as_lists(matrix.astype(float).ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def _judged(
+    docs: DataFrame, models: list[KneserNey] | ModelTables, order: int, judge: Judge, schema: str
+) -> DataFrame:
+    if isinstance(models, ModelTables):
+        return models.judged(docs, judge, schema)
+    return computed(
+        docs, lambda texts: judge(*cross_entropies(texts, models, order), _lettered(texts)), schema
+    )
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = pa.table(batch.drop_columns("text")).append_column("row", [np.arange(len(batch))])
@@ -184,35 +337,38 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                     {
                         "lang": pa.repeat(group["lang"], len(grams)),
                         "held_back": pa.repeat(group["held_back"], len(grams)),
-                        "gram": pa.array(grams.view(f"<U{order}").ravel(), pa.string()),
+                        "gram": _as_texts(grams),
                         "n": np.bincount(which),
                     }
                 )
 
 
-def _estimate(counts: pa.Table, languages: list[str], column: str, order: int) -> list[KneserNey]:
-    models = []
+def _estimate(
+    counts: DataFrame, languages: list[str], column: str, order: int, max_grams: int
+) -> list[KneserNey] | ModelTables:
+    seen = counts.selectExpr("lang", "gram", f"{column} AS n").where("n > 0")
+    if seen.count() > max_grams:
+        return ModelTables.estimate(seen, languages, order, max_grams)
+    table, models = seen.toArrow(), []
     for language in languages:
-        own = counts.filter((pc.field("lang") == language) & (pc.field(column) > 0))
-        grams = np.array(own["gram"].to_pylist(), f"<U{order}").view("<u4").reshape(-1, order)
-        models.append(KneserNey.estimate(grams, own[column].to_numpy()))
+        own = table.filter(pc.field("lang") == language)
+        models.append(KneserNey.estimate(_as_points(own["gram"], order), own["n"].to_numpy()))
     return models
 
 
 def _calibrate(
     held_back: DataFrame,
     languages: list[str],
-    models: list[KneserNey],
+    models: list[KneserNey] | ModelTables,
     order: int,
     max_texts: int,
     rejection_rate: float,
 ) -> Calibration:
-    def measure(texts: pa.Array) -> list:
-        entropies, lengths = cross_entropies(texts, models, order)
-        return [as_lists(entropies.ravel(), np.arange(len(texts) + 1) * len(models)), lengths]
+    def measure(entropies: np.ndarray, lengths: np.ndarray, _: np.ndarray) -> list:
+        return [_as_rows(entropies), lengths]
 
     sample = (
-        computed(held_back, measure, "entropies array<double>, length bigint")
+        _judged(held_back, models, order, measure, "entropies array<double>, length bigint")
         .where("length > 0")
         .selectExpr("xxhash64(text, lang) AS lot", "lang", "entropies", "length")
         .dropDuplicates(["lot"])
@@ -220,7 +376,7 @@ def _calibrate(
         .take(max_texts)
     )
     return Calibration.fit(
-        np.reshape([row.entropies for row in sample], (-1, len(models))),
+        np.reshape([row.entropies for row in sample], (-1, len(languages))),
         np.array([row.length for row in sample]),
         np.array([languages.index(row.lang) for row in sample]),
         rejection_rate,
@@ -236,10 +392,10 @@ def fit_languages(
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of all rows, with n-grams of ``order`` 2 or more.
 
-    Every text is counted. The languages share ``max_grams`` equally, each keeping its most frequent
-    n-grams, which bounds the model. Up to ``max_calibration_texts`` held-back texts then set the
-    confidence, and the limit that rejects ``rejection_rate`` of texts in known languages; with
-    fewer than 20 of them nothing is rejected.
+    Every n-gram of every text enters the models. Up to ``max_grams`` of them are held in memory;
+    larger models stay in tables, which gives the same results more slowly. Up to
+    ``max_calibration_texts`` held-back texts then set the confidence, and the limit that rejects
+    ``rejection_rate`` of texts in known languages; with fewer than 20 of them nothing is rejected.
 
     Rows without a language or without letters teach nothing, and repeated rows count again. With
     nothing to learn from, every text is identified as ``und``.
@@ -256,26 +412,24 @@ def fit_languages(
             .groupBy("lang", "gram")
             .agg(*named(n_all="sum(n)", n_shown="sum(if(held_back, 0, n))"))
         )
-        n_languages = counts.select("lang").distinct().count()
-        quota = max_grams // max(n_languages, 1)
-        frequent = top_k(counts, quota, [F.desc("n_all"), "gram"], ["lang"]).toArrow()
-    languages = sorted(pc.unique(frequent["lang"]).to_pylist())
-    if not languages:
-        return LanguageIdentifier([UNDETERMINED], order, [KneserNey([])], Calibration(np.zeros(1)))
-    calibration = _calibrate(
-        texts.where("held_back"),
-        languages,
-        _estimate(frequent, languages, "n_shown", order),
-        order,
-        max_calibration_texts,
-        rejection_rate,
-    )
-    models = _estimate(frequent, languages, "n_all", order)
+        languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
+        if not languages:
+            untaught = Calibration(np.zeros(1))
+            return LanguageIdentifier([UNDETERMINED], order, [KneserNey([])], untaught)
+        calibration = _calibrate(
+            texts.where("held_back"),
+            languages,
+            _estimate(counts, languages, "n_shown", order, max_grams),
+            order,
+            max_calibration_texts,
+            rejection_rate,
+        )
+        models = _estimate(counts, languages, "n_all", order, max_grams)
     return LanguageIdentifier(languages, order, models, calibration)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """Add each whole text's language to its row, without a shuffle.
+    """Add each whole text's language to its row, without a shuffle if the models are in memory.
 
     ``best_language`` has the lowest ``cross_entropy``, the first in code point order on a tie, and
     ``score`` is its probability among the known languages. ``language`` is the same, or ``und`` if
@@ -283,4 +437,5 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     with score 0 and a null cross-entropy. Rows are judged alone, so repeats get equal results.
     """
     columns = "language string, best_language string, score double, cross_entropy double"
-    return computed(docs, identifier.identify, f"{columns}, rejected boolean")
+    judge = partial(_verdicts, identifier.languages, identifier.calibration)
+    return _judged(docs, identifier.models, identifier.order, judge, f"{columns}, rejected boolean")

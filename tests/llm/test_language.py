@@ -9,7 +9,7 @@ import pytest
 from courtledger.llm import jobs
 from courtledger.llm.language import KneserNey, fit_languages, identify_languages
 from tests.llm.corpus import ODD_ROWS, assert_columns_survive, documents, prose
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, plan_of, rows_of
 
 ALPHABETS = {"aa": "aaeeikklmnt", "bb": "aeeoorrsstü", "cc": "аеиклмнор"}
 
@@ -93,6 +93,24 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert_rows(found.select("best_language", "score"), [("yy", 0.5)] * 2)
 
 
+def test_rare_grams_count_however_few_fit_in_memory(spark):
+    # Made-up texts: the languages differ only in a word that is rarer than all the others.
+    rows = [(1, "abab " * 50 + "qrst", "aa"), (2, "abab " * 50 + "wxyz", "bb")]
+    identifier = fit_languages(documents(spark, rows), max_grams=4)
+    found = identify_languages(documents(spark, [(1, "qrst"), (2, "wxyz")]), identifier)
+    assert_rows(found.select("doc_id", "best_language"), [(1, "aa"), (2, "bb")])
+
+
+def test_models_in_tables_agree_with_models_in_memory(spark, as_if_large, odd_docs):
+    rows = [(n, prose(20, n, abc), name) for name, abc in ALPHABETS.items() for n in range(120)]
+    examples = documents(spark, rows)
+    docs = examples.select("doc_id", "text").union(odd_docs.select("doc_id", "text"))
+    in_memory, in_tables = fit_languages(examples), fit_languages(examples, max_grams=300)
+    assert np.isfinite(in_tables.calibration.limit)
+    assert in_tables.calibration.limit == pytest.approx(in_memory.calibration.limit)
+    assert_rows(identify_languages(docs, in_tables), rows_of(identify_languages(docs, in_memory)))
+
+
 def test_odd_rows(odd_docs):
     result = identify_languages(odd_docs, fit_languages(odd_docs))
     found = result.collect()
