@@ -22,6 +22,9 @@ _MIN_PROBE_HITS = 16
 # Salts land in partitions by hash, and several small ones even out better than one large one.
 _SALTS_PER_HALF = 4
 
+# The most 64-bit cells in a bitmap of keys. A fuller bitmap only lets more rows into the join.
+_BITMAP_CELLS = 1 << 19
+
 
 def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -65,6 +68,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _hash_of(key: Sequence[str]) -> str:
+    # Through text, so both sides agree even where one has the wider integer type.
+    return f"xxhash64({', '.join(f'string({quoted(name)})' for name in key)})"
+
+
 @dataclass(frozen=True)
 class Salting:
     """How the hot keys of one join are split: ``hot`` maps a key's hash to its number of salts.
@@ -113,8 +121,7 @@ class Salting:
 
     @property
     def _key_hash(self) -> str:
-        # Through text, so both sides agree even where one has the wider integer type.
-        return f"xxhash64({', '.join(f'string({quoted(name)})' for name in self.on)})"
+        return _hash_of(self.on)
 
     def deal(self, facts: DataFrame, spread: str) -> DataFrame:
         """Give each row of a hot key the salt that the integer expression ``spread`` picks."""
@@ -163,8 +170,25 @@ def look_up(facts: DataFrame, *lookups: Lookup, spread_by: Sequence[str] = ()) -
     copied to them. ``spread_by`` names columns that tell a hot key's rows apart, such as an id.
     Without it even exact copies are spread, but Spark can prune no columns and push no filters.
     """
-    fitting = in_parallel(facts.sparkSession, fits_broadcast, (each.table for each in lookups))
-    large = [lookup for lookup, fits in zip(lookups, fitting, strict=True) if not fits]
+    small, large = _by_size(facts.sparkSession, lookups)
+    # Broadcast joins come last so that their columns never travel through a shuffle.
+    return _join_small(_join_large(facts, large, spread_by), small)
+
+
+def _by_size(spark: SparkSession, lookups: Sequence[Lookup]) -> tuple[list[Lookup], list[Lookup]]:
+    """The lookups that can be broadcast, and the others."""
+    fitting = in_parallel(spark, fits_broadcast, (each.table for each in lookups))
+    small = [lookup for lookup, fits in zip(lookups, fitting, strict=True) if fits]
+    return small, [lookup for lookup in lookups if lookup not in small]
+
+
+def _join_small(facts: DataFrame, small: Sequence[Lookup]) -> DataFrame:
+    for lookup in small:
+        facts = facts.join(F.broadcast(lookup.table), list(lookup.on), lookup.how)
+    return facts
+
+
+def _join_large(facts: DataFrame, large: Sequence[Lookup], spread_by: Sequence[str]) -> DataFrame:
     saltings = Salting.plan(facts, [lookup.on for lookup in large])
     joined = facts
     if any(salting.hot for salting in saltings):
@@ -176,13 +200,34 @@ def look_up(facts: DataFrame, *lookups: Lookup, spread_by: Sequence[str] = ()) -
             copied = copied.hint("merge")
         joined = salting.deal(joined, "_spread").join(copied, salting.keys, lookup.how)
         joined = joined.drop(salting.column)
-    # Broadcast joins come last so that their columns never travel through a shuffle.
-    for lookup in lookups:
-        if lookup not in large:
-            joined = joined.join(F.broadcast(lookup.table), list(lookup.on), lookup.how)
     return joined.drop("_spread")
 
 
+def look_up_rare(facts: DataFrame, *lookups: Lookup, spread_by: Sequence[str] = ()) -> DataFrame:
+    """``look_up`` for left lookups that few facts match. Most of the others skip every shuffle.
+
+    A broadcast bitmap of each large table's keys tells which facts may match, and the join decides.
+    Keys are texts or integers. ``facts`` is read several times, so save it first if it is costly.
+    """
+    if any(lookup.how != "left" for lookup in lookups):
+        raise ValueError("Only left lookups keep the facts that match nothing.")
+    small, large = _by_size(facts.sparkSession, lookups)
+    if not large:
+        return _join_small(facts, small)
+    tested = facts.selectExpr("*", "false AS _possible")
+    for lookup in large:
+        cell = f"pmod({_hash_of(lookup.on)} >> 6, {_BITMAP_CELLS})"
+        bit = f"shiftleft(1L, int({_hash_of(lookup.on)} & 63))"
+        bitmap = lookup.table.groupBy(*named(_cell=cell)).agg(*named(_bits=f"bit_or({bit})"))
+        tested = tested.join(F.broadcast(bitmap), F.expr(f"{cell} = _cell"), "left").selectExpr(
+            *map(quoted, facts.columns),
+            f"_possible OR (coalesce(_bits, 0L) & {bit}) != 0 AS _possible",
+        )
+    possible, rest = tested.where("_possible"), tested.where("NOT _possible")
+    joined = union_all([_join_large(possible, large, spread_by), rest])
+    return _join_small(joined.drop("_possible"), small)
+
+
 def pair_up(left: DataFrame, right: DataFrame, share_rows: int = 64) -> DataFrame:
     """An inner join on all common columns, for keys that have many rows on both sides.
 

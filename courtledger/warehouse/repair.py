@@ -6,10 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from courtledger.functions.sql import first_label, first_of_many, named, record
-from courtledger.operators.constraints import any_broken, repeated_keys, row_rules
+from courtledger.functions.sql import first_label, first_of_many, literal, named, record
+from courtledger.operators.constraints import any_broken, missing_parents, repeated_keys, row_rules
 from courtledger.operators.frames import count_copies, labelled
-from courtledger.operators.joins import Lookup, look_up
+from courtledger.operators.joins import Lookup, look_up, look_up_rare
 from courtledger.parallel import in_parallel
 from courtledger.quality.stored import integrity
 from courtledger.schema import DIMENSIONS, FACTS, TABLES, Field, TableSpec
@@ -71,16 +71,25 @@ def _without_repeats(rows: DataFrame, spec: TableSpec, workspace: Workspace) ->
     values = {f.name: f.name + " + 0D" * (f.dtype == "double") for f in spec.delivered_fields}
     numbered = workspace.save(
         rows.selectExpr("*", "monotonically_increasing_id() AS number", f"{invalid} AS outcome")
-    ).selectExpr("*", f"{record(**values)} AS content")
+    )
+    valid = numbered.where("outcome IS NULL").selectExpr("*", f"xxhash64({record(**values)}) hash")
+    shared = workspace.save(repeated_keys(valid, ["hash"]))
+    # Only rows that share their hash can be equal, so only those are compared in full.
+    suspects = workspace.save(
+        look_up_rare(valid, Lookup(shared, ["hash"], "left"), spread_by=["number"])
+        .where("n_versions IS NOT NULL")
+        .selectExpr(f"{spec.columns[0]} AS id", "number", f"{record(**values)} AS content")
+    )
     originals = workspace.save(
-        numbered.where("outcome IS NULL")
-        .groupBy("content")
-        .agg(*named(original=f"min(struct({spec.columns[0]}, number)).number", n="count(*)"))
-        .where("n > 1")
+        suspects.groupBy("content").agg(*named(original="min(struct(id, number)).number"))
+    )
+    compared = look_up(suspects, Lookup(originals, ["content"]), spread_by=["number"])
+    repeats = workspace.save(
+        compared.where("number != original").selectExpr("number", "'repeat' AS verdict")
     )
-    outcome = "coalesce(outcome, if(number != original, 'repeat', NULL)) AS outcome"
-    compared = look_up(numbered, Lookup(originals, ["content"], "left"), spread_by=["number"])
-    return workspace.save(compared.selectExpr(*spec.columns, "number", outcome))
+    marked = look_up_rare(numbered, Lookup(repeats, ["number"], "left"), spread_by=["number"])
+    outcome = "coalesce(outcome, verdict) AS outcome"
+    return workspace.supersede(numbered, marked.selectExpr(*spec.columns, "number", outcome))
 
 
 def _judged(
@@ -93,11 +102,14 @@ def _judged(
         disputes.append(f"{key[0]}_disputed")
         disputed = repeated_keys(passing, key).selectExpr(*key, f"true AS {disputes[-1]}")
         lookups.append(Lookup(workspace.save(disputed), key, "left"))
-    for column in spec.foreign_keys:
-        ids, flag = parents[column.parent].toDF(column.name), f"{column.name}_known"
-        lookups.append(Lookup(ids.selectExpr("*", f"true AS {flag}"), [column.name], "left"))
-        gaps.append(f"{flag} IS NULL")
+    if spec.foreign_keys:
+        missing = workspace.save(missing_parents(passing, spec.foreign_keys, parents, n="count(*)"))
+        for column in spec.foreign_keys:
+            gaps.append(f"{column.name}_missing")
+            ids = missing.where(f"column_name = {literal(column.name)}")
+            flagged = ids.selectExpr(f"missing_id AS {column.name}", f"true AS {gaps[-1]}")
+            lookups.append(Lookup(flagged, [column.name], "left"))
     verdict = first_label({"conflict": " OR ".join(disputes), "orphan": " OR ".join(gaps)})
-    return look_up(rows, *lookups, spread_by=["number"]).selectExpr(
+    return look_up_rare(rows, *lookups, spread_by=["number"]).selectExpr(
         *spec.columns, f"coalesce(outcome, {verdict}) AS outcome"
     )
