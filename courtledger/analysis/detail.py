@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.sql import literal
-from courtledger.operators.joins import look_up
+from courtledger.operators.joins import look_up, look_up_together
 from courtledger.operators.ordering import number_rows
 from courtledger.schema import MATCH_STATISTICS, PLAYERS, RANKINGS, SIDES, STATISTICS, TOURNAMENTS
 from courtledger.sides import both_sides, players_of, standings_of, tournament_of
@@ -36,11 +36,12 @@ def joined_matches(tables: MatchTables, ordered: bool = False, ranked: bool = Tr
     Spark cannot drop them itself, not knowing that they never add a row.
     """
     standings = standings_of(tables.rankings, *RANKINGS.value_columns, how="left") if ranked else []
-    joined = look_up(
+    joined = look_up_together(
         tables.matches,
         *standings,
         tournament_of(tables.tournaments, *TOURNAMENTS.value_columns),
         *players_of(tables.players, *PLAYERS.value_columns),
+        by=["tourney_id"],
         spread_by=["match_id"],
     )
     if ordered:

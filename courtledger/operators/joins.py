@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from courtledger.functions.sql import all_present, listed, named, quoted
+from courtledger.functions.sql import all_present, listed, named, quoted, record, rows_of
 from courtledger.operators.frames import small_table, union_all
 from courtledger.parallel import in_parallel
 from courtledger.scratch import materialize
@@ -22,6 +22,9 @@ _MIN_PROBE_HITS = 16
 # Salts land in partitions by hash, and several small ones even out better than one large one.
 _SALTS_PER_HALF = 4
 
+# A part's lookup rows are joined from memory, so the number of parts grows with the tables.
+_ROWS_PER_PART = 200_000
+
 # The most 64-bit cells in a bitmap of keys. A fuller bitmap only lets more rows into the join.
 _BITMAP_CELLS = 1 << 19
 
@@ -84,7 +87,9 @@ class Salting:
     hot: dict[int, int] = field(default_factory=dict)
 
     @classmethod
-    def plan(cls, facts: DataFrame, keys: Sequence[Sequence[str]]) -> list[Salting]:
+    def plan(
+        cls, facts: DataFrame, keys: Sequence[Sequence[str]], n_partitions: int | None = None
+    ) -> list[Salting]:
         """Find the hot keys of several joins at once, reading only the key columns of ``facts``.
 
         A key is hot if it alone would fill more than half a shuffle partition, so there are fewer
@@ -95,7 +100,7 @@ class Salting:
             return []
         # A last, constant hash is in every row, so the top count is the size of the sample.
         hashes = ", ".join([*(salting._key_hash for salting in saltings), "0L"])
-        halves = 2 * shuffle_partitions(facts.sparkSession)
+        halves = 2 * (n_partitions or shuffle_partitions(facts.sparkSession))
         heaviest = (
             facts.sample(_PROBE_FRACTION, seed=0)
             .selectExpr(f"posexplode(array({hashes})) AS (position, hash)")
@@ -203,6 +208,58 @@ def _join_large(facts: DataFrame, large: Sequence[Lookup], spread_by: Sequence[s
     return joined.drop("_spread")
 
 
+def look_up_together(
+    facts: DataFrame, *lookups: Lookup, by: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """``look_up`` for wide facts, which are shuffled once however many large tables there are.
+
+    The facts are cut into parts by the columns ``by``, a hot key's by ``spread_by`` too, and each
+    part is sent the lookup rows that it needs. A table whose key includes ``by`` goes straight to
+    its parts unless a key is hot. For the others, the key columns of ``facts`` are read again.
+    """
+    spark = facts.sparkSession
+    small, large = _by_size(spark, lookups)
+    if len(large) < 2:
+        return _join_small(_join_large(facts, large, spread_by), small)
+    aligned = [lookup for lookup in large if set(by) <= set(lookup.on)]
+    tables = [facts, *(lookup.table for lookup in aligned)]
+    n_rows = max(in_parallel(spark, lambda table: table.count(), tables))
+    n_parts = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _ROWS_PER_PART))
+    own, *others = in_parallel(spark, lambda table: Salting.plan(table, [by], n_parts)[0], tables)
+    direct = [each for each, keys in zip(aligned, others, strict=True) if not (own.hot or keys.hot)]
+    salt = quoted(own.column) if own.hot else "0"
+    part = f"int(pmod(xxhash64({_hash_of(by)}, {salt}), {n_parts})) AS _part"
+    placed = own.deal(facts, f"xxhash64({listed(spread_by)})").selectExpr("*", part)
+    joined = placed.drop(own.column).repartitionById(n_parts, "_part")
+    for lookup in large:
+        if lookup in direct:
+            rows = lookup.table.selectExpr("*", part)
+        else:
+            rows = _requested(placed, lookup, large)
+        delivered = rows.repartitionById(n_parts, "_part").hint("shuffle_hash")
+        joined = joined.join(delivered, ["_part", *lookup.on], lookup.how)
+    return _join_small(joined.drop("_part"), small)
+
+
+def _requested(facts: DataFrame, lookup: Lookup, lookups: Sequence[Lookup]) -> DataFrame:
+    """The rows of a lookup table, once for each ``_part`` of the facts that holds their key.
+
+    Lookups of one table under several names request the same rows, which Spark then sends once.
+    """
+
+    def positions(each: Lookup) -> list[int]:
+        return [each.table.columns.index(name) for name in each.on]
+
+    keys = (
+        record(**{f"key_{n}": quoted(name) for n, name in enumerate(each.on)})
+        for each in lookups
+        if each is lookup
+        or (positions(each) == positions(lookup) and each.table.sameSemantics(lookup.table))
+    )
+    requests = facts.selectExpr("_part", rows_of(keys)).distinct().toDF("_part", *lookup.on)
+    return requests.join(lookup.table.hint("merge"), list(lookup.on))
+
+
 def look_up_rare(facts: DataFrame, *lookups: Lookup, spread_by: Sequence[str] = ()) -> DataFrame:
     """``look_up`` for left lookups that few facts match. Most of the others skip every shuffle.
 
