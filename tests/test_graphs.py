@@ -13,6 +13,7 @@ from courtledger.operators.graphs import (
     pagerank,
 )
 from courtledger.scratch import Workspace
+from tests.shuffles import shuffled_rows
 from tests.support import assert_rows
 
 
@@ -50,6 +51,20 @@ def test_bradley_terry(spark, as_if_large, edges):
     assert_rows(found, [(p, wins[p], played[p], strength[p]) for p in strength])
 
 
+def test_a_strength_iteration_sends_no_row_per_edge(spark, as_if_large, monkeypatch):
+    moved, supersede = [], Workspace.supersede
+
+    def counting(workspace, old, new):
+        moved.append((shuffled_rows(new), shuffled_rows(new, "places")))
+        return supersede(workspace, old, new)
+
+    monkeypatch.setattr(Workspace, "supersede", counting)
+    games = spark.range(50_000).selectExpr("id % 5000 AS src", "id % 4999 AS dst")
+    assert bradley_terry(games, iterations=1).count() == 5000
+    ((rows, layouts),) = moved
+    assert rows <= 4 * spark.sparkContext.defaultParallelism**2 and layouts == 0
+
+
 def test_an_iteration_neither_moves_nor_sorts_the_edges(spark, as_if_large, edges):
     def steps_over_edges(node) -> set[str]:
         children = (node.children().apply(n) for n in range(node.children().size()))
