@@ -6,7 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtledger.operators.frames import small_table
-from courtledger.operators.joins import Lookup, fits_broadcast, join_as_of, look_up, pair_up
+from courtledger.operators.joins import (
+    Lookup,
+    fits_broadcast,
+    join_as_of,
+    look_up,
+    look_up_together,
+    pair_up,
+)
+from tests.shuffles import shuffled_rows
 from tests.support import assert_rows, largest_partition_share, plan_of, rows_of
 
 
@@ -31,6 +39,19 @@ def test_a_salted_lookup_equals_a_plain_join(as_if_large, facts, names, how):
     assert_rows(found.select(*expected.columns), rows_of(expected))
 
 
+@pytest.mark.parametrize("by", ["key", "lot"])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_joint_lookups_treat_null_and_repeated_keys_as_joins_do(as_if_large, facts, names, how, by):
+    rows = facts.union(facts.where("id % 9 = 0")).selectExpr("*", "nullif(id % 500, 7) AS lot")
+    twice = names.union(names.where("key % 5 = 1"))
+    lots = twice.selectExpr("nullif(key, 3) AS lot", "name AS lot_name")
+    lookups = Lookup(twice, ["key"], how), Lookup(lots, ["lot"], how)
+    found = look_up_together(rows, *lookups, by=[by], spread_by=["id"])
+    expected = rows.join(twice, "key", how).join(lots, "lot", how)
+    assert shuffled_rows(found, "id:") <= rows.count()
+    assert_rows(found.select(*expected.columns), rows_of(expected))
+
+
 def test_no_task_gets_the_whole_hot_key(as_if_large, facts, names):
     assert largest_partition_share(facts.join(names, "key", "left")) > 0.5
     assert largest_partition_share(look_up(facts, Lookup(names, ["key"], "left"))) < 0.25
