@@ -3,6 +3,7 @@
 import pytest
 
 from courtledger.analysis.detail import DETAIL_COLUMNS, joined_matches
+from courtledger.plans import exploration
 from courtledger.schema import PLAYERS, RANKINGS, TOURNAMENTS
 from courtledger.sides import players_of, standings_of, tournament_of
 from tests.shuffles import N_MATCHES, made_up_tables, shuffled_rows
@@ -30,3 +31,10 @@ def test_no_task_gets_the_whole_of_a_huge_tournament(spark, as_if_large, tmp_pat
     monkeypatch.setattr("courtledger.operators.joins._ROWS_PER_PART", 1000)
     data = made_up_tables(spark, tmp_path, HUGE_TOURNAMENT)
     assert largest_partition_share(joined_matches(data)) < 0.3
+
+
+def test_the_column_profile_moves_each_match_once(spark, as_if_large, tmp_path):
+    profile = exploration.profile_columns(spark, made_up_tables(spark, tmp_path).path)
+    assert shuffled_rows(profile, "winner_aces") == N_MATCHES
+    present = {row.column_name: row.n_present for row in profile.collect()}
+    assert present["loser_name"] == N_MATCHES and present["winner_rank"] == N_MATCHES * 4 // 5
