@@ -215,7 +215,8 @@ def look_up_together(
 
     The facts are cut into parts by the columns ``by``, a hot key's by ``spread_by`` too, and each
     part is sent the lookup rows that it needs. A table whose key includes ``by`` goes straight to
-    its parts unless a key is hot. For the others, the key columns of ``facts`` are read again.
+    its parts, except for the rows of hot keys. For those rows and for the other tables, the key
+    columns of ``facts`` are read again.
     """
     spark = facts.sparkSession
     small, large = _by_size(spark, lookups)
@@ -226,14 +227,21 @@ def look_up_together(
     n_rows = max(in_parallel(spark, lambda table: table.count(), tables))
     n_parts = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _ROWS_PER_PART))
     own, *others = in_parallel(spark, lambda table: Salting.plan(table, [by], n_parts)[0], tables)
-    direct = [each for each, keys in zip(aligned, others, strict=True) if not (own.hot or keys.hot)]
-    salt = quoted(own.column) if own.hot else "0"
-    part = f"int(pmod(xxhash64({_hash_of(by)}, {salt}), {n_parts})) AS _part"
-    placed = own.deal(facts, f"xxhash64({listed(spread_by)})").selectExpr("*", part)
+    hot = ", ".join(sorted({f"{key}L" for salting in (own, *others) for key in salting.hot}))
+    is_hot = f"{_hash_of(by)} IN ({hot})" if hot else "false"
+
+    def with_part(df: DataFrame, salt: str = "0") -> DataFrame:
+        part = f"int(pmod(xxhash64({_hash_of(by)}, {salt}), {n_parts}))"
+        return df.selectExpr("*", f"{part} AS _part")
+
+    dealt = own.deal(facts, f"xxhash64({listed(spread_by)})")
+    placed = with_part(dealt, quoted(own.column)) if own.hot else with_part(facts)
     joined = placed.drop(own.column).repartitionById(n_parts, "_part")
     for lookup in large:
-        if lookup in direct:
-            rows = lookup.table.selectExpr("*", part)
+        if lookup in aligned:
+            rows = with_part(lookup.table.where(f"NOT {is_hot}"))
+            if hot:
+                rows = union_all([rows, _requested(placed, lookup, large, is_hot)])
         else:
             rows = _requested(placed, lookup, large)
         delivered = rows.repartitionById(n_parts, "_part").hint("shuffle_hash")
@@ -241,9 +249,12 @@ def look_up_together(
     return _join_small(joined.drop("_part"), small)
 
 
-def _requested(facts: DataFrame, lookup: Lookup, lookups: Sequence[Lookup]) -> DataFrame:
+def _requested(
+    facts: DataFrame, lookup: Lookup, lookups: Sequence[Lookup], only: str = "true"
+) -> DataFrame:
     """The rows of a lookup table, once for each ``_part`` of the facts that holds their key.
 
+    ``only`` is a condition on key columns that picks the keys to be served.
     Lookups of one table under several names request the same rows, which Spark then sends once.
     """
 
@@ -256,8 +267,8 @@ def _requested(facts: DataFrame, lookup: Lookup, lookups: Sequence[Lookup]) -> D
         if each is lookup
         or (positions(each) == positions(lookup) and each.table.sameSemantics(lookup.table))
     )
-    requests = facts.selectExpr("_part", rows_of(keys)).distinct().toDF("_part", *lookup.on)
-    return requests.join(lookup.table.hint("merge"), list(lookup.on))
+    requests = facts.where(only).selectExpr("_part", rows_of(keys)).toDF("_part", *lookup.on)
+    return requests.distinct().join(lookup.table.where(only).hint("merge"), list(lookup.on))
 
 
 def look_up_rare(facts: DataFrame, *lookups: Lookup, spread_by: Sequence[str] = ()) -> DataFrame:

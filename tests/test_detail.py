@@ -33,6 +33,15 @@ def test_no_task_gets_the_whole_of_a_huge_tournament(spark, as_if_large, tmp_pat
     assert largest_partition_share(joined_matches(data)) < 0.3
 
 
+def test_a_huge_tournament_sends_only_its_own_rankings_on_a_detour(spark, as_if_large, tmp_path):
+    data = made_up_tables(spark, tmp_path, HUGE_TOURNAMENT)
+    n_own = data.rankings.where("tourney_id = '0'").count()
+    n_copies = n_own * spark.sparkContext.defaultParallelism
+    found = exploration.match_detail(spark, data.path)
+    n_sorted = len(found.collect())
+    assert shuffled_rows(found, "_rank:") - n_sorted <= data.rankings.count() + n_copies
+
+
 def test_the_column_profile_moves_each_match_once(spark, as_if_large, tmp_path):
     profile = exploration.profile_columns(spark, made_up_tables(spark, tmp_path).path)
     assert shuffled_rows(profile, "winner_aces") == N_MATCHES
