@@ -268,7 +268,16 @@ def _requested(
         or (positions(each) == positions(lookup) and each.table.sameSemantics(lookup.table))
     )
     requests = facts.where(only).selectExpr("_part", rows_of(keys)).toDF("_part", *lookup.on)
-    return requests.distinct().join(lookup.table.where(only).hint("merge"), list(lookup.on))
+    # One row asks for up to 64 parts, each by one bit, instead of one row for each part.
+    wanted = requests.groupBy(*lookup.on, *named(_first_part="_part - _part % 64")).agg(
+        *named(_parts="bit_or(shiftleft(1L, _part % 64))")
+    )
+    return (
+        wanted.join(lookup.table.where(only).hint("merge"), list(lookup.on))
+        .selectExpr("*", "explode(sequence(0, 63)) AS _bit")
+        .where("getbit(_parts, _bit) = 1")
+        .selectExpr(*map(quoted, lookup.table.columns), "_first_part + _bit AS _part")
+    )
 
 
 def look_up_rare(facts: DataFrame, *lookups: Lookup, spread_by: Sequence[str] = ()) -> DataFrame:

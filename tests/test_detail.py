@@ -47,3 +47,14 @@ def test_the_column_profile_moves_each_match_once(spark, as_if_large, tmp_path):
     assert shuffled_rows(profile, "winner_aces") == N_MATCHES
     present = {row.column_name: row.n_present for row in profile.collect()}
     assert present["loser_name"] == N_MATCHES and present["winner_rank"] == N_MATCHES * 4 // 5
+
+
+def test_many_parts_ask_for_a_player_together(spark, as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr("courtledger.operators.joins._ROWS_PER_PART", 100)
+    data = made_up_tables(spark, tmp_path)
+    profile = exploration.profile_columns(spark, data.path)
+    n_stored = N_MATCHES + data.rankings.count() + data.tournaments.count()
+    n_players_sent = shuffled_rows(profile, "_ioc:")
+    assert shuffled_rows(profile) - n_stored - n_players_sent < n_players_sent / 2
+    present = {row.column_name: row.n_present for row in profile.collect()}
+    assert present["winner_name"] == present["loser_name"] == N_MATCHES
